@@ -1,5 +1,7 @@
 """Exact money arithmetic. Amounts are decimals throughout; only ratios are doubles."""
 
+from __future__ import annotations
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,12 +16,12 @@ def gross_amount(quantity: str, unit_price: str) -> str:
 
 def discount_amount(gross: str, percent: str) -> str:
     """The discount, rounded to cents with halves away from zero; null if it does not fit."""
-    return f"try_cast({gross} * {percent} * 0.01 AS {LINE_AMOUNT})"
+    return f"if({percent} = 0, 0.00, {_percent_of(gross, percent)})"
 
 
 def net_amount(gross: str, percent: str) -> str:
     """The amount after the unrounded discount, so discount and net can add up to a cent more than gross."""
-    return discount_amount(gross, f"(100 - {percent})")
+    return f"if({percent} = 0, {gross}, {_percent_of(gross, f'(100 - {percent})')})"
 
 
 def as_total(amount: str) -> str:
@@ -27,11 +29,20 @@ def as_total(amount: str) -> str:
     return f"cast(coalesce({amount}, 0) AS {TOTAL_AMOUNT})"
 
 
-def total(amount: str, name: str) -> Column:
-    """The aggregate that sums ``amount`` into the report total ``name``."""
-    return F.expr(f"{as_total(f'sum({amount})')} AS {name}")
+def total(amount: str, name: str | None = None) -> Column:
+    """The aggregate that sums ``amount`` into a report total, called ``name`` or else like the summed column."""
+    return F.expr(f"{as_total(f'sum({amount})')} AS {name or amount}")
+
+
+def sums(*counts: str) -> list[Column]:
+    """The aggregates that sum columns of whole numbers and keep their names."""
+    return [F.expr(f"sum({count}) AS {count}") for count in counts]
 
 
 def ratio(numerator: str, denominator: str) -> str:
     """A quotient as a double; null if the denominator is null or 0."""
     return f"try_divide(double({numerator}), double({denominator}))"
+
+
+def _percent_of(gross: str, percent: str) -> str:
+    return f"try_cast({gross} * {percent} * 0.01 AS {LINE_AMOUNT})"

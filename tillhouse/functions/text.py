@@ -4,13 +4,13 @@ from string import ascii_lowercase, ascii_uppercase
 
 
 def ascii_upper(text: str) -> str:
-    """Upper-case a-z. The test in front spares most ids the far slower ``translate``."""
-    return f"if({text} RLIKE '[a-z]', translate({text}, '{ascii_lowercase}', '{ascii_uppercase}'), {text})"
+    """Upper-case a-z."""
+    return f"if({_is_ascii(text)}, upper({text}), translate({text}, '{ascii_lowercase}', '{ascii_uppercase}'))"
 
 
 def ascii_lower(text: str) -> str:
     """Lower-case A-Z."""
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"if({_is_ascii(text)}, lower({text}), translate({text}, '{ascii_uppercase}', '{ascii_lowercase}'))"
 
 
 def canonical_id(text: str) -> str:
@@ -21,3 +21,8 @@ def canonical_id(text: str) -> str:
 def trimmed(*columns: str) -> list[str]:
     """Select-list entries that strip spaces from both ends of the columns and keep their names."""
     return [f"trim({column}) AS {column}" for column in columns]
+
+
+def _is_ascii(text: str) -> str:
+    """Nearly all text is, and is spared the far slower ``translate``."""
+    return f"length({text}) = octet_length({text})"

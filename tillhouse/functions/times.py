@@ -46,6 +46,11 @@ def month_of(day: str) -> str:
     return f"trunc({day}, 'month')"
 
 
+def month_index(day: str) -> str:
+    """A number that rises by one with each calendar month."""
+    return f"(year({day}) * 12 + month({day}))"
+
+
 def hour_start(time: str) -> str:
     """Cut a time to the full hour. ``date_trunc`` would pass it through the session's time zone."""
     return f"timestampadd(HOUR, hour({time}), cast(date({time}) AS timestamp_ntz))"

@@ -10,6 +10,9 @@ from tillhouse.model import CHANNELS, DIMENSIONS, FACTS, MEASURES, Channel, Dime
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.stacking import stack
 from tillhouse.session import apply_job_settings
+from tillhouse.transforms.gold import sum_sales
+
+RECEIPT_AMOUNTS = ("gross_amount", "discount_amount", "net_amount")
 
 
 class Layers(ABC):
@@ -62,11 +65,24 @@ class Layers(ABC):
             for channel in CHANNELS
         )
 
+    def channel_receipts(self, channel: Channel) -> DataFrame:
+        """A channel's sales summed per receipt, with the dates, keys and attributes that its header gives them."""
+        header = ("sale_date", "month", *(each.key for each in channel.header_dimensions), *channel.header_attributes)
+        return sum_sales(self.fact(channel), channel.receipt_number, *header)
+
+    def receipts(self) -> DataFrame:
+        """The receipts of both channels, with what they have in common."""
+        columns = ("sale_date", "month", "customer_key", "lines", "quantity", *RECEIPT_AMOUNTS)
+        return stack(self.channel_receipts(each).selectExpr(f"'{each.name}' AS channel", *columns) for each in CHANNELS)
+
     def describe(self, rows: DataFrame, dimension: Dimension, *attributes: str) -> DataFrame:
         """Add attributes of a dimension to rows that hold its key."""
         return lookup(rows, self.dimension(dimension).selectExpr(dimension.key, *attributes), dimension.key, how="left")
 
-    def resolve(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
-        """Add a dimension's key to rows that hold its business key; rows that match no member are left out."""
-        keys = self.dimension(dimension).selectExpr(dimension.business_key, dimension.key)
-        return lookup(rows, keys, dimension.business_key)
+    def member_keys(self, dimension: Dimension) -> DataFrame:
+        """The business key and the key of each member of a dimension."""
+        return self.dimension(dimension).selectExpr(dimension.business_key, dimension.key)
+
+    def resolve(self, rows: DataFrame, dimension: Dimension, how: str = "inner") -> DataFrame:
+        """Add a dimension's key to rows that hold its business key; by default, rows without a match are left out."""
+        return lookup(rows, self.member_keys(dimension), dimension.business_key, how=how)

@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers.base import Layers
-from tillhouse.model import DATE, DEFAULT_AS_OF, Channel, Dimension
+from tillhouse.model import DATE, DEFAULT_AS_OF, PRODUCT, Channel, Dimension
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.screening import accepted
 from tillhouse.sources.folder import ExtractFolder
 from tillhouse.storage.files import Location
 from tillhouse.transforms import gold
-from tillhouse.transforms.silver import clean_table
+from tillhouse.transforms.silver import clean_table, screen_products
 
 
 class Extracts(Layers):
@@ -29,6 +29,7 @@ class Extracts(Layers):
         self.folder = folder
         self.as_of = as_of
         self._silver_plans: dict[str, DataFrame] = {}
+        self._id_plans: dict[Dimension, DataFrame] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Extracts:
@@ -56,17 +57,41 @@ class Extracts(Layers):
         return self.timed_fact(channel).drop("sale_time")
 
     def timed_fact(self, channel: Channel) -> DataFrame:
-        lines = gold.current_lines(channel, gold.resolve_lines(self.silver(channel.lines), self.resolve))
-        headers = gold.resolve_headers(channel, self.silver(channel.headers), self.resolve)
-        sales = gold.join_receipts(channel, lines, headers)
+        sales = gold.join_headers(channel, self._current_lines(channel), self._headers(channel))
         return sales.selectExpr(*channel.fact_columns, "month", "sale_date", "sale_time")
 
+    def channel_receipts(self, channel: Channel) -> DataFrame:
+        """Lines are summed before they meet their header, which leaves both sides partitioned alike."""
+        totals = gold.sum_sales(self._current_lines(channel), channel.receipt_number)
+        return totals.join(self._headers(channel).drop("date_key", "sale_time"), channel.receipt_number)
+
     def describe(self, rows: DataFrame, dimension: Dimension, *attributes: str) -> DataFrame:
         if dimension != DATE and attributes == (dimension.business_key,):
             return rows.selectExpr("*", f"{dimension.key} AS {dimension.business_key}")
         return super().describe(rows, dimension, *attributes)
 
-    def resolve(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
-        members = gold.dimension_members(dimension, self.silver).selectExpr(dimension.business_key)
-        known = lookup(rows, members, dimension.business_key, how="left_semi")
+    def member_keys(self, dimension: Dimension) -> DataFrame:
+        if dimension == DATE:
+            return super().member_keys(dimension)
+        return self._member_ids(dimension).selectExpr("*", f"{dimension.business_key} AS {dimension.key}")
+
+    def resolve(self, rows: DataFrame, dimension: Dimension, how: str = "inner") -> DataFrame:
+        if how != "inner":
+            return super().resolve(rows, dimension, how)
+        known = lookup(rows, self._member_ids(dimension), dimension.business_key, how="left_semi")
         return known.selectExpr("*", f"{dimension.business_key} AS {dimension.key}")
+
+    def _member_ids(self, dimension: Dimension) -> DataFrame:
+        if dimension not in self._id_plans:
+            if dimension == PRODUCT:
+                members = accepted(screen_products(self.bronze(PRODUCT.silver_table)))
+            else:
+                members = gold.dimension_members(dimension, self.silver)
+            self._id_plans[dimension] = members.selectExpr(dimension.business_key)
+        return self._id_plans[dimension]
+
+    def _current_lines(self, channel: Channel) -> DataFrame:
+        return gold.current_lines(gold.resolve_lines(channel, self.silver(channel.lines), self.resolve), *channel.grain)
+
+    def _headers(self, channel: Channel) -> DataFrame:
+        return gold.resolve_headers(channel, self.silver(channel.headers), self.resolve)

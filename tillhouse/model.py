@@ -14,17 +14,21 @@ MEASURES = ("quantity", "unit_price", "gross_sales_amount", "discount_amount", "
 
 @dataclass(frozen=True)
 class Dimension:
-    """A gold table with one row per ``business_key``, which facts refer to by ``key``."""
+    """A gold table with one row per ``business_key``, which facts refer to by ``key``.
+
+    Unless it ``grows`` with sales, a dimension lists things that the chain itself has, such as its stores.
+    """
 
     table: str
     key: str
     business_key: str
     silver_table: str | None
+    grows: bool = False
 
 
 DATE = Dimension("dim_date", "date_key", "full_date", None)
-CUSTOMER = Dimension("dim_customer", "customer_key", "customer_id", "customers")
-PRODUCT = Dimension("dim_product", "product_key", "product_id", "products")
+CUSTOMER = Dimension("dim_customer", "customer_key", "customer_id", "customers", grows=True)
+PRODUCT = Dimension("dim_product", "product_key", "product_id", "products", grows=True)
 PROMOTION = Dimension("dim_promotion", "promotion_key", "promotion_id", "promotions")
 STORE = Dimension("dim_store", "store_key", "store_id", "stores")
 REGISTER = Dimension("dim_register", "register_key", "register_id", "registers")

@@ -1,4 +1,4 @@
-"""Choosing one row per key, the same one whatever the order of the input."""
+"""Choosing the leading rows of each key, the same ones whatever the order of the input."""
 
 from __future__ import annotations
 
@@ -7,27 +7,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
+
 HOT_KEY_ROWS = 100_000
 _PROBE_FRACTION = 0.001
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
-    """Keep each key's least row: by the ``precedence`` expressions, then by its other columns, nulls last.
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, place: str) -> DataFrame:
+    """Keep each key's first ``count`` rows by the ``order`` expressions, numbered from 1 in the column ``place``.
 
-    This is an aggregate and not a window, so every task reduces its own rows before the shuffle and a key with
-    very many rows costs no more than any other. It also runs on streams.
+    Spark applies the limit on both sides of the shuffle (``WindowGroupLimit`` in the plan). Each task thus passes
+    on at most ``count`` rows per key, and a key with very many rows never gathers in one task.
     """
-    columns = rows.columns
-    fields = [f"{expression} AS _precedence_{place}" for place, expression in enumerate(precedence)]
-    fields += [f"{column} IS NULL AS _no_{column}, {column}" for column in columns if column not in keys]
-    least = rows.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(fields)})) AS _least"))
-    return least.selectExpr(*(column if column in keys else f"_least.{column}" for column in columns))
+    return rows.selectExpr("*", f"{_row_number(keys, order)} AS {place}").where(f"{place} <= {count}")
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each key's first row by the ``order`` expressions."""
+    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
 def current_rows(rows: DataFrame, *keys: str) -> DataFrame:
-    """Keep each key's row from the latest extract; ties go to the least row. Rows without a key are dropped."""
+    """Keep each key's row from the latest extract; ties go to the least row, with nulls last.
+
+    Rows without a key are dropped. On a stream the choice is an aggregate, whose state is the current row.
+    """
     keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    return first_per_key(keyed, keys, ["-unix_date(extract_date)"])
+    others = [column for column in rows.columns if column not in (*keys, "extract_date")]
+    if not rows.isStreaming:
+        return first_per_key(keyed, keys, ["extract_date DESC", *(f"{column} NULLS LAST" for column in others)])
+    fields = ", ".join(f"{column} IS NULL AS _no_{column}, {column}" for column in others)
+    least = keyed.groupBy(*keys).agg(F.expr(f"min(struct(-unix_date(extract_date), {fields}, extract_date)) AS _least"))
+    return least.selectExpr(*(column if column in keys else f"_least.{column}" for column in rows.columns))
+
+
+def repeated_rows(rows: DataFrame, key: str, counted_in: DataFrame | None = None) -> DataFrame:
+    """The rows whose key occurs more than once, among them or in another table. Only the keys are counted."""
+    counts = (rows if counted_in is None else counted_in).groupBy(key).count()
+    return lookup(rows, counts.where("count > 1").drop("count"), key, how="left_semi")
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEY_ROWS) -> bool:
@@ -44,10 +61,14 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag:
     """
 
     def leads(*groups: str) -> str:
-        return f"row_number() OVER (PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)}) = 1"
+        return f"{_row_number(groups, order)} = 1"
 
     if not spread:
         return rows.selectExpr("*", f"{leads(*keys)} AS {flag}")
     heats = rows.selectExpr("*", "spark_partition_id() AS _heat").repartition(*keys, "_heat")
     final = heats.selectExpr("*", f"if({leads(*keys, '_heat')}, NULL, _heat) AS _lost_in")
     return final.selectExpr("*", f"_lost_in IS NULL AND {leads(*keys, '_lost_in')} AS {flag}").drop("_heat", "_lost_in")
+
+
+def _row_number(keys: Sequence[str], order: Sequence[str]) -> str:
+    return f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"

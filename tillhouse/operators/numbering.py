@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.storage.scratch import stage
 
+# A summary row takes about 200 bytes. Beyond this many files the summary is joined by a shuffle.
+MAX_BROADCAST_FILES = 1_000_000
+
 
 def number_stored_rows(stored: DataFrame, name: str, order: Sequence[str] = (), first: int = 1) -> DataFrame:
-    """Number rows just read from Parquet without gaps, by their file and their place in it. Nothing is shuffled.
+    """Number rows just read from Parquet without gaps, by their file and their place in it, and so without a sort.
 
     If the files were written sorted by the ``order`` expressions, the numbers ascend with them.
     """
@@ -25,7 +28,9 @@ def number_stored_rows(stored: DataFrame, name: str, order: Sequence[str] = (),
     )
     sequence = "_least, _file" if order else "_file"
     starts = files.selectExpr("_file", f"sum(_rows) OVER (ORDER BY {sequence}) - _rows + {first} AS _start")
-    return placed.join(F.broadcast(starts), "_file").selectExpr(f"_start + _place AS {name}", *stored.columns)
+    if len(stored.inputFiles()) <= MAX_BROADCAST_FILES:
+        starts = F.broadcast(starts)
+    return placed.join(starts, "_file").selectExpr(f"_start + _place AS {name}", *stored.columns)
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str], first: int = 1) -> DataFrame:
@@ -36,7 +41,7 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str], first: int = 1
 def running_totals(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, str]) -> DataFrame:
     """Add, for each named expression, ``running_<name>`` up to and including the row and the ``overall_<name>``.
 
-    ``order`` must tell all rows apart.
+    ``order`` must tell all rows apart. The broadcast summary has one row per shuffle partition.
     """
     pieces = stage(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _piece"))
     sums = pieces.groupBy("_piece").agg(*(F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()))
@@ -52,3 +57,24 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], amounts: Mapp
     }
     helpers = ("_piece", *(f"_before_{name}" for name in amounts))
     return pieces.join(F.broadcast(starts), "_piece").withColumns(running).drop(*helpers)
+
+
+def quantile_scores(rows: DataFrame, measures: Mapping[str, str], levels: int) -> DataFrame:
+    """Add, for each named expression, a score from 1 to ``levels`` by the share of rows with a lower value.
+
+    Equal values get equal scores. Only distinct values are ranked, and only the least value of each score is
+    collected. Values must be exact numbers with at most two decimals; ``rows`` are read twice.
+    """
+    pairs = ", ".join(f"'{name}', cast({value} AS decimal(30,2))" for name, value in measures.items())
+    values = rows.selectExpr(f"stack({len(measures)}, {pairs}) AS (measure, value)")
+    ranked = running_totals(values.groupBy("measure", "value").count(), ["measure", "value"], {"rows": "count"})
+    # The measures follow one another in a single ranking, each with the same number of rows.
+    all_rows = f"(overall_rows div {len(measures)})"
+    scored = ranked.selectExpr("*", f"1 + (running_rows - count) % {all_rows} * {levels} div {all_rows} AS score")
+    floors = scored.groupBy("measure", "score").agg(F.min("value").alias("value")).collect()
+
+    def score(name: str) -> str:
+        reached = (f"if({measures[name]} >= {row.value:f}BD, {row.score}, 1)" for row in floors if row.measure == name)
+        return f"array_max(array({', '.join(['1', *reached])})) AS {name}"
+
+    return rows.selectExpr("*", *map(score, measures))

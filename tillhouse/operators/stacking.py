@@ -29,3 +29,10 @@ def count_rows(tables: Mapping[str, DataFrame], name: str = "row_count", label:
     zeros = literal_rows(spark, f"{label} string, {name} bigint", [(table, 0) for table in tables])
     ones = (rows.selectExpr(f"'{table}' AS {label}", f"1L AS {name}") for table, rows in tables.items())
     return stack([zeros, *ones]).groupBy(label).agg(F.sum(name).alias(name))
+
+
+def count_values(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The ``count`` of each ``value`` of several named expressions of one type, from one scan."""
+    pairs = ", ".join(f"{place}, {value}" for place, value in enumerate(columns.values(), start=1))
+    counts = rows.selectExpr(f"stack({len(columns)}, {pairs}) AS (place, value)").groupBy("place", "value").count()
+    return counts.selectExpr(f"elt(place, {', '.join(map(repr, columns))}) AS name", "value", "count")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import model
 from tillhouse.functions.money import TOTAL_AMOUNT
-from tillhouse.layers import Extracts, Layers, Warehouse, open_layers
+from tillhouse.layers import Layers, Warehouse, open_layers
 from tillhouse.layers.warehouse import GOLD
 from tillhouse.model import DEFAULT_AS_OF, DIMENSIONS, FACTS, GOLD_INPUTS, GOLD_TABLES, KEY_COLUMNS, Channel, Dimension
 from tillhouse.operators.dedup import has_hot_key
@@ -18,7 +18,7 @@ from tillhouse.operators.numbering import number_rows, number_stored_rows
 from tillhouse.operators.screening import REASON
 from tillhouse.operators.stacking import literal_rows, stack
 from tillhouse.plans.runner import load_tables, logging_failure
-from tillhouse.plans.silver import load_silver
+from tillhouse.plans.silver import stored_silver
 from tillhouse.quality.integrity import require_integrity
 from tillhouse.storage.scratch import ScratchFolder
 from tillhouse.storage.tables import read_quarantine, read_table, write_table
@@ -64,21 +64,24 @@ def _build_order(tables: set[str]) -> dict[str, list[str]]:
 def _keyed_members(dimension: Dimension, source: Layers) -> DataFrame:
     if dimension == model.DATE:
         return gold.date_dimension(source.silver)
-    return number_rows(gold.dimension_members(dimension, source.silver), dimension.key, gold.member_order(dimension))
+    members, order = gold.dimension_members(dimension, source.silver), gold.member_order(dimension)
+    if dimension.grows:
+        return number_rows(members, dimension.key, order)
+    return members.selectExpr(f"bigint(row_number() OVER (ORDER BY {', '.join(order)})) AS {dimension.key}", "*")
 
 
 def _write_fact(channel: Channel, source: Layers, draft: Warehouse) -> dict[str, int]:
     """Sales are stored once without a surrogate key, since only then is it known how many each task holds."""
     lines = source.silver(channel.lines)
     spread = has_hot_key(lines, [channel.line_id])
-    screened = gold.screen_repeated_lines(channel, gold.resolve_lines(lines, draft.resolve), spread)
+    screened = gold.screen_repeated_lines(gold.resolve_lines(channel, lines, draft.resolve), *channel.grain, spread)
     headers = gold.resolve_headers(channel, source.silver(channel.headers), draft.resolve)
-    sales = gold.join_receipts(channel, screened, headers).select(*channel.fact_columns, "month", REASON)
+    sales = gold.join_headers(channel, screened, headers).select(*channel.fact_columns, "month", REASON)
     with ScratchFolder(draft.spark) as scratch:
         unnumbered = scratch / channel.fact
-        write_table(sales, unnumbered)
+        write_table(sales.hint("rebalance", "month"), unnumbered)
         rows = stack([number_stored_rows(read_table(unnumbered), channel.surrogate_key), read_quarantine(unnumbered)])
-        return draft.write(GOLD, channel.fact, rows.hint("rebalance", "month"), partition_by=["month"])
+        return draft.write(GOLD, channel.fact, rows, partition_by=["month"])
 
 
 def gold_summary(warehouse: Warehouse) -> DataFrame:
@@ -105,14 +108,15 @@ def gold_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def gold_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild and publish all eight dimensions and both facts, and summarise what was published.
+def build_gold(source: Layers, warehouse: Warehouse) -> Warehouse:
+    """Publish all ten gold tables in ``warehouse``. Raw extracts are cleaned into silver tables first."""
+    load_gold(stored_silver(source, warehouse, GOLD_INPUTS), warehouse)
+    return warehouse
 
-    Raw extracts are cleaned into silver tables first.
-    """
-    warehouse = Warehouse.at(spark, target)
-    load_gold(_with_stored_silver(open_layers(spark, source), warehouse, GOLD_INPUTS), warehouse)
-    return gold_summary(warehouse)
+
+def gold_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rebuild and publish all eight dimensions and both facts, and summarise what was published."""
+    return gold_summary(build_gold(open_layers(spark, source), Warehouse.at(spark, target)))
 
 
 def gold_dim_date(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -169,21 +173,12 @@ def gold_fact_online_sales(spark: SparkSession, source: str, target: str | None
     return _rebuilt_fact(spark, source, target, model.ONLINE)
 
 
-def _with_stored_silver(
-    source: Layers, warehouse: Warehouse, tables: Iterable[str], as_of: date = DEFAULT_AS_OF
-) -> Layers:
-    if not isinstance(source, Extracts):
-        return source
-    load_silver(source, warehouse, as_of, list(tables))
-    return warehouse
-
-
 def _rebuilt_dimension(
     spark: SparkSession, source: str, target: str | None, dimension: Dimension, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     warehouse = Warehouse.at(spark, target)
     inputs = GOLD_INPUTS if warehouse.table_names(GOLD) else [dimension.silver_table]
-    load_gold(_with_stored_silver(open_layers(spark, source), warehouse, inputs, as_of), warehouse, [dimension.table])
+    load_gold(stored_silver(open_layers(spark, source), warehouse, inputs, as_of), warehouse, [dimension.table])
     return warehouse.dimension(dimension)
 
 

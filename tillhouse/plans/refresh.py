@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total
+from tillhouse.functions.money import sums, total
 from tillhouse.layers import Extracts, Layers, Warehouse, open_layers
+from tillhouse.layers.base import RECEIPT_AMOUNTS
 from tillhouse.layers.warehouse import LAYERS
 from tillhouse.model import DEFAULT_AS_OF
 from tillhouse.operators.stacking import stack
@@ -35,18 +36,11 @@ def warehouse_full_refresh(
 
 def monthly_totals(layers: Layers) -> DataFrame:
     """Sales per channel and month. A receipt has one customer, so both distinct counts come from rolling up."""
-    amounts = ("gross_amount", "discount_amount", "net_amount")
-    sums = [F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity")]
-    sums += [total(amount, amount) for amount in amounts]
-    sales = layers.sales().selectExpr(
-        "*", "1L AS lines", "gross_sales_amount AS gross_amount", "net_sales_amount AS net_amount"
-    )
-    receipts = sales.groupBy("channel", "month", "customer_key", "receipt_number").agg(*sums)
-    customers = receipts.groupBy("channel", "month", "customer_key").agg(F.count("*").alias("receipts"), *sums)
-    months = customers.groupBy("channel", "month").agg(
-        F.sum("receipts").alias("receipts"), F.count("*").alias("customers"), *sums
-    )
-    return months.select("channel", "month", "lines", "receipts", "customers", "quantity", *amounts)
+    measures = [*sums("lines", "quantity"), *map(total, RECEIPT_AMOUNTS)]
+    receipts = layers.receipts()
+    customers = receipts.groupBy("channel", "month", "customer_key").agg(F.count("*").alias("receipts"), *measures)
+    months = customers.groupBy("channel", "month").agg(F.count("*").alias("customers"), *sums("receipts"), *measures)
+    return months.select("channel", "month", "lines", "receipts", "customers", "quantity", *RECEIPT_AMOUNTS)
 
 
 def load_log_report(spark: SparkSession, source: str) -> DataFrame:

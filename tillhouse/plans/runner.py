@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.storage.load_log import LoadAttempt
 
@@ -68,3 +68,10 @@ def load_tables(
                 loads[table] = pool.submit(inheritable_thread_target(spark)(run), table, earlier)
     for outcome in loads.values():
         outcome.result()
+
+
+def side_by_side(spark: SparkSession, step: Callable[[str], DataFrame], tables: Iterable[str]) -> dict[str, DataFrame]:
+    """Call ``step`` for several tables at once, where no order and no log are needed."""
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        outcomes = {table: pool.submit(inheritable_thread_target(spark)(step), table) for table in tables}
+    return {table: outcome.result() for table, outcome in outcomes.items()}

@@ -13,6 +13,7 @@ from tillhouse.model import DEFAULT_AS_OF
 from tillhouse.operators.stacking import count_rows, stack
 from tillhouse.plans.bronze import load_bronze
 from tillhouse.plans.runner import load_tables
+from tillhouse.storage.load_log import SUCCESS
 from tillhouse.transforms.silver import SILVER_TABLES, clean_table
 
 LOOKUP_TABLES = ("suppliers", "delivery_providers", "brands", "departments")
@@ -47,24 +48,38 @@ def load_silver(
     load_tables(target.spark, attempt, needs, load)
 
 
+def stored_bronze(source: Layers, warehouse: Warehouse) -> Layers:
+    """Where stored bronze tables can be read: in ``source`` or, once its raw extracts are staged, in ``warehouse``."""
+    if not isinstance(source, Extracts):
+        return source
+    load_bronze(source.folder, warehouse)
+    return warehouse
+
+
+def stored_silver(source: Layers, warehouse: Warehouse, tables: Collection[str], as_of: date = DEFAULT_AS_OF) -> Layers:
+    """Where stored silver tables can be read: in ``source`` or, once its raw extracts are cleaned, in ``warehouse``."""
+    if not isinstance(source, Extracts):
+        return source
+    load_silver(source, warehouse, as_of, tables)
+    return warehouse
+
+
 def silver_load(spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Rebuild all nineteen silver tables, and account for every bronze row as inserted, quarantined or dropped.
 
     Raw extracts are staged as bronze tables first.
     """
-    staged, warehouse = open_layers(spark, source), Warehouse.at(spark, target)
-    if isinstance(staged, Extracts):
-        load_bronze(staged.folder, warehouse)
-        staged = warehouse
+    warehouse = Warehouse.at(spark, target)
+    staged = stored_bronze(open_layers(spark, source), warehouse)
     load_silver(staged, warehouse, as_of)
-    bronze_rows = count_rows({table: staged.bronze(table) for table in SILVER_TABLES}, "bronze_rows")
-    return bronze_rows.join(warehouse.log(SILVER).last_load(), "table_name").selectExpr(
-        "table_name",
-        "bronze_rows",
-        "rows_inserted",
-        "counts['rows_quarantined'] AS rows_quarantined",
-        "bronze_rows - rows_inserted - counts['rows_quarantined'] AS rows_dropped",
-    )
+    return _row_accounts(staged, warehouse)
+
+
+def silver_resume(spark: SparkSession, source: str, target: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Finish a silver load that failed, loading only the tables that its log does not show as done."""
+    staged, warehouse = open_layers(spark, source), Warehouse.at(spark, target)
+    load_silver(staged, warehouse, as_of, resume=True)
+    return _row_accounts(staged, warehouse)
 
 
 def silver_lookups(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -94,6 +109,28 @@ def silver_promotions(spark: SparkSession, source: str, target: str | None = Non
     return _rebuilt_table(spark, source, target, "promotions")
 
 
+def silver_stores(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rebuild the stores: the current row of each, trimmed, with a typed opening date."""
+    return _rebuilt_table(spark, source, target, "stores")
+
+
+def silver_registers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rebuild the tills: the current row of each, if it names a store."""
+    return _rebuilt_table(spark, source, target, "registers")
+
+
+def silver_employees(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Rebuild the employees: the current row of each, with a standard gender and their tenure at ``as_of``."""
+    return _rebuild(spark, source, target, "employees", as_of=as_of).silver("employees")
+
+
+def silver_warehouses(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rebuild the warehouses that web orders ship from: the current row of each, trimmed."""
+    return _rebuilt_table(spark, source, target, "warehouses")
+
+
 def silver_product_suppliers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the supplier offers: those that have both ids and a positive price."""
     return _rebuilt_table(spark, source, target, "product_suppliers")
@@ -134,9 +171,23 @@ def silver_payments(spark: SparkSession, source: str, target: str | None = None)
     return _rebuilt_table(spark, source, target, "payments")
 
 
-def _rebuild(spark: SparkSession, source: str, target: str | None, *tables: str) -> Warehouse:
+def _row_accounts(staged: Layers, warehouse: Warehouse) -> DataFrame:
+    bronze_rows = count_rows({table: staged.bronze(table) for table in SILVER_TABLES}, "bronze_rows")
+    loaded = warehouse.log(SILVER).last_load().where(f"status = '{SUCCESS}'")
+    return bronze_rows.join(loaded, "table_name").selectExpr(
+        "table_name",
+        "bronze_rows",
+        "rows_inserted",
+        "counts['rows_quarantined'] AS rows_quarantined",
+        "bronze_rows - rows_inserted - counts['rows_quarantined'] AS rows_dropped",
+    )
+
+
+def _rebuild(
+    spark: SparkSession, source: str, target: str | None, *tables: str, as_of: date = DEFAULT_AS_OF
+) -> Warehouse:
     warehouse = Warehouse.at(spark, target)
-    load_silver(open_layers(spark, source), warehouse, tables=tables)
+    load_silver(open_layers(spark, source), warehouse, as_of, tables)
     return warehouse
 
 

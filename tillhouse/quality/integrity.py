@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import sums
 from tillhouse.layers import Layers
-from tillhouse.model import DIMENSIONS, FACTS, GOLD_TABLES, KEY_COLUMNS, Channel, Dimension
-from tillhouse.operators.stacking import stack
+from tillhouse.model import DATE, DIMENSIONS, FACTS, GOLD_TABLES, KEY_COLUMNS, Channel, Dimension
+from tillhouse.operators.stacking import count_values, stack
 
 
 class IntegrityError(ValueError):
@@ -22,31 +23,50 @@ def key_usage(layers: Layers, channels: Iterable[Channel]) -> DataFrame:
     One scan of a fact serves all its relations, and counting before any join shrinks hot keys to one row.
     """
 
-    def references(channel: Channel) -> DataFrame:
-        keys = ", ".join(f"'{dimension.table}', bigint({dimension.key})" for dimension in channel.dimensions)
-        return layers.fact(channel).selectExpr(
-            f"'{channel.fact}' AS fact_table", f"stack({len(channel.dimensions)}, {keys}) AS (dimension_table, key)"
+    def usage(channel: Channel) -> DataFrame:
+        counts = count_values(layers.fact(channel), {each.table: f"bigint({each.key})" for each in channel.dimensions})
+        return counts.selectExpr(
+            f"'{channel.fact}' AS fact_table", "name AS dimension_table", "value AS key", "count AS fact_rows"
         )
 
-    used = stack(map(references, channels))
-    return used.groupBy("fact_table", "dimension_table", "key").agg(F.count("*").alias("fact_rows"))
+    return stack(map(usage, channels))
 
 
-def member_keys(layers: Layers, dimensions: Iterable[Dimension]) -> DataFrame:
+def dimension_keys(layers: Layers, dimensions: Iterable[Dimension]) -> DataFrame:
     """The key of every row of the dimensions."""
     return stack(
-        layers.dimension(each).selectExpr(f"'{each.table}' AS dimension_table", f"bigint({each.key}) AS key")
+        layers.member_keys(each).selectExpr(f"'{each.table}' AS dimension_table", f"bigint({each.key}) AS key")
         for each in dimensions
     )
 
 
+def key_statistics(layers: Layers, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Per ``subject``, which names a gold table with rows and a key column: its rows, distinct keys and their range.
+
+    Keys are counted as bits, 64 neighbours to a word, so the dense keys of a fact make a very small shuffle.
+    """
+    keys = stack(
+        layers.gold(table).selectExpr(f"'{subject}' AS subject", f"bigint({column}) AS key")
+        for subject, (table, column) in columns.items()
+    )
+    words = keys.groupBy("subject", F.expr("shiftright(key, 6)")).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("coalesce(bit_count(bit_or(shiftleft(1L, int(key & 63)))), 0) AS distinct_keys"),
+        F.expr("min(key) AS min_key"),
+        F.expr("max(key) AS max_key"),
+    )
+    return words.groupBy("subject").agg(
+        *sums("row_count", "distinct_keys"), F.min("min_key").alias("min_key"), F.max("max_key").alias("max_key")
+    )
+
+
 def orphans(layers: Layers, tables: Collection[str] = GOLD_TABLES) -> DataFrame:
     """Per relation among ``tables`` that has any, the number of fact rows whose key is not in the dimension."""
     dimensions = [dimension for table, dimension in DIMENSIONS.items() if table in tables]
     used = key_usage(layers, [channel for table, channel in FACTS.items() if table in tables])
     related = used.where(F.col("dimension_table").isin(*tables))
     return (
-        related.join(member_keys(layers, dimensions), ["dimension_table", "key"], "left_anti")
+        related.join(dimension_keys(layers, dimensions), ["dimension_table", "key"], "left_anti")
         .groupBy(F.expr("concat(fact_table, ' -> ', dimension_table) AS subject"))
         .agg(F.sum("fact_rows").alias("observed"))
         .selectExpr("'orphans' AS check_name", "subject", "observed")
@@ -54,35 +74,26 @@ def orphans(layers: Layers, tables: Collection[str] = GOLD_TABLES) -> DataFrame:
 
 
 def repeated_grains(layers: Layers, tables: Collection[str] = GOLD_TABLES) -> DataFrame:
-    """Per fact that has any, the number of receipt lines that occur more than once."""
-    return stack(
-        _count_repeats(
-            layers.fact(channel).selectExpr(f"'{table}' AS subject", *channel.grain), "grain_duplicates"
-        )
-        for table, channel in FACTS.items()
-        if table in tables
-    )
+    """Per fact, the number of receipt lines that occur more than once."""
+
+    def repeats(table: str) -> DataFrame:
+        grains = layers.gold(table).groupBy(*FACTS[table].grain).count().where("count > 1")
+        return grains.selectExpr("'grain_duplicates' AS check_name", f"'{table}' AS subject", "count(*) AS observed")
+
+    return stack(repeats(table) for table in FACTS if table in tables)
 
 
 def repeated_keys(layers: Layers, tables: Collection[str] = GOLD_TABLES) -> DataFrame:
-    """Per surrogate or business key column that has any, the number of values that occur more than once."""
+    """Per surrogate or business key column, the number of rows that have no key of their own."""
     columns = [(table, KEY_COLUMNS[table]) for table in tables]
-    columns += [(table, each.business_key) for table, each in DIMENSIONS.items() if table in tables and each.silver_table]
-    values = stack(
-        layers.gold(table).selectExpr(f"'{table}.{column}' AS subject", f"bigint({column}) AS value")
-        for table, column in columns
-    )
-    return _count_repeats(values, "repeated_keys")
+    columns += [(table, each.business_key) for table, each in DIMENSIONS.items() if table in tables and each != DATE]
+    statistics = key_statistics(layers, {f"{table}.{column}": (table, column) for table, column in columns})
+    return statistics.selectExpr("'repeated_keys' AS check_name", "subject", "row_count - distinct_keys AS observed")
 
 
 def require_integrity(layers: Layers, tables: Collection[str] = GOLD_TABLES) -> None:
     """Raise ``IntegrityError`` unless the stored gold ``tables`` pass all checks."""
     checks = [repeated_keys, repeated_grains, orphans] if set(tables) & set(FACTS) else [repeated_keys]
-    violations = stack(check(layers, tables) for check in checks).collect()
+    violations = stack(check(layers, tables) for check in checks).where("observed > 0").collect()
     if violations:
         raise IntegrityError("; ".join(f"{row.check_name} in {row.subject}: {row.observed}" for row in violations))
-
-
-def _count_repeats(values: DataFrame, check_name: str) -> DataFrame:
-    repeats = values.groupBy(*values.columns).count().where("count > 1")
-    return repeats.groupBy("subject").count().selectExpr(f"'{check_name}' AS check_name", "subject", "count AS observed")

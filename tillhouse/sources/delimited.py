@@ -68,9 +68,13 @@ def parse_lines(lines: DataFrame, source: str) -> DataFrame:
     return lines.selectExpr("*", f"{_FIELDS} AS _fields").selectExpr(*lines.columns, *fields, reason)
 
 
-def screen_files(lines: DataFrame, source: str) -> DataFrame:
-    """Turn a source's data lines into screened bronze rows, refusing the files that break the error budget."""
-    refused = refused_files(lines.where(f"NOT {_is_well_formed(source)}"))
+def refused_files(lines: DataFrame, source: str) -> DataFrame:
+    """The files among a source's data lines that break the error budget."""
+    return _over_budget(lines.where(f"NOT {_is_well_formed(source)}"))
+
+
+def screen_files(lines: DataFrame, source: str, refused: DataFrame) -> DataFrame:
+    """Turn a source's data lines into bronze rows, screening out malformed lines and the ``refused`` files."""
     marked = lookup(parse_lines(lines, source), refused, *_FILE, how="left")
     is_good = f"{REASON} IS NULL AND {FILE_REFUSED} IS NULL"
     evidence = f"struct(file_id, line_no, line_text, {FILE_REFUSED} IS NOT NULL AS {FILE_REFUSED})"
@@ -82,12 +86,6 @@ def screen_files(lines: DataFrame, source: str) -> DataFrame:
     )
 
 
-def refused_files(malformed: DataFrame) -> DataFrame:
-    """The files with more of the ``malformed`` lines than the error budget allows."""
-    over_budget = malformed.groupBy(*_FILE).count().where(f"count > {ERROR_BUDGET}")
-    return over_budget.selectExpr(*_FILE, f"true AS {FILE_REFUSED}")
-
-
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Find and explain the malformed lines of all delivered sources in one scan."""
 
@@ -107,16 +105,24 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def flag_refused_files(malformed: DataFrame) -> DataFrame:
     """Tell for each malformed line whether its file broke the error budget."""
-    marked = lookup(malformed, refused_files(malformed), *_FILE, how="left")
+    marked = lookup(malformed, _over_budget(malformed), *_FILE, how="left")
     return marked.selectExpr(*malformed.columns, f"{FILE_REFUSED} IS NOT NULL AS {FILE_REFUSED}")
 
 
+def _over_budget(malformed: DataFrame) -> DataFrame:
+    files = malformed.groupBy(*_FILE).count().where(f"count > {ERROR_BUDGET}")
+    return files.selectExpr(*_FILE, f"true AS {FILE_REFUSED}")
+
+
 def _field_form(data_type: str) -> str:
     return f"(?:{_NUMBER_FORMS[data_type]})?" if data_type in _NUMBER_FORMS else "[^,]*"
 
 
 def _is_well_formed(source: str) -> str:
-    return rf"(line_text RLIKE r'\A{','.join(map(_field_form, SOURCES[source].values()))}\z')"
+    matches = rf"line_text RLIKE r'\A{','.join(map(_field_form, SOURCES[source].values()))}\z'"
+    if source in LINE_SOURCES:
+        return f"({matches})"
+    return f"({matches} OR {_has_all_fields(source)} AND {_first_bad_number(source)} IS NULL)"
 
 
 def _has_all_fields(source: str) -> str:
@@ -129,8 +135,16 @@ def _fault(source: str) -> str:
 
 def _first_bad_number(source: str) -> str:
     cases = " ".join(
-        rf"WHEN get({_FIELDS}, {place}) NOT RLIKE r'\A{_field_form(data_type)}\z' THEN '{column}'"
+        f"WHEN NOT ({_fits(f'get({_FIELDS}, {place})', data_type, source)}) THEN '{column}'"
         for place, (column, data_type) in enumerate(SOURCES[source].items())
         if data_type in _NUMBER_FORMS
     )
     return f"if({_has_all_fields(source)}, CASE {cases} END, NULL)"
+
+
+def _fits(field: str, data_type: str, source: str) -> str:
+    """Partners keep to the agreed forms, but the export of a typed table may use the whole range of a type."""
+    has_form = rf"{field} RLIKE r'\A{_field_form(data_type)}\z'"
+    if source in LINE_SOURCES:
+        return has_form
+    return rf"{has_form} OR {field} RLIKE r'\A-?\d+\z' AND try_cast({field} AS {data_type}) IS NOT NULL"

@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.delimited import data_lines, read_csv_files, screen_files
+from tillhouse.sources.delimited import data_lines, read_csv_files, refused_files, screen_files
 from tillhouse.sources.layouts import LINE_SOURCES, LINES_TABLE, extract_schema
 from tillhouse.storage.files import Location
 
@@ -28,13 +28,15 @@ class ExtractFolder:
 
     def screened(self, source: str) -> DataFrame:
         """The source's rows, with malformed lines and refused files marked for quarantine."""
+        lines = self.lines(source)
+        return self.table(source) if lines is None else screen_files(lines, source, refused_files(lines, source))
+
+    def lines(self, source: str) -> DataFrame | None:
+        """The data lines of a source that comes as text; None if it comes as a typed table."""
         csv_name = self._names.get(f"{source}.csv")
         if csv_name:
-            lines = read_csv_files(self.location.spark, (self.location / csv_name).uri, source)
-            return screen_files(self._in_period(lines), source)
-        if source in LINE_SOURCES:
-            return screen_files(data_lines(self.table(LINES_TABLE), source), source)
-        return self.table(source)
+            return self._in_period(read_csv_files(self.location.spark, (self.location / csv_name).uri, source))
+        return data_lines(self.table(LINES_TABLE), source) if source in LINE_SOURCES else None
 
     def table(self, name: str) -> DataFrame:
         """One of the folder's Parquet tables."""

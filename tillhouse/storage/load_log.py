@@ -16,7 +16,7 @@ from tillhouse.storage.files import Location
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
-_SCHEMA = (
+LOG_SCHEMA = (
     "log_id bigint, job_name string, load_no int, attempt int, table_name string, started_at timestamp,"
     " ended_at timestamp, duration_seconds double, rows_inserted bigint, status string, error_message string,"
     " counts map<string, bigint>"
@@ -37,7 +37,7 @@ class LoadLog:
     def entries(self) -> DataFrame:
         """All entries; ``log_id`` numbers them from 1 in the order in which their loads ended."""
         paths = [self.folder.uri] if self.folder.exists() else []
-        return self.folder.spark.read.schema(_SCHEMA).json(paths)
+        return self.folder.spark.read.schema(LOG_SCHEMA).json(paths)
 
     def last_load(self) -> DataFrame:
         """The entries of the most recent load, over all its attempts."""

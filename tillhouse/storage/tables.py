@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.screening import ACCEPTED, FATE, QUARANTINED, is_evidence, with_fate
+from tillhouse.operators.screening import ACCEPTED, FATE, QUARANTINED, REASON, is_evidence, with_fate
 from tillhouse.storage.files import Location
 from tillhouse.storage.versions import Versions
 
@@ -22,7 +22,7 @@ def write_table(
     """Write accepted and quarantined rows to a new folder in one pass, and return how many there were.
 
     ``measures`` names further aggregates to take during that pass. The schema is kept beside the data, because
-    an empty table has no Parquet file to tell it.
+    an empty table may have no Parquet file to tell it.
     """
     measures = {
         "rows_inserted": f"count_if({FATE} = '{ACCEPTED}')",
@@ -31,15 +31,23 @@ def write_table(
     }
     observation = Observation()
     observed = with_fate(rows).observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-    observed.write.partitionBy(FATE, *partition_by).parquet(folder.uri)
+    if REASON in rows.columns:
+        observed.write.partitionBy(FATE, *partition_by).parquet(folder.uri)
+    else:
+        observed.drop(FATE).write.partitionBy(*partition_by).parquet(accepted_folder(folder).uri)
     (folder / _SCHEMA_FILE).create_file(rows.schema.json())
     return {name: value or 0 for name, value in observation.get.items()}
 
 
+def accepted_folder(folder: Location) -> Location:
+    """The plain Parquet folder that holds the accepted rows written to ``folder``."""
+    return folder / f"{FATE}={ACCEPTED}"
+
+
 def read_table(folder: Location) -> DataFrame:
     """The accepted rows written to ``folder``."""
     columns = [field for field in _stored_schema(folder) if not is_evidence(field.name)]
-    return _read(folder / f"{FATE}={ACCEPTED}", StructType(columns))
+    return _read(accepted_folder(folder), StructType(columns))
 
 
 def read_quarantine(folder: Location) -> DataFrame:

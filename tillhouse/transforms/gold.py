@@ -6,10 +6,12 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.money import sums, total
 from tillhouse.functions.times import date_key, day_name, month_name, month_of, week_of_year
 from tillhouse.model import CHANNELS, EMPLOYEE, LINE_DIMENSIONS, NO_PROMOTION_ID, PROMOTION, Channel, Dimension
-from tillhouse.operators.dedup import current_rows, mark_first
+from tillhouse.operators.dedup import first_per_key, mark_first
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.screening import screen
 from tillhouse.operators.stacking import literal_rows, stack
@@ -20,8 +22,8 @@ SilverTables = Callable[[str], DataFrame]
 # Adds a dimension's key to rows that hold its business key, and leaves out the rows that match no member.
 KeyResolver = Callable[[DataFrame, Dimension], DataFrame]
 
-# Of the lines that share a grain, the first in this order is the sale. It is the order of ``current_rows``.
-_LINE_PRECEDENCE = ("extract_date DESC", "product_id", "promotion_id", "quantity", "unit_price")
+# Of the lines that share a grain, the first in this order is the sale: the least one of the latest extract.
+_LINE_PRECEDENCE = ("-unix_date(extract_date)", "product_id", "promotion_id", "quantity", "unit_price")
 
 
 def date_dimension(silver: SilverTables) -> DataFrame:
@@ -63,7 +65,7 @@ def member_order(dimension: Dimension) -> list[str]:
 def resolve_headers(channel: Channel, headers: DataFrame, resolve: KeyResolver) -> DataFrame:
     """What a sale takes from its silver header. Anonymous receipts match no customer and are left out."""
     return reduce(resolve, channel.header_dimensions, headers).selectExpr(
-        channel.receipt_id,
+        f"{channel.receipt_id} AS {channel.receipt_number}",
         f"{date_key(channel.receipt_date)} AS date_key",
         *(dimension.key for dimension in channel.header_dimensions),
         *channel.header_attributes,
@@ -73,29 +75,48 @@ def resolve_headers(channel: Channel, headers: DataFrame, resolve: KeyResolver)
     )
 
 
-def resolve_lines(lines: DataFrame, resolve: KeyResolver) -> DataFrame:
-    """The silver lines whose product and promotion are known, with the keys of both."""
+def resolve_lines(channel: Channel, lines: DataFrame, resolve: KeyResolver) -> DataFrame:
+    """What a sale takes from its silver line. Lines with an unknown product or promotion are left out."""
     return reduce(resolve, LINE_DIMENSIONS, lines).selectExpr(
-        *lines.columns, *(dimension.key for dimension in LINE_DIMENSIONS)
+        f"{channel.receipt_id} AS {channel.receipt_number}",
+        f"{channel.line_id} AS {channel.line_number}",
+        *(column for dimension in LINE_DIMENSIONS for column in (dimension.key, dimension.business_key)),
+        "quantity",
+        "unit_price",
+        "sales_amount AS gross_sales_amount",
+        "discount_amount",
+        "net_sales_amount",
+        "extract_date",
     )
 
 
-def current_lines(channel: Channel, lines: DataFrame) -> DataFrame:
-    """One line per grain, so that a resent line counts once and a corrected line replaces the original."""
-    return current_rows(lines, channel.line_id, channel.receipt_id)
+def join_headers(channel: Channel, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Make sales of resolved lines and headers. Lines without a header are left out."""
+    return lookup(lines, headers, channel.receipt_number)
 
 
-def screen_repeated_lines(channel: Channel, lines: DataFrame, spread: bool) -> DataFrame:
+def current_lines(lines: DataFrame, receipt: str, line: str) -> DataFrame:
+    """One row per receipt and line, so that a resent line counts once and a corrected line replaces the original."""
+    return first_per_key(lines, [line, receipt], _LINE_PRECEDENCE)
+
+
+def screen_repeated_lines(lines: DataFrame, receipt: str, line: str, spread: bool) -> DataFrame:
     """All lines, with those that ``current_lines`` would discard marked for quarantine."""
-    marked = mark_first(lines, [channel.line_id, channel.receipt_id], _LINE_PRECEDENCE, "is_current", spread)
+    marked = mark_first(lines, [line, receipt], _LINE_PRECEDENCE, "is_current", spread)
     return screen(marked, required=[], faults={"repeated_grain": "NOT is_current"})
 
 
-def join_receipts(channel: Channel, lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Join resolved lines to their resolved headers, under the column names of the fact."""
-    names = {
-        channel.receipt_id: channel.receipt_number,
-        channel.line_id: channel.line_number,
-        "sales_amount": "gross_sales_amount",
-    }
-    return lookup(lines, headers, channel.receipt_id).withColumnsRenamed(names)
+def of_current_line(column: str) -> str:
+    """The aggregate that takes ``column`` from the one line of a grain that ``current_lines`` would keep."""
+    return f"min_by({column}, struct({', '.join(_LINE_PRECEDENCE)}))"
+
+
+def sum_sales(sales: DataFrame, *keys: str) -> DataFrame:
+    """The number of ``lines`` and the sums of their measures per key."""
+    return sales.groupBy(*keys).agg(
+        F.expr("count(*) AS lines"),
+        *sums("quantity"),
+        total("gross_sales_amount", "gross_amount"),
+        total("discount_amount"),
+        total("net_sales_amount", "net_amount"),
+    )

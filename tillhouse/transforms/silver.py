@@ -21,7 +21,7 @@ from tillhouse.functions.times import read_date, read_time
 from tillhouse.model import NO_PROMOTION_ID
 from tillhouse.operators.dedup import current_rows
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.screening import screen
+from tillhouse.operators.screening import REASON, screen
 
 # A shelf is reordered below this many units, and a delivery is on time up to this many days after the order.
 REORDER_LEVEL = 50
@@ -35,7 +35,12 @@ def clean_named_list(bronze: DataFrame) -> DataFrame:
 
 
 def clean_customers(bronze: DataFrame) -> DataFrame:
-    customers = current_rows(bronze, "customer_id").selectExpr(
+    return standardise_customers(current_rows(bronze, "customer_id")).drop("extract_date")
+
+
+def standardise_customers(rows: DataFrame) -> DataFrame:
+    """Clean customer rows one by one, whether or not they are current."""
+    customers = rows.selectExpr(
         "customer_id",
         *trimmed("first_name", "last_name"),
         "concat(trim(first_name), ' ', trim(last_name)) AS full_name",
@@ -43,6 +48,7 @@ def clean_customers(bronze: DataFrame) -> DataFrame:
         *trimmed("city"),
         f"{loyalty_level('loyalty_level')} AS loyalty_level",
         *trimmed("email"),
+        "extract_date",
     )
     return screen(customers, required=["first_name", "last_name"])
 
@@ -68,9 +74,14 @@ def clean_registers(bronze: DataFrame) -> DataFrame:
     return screen(current_rows(bronze, "register_id").drop("extract_date"), required=["store_id"])
 
 
+def screen_products(bronze: DataFrame) -> DataFrame:
+    """Decide which products exist. Their brands and departments have no say in that."""
+    return screen(current_rows(bronze, "product_id"), required=["sku", "product_name"])
+
+
 def clean_products(bronze: DataFrame, brands: DataFrame, departments: DataFrame) -> DataFrame:
-    named = current_rows(bronze, "product_id").join(brands, "brand_id", "left")
-    products = named.join(departments, "department_id", "left").selectExpr(
+    branded = lookup(screen_products(bronze), brands, "brand_id", how="left")
+    return lookup(branded, departments, "department_id", how="left").selectExpr(
         "product_id",
         *trimmed("sku", "product_name"),
         "brand_id",
@@ -78,8 +89,8 @@ def clean_products(bronze: DataFrame, brands: DataFrame, departments: DataFrame)
         "department_id",
         "coalesce(department_name, 'Unknown') AS department_name",
         "coalesce(trim(package_size), 'N/A') AS package_size",
+        REASON,
     )
-    return screen(products, required=["sku", "product_name"])
 
 
 def clean_promotions(bronze: DataFrame) -> DataFrame:
@@ -107,22 +118,19 @@ def with_canonical_transaction_id(rows: DataFrame) -> DataFrame:
 
 
 def clean_pos_transactions(bronze: DataFrame) -> DataFrame:
-    return type_pos_transactions(current_rows(with_canonical_transaction_id(bronze), "transaction_id"))
-
-
-def type_pos_transactions(current: DataFrame) -> DataFrame:
-    """Clean till headers that are already deduplicated. A null customer is an anonymous sale and stays."""
-    timed = _with_readable_time(current, "transaction_time").drop("extract_date")
+    """A null customer is an anonymous sale and stays."""
+    current = current_rows(with_canonical_transaction_id(bronze), "transaction_id")
+    timed = with_time(current, "transaction_time").where("transaction_time IS NOT NULL").drop("extract_date")
     return screen(timed.selectExpr("*", "date(transaction_time) AS transaction_date"), required=["store_id"])
 
 
 def clean_online_orders(bronze: DataFrame) -> DataFrame:
-    return type_online_orders(current_rows(bronze, "order_id"))
+    return type_online_orders(current_rows(bronze, "order_id")).where("order_time IS NOT NULL")
 
 
 def type_online_orders(current: DataFrame) -> DataFrame:
-    """Clean web orders that are already deduplicated."""
-    orders = _with_readable_time(current, "order_time").selectExpr(
+    """Clean web orders that are already deduplicated, keeping even those whose time cannot be read."""
+    orders = with_time(current, "order_time").selectExpr(
         "order_id",
         "customer_id",
         "warehouse_id",
@@ -184,8 +192,9 @@ def clean_payments(bronze: DataFrame) -> DataFrame:
     return screen(payments, required=["order_id", "payment_method"])
 
 
-def _with_readable_time(rows: DataFrame, column: str) -> DataFrame:
-    return rows.withColumn(column, F.expr(read_time(column))).where(f"{column} IS NOT NULL")
+def with_time(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a text column by the time that it states, or by null."""
+    return rows.withColumn(column, F.expr(read_time(column)))
 
 
 def _price_lines(bronze: DataFrame, promotions: DataFrame, line_id: str, receipt_id: str) -> DataFrame:
