@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 JOB_SETTINGS = {
     # Split a hot join key even when the next step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default a partition is split only beyond 256 MB and five times the median, which with few partitions even
+    # a key with a third of all rows does not reach.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Hash instead of sort when every partition of a join's smaller side is measured to be below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A table and its quarantine are written side by side, without sorting the rows first.
