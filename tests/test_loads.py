@@ -50,19 +50,20 @@ def test_the_logs_list_every_table_after_those_it_needs(spark, warehouse, extrac
     assert warehouse.log(GOLD).entries().where("(started_at < ended_at AND duration_seconds > 0) IS NOT TRUE").isEmpty()
 
 
-@pytest.mark.parametrize("channel", model.CHANNELS, ids=lambda channel: channel.name)
-def test_surplus_rows_of_a_repeated_grain_are_quarantined(warehouse, extracts, channel):
-    outcomes = specified(extracts, "check_lost_fact_lines").to_pylist()
-    lines = {(row["channel"], row["outcome"]): row["lines"] for row in outcomes}
-    reasons = warehouse.quarantine(GOLD, channel.fact).groupBy("reject_reason").count()
-    assert rows_of(reasons) == [("repeated_grain", lines[channel.name, "repeated_grain"])]
-
-
-def test_the_plan_for_a_hot_grain_gives_the_same_fact(spark, odd_extracts, monkeypatch):
-    monkeypatch.setattr(gold, "has_hot_key", lambda rows, keys: True)
-    fact = gold.gold_fact_online_sales(spark, odd_extracts)
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_each_plan_for_repeated_grains_loads_one_row_and_quarantines_the_rest(
+    spark, odd_extracts, tmp_path, monkeypatch, is_hot
+):
+    monkeypatch.setattr(gold, "has_hot_key", lambda rows, keys: is_hot)
+    fact = gold.gold_fact_online_sales(spark, odd_extracts, str(tmp_path))
     assert_same(fact.drop("online_sales_sk"), specified(odd_extracts, "unnumbered_online_fact"))
 
+    outcomes = specified(odd_extracts, "check_lost_fact_lines").to_pylist()
+    lines = {(row["channel"], row["outcome"]): row["lines"] for row in outcomes}
+    quarantine = Warehouse.at(spark, str(tmp_path)).quarantine(GOLD, model.ONLINE.fact)
+    reasons = quarantine.groupBy("reject_reason").sum("reject_copies").collect()
+    assert reasons == [("repeated_grain", lines["online", "repeated_grain"])]
+
 
 def test_a_second_load_replaces_the_table_and_adds_to_the_log(spark, tmp_path):
     source = write_extracts(tmp_path / "in", employees=[(1, "Ash", None, None, 1, "2020-12-31", date(2024, 1, 1))])

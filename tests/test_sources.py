@@ -2,10 +2,13 @@
 
 from decimal import Decimal
 
+import pytest
+
 from tests.support import rows_of
 from tillhouse.layers import Extracts, Warehouse
 from tillhouse.layers.warehouse import BRONZE
 from tillhouse.plans.bronze import load_bronze
+from tillhouse.sources import delimited
 
 
 def write_csv(path, *lines):
@@ -41,7 +44,9 @@ def test_a_number_beyond_its_type_is_malformed(spark, tmp_path):
     assert rows_of(warehouse.quarantine(BRONZE, "registers"), "reject_reason") == [("bad_number",)] * 2
 
 
-def test_a_file_over_the_error_budget_is_refused_whole(spark, tmp_path):
+@pytest.mark.parametrize("max_listed_files", [delimited.MAX_LISTED_FILES, 0])
+def test_a_file_over_the_error_budget_is_refused_whole(spark, tmp_path, monkeypatch, max_listed_files):
+    monkeypatch.setattr(delimited, "MAX_LISTED_FILES", max_listed_files)
     write_csv(tmp_path / "brands.csv" / "within.csv", "id,name", "1,Kept", *["x,Bad"] * 9, '2,"Quoted, comma"')
     write_csv(tmp_path / "brands.csv" / "beyond.csv", "id,name", "3,Lost", *["x,Bad"] * 11)
     warehouse = load(spark, tmp_path, "brands")

@@ -1,8 +1,7 @@
-"""The three layers as lazy views over raw extracts, for running a report without loading a warehouse first."""
+"""The three layers as views over raw extracts, for running a report without loading a warehouse first."""
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +36,7 @@ class Extracts(Layers):
 
     def between(self, since: date | None, before: date | None) -> Extracts:
         """Only the extracts from ``since`` up to, but not including, ``before``; None leaves that end open."""
-        return Extracts(replace(self.folder, since=since, before=before), self.as_of)
+        return Extracts(ExtractFolder(self.folder.location, since, before), self.as_of)
 
     def bronze(self, table: str) -> DataFrame:
         return accepted(self.folder.screened(table))

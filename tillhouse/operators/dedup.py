@@ -11,6 +11,7 @@ from tillhouse.operators.joins import lookup
 
 HOT_KEY_ROWS = 100_000
 _PROBE_FRACTION = 0.001
+_HEATS = 100_000
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, place: str) -> DataFrame:
@@ -53,11 +54,17 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEY_ROWS)
     return not counts.where(f"count > {limit * _PROBE_FRACTION}").isEmpty()
 
 
+def merge_copies(rows: DataFrame, copies: str) -> DataFrame:
+    """Reduce identical rows to at most two: one for itself, and one for the number of further ``copies``."""
+    counted = rows.groupBy(*rows.columns).count()
+    return counted.selectExpr(*rows.columns, f"explode(array_remove(array(1L, count - 1), 0)) AS {copies}")
+
+
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str, spread: bool) -> DataFrame:
     """Keep all rows, and set ``flag`` on exactly one per key: the first by the ``order`` expressions.
 
-    With ``spread``, a key's rows first compete with those from the same input partition, and only the winners
-    of these heats meet in one task. That costs a second shuffle; ``has_hot_key`` tells when it is needed.
+    With ``spread``, the differing rows of a key first compete in heats, and only the winners of these meet in one
+    task. That costs a second shuffle; ``has_hot_key`` tells when it is needed.
     """
 
     def leads(*groups: str) -> str:
@@ -65,7 +72,7 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag:
 
     if not spread:
         return rows.selectExpr("*", f"{leads(*keys)} AS {flag}")
-    heats = rows.selectExpr("*", "spark_partition_id() AS _heat").repartition(*keys, "_heat")
+    heats = rows.selectExpr("*", f"pmod(hash({', '.join(order)}), {_HEATS}) AS _heat")
     final = heats.selectExpr("*", f"if({leads(*keys, '_heat')}, NULL, _heat) AS _lost_in")
     return final.selectExpr("*", f"_lost_in IS NULL AND {leads(*keys, '_lost_in')} AS {flag}").drop("_heat", "_lost_in")
 

@@ -9,18 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.layers.warehouse import BRONZE, Warehouse
 from tillhouse.operators.screening import ACCEPTED, FATE, REASON
 from tillhouse.plans.runner import load_tables
-from tillhouse.sources.delimited import (
-    ERROR_BUDGET,
-    FILE_REFUSED,
-    flag_refused_files,
-    malformed_lines,
-    refused_files,
-    screen_files,
-)
+from tillhouse.sources.delimited import FILE_REFUSED, flag_refused_files, malformed_lines
 from tillhouse.sources.folder import ExtractFolder
 from tillhouse.sources.layouts import LINES_TABLE, SOURCES
 from tillhouse.storage.files import Location
-from tillhouse.storage.scratch import ScratchFolder, stage
+from tillhouse.storage.scratch import stage
 
 REJECTED_LINES = "rejected_lines"
 
@@ -34,15 +27,11 @@ def load_bronze(extracts: ExtractFolder, target: Warehouse, tables: Iterable[str
     def load(table: str) -> dict[str, int]:
         nulls = " + ".join(f"int({column} IS NULL)" for column in SOURCES[table])
         measures = {"null_cells": f"sum(if({FATE} = '{ACCEPTED}', {nulls}, 0))"}
-        lines = extracts.lines(table)
-        if lines is None:
+        if not extracts.comes_as_text(table):
             return target.write(BRONZE, table, extracts.table(table), measures=measures)
         measures["malformed_lines"] = f"count_if({REASON} <> '{FILE_REFUSED}')"
-        with ScratchFolder(target.spark) as scratch:
-            # Once stored, the list has a known size; if it is short, Spark joins it without shuffling the lines.
-            refused = scratch.stage(refused_files(lines, table))
-            counts = target.write(BRONZE, table, screen_files(lines, table, refused), measures=measures)
-            return counts | {"files_refused": refused.count() if counts["malformed_lines"] > ERROR_BUDGET else 0}
+        counts = target.write(BRONZE, table, extracts.screened(table), measures=measures)
+        return counts | {"files_refused": extracts.refused_files(table).count(table)}
 
     target.create()
     load_tables(target.spark, target.log(BRONZE).start_load("load_bronze"), dict.fromkeys(tables, ()), load)

@@ -27,6 +27,9 @@ from tillhouse.transforms import gold
 # The name under which a refusal to publish appears in the log.
 PUBLISH_STEP = "integrity_checks"
 
+# Enough for most months to get a partition of their own, which Spark then splits or merges into even files.
+_MONTH_PARTITIONS = 256
+
 
 def load_gold(source: Layers, target: Warehouse, tables: Iterable[str] = GOLD_TABLES) -> None:
     """Publish a new gold release in ``target`` from the silver tables of ``source``.
@@ -73,13 +76,12 @@ def _keyed_members(dimension: Dimension, source: Layers) -> DataFrame:
 def _write_fact(channel: Channel, source: Layers, draft: Warehouse) -> dict[str, int]:
     """Sales are stored once without a surrogate key, since only then is it known how many each task holds."""
     lines = source.silver(channel.lines)
-    spread = has_hot_key(lines, [channel.line_id])
-    screened = gold.screen_repeated_lines(gold.resolve_lines(channel, lines, draft.resolve), *channel.grain, spread)
+    screened = gold.screen_lines(channel, lines, draft.resolve, spread=has_hot_key(lines, [channel.line_id]))
     headers = gold.resolve_headers(channel, source.silver(channel.headers), draft.resolve)
-    sales = gold.join_headers(channel, screened, headers).select(*channel.fact_columns, "month", REASON)
+    sales = gold.join_headers(channel, screened, headers).select(*channel.fact_columns, "month", REASON, gold.COPIES)
     with ScratchFolder(draft.spark) as scratch:
         unnumbered = scratch / channel.fact
-        write_table(sales.hint("rebalance", "month"), unnumbered)
+        write_table(sales.hint("rebalance", _MONTH_PARTITIONS, "month"), unnumbered)
         rows = stack([number_stored_rows(read_table(unnumbered), channel.surrogate_key), read_quarantine(unnumbered)])
         return draft.write(GOLD, channel.fact, rows, partition_by=["month"])
 

@@ -7,16 +7,20 @@ malformed lines than the error budget is refused whole, since it was probably cu
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.screening import REASON
 from tillhouse.sources.layouts import LINE_SOURCES, SOURCES
+from tillhouse.storage.scratch import stage
 
 ERROR_BUDGET = 10
 FILE_REFUSED = "file_refused"
+MAX_LISTED_FILES = 1_000
 
 # The text that each numeric type accepts; every match fits the type.
 _NUMBER_FORMS = {
@@ -68,16 +72,43 @@ def parse_lines(lines: DataFrame, source: str) -> DataFrame:
     return lines.selectExpr("*", f"{_FIELDS} AS _fields").selectExpr(*lines.columns, *fields, reason)
 
 
-def refused_files(lines: DataFrame, source: str) -> DataFrame:
-    """The files among a source's data lines that break the error budget."""
-    return _over_budget(lines.where(f"NOT {_is_well_formed(source)}"))
+class RefusedFiles:
+    """The files among some sources' data lines that break the error budget, found in one scan when first needed.
 
+    A short list is collected and tested in a filter, so that the lines need no join. A long one is stored and joined.
+    """
 
-def screen_files(lines: DataFrame, source: str, refused: DataFrame) -> DataFrame:
+    def __init__(self, lines: DataFrame, sources: Sequence[str]):
+        self._files = _over_budget(lines.where(f"NOT {_by_source(_is_well_formed, sources)}"))
+        self._listed: list[Row] | None = None
+        self._lock = threading.Lock()
+
+    def mark(self, lines: DataFrame, source: str) -> DataFrame:
+        """Tell for each line of a source whether its file is refused."""
+        if self._is_short():
+            refused_ids = [file.file_id for file in self._listed if file.source_name == source]
+            return lines.withColumn(FILE_REFUSED, F.col("file_id").isin(refused_ids))
+        return _mark_by_join(lines, self._files)
+
+    def count(self, source: str) -> int:
+        if self._is_short():
+            return sum(file.source_name == source for file in self._listed)
+        return self._files.where(F.col("source_name") == source).count()
+
+    def _is_short(self) -> bool:
+        with self._lock:
+            if self._listed is None:
+                self._listed = self._files.take(MAX_LISTED_FILES + 1)
+                if len(self._listed) > MAX_LISTED_FILES:
+                    self._files = stage(self._files)
+        return len(self._listed) <= MAX_LISTED_FILES
+
+
+def screen_files(lines: DataFrame, source: str, refused: RefusedFiles) -> DataFrame:
     """Turn a source's data lines into bronze rows, screening out malformed lines and the ``refused`` files."""
-    marked = lookup(parse_lines(lines, source), refused, *_FILE, how="left")
-    is_good = f"{REASON} IS NULL AND {FILE_REFUSED} IS NULL"
-    evidence = f"struct(file_id, line_no, line_text, {FILE_REFUSED} IS NOT NULL AS {FILE_REFUSED})"
+    marked = refused.mark(parse_lines(lines, source), source)
+    is_good = f"{REASON} IS NULL AND NOT {FILE_REFUSED}"
+    evidence = f"struct(file_id, line_no, line_text, {FILE_REFUSED})"
     return marked.selectExpr(
         *SOURCES[source],
         "extract_date",
@@ -88,30 +119,33 @@ def screen_files(lines: DataFrame, source: str, refused: DataFrame) -> DataFrame
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Find and explain the malformed lines of all delivered sources in one scan."""
-
-    def by_source(rule: Callable[[str], str]) -> str:
-        return f"CASE source_name {' '.join(f'WHEN {source!r} THEN {rule(source)}' for source in LINE_SOURCES)} END"
-
-    malformed = data_lines(lines, *LINE_SOURCES).where(f"NOT {by_source(_is_well_formed)}")
+    malformed = data_lines(lines, *LINE_SOURCES).where(f"NOT {_by_source(_is_well_formed, LINE_SOURCES)}")
     return malformed.selectExpr(
         "file_id",
         "line_no",
         "source_name",
         "line_text",
-        f"{by_source(_fault)} AS reason",
-        f"{by_source(_first_bad_number)} AS column_name",
+        f"{_by_source(_fault, LINE_SOURCES)} AS reason",
+        f"{_by_source(_first_bad_number, LINE_SOURCES)} AS column_name",
     )
 
 
 def flag_refused_files(malformed: DataFrame) -> DataFrame:
     """Tell for each malformed line whether its file broke the error budget."""
-    marked = lookup(malformed, _over_budget(malformed), *_FILE, how="left")
-    return marked.selectExpr(*malformed.columns, f"{FILE_REFUSED} IS NOT NULL AS {FILE_REFUSED}")
+    return _mark_by_join(malformed, _over_budget(malformed))
 
 
 def _over_budget(malformed: DataFrame) -> DataFrame:
-    files = malformed.groupBy(*_FILE).count().where(f"count > {ERROR_BUDGET}")
-    return files.selectExpr(*_FILE, f"true AS {FILE_REFUSED}")
+    return malformed.groupBy(*_FILE).count().where(f"count > {ERROR_BUDGET}")
+
+
+def _mark_by_join(lines: DataFrame, refused: DataFrame) -> DataFrame:
+    marked = lookup(lines, refused, *_FILE, how="left")
+    return marked.selectExpr(*lines.columns, f"count IS NOT NULL AS {FILE_REFUSED}")
+
+
+def _by_source(rule: Callable[[str], str], sources: Iterable[str]) -> str:
+    return f"CASE source_name {' '.join(f'WHEN {source!r} THEN {rule(source)}' for source in sources)} END"
 
 
 def _field_form(data_type: str) -> str:

@@ -2,54 +2,71 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import threading
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.delimited import data_lines, read_csv_files, refused_files, screen_files
-from tillhouse.sources.layouts import LINE_SOURCES, LINES_TABLE, extract_schema
+from tillhouse.sources.delimited import RefusedFiles, data_lines, read_csv_files, screen_files
+from tillhouse.sources.layouts import GROWING_LINE_SOURCES, LINE_SOURCES, LINES_TABLE, extract_schema
 from tillhouse.storage.files import Location
 
 
-@dataclass(frozen=True)
 class ExtractFolder:
     """Finds each source in a folder and reads it under its declared layout.
 
     A source is read from ``<source>.csv`` (a file or a folder of files, named in any case) if that exists.
     Otherwise the typed sources come from ``<source>.parquet`` and the delivered ones from ``csv_lines.parquet``.
     ``since`` and ``before`` restrict all reads to the extracts of those days, the latter excluded.
+
+    Files are listed once, so all that an object gives for a table agrees even while further files land.
     """
 
-    location: Location
-    since: date | None = None
-    before: date | None = None
+    def __init__(self, location: Location, since: date | None = None, before: date | None = None):
+        self.location = location
+        bounds = {">=": since, "<": before}
+        self._period = " AND ".join(f"extract_date {relation} DATE '{day}'" for relation, day in bounds.items() if day)
+        self._csv_names = {name[:-4].lower(): name for name in location.names() if name.lower().endswith(".csv")}
+        self._tables: dict[str, DataFrame] = {}
+        self._refused: dict[tuple[str, ...], RefusedFiles] = {}
+        self._lock = threading.RLock()
 
     def screened(self, source: str) -> DataFrame:
         """The source's rows, with malformed lines and refused files marked for quarantine."""
-        lines = self.lines(source)
-        return self.table(source) if lines is None else screen_files(lines, source, refused_files(lines, source))
+        if not self.comes_as_text(source):
+            return self.table(source)
+        return screen_files(self.lines(source), source, self.refused_files(source))
+
+    def comes_as_text(self, source: str) -> bool:
+        return source in self._csv_names or source in LINE_SOURCES
 
-    def lines(self, source: str) -> DataFrame | None:
-        """The data lines of a source that comes as text; None if it comes as a typed table."""
-        csv_name = self._names.get(f"{source}.csv")
-        if csv_name:
-            return self._in_period(read_csv_files(self.location.spark, (self.location / csv_name).uri, source))
-        return data_lines(self.table(LINES_TABLE), source) if source in LINE_SOURCES else None
+    def lines(self, source: str) -> DataFrame:
+        """The data lines of a source that comes as text."""
+        return self.table(source) if source in self._csv_names else data_lines(self.table(LINES_TABLE), source)
+
+    def refused_files(self, source: str) -> RefusedFiles:
+        """One scan of the delivered lines checks all the large sources, and another all the small ones."""
+        if source in self._csv_names:
+            group, lines = (source,), self.table(source)
+        else:
+            is_large = source in GROWING_LINE_SOURCES
+            group = tuple(other for other in LINE_SOURCES if (other in GROWING_LINE_SOURCES) == is_large)
+            lines = data_lines(self.table(LINES_TABLE), *group)
+        with self._lock:
+            if group not in self._refused:
+                self._refused[group] = RefusedFiles(lines, group)
+            return self._refused[group]
 
     def table(self, name: str) -> DataFrame:
-        """One of the folder's Parquet tables."""
-        reader = self.location.spark.read.schema(extract_schema(name))
-        return self._in_period(reader.parquet((self.location / f"{name}.parquet").uri))
-
-    def _in_period(self, rows: DataFrame) -> DataFrame:
-        if self.since:
-            rows = rows.where(f"extract_date >= DATE '{self.since}'")
-        if self.before:
-            rows = rows.where(f"extract_date < DATE '{self.before}'")
-        return rows
-
-    @cached_property
-    def _names(self) -> dict[str, str]:
-        return {name.lower(): name for name in self.location.names()}
+        """The rows of one of the folder's Parquet tables, or the lines of a source's CSV files."""
+        with self._lock:
+            if name not in self._tables:
+                rows = self._read(name)
+                self._tables[name] = rows.where(self._period) if self._period else rows
+            return self._tables[name]
+
+    def _read(self, name: str) -> DataFrame:
+        spark = self.location.spark
+        if name in self._csv_names:
+            return read_csv_files(spark, (self.location / self._csv_names[name]).uri, name)
+        return spark.read.schema(extract_schema(name)).parquet((self.location / f"{name}.parquet").uri)

@@ -48,6 +48,8 @@ LINE_SOURCES = {
     "data_quality_report": dict(table_name=TEXT, row_count="bigint"),
 }
 
+GROWING_LINE_SOURCES = ("inventory", "payments", "deliveries", "product_suppliers")
+
 SOURCES = TABLE_SOURCES | LINE_SOURCES
 
 # The row counts that senders announce. It describes the other sources and has no silver table.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import sums, total
 from tillhouse.functions.times import date_key, day_name, month_name, month_of, week_of_year
 from tillhouse.model import CHANNELS, EMPLOYEE, LINE_DIMENSIONS, NO_PROMOTION_ID, PROMOTION, Channel, Dimension
-from tillhouse.operators.dedup import first_per_key, mark_first
+from tillhouse.operators.dedup import first_per_key, mark_first, merge_copies
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.screening import screen
 from tillhouse.operators.stacking import literal_rows, stack
@@ -25,6 +25,8 @@ KeyResolver = Callable[[DataFrame, Dimension], DataFrame]
 # Of the lines that share a grain, the first in this order is the sale: the least one of the latest extract.
 _LINE_PRECEDENCE = ("-unix_date(extract_date)", "product_id", "promotion_id", "quantity", "unit_price")
 
+COPIES = "reject_copies"
+
 
 def date_dimension(silver: SilverTables) -> DataFrame:
     """The calendar attributes of every day on which either channel has a receipt."""
@@ -75,7 +77,7 @@ def resolve_headers(channel: Channel, headers: DataFrame, resolve: KeyResolver)
     )
 
 
-def resolve_lines(channel: Channel, lines: DataFrame, resolve: KeyResolver) -> DataFrame:
+def resolve_lines(channel: Channel, lines: DataFrame, resolve: KeyResolver, *kept: str) -> DataFrame:
     """What a sale takes from its silver line. Lines with an unknown product or promotion are left out."""
     return reduce(resolve, LINE_DIMENSIONS, lines).selectExpr(
         f"{channel.receipt_id} AS {channel.receipt_number}",
@@ -87,6 +89,7 @@ def resolve_lines(channel: Channel, lines: DataFrame, resolve: KeyResolver) -> D
         "discount_amount",
         "net_sales_amount",
         "extract_date",
+        *kept,
     )
 
 
@@ -100,9 +103,15 @@ def current_lines(lines: DataFrame, receipt: str, line: str) -> DataFrame:
     return first_per_key(lines, [line, receipt], _LINE_PRECEDENCE)
 
 
-def screen_repeated_lines(lines: DataFrame, receipt: str, line: str, spread: bool) -> DataFrame:
-    """All lines, with those that ``current_lines`` would discard marked for quarantine."""
-    marked = mark_first(lines, [line, receipt], _LINE_PRECEDENCE, "is_current", spread)
+def screen_lines(channel: Channel, lines: DataFrame, resolve: KeyResolver, spread: bool) -> DataFrame:
+    """Resolve silver lines, and mark for quarantine those that ``current_lines`` would discard.
+
+    ``spread`` is for a line that comes very often. Its identical copies are then merged before anything is
+    shuffled, and a quarantined row stands for as many as its ``reject_copies`` says.
+    """
+    counted = merge_copies(lines, COPIES) if spread else lines.selectExpr("*", f"1L AS {COPIES}")
+    resolved = resolve_lines(channel, counted, resolve, COPIES)
+    marked = mark_first(resolved, channel.grain[::-1], [*_LINE_PRECEDENCE, COPIES], "is_current", spread)
     return screen(marked, required=[], faults={"repeated_grain": "NOT is_current"})
 
 
