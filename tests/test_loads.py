@@ -132,8 +132,13 @@ def test_checks_find_orphans_repeated_grains_and_gaps(warehouse):
     ]
     not_dense = audits.describe_gold(broken).where("NOT key_is_dense")
     assert rows_of(not_dense, "table_name") == [("dim_store",), ("fact_online_sales",)]
-    with pytest.raises(IntegrityError, match="repeated_keys in fact_online_sales.online_sales_sk"):
+    with pytest.raises(IntegrityError) as refusal:
         require_integrity(broken)
+    assert {finding.partition(":")[0] for finding in str(refusal.value).split("; ")} == {
+        "repeated_keys in fact_online_sales.online_sales_sk",
+        "grain_duplicates in fact_online_sales",
+        "orphans in fact_store_sales -> dim_store",
+    }
 
 
 def test_audits_store_their_detail_reports(spark, warehouse, tmp_path):

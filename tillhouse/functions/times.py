@@ -17,10 +17,10 @@ MONTH_NAMES = (
 )
 
 # The accepted forms: yyyy-MM-dd or MM/dd/yyyy from the year 1753 on, alone or with a time of day.
-_YEAR = r"(?:[2-9]\d{3}|1[89]\d\d|17[6-9]\d|175[3-9])"
-_CLOCK = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)?"
-_YEAR_FIRST = rf"\A{_YEAR}-\d\d-\d\d{_CLOCK}\z"
-_MONTH_FIRST = rf"\A\d\d/\d\d/{_YEAR}{_CLOCK}\z"
+_CLOCK = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?+)?+"
+_YEAR_FIRST = rf"\A\d{{4}}-\d\d-\d\d{_CLOCK}\z"
+_MONTH_FIRST = rf"\A\d\d/\d\d/\d{{4}}{_CLOCK}\z"
+_FIRST_YEAR = 1753
 
 
 def read_time(text: str) -> str:
@@ -29,10 +29,11 @@ def read_time(text: str) -> str:
     A bare cast would be too lenient: it also takes '2024', '2024-1-5' and zone suffixes.
     """
     bare = f"trim({text})"
-    year_first = f"concat(substr({bare}, 7, 4), '-', replace(left({bare}, 5), '/', '-'), substr({bare}, 11))"
+    year = f"substr({bare}, 7, 4)"
     return (
-        f"try_cast(CASE WHEN {bare} RLIKE r'{_YEAR_FIRST}' THEN {bare}"
-        f" WHEN {bare} RLIKE r'{_MONTH_FIRST}' THEN {year_first} END AS timestamp_ntz)"
+        f"try_cast(CASE WHEN {bare} RLIKE r'{_YEAR_FIRST}' AND {bare} >= '{_FIRST_YEAR}' THEN {bare}"
+        f" WHEN {bare} RLIKE r'{_MONTH_FIRST}' AND {year} >= '{_FIRST_YEAR}'"
+        f" THEN concat({year}, '-', replace(left({bare}, 5), '/', '-'), substr({bare}, 11)) END AS timestamp_ntz)"
     )
 
 

@@ -83,17 +83,18 @@ def repeated_grains(layers: Layers, tables: Collection[str] = GOLD_TABLES) -> Da
     return stack(repeats(table) for table in FACTS if table in tables)
 
 
-def repeated_keys(layers: Layers, tables: Collection[str] = GOLD_TABLES) -> DataFrame:
-    """Per surrogate or business key column, the number of rows that have no key of their own."""
-    columns = [(table, KEY_COLUMNS[table]) for table in tables]
-    columns += [(table, each.business_key) for table, each in DIMENSIONS.items() if table in tables and each != DATE]
-    statistics = key_statistics(layers, {f"{table}.{column}": (table, column) for table, column in columns})
-    return statistics.selectExpr("'repeated_keys' AS check_name", "subject", "row_count - distinct_keys AS observed")
-
-
 def require_integrity(layers: Layers, tables: Collection[str] = GOLD_TABLES) -> None:
-    """Raise ``IntegrityError`` unless the stored gold ``tables`` pass all checks."""
-    checks = [repeated_keys, repeated_grains, orphans] if set(tables) & set(FACTS) else [repeated_keys]
-    violations = stack(check(layers, tables) for check in checks).where("observed > 0").collect()
+    """Raise ``IntegrityError`` if the stored gold ``tables`` have a repeated key, a repeated grain or an orphan."""
+    keys = [(table, KEY_COLUMNS[table]) for table in tables]
+    keys += [(table, each.business_key) for table, each in DIMENSIONS.items() if table in tables and each != DATE]
+    line_numbers = {table: (table, each.line_number) for table, each in FACTS.items() if table in tables}
+    statistics = key_statistics(layers, {".".join(key): key for key in keys} | line_numbers)
+    repeats = statistics.selectExpr("'repeated_keys' AS check_name", "subject", "row_count - distinct_keys AS observed")
+    findings = stack([repeats, orphans(layers, tables)] if line_numbers else [repeats]).where("observed > 0").collect()
+
+    violations = [row for row in findings if row.subject not in line_numbers]
+    # Line numbers may repeat between receipts. Only if they do is it worth shuffling a whole fact by its grain.
+    if unsettled := [row.subject for row in findings if row.subject in line_numbers]:
+        violations += repeated_grains(layers, unsettled).where("observed > 0").collect()
     if violations:
         raise IntegrityError("; ".join(f"{row.check_name} in {row.subject}: {row.observed}" for row in violations))

@@ -16,6 +16,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Hash instead of sort when every partition of a join's smaller side is measured to be below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Do not work out the right side of an AND or OR ahead of time for the rows that its left side settles.
+    "spark.sql.subexpressionElimination.skipForShortcutExpr": "true",
     # A table and its quarantine are written side by side, without sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Late rows are never discarded, so streaming state grows with the keys and must live outside the heap.
@@ -23,6 +25,7 @@ JOB_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # These only take effect when the application starts.

@@ -22,12 +22,12 @@ ERROR_BUDGET = 10
 FILE_REFUSED = "file_refused"
 MAX_LISTED_FILES = 1_000
 
-# The text that each numeric type accepts; every match fits the type.
+# The text that each numeric type accepts; every match fits the type. Possessive quantifiers spare the backtracking.
 _NUMBER_FORMS = {
-    "bigint": r"-?\d{1,18}",
-    "int": r"-?\d{1,9}",
-    "decimal(10,2)": r"-?\d{1,8}(?:\.\d{1,2})?",
-    "decimal(5,2)": r"-?\d{1,3}(?:\.\d{1,2})?",
+    "bigint": r"-?+\d{1,18}+",
+    "int": r"-?+\d{1,9}+",
+    "decimal(10,2)": r"-?+\d{1,8}+(?:\.\d{1,2}+)?+",
+    "decimal(5,2)": r"-?+\d{1,3}+(?:\.\d{1,2}+)?+",
 }
 _FILE = ("file_id", "source_name")
 _FIELDS = "split(line_text, ',')"
@@ -69,7 +69,8 @@ def parse_lines(lines: DataFrame, source: str) -> DataFrame:
         for place, (column, data_type) in enumerate(SOURCES[source].items())
     )
     reason = f"if({_is_well_formed(source)}, NULL, {_fault(source)}) AS {REASON}"
-    return lines.selectExpr("*", f"{_FIELDS} AS _fields").selectExpr(*lines.columns, *fields, reason)
+    # Behind a generator a line is split once; as a plain column, the split would be copied into every later filter.
+    return lines.selectExpr("*", f"explode(array({_FIELDS})) AS _fields").selectExpr(*lines.columns, *fields, reason)
 
 
 class RefusedFiles:
@@ -149,7 +150,7 @@ def _by_source(rule: Callable[[str], str], sources: Iterable[str]) -> str:
 
 
 def _field_form(data_type: str) -> str:
-    return f"(?:{_NUMBER_FORMS[data_type]})?" if data_type in _NUMBER_FORMS else "[^,]*"
+    return f"(?:{_NUMBER_FORMS[data_type]})?+" if data_type in _NUMBER_FORMS else "[^,]*+"
 
 
 def _is_well_formed(source: str) -> str:
