@@ -34,4 +34,5 @@ def test_sql_sees_the_layers_as_databases(spark, warehouse, extracts):
 
 def test_sql_sees_an_empty_table(spark, empty_extracts, tmp_path):
     cli.main(["silver_stores", empty_extracts, "--target", str(tmp_path)])
-    assert_same(cli.sql(spark, str(tmp_path), "SELECT * FROM silver.stores"), specified(empty_extracts, "silver_stores"))
+    stores = cli.sql(spark, str(tmp_path), "SELECT * FROM silver.stores")
+    assert_same(stores, specified(empty_extracts, "silver_stores"))

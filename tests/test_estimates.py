@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from tests.support import run_sql, specified, write_extracts
+from tillhouse.model import CHANNELS
 from tillhouse.quality.profiles import audit_sample_rows
 from tillhouse.reports.estimates import approx_active_customers, approx_basket_percentiles, approx_best_sellers
 from tillhouse.sources.layouts import LINE_SOURCES, SOURCES
@@ -20,11 +21,11 @@ def source(request) -> str:
 
 def test_active_customers_are_within_five_percent(spark, source):
     buyers = defaultdict(list)
-    headers = {"store": ("silver_pos_transactions", "transaction_date"), "online": ("silver_online_orders", "order_date")}
-    for channel, (table, day) in headers.items():
-        for row in specified(source, table).select(["customer_id", day]).drop_null().to_pylist():
-            for group in (channel, "all"):
-                buyers[group, row[day].year * 12 + row[day].month].append(row["customer_id"])
+    for channel in CHANNELS:
+        headers = specified(source, f"silver_{channel.headers}").select(["customer_id", channel.receipt_date])
+        for customer, day in zip(*headers.drop_null().to_pydict().values(), strict=True):
+            for group in (channel.name, "all"):
+                buyers[group, day.year * 12 + day.month].append(customer)
 
     estimates = approx_active_customers(spark, source).collect()
     assert len(estimates) == len(buyers)

@@ -7,7 +7,8 @@ import pytest
 from tests.support import assert_same, rows_of, specified, write_extracts
 from tillhouse import model
 from tillhouse.layers import Extracts, Warehouse
-from tillhouse.layers.warehouse import BRONZE, GOLD, SILVER, TableNotLoaded
+from tillhouse.layers.warehouse import TableNotLoaded
+from tillhouse.model import BRONZE, GOLD, SILVER
 from tillhouse.plans import gold
 from tillhouse.plans.refresh import load_log_report, warehouse_full_refresh
 from tillhouse.plans.runner import LoadFailed

@@ -34,8 +34,10 @@ def test_churn_beats_the_average_and_ignores_later_sales(spark, warehouse, extra
 
     later = sales[sales.sale_date >= cut_off]
     hidden = {"transaction_items": set(later.transaction_line_no), "online_order_items": set(later.order_item_number)}
-    tables = {table: [tuple(row.values()) for row in run_sql(extracts, f"FROM {table}").to_pylist()] for table in EXTRACT_TABLES}
-    earlier = {table: [row for row in rows if row[0] not in hidden.get(table, ())] for table, rows in tables.items()}
+    earlier = {}
+    for table in EXTRACT_TABLES:
+        rows = zip(*run_sql(extracts, f"FROM {table}").to_pydict().values(), strict=True)
+        earlier[table] = [row for row in rows if row[0] not in hidden.get(table, ())]
     blind = customer_churn_model(spark, write_extracts(tmp_path, **earlier)).toPandas().sort_values("customer_id")
     assert blind.churned.all()
     assert list(blind.churn_probability) == pytest.approx(list(found.churn_probability), abs=1e-6)
@@ -90,8 +92,9 @@ def test_the_forecast_beats_the_recent_mean(spark):
     assert error < 0.8 * sum(abs(recent[row.department_id] - row.actual_quantity) for row in found)
 
 
-def test_the_forecast_repeats_last_year_at_the_new_level_and_ignores_the_future(spark):
-    seasoned = [(1, week, 30 if week == -50 else 20 if week >= -20 else 10) for week in range(-80, 0)]
+def test_the_forecast_repeats_last_year_at_the_new_level_and_ignores_freaks_and_the_future(spark):
+    special = {-50: 30, -49: 10**9}
+    seasoned = [(1, week, special.get(week, 20 if week >= -20 else 10)) for week in range(-80, 0)]
     others = [(2, -2, 5), (2, -1, 7), (1, 3, 9999), (3, 0, 50)]
     forecast = forecast_weeks(literal_rows(spark, "department_id int, week int, quantity bigint", seasoned + others))
     assert rows_of(forecast, "department_id", "ahead", "forecast_quantity") == [
@@ -103,7 +106,8 @@ def test_the_forecast_repeats_last_year_at_the_new_level_and_ignores_the_future(
 def test_recommendations_equal_scoring_the_whole_catalogue(spark):
     generator = random.Random(0)
     departments = {product: generator.choice([1, 2, 3, 4, None]) for product in range(40)}
-    bought = {customer: set(generator.choices(range(40), range(40, 0, -1), k=customer % 20 + 1)) for customer in range(80)}
+    weights = range(40, 0, -1)
+    bought = {customer: set(generator.choices(range(40), weights, k=customer % 20 + 1)) for customer in range(80)}
     bought |= {-1: set(departments), -2: set(range(2, 40))}
     purchases = [(customer, product, departments[product]) for customer in bought for product in bought[customer]]
     buyers, sizes = Counter(row[1] for row in purchases), Counter(row[2] for row in purchases)

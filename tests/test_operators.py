@@ -33,7 +33,8 @@ def test_exactly_one_row_per_key_is_marked_first(spark, spread):
     rows = spark.range(0, 900, 1, 6).selectExpr("if(id % 3 = 0, 0, id % 50) AS key", "id % 7 AS rank")
     marked = mark_first(rows, ["key"], ["rank"], "is_first", spread)
     assert marked.count() == 900
-    assert rows_of(marked.where("is_first"), "key", "rank") == rows_of(rows.groupBy("key").agg(F.min("rank").alias("r")))
+    least = rows.groupBy("key").agg(F.min("rank").alias("rank"))
+    assert rows_of(marked.where("is_first"), "key", "rank") == rows_of(least)
 
 
 def test_a_hot_key_is_noticed(spark):
@@ -60,9 +61,8 @@ def test_running_totals_carry_over_between_partitions(spark, many_partitions):
 def test_quantile_scores_count_the_strictly_lower_rows(spark, many_partitions):
     values = [0] * 45 + random.Random(0).choices(range(-20, 20), k=58)
     scored = numbering.quantile_scores(literal_rows(spark, "x int", zip(values)), {"up": "x", "down": "-x"}, levels=5)
-    assert rows_of(scored) == [
-        (x, 1 + 5 * sum(y < x for y in values) // 103, 1 + 5 * sum(y > x for y in values) // 103) for x in sorted(values)
-    ]
+    places = [(x, sum(y < x for y in values), sum(y > x for y in values)) for x in sorted(values)]
+    assert rows_of(scored) == [(x, 1 + 5 * lower // 103, 1 + 5 * higher // 103) for x, lower, higher in places]
 
 
 def test_components_follow_long_chains_and_large_stars(spark, configure):

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import rows_of
 from tillhouse.layers import Extracts, Warehouse
-from tillhouse.layers.warehouse import BRONZE
+from tillhouse.model import BRONZE
 from tillhouse.plans.bronze import load_bronze
 from tillhouse.sources import delimited
 

@@ -4,8 +4,7 @@ import pytest
 
 from tests.support import assert_same, rows_of, specified
 from tillhouse.jobs import find_jobs
-from tillhouse.layers.warehouse import GOLD
-from tillhouse.model import CHANNELS, DIMENSIONS
+from tillhouse.model import CHANNELS, DIMENSIONS, GOLD
 from tillhouse.specification import specified_results
 from tillhouse.transforms.silver import SILVER_TABLES
 

@@ -6,14 +6,12 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import CHANNELS, DIMENSIONS, FACTS, MEASURES, Channel, Dimension
+from tillhouse.model import CHANNELS, DIMENSIONS, FACTS, MEASURES, RECEIPT_AMOUNTS, Channel, Dimension
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.stacking import stack
 from tillhouse.session import apply_job_settings
 from tillhouse.transforms.gold import sum_sales
 
-RECEIPT_AMOUNTS = ("gross_amount", "discount_amount", "net_amount")
-
 
 class Layers(ABC):
     """The tables of the three layers, by name.
@@ -34,6 +32,10 @@ class Layers(ABC):
     def silver(self, table: str) -> DataFrame:
         """A source's cleaned rows."""
 
+    @abstractmethod
+    def quarantine(self, layer: str, table: str) -> DataFrame:
+        """The rows that are set aside instead of entering a table, with their ``reject_reason``."""
+
     @abstractmethod
     def dimension(self, dimension: Dimension) -> DataFrame:
         """A dimension's members with their key."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tillhouse.layers.warehouse import LAYERS, LOAD_LOG, Warehouse
+from tillhouse.layers.warehouse import LOAD_LOG, Warehouse
+from tillhouse.model import LAYERS
 from tillhouse.storage.load_log import LOG_SCHEMA
 from tillhouse.storage.tables import accepted_folder
 

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers.base import Layers
-from tillhouse.model import DATE, DEFAULT_AS_OF, PRODUCT, Channel, Dimension
+from tillhouse.model import BRONZE, DATE, DEFAULT_AS_OF, PRODUCT, SILVER, Channel, Dimension
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.screening import accepted
+from tillhouse.operators.screening import accepted, quarantined
 from tillhouse.sources.folder import ExtractFolder
 from tillhouse.storage.files import Location
 from tillhouse.transforms import gold
@@ -43,9 +43,14 @@ class Extracts(Layers):
 
     def silver(self, table: str) -> DataFrame:
         if table not in self._silver_plans:
-            self._silver_plans[table] = accepted(clean_table(table, self.bronze(table), self.silver, self.as_of))
+            self._silver_plans[table] = accepted(self._screened_silver(table))
         return self._silver_plans[table]
 
+    def quarantine(self, layer: str, table: str) -> DataFrame:
+        """Only bronze and silver have one here."""
+        screened = {BRONZE: self.folder.screened, SILVER: self._screened_silver}[layer]
+        return quarantined(screened(table))
+
     def dimension(self, dimension: Dimension) -> DataFrame:
         if dimension == DATE:
             return gold.date_dimension(self.silver)
@@ -80,6 +85,9 @@ class Extracts(Layers):
         known = lookup(rows, self._member_ids(dimension), dimension.business_key, how="left_semi")
         return known.selectExpr("*", f"{dimension.business_key} AS {dimension.key}")
 
+    def _screened_silver(self, table: str) -> DataFrame:
+        return clean_table(table, self.bronze(table), self.silver, self.as_of)
+
     def _member_ids(self, dimension: Dimension) -> DataFrame:
         if dimension not in self._id_plans:
             if dimension == PRODUCT:

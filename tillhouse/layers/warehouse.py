@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import date_of_key
 from tillhouse.layers.base import Layers
-from tillhouse.model import Channel, Dimension
+from tillhouse.model import BRONZE, GOLD, LAYERS, SILVER, Channel, Dimension
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.files import Location
 from tillhouse.storage.load_log import LoadLog
@@ -26,7 +26,6 @@ from tillhouse.storage.scratch import target_or_scratch
 from tillhouse.storage.tables import read_quarantine, read_table, write_table
 from tillhouse.storage.versions import Versions
 
-LAYERS = BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 LOAD_LOG = "load_log"
 
 
@@ -85,7 +84,6 @@ class Warehouse(Layers):
         return read_table(self.table_folder(layer, table))
 
     def quarantine(self, layer: str, table: str) -> DataFrame:
-        """The rows that the table's last load set aside, with their ``reject_reason``."""
         return read_quarantine(self.table_folder(layer, table))
 
     def bronze(self, table: str) -> DataFrame:

@@ -1,15 +1,18 @@
-"""The dimensional model: two sales facts and the eight dimensions around them."""
+"""The three layers, and the dimensional model of the last: two sales facts and the eight dimensions around them."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
 
+LAYERS = BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
+
 # The reporting date used when a caller gives none. It is fixed so that a rerun gives the same tenures.
 DEFAULT_AS_OF = date(2025, 3, 1)
 
 NO_PROMOTION_ID = 0
 MEASURES = ("quantity", "unit_price", "gross_sales_amount", "discount_amount", "net_sales_amount")
+RECEIPT_AMOUNTS = ("gross_amount", "discount_amount", "net_amount")
 
 
 @dataclass(frozen=True)

@@ -17,6 +17,8 @@ _YEAR = 52
 # The recent weeks that show the chain's growth, and the weeks either side over which a department's share is smoothed.
 _GROWTH_WEEKS = 13
 _SHARE_WEEKS = 8
+# A week with more than this many times the usual units is a bulk order or a slip, and is learned as a usual one.
+_FREAK_FACTOR = 10
 
 
 def department_demand_forecast(spark: SparkSession, source: str, cut_off: date = date(2024, 11, 3)) -> DataFrame:
@@ -38,20 +40,22 @@ def forecast_weeks(weekly: DataFrame) -> DataFrame:
     """
 
     def units(first: str | int, last: str | int, name: str) -> str:
-        return f"sum(if(week BETWEEN {first} AND {last}, quantity, 0)) AS {name}"
+        return f"sum(if(week BETWEEN {first} AND {last}, units, 0)) AS {name}"
 
     def chain(column: str) -> str:
         return f"sum({column}) OVER (PARTITION BY ahead, is_seasoned)"
 
     periods = (
-        units("ahead", "ahead", "actual_quantity"),
+        "sum(if(week = ahead, quantity, 0)) AS actual_quantity",
         units(-_GROWTH_WEEKS, -1, "recent"),
         units(-_YEAR - _GROWTH_WEEKS, -_YEAR - 1, "recent_last_year"),
         units(f"ahead - {_YEAR}", f"ahead - {_YEAR}", "week_last_year"),
         units(f"ahead - {_YEAR + _SHARE_WEEKS}", f"ahead - {_YEAR - _SHARE_WEEKS}", "season_last_year"),
     )
     departments = (
-        weekly.selectExpr("*", f"explode(sequence(0, {HORIZON_WEEKS - 1})) AS ahead")
+        weekly.selectExpr("*", "median(if(week < 0, quantity, NULL)) OVER (PARTITION BY department_id) AS usual")
+        .selectExpr("*", f"if(quantity > {_FREAK_FACTOR} * usual, usual, quantity) AS units")
+        .selectExpr("*", f"explode(sequence(0, {HORIZON_WEEKS - 1})) AS ahead")
         .groupBy("department_id", "ahead")
         .agg(F.expr("-min(week) AS weeks_known"), *map(F.expr, periods))
         .where("weeks_known > 0")

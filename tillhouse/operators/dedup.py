@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 
-HOT_KEY_ROWS = 100_000
+_HARMLESS_ROWS = 100_000
 _PROBE_FRACTION = 0.001
 _HEATS = 100_000
 
@@ -48,10 +48,12 @@ def repeated_rows(rows: DataFrame, key: str, counted_in: DataFrame | None = None
     return lookup(rows, counts.where("count > 1").drop("count"), key, how="left_semi")
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEY_ROWS) -> bool:
-    """Estimate from a sample whether some key has more than ``limit`` rows. Only ever used to choose a plan."""
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Estimate from a sample whether one key would more than fill a shuffle partition. Only used to choose a plan."""
     counts = rows.select(*keys).sample(_PROBE_FRACTION, seed=0).groupBy(*keys).count()
-    return not counts.where(f"count > {limit * _PROBE_FRACTION}").isEmpty()
+    busiest, sampled = counts.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return busiest > max(sampled / partitions, _HARMLESS_ROWS * _PROBE_FRACTION)
 
 
 def merge_copies(rows: DataFrame, copies: str) -> DataFrame:

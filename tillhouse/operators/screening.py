@@ -35,6 +35,12 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.where(f"{REASON} IS NULL").drop(*filter(is_evidence, columns))
 
 
+def quarantined(rows: DataFrame) -> DataFrame:
+    """The rows that are quarantined, with their reason; none if ``rows`` have not been screened."""
+    screened = rows if REASON in rows.columns else rows.selectExpr("*", f"string(NULL) AS {REASON}")
+    return screened.where(f"{REASON} IS NOT NULL")
+
+
 def with_fate(rows: DataFrame) -> DataFrame:
     """Add the column by which a writer parts accepted from quarantined rows."""
     is_good = f"{REASON} IS NULL" if REASON in rows.columns else "true"

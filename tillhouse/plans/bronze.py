@@ -6,7 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.layers.warehouse import BRONZE, Warehouse
+from tillhouse.layers.warehouse import Warehouse
+from tillhouse.model import BRONZE
 from tillhouse.operators.screening import ACCEPTED, FATE, REASON
 from tillhouse.plans.runner import load_tables
 from tillhouse.sources.delimited import FILE_REFUSED, flag_refused_files, malformed_lines

@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 from tillhouse import model
 from tillhouse.functions.money import TOTAL_AMOUNT
 from tillhouse.layers import Layers, Warehouse, open_layers
-from tillhouse.layers.warehouse import GOLD
-from tillhouse.model import DEFAULT_AS_OF, DIMENSIONS, FACTS, GOLD_INPUTS, GOLD_TABLES, KEY_COLUMNS, Channel, Dimension
+from tillhouse.model import (
+    DEFAULT_AS_OF,
+    DIMENSIONS,
+    FACTS,
+    GOLD,
+    GOLD_INPUTS,
+    GOLD_TABLES,
+    KEY_COLUMNS,
+    Channel,
+    Dimension,
+)
 from tillhouse.operators.dedup import has_hot_key
 from tillhouse.operators.numbering import number_rows, number_stored_rows
 from tillhouse.operators.screening import REASON
 from tillhouse.operators.stacking import literal_rows, stack
-from tillhouse.plans.runner import load_tables, logging_failure
+from tillhouse.plans.runner import JobThreads, load_tables, logging_failure
 from tillhouse.plans.silver import stored_silver
 from tillhouse.quality.integrity import require_integrity
 from tillhouse.storage.scratch import ScratchFolder
@@ -41,11 +50,12 @@ def load_gold(source: Layers, target: Warehouse, tables: Iterable[str] = GOLD_TA
     target.create()
     attempt = target.log(GOLD).start_load("load_gold")
     needs = _build_order({*tables, *target.table_names(GOLD)})
-    with target.new_release() as draft:
+    with target.new_release() as draft, JobThreads(target.spark) as threads:
+        hot_grains = {fact: threads.submit(_has_hot_grain, FACTS[fact], source) for fact in FACTS if fact in needs}
 
         def load(table: str) -> dict[str, int]:
             if table in FACTS:
-                return _write_fact(FACTS[table], source, draft)
+                return _write_fact(FACTS[table], source, draft, spread=hot_grains[table].result())
             return draft.write(GOLD, table, _keyed_members(DIMENSIONS[table], source))
 
         load_tables(target.spark, attempt, needs, load)
@@ -73,10 +83,13 @@ def _keyed_members(dimension: Dimension, source: Layers) -> DataFrame:
     return members.selectExpr(f"bigint(row_number() OVER (ORDER BY {', '.join(order)})) AS {dimension.key}", "*")
 
 
-def _write_fact(channel: Channel, source: Layers, draft: Warehouse) -> dict[str, int]:
+def _has_hot_grain(channel: Channel, source: Layers) -> bool:
+    return has_hot_key(source.silver(channel.lines), [channel.receipt_id, channel.line_id])
+
+
+def _write_fact(channel: Channel, source: Layers, draft: Warehouse, spread: bool) -> dict[str, int]:
     """Sales are stored once without a surrogate key, since only then is it known how many each task holds."""
-    lines = source.silver(channel.lines)
-    screened = gold.screen_lines(channel, lines, draft.resolve, spread=has_hot_key(lines, [channel.line_id]))
+    screened = gold.screen_lines(channel, source.silver(channel.lines), draft.resolve, spread)
     headers = gold.resolve_headers(channel, source.silver(channel.headers), draft.resolve)
     sales = gold.join_headers(channel, screened, headers).select(*channel.fact_columns, "month", REASON, gold.COPIES)
     with ScratchFolder(draft.spark) as scratch:
@@ -123,68 +136,63 @@ def gold_load(spark: SparkSession, source: str, target: str | None = None) -> Da
 
 def gold_dim_date(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build the shared date dimension from the days on which either channel has a receipt."""
-    warehouse = Warehouse.at(spark, target)
-    load_gold(open_layers(spark, source), warehouse, [model.DATE.table])
-    return warehouse.dimension(model.DATE)
+    return _rebuilt_table(spark, source, target, "dim_date")
 
 
 def gold_dim_customer(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build the shared customer dimension, keyed from 1 by ascending customer id."""
-    return _rebuilt_dimension(spark, source, target, model.CUSTOMER)
+    return _rebuilt_table(spark, source, target, "dim_customer")
 
 
 def gold_dim_product(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build the shared product dimension, keyed from 1 by ascending product id."""
-    return _rebuilt_dimension(spark, source, target, model.PRODUCT)
+    return _rebuilt_table(spark, source, target, "dim_product")
 
 
 def gold_dim_promotion(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build the shared promotion dimension, whose first member stands for sales without a promotion."""
-    return _rebuilt_dimension(spark, source, target, model.PROMOTION)
+    return _rebuilt_table(spark, source, target, "dim_promotion")
 
 
 def gold_dim_store(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Clean the stores and publish them as a dimension."""
-    return _rebuilt_dimension(spark, source, target, model.STORE)
+    return _rebuilt_table(spark, source, target, "dim_store")
 
 
 def gold_dim_register(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Clean the tills and publish them as a dimension."""
-    return _rebuilt_dimension(spark, source, target, model.REGISTER)
+    return _rebuilt_table(spark, source, target, "dim_register")
 
 
 def gold_dim_employee(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Clean the employees, derive their tenure at ``as_of`` and publish them as a dimension."""
-    return _rebuilt_dimension(spark, source, target, model.EMPLOYEE, as_of)
+    return _rebuilt_table(spark, source, target, "dim_employee", as_of)
 
 
 def gold_dim_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Clean the warehouses that web orders ship from and publish them as a dimension."""
-    return _rebuilt_dimension(spark, source, target, model.WAREHOUSE)
+    return _rebuilt_table(spark, source, target, "dim_warehouse")
 
 
 def gold_fact_store_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build the store sales fact: one row per till receipt line, with seven dimension keys and five measures."""
-    return _rebuilt_fact(spark, source, target, model.IN_STORE)
+    return _rebuilt_table(spark, source, target, "fact_store_sales")
 
 
 def gold_fact_online_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build the online sales fact: one row per web order line, with five dimension keys and the order's status."""
-    return _rebuilt_fact(spark, source, target, model.ONLINE)
+    return _rebuilt_table(spark, source, target, "fact_online_sales")
 
 
-def _rebuilt_dimension(
-    spark: SparkSession, source: str, target: str | None, dimension: Dimension, as_of: date = DEFAULT_AS_OF
+def _rebuilt_table(
+    spark: SparkSession, source: str, target: str | None, table: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
+    """From raw extracts, a dimension's own silver table is loaded too; beside other gold tables, all that they need."""
     warehouse = Warehouse.at(spark, target)
-    inputs = GOLD_INPUTS if warehouse.table_names(GOLD) else [dimension.silver_table]
-    load_gold(stored_silver(open_layers(spark, source), warehouse, inputs, as_of), warehouse, [dimension.table])
-    return warehouse.dimension(dimension)
-
-
-def _rebuilt_fact(spark: SparkSession, source: str, target: str | None, channel: Channel) -> DataFrame:
-    warehouse = Warehouse.at(spark, target)
-    load_gold(open_layers(spark, source), warehouse, [channel.fact])
-    return warehouse.fact(channel).select(channel.surrogate_key, *channel.fact_columns)
+    own_input = [DIMENSIONS[table].silver_table] if table in DIMENSIONS and table != model.DATE.table else []
+    inputs = GOLD_INPUTS if warehouse.table_names(GOLD) else own_input
+    layers = open_layers(spark, source)
+    load_gold(stored_silver(layers, warehouse, inputs, as_of) if inputs else layers, warehouse, [table])
+    return warehouse.table(GOLD, table).drop("month")

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.layers import Extracts, Layers, Warehouse, open_layers
-from tillhouse.layers.warehouse import GOLD
-from tillhouse.model import CUSTOMER, DATE, IN_STORE, PROMOTION
+from tillhouse.model import CUSTOMER, DATE, GOLD, IN_STORE, PROMOTION
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.screening import accepted
 from tillhouse.operators.stacking import stack

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sums, total
 from tillhouse.layers import Extracts, Layers, Warehouse, open_layers
-from tillhouse.layers.base import RECEIPT_AMOUNTS
-from tillhouse.layers.warehouse import LAYERS
-from tillhouse.model import DEFAULT_AS_OF
+from tillhouse.model import DEFAULT_AS_OF, LAYERS, RECEIPT_AMOUNTS
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.bronze import load_bronze
 from tillhouse.plans.gold import load_gold

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillhouse.storage.load_log import LoadAttempt
 
@@ -25,6 +25,17 @@ class LoadFailed(RuntimeError):
         self.table = table
 
 
+class JobThreads(ThreadPoolExecutor):
+    """Threads whose Spark jobs keep the caller's job group, tags and scheduler pool."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(TABLES_AT_ONCE)
+        self._spark = spark
+
+    def submit(self, step: Callable, /, *arguments: object) -> Future:
+        return super().submit(inheritable_thread_target(self._spark)(step), *arguments)
+
+
 @contextmanager
 def logging_failure(attempt: LoadAttempt, table: str) -> Iterator[datetime]:
     """Give the start time of a step; if the step raises, log that and raise ``LoadFailed``."""
@@ -61,17 +72,10 @@ def load_tables(
                 raise
 
     loads: dict[str, Future] = {}
-    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+    with JobThreads(spark) as threads:
         for table, needed in needs.items():
             if table not in attempt.finished:
                 earlier = [loads[other] for other in needed if other in loads]
-                loads[table] = pool.submit(inheritable_thread_target(spark)(run), table, earlier)
+                loads[table] = threads.submit(run, table, earlier)
     for outcome in loads.values():
         outcome.result()
-
-
-def side_by_side(spark: SparkSession, step: Callable[[str], DataFrame], tables: Iterable[str]) -> dict[str, DataFrame]:
-    """Call ``step`` for several tables at once, where no order and no log are needed."""
-    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
-        outcomes = {table: pool.submit(inheritable_thread_target(spark)(step), table) for table in tables}
-    return {table: outcome.result() for table, outcome in outcomes.items()}

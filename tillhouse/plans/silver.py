@@ -8,8 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers import Extracts, Layers, Warehouse, open_layers
-from tillhouse.layers.warehouse import SILVER
-from tillhouse.model import DEFAULT_AS_OF
+from tillhouse.model import DEFAULT_AS_OF, SILVER
 from tillhouse.operators.stacking import count_rows, stack
 from tillhouse.plans.bronze import load_bronze
 from tillhouse.plans.runner import load_tables

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sums
 from tillhouse.layers import Extracts, Layers, Warehouse, open_layers
-from tillhouse.layers.warehouse import BRONZE, GOLD, SILVER
-from tillhouse.model import CHANNELS, DIMENSIONS, GOLD_TABLES, KEY_COLUMNS, SILVER_ORIGINS
+from tillhouse.model import BRONZE, CHANNELS, DIMENSIONS, GOLD, GOLD_TABLES, KEY_COLUMNS, SILVER, SILVER_ORIGINS
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.stacking import count_rows, literal_rows, stack
 from tillhouse.plans.gold import build_gold
-from tillhouse.plans.runner import side_by_side
+from tillhouse.plans.runner import JobThreads
 from tillhouse.plans.silver import load_silver, stored_bronze
 from tillhouse.quality.integrity import key_statistics, orphans, repeated_grains
 from tillhouse.quality.profiles import column_definitions, null_counts, sample_rows
@@ -145,20 +144,6 @@ def describe_gold(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def audit_layer_totals(spark: SparkSession, source: str) -> DataFrame:
-    """Count each layer's tables, its empty tables and its rows. This one needs no stored warehouse."""
-    layers = open_layers(spark, source)
-    tables = {f"{BRONZE}.{table}": layers.bronze(table) for table in SOURCES}
-    tables |= {f"{SILVER}.{table}": layers.silver(table) for table in SILVER_TABLES}
-    tables |= {f"{GOLD}.{table}": layers.gold(table) for table in GOLD_TABLES}
-    by_layer = count_rows(tables).groupBy(F.expr("split_part(table_name, '.', 1) AS layer"))
-    return by_layer.agg(
-        F.expr("count(*) AS tables"),
-        F.expr("count_if(row_count = 0) AS empty_tables"),
-        F.expr("sum(row_count) AS total_rows"),
-    )
-
-
 def _assessment(before: str, after: str) -> str:
     """Losing rows from one layer to the next is worth a note; gaining rows needs an explanation."""
     return (
@@ -173,4 +158,6 @@ def _with_gold(spark: SparkSession, source: str) -> Warehouse:
 
 
 def _store(root: Location, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return side_by_side(root.spark, lambda name: replace_table(reports[name], root / AUDIT / name), reports)
+    with JobThreads(root.spark) as threads:
+        writes = {name: threads.submit(replace_table, rows, root / AUDIT / name) for name, rows in reports.items()}
+    return {name: write.result() for name, write in writes.items()}

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_of, read_date
 from tillhouse.layers import open_layers
-from tillhouse.layers.warehouse import BRONZE, SILVER
-from tillhouse.operators.stacking import literal_rows, stack
+from tillhouse.model import BRONZE, GOLD, GOLD_TABLES, SILVER
+from tillhouse.operators.stacking import count_rows, literal_rows, stack
 from tillhouse.sources.layouts import SOURCES, TABLE_SOURCES
+from tillhouse.transforms.silver import SILVER_TABLES
 
 # Tables by their layer and name.
 Tables = Mapping[tuple[str, str], DataFrame]
@@ -118,6 +119,20 @@ def sample_rows(tables: Tables, count: int = SAMPLE_ROWS) -> DataFrame:
     return samples.selectExpr("layer", "table_name", sample_no, "row_json")
 
 
+def audit_layer_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Count each layer's tables, its empty tables and its rows."""
+    layers = open_layers(spark, source)
+    tables = {f"{BRONZE}.{table}": layers.bronze(table) for table in SOURCES}
+    tables |= {f"{SILVER}.{table}": layers.silver(table) for table in SILVER_TABLES}
+    tables |= {f"{GOLD}.{table}": layers.gold(table) for table in GOLD_TABLES}
+    by_layer = count_rows(tables).groupBy(F.expr("split_part(table_name, '.', 1) AS layer"))
+    return by_layer.agg(
+        F.expr("count(*) AS tables"),
+        F.expr("count_if(row_count = 0) AS empty_tables"),
+        F.expr("sum(row_count) AS total_rows"),
+    )
+
+
 def audit_null_profile(spark: SparkSession, source: str) -> DataFrame:
     """Count the nulls in every column of the bronze tables and of the main silver tables."""
     layers = open_layers(spark, source)

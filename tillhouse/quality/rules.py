@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.layers import Layers, open_layers
-from tillhouse.model import CHANNELS, NO_PROMOTION_ID, Channel
+from tillhouse.model import BRONZE, CHANNELS, NO_PROMOTION_ID, SILVER, Channel
 from tillhouse.operators.dedup import repeated_rows
+from tillhouse.operators.screening import REASON
 from tillhouse.operators.stacking import count_values, literal_rows, stack
 from tillhouse.sources.layouts import SOURCES, TEXT
-from tillhouse.transforms.silver import with_canonical_transaction_id
+from tillhouse.transforms.silver import SILVER_TABLES, with_canonical_transaction_id
 
-# What the sales tables and their master data must have: values, a greatest length in characters, and a unique key.
+# The values and the unique keys that the sales tables and their master data must have.
 REQUIRED_COLUMNS = {
     "customers": ("customer_id", "first_name", "last_name"),
     "products": ("product_id", "sku", "product_name"),
@@ -21,12 +22,6 @@ REQUIRED_COLUMNS = {
     "transaction_items": ("line_id", "transaction_id", "product_id"),
     "online_order_items": ("order_item_id", "order_id", "product_id"),
 }
-MAX_LENGTHS = {
-    "customers": {"first_name": 100, "last_name": 100, "city": 100, "email": 200},
-    "products": {"sku": 50, "product_name": 200, "package_size": 100},
-    "pos_transactions": {"transaction_id": 50},
-    "online_orders": {"order_status": 50},
-}
 UNIQUE_KEYS = {
     "customers": "customer_id",
     "products": "product_id",
@@ -34,6 +29,24 @@ UNIQUE_KEYS = {
     "online_orders": "order_id",
 }
 
+# The characters that systems downstream reserve for each text column. Silver itself never cuts a value.
+MAX_LENGTHS = {
+    "customers": {"first_name": 100, "last_name": 100, "full_name": 200, "city": 100, "email": 200},
+    "products": {"sku": 50, "product_name": 200, "package_size": 100},
+    "pos_transactions": {"transaction_id": 50},
+    "online_orders": {"order_status": 50},
+    "employees": {"name": 150, "position": 100},
+    "stores": {"store_name": 150, "city": 100, "state": 50, "region": 100},
+    "warehouses": {"warehouse_name": 150, "city": 100, "state": 50},
+    "promotions": {"promo_type": 100},
+    "payments": {"payment_method": 100},
+    "deliveries": {"delivery_status": 50},
+    "brands": {"brand_name": 100},
+    "departments": {"department_name": 100},
+    "suppliers": {"supplier_name": 150, "country": 100, "phone": 50},
+    "delivery_providers": {"provider_name": 100, "phone": 50},
+}
+
 # The columns by which silver tables point to others, and the table that has one row per value of each column.
 FOREIGN_KEYS = {
     "transaction_items": ("transaction_id", "product_id", "promotion_id"),
@@ -72,7 +85,8 @@ def audit_contract_violations(spark: SparkSession, source: str) -> DataFrame:
     def violations(table: str) -> DataFrame:
         counts = {(column, "not_null"): f"count_if({column} IS NULL)" for column in REQUIRED_COLUMNS[table]}
         for column, limit in MAX_LENGTHS.get(table, {}).items():
-            counts[column, "max_length"] = f"count_if(length(trim({column})) > {limit})"
+            if column in SOURCES[table]:
+                counts[column, "max_length"] = f"count_if(length(trim({column})) > {limit})"
         if key := UNIQUE_KEYS.get(table):
             counts[key, "unique"] = f"count({key}) - count(DISTINCT {key})"
         results = ", ".join(
@@ -85,6 +99,35 @@ def audit_contract_violations(spark: SparkSession, source: str) -> DataFrame:
     return stack(map(violations, REQUIRED_COLUMNS)).selectExpr("*", "violations = 0 AS passed")
 
 
+def audit_text_lengths(spark: SparkSession, source: str) -> DataFrame:
+    """Count the silver values that are longer than their column allows, and would not fit a system downstream."""
+    layers = open_layers(spark, source)
+
+    def lengths(table: str) -> DataFrame:
+        counts = count_values(layers.silver(table), {column: f"length({column})" for column in MAX_LENGTHS[table]})
+        return counts.selectExpr(f"'{table}' AS table_name", "name AS column_name", "value AS characters", "count")
+
+    limits = [(table, *limit) for table, columns in MAX_LENGTHS.items() for limit in columns.items()]
+    return (
+        literal_rows(spark, "table_name string, column_name string, max_length int", limits)
+        .join(stack(map(lengths, MAX_LENGTHS)), ["table_name", "column_name"], "left")
+        .groupBy("table_name", "column_name", "max_length")
+        .agg(F.expr("max(characters) AS longest"), F.expr("sum(if(characters > max_length, count, 0)) AS violations"))
+        .selectExpr("*", "violations = 0 AS passed")
+    )
+
+
+def audit_quarantined_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Count the rows that bronze and silver set aside, by table and reason, to show which senders need attention."""
+    layers = open_layers(spark, source)
+    reasons = stack(
+        layers.quarantine(layer, name).selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", REASON)
+        for layer, names in ((BRONZE, SOURCES), (SILVER, SILVER_TABLES))
+        for name in names
+    )
+    return reasons.groupBy(*reasons.columns).agg(F.count("*").alias("row_count"))
+
+
 def check_repeated_keys(spark: SparkSession, source: str) -> DataFrame:
     """Show where deduplication had to choose: the repeated keys, and the columns in which their rows disagree."""
     layers = open_layers(spark, source)

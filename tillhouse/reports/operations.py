@@ -13,6 +13,7 @@ from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.stacking import stack
 from tillhouse.reports.products import cheapest_offers
+from tillhouse.transforms.gold import sum_sales
 
 DEMAND_DAYS = 28
 
@@ -125,9 +126,7 @@ def sales_at_low_stock(spark: SparkSession, source: str) -> DataFrame:
     measures = [*sums("lines", "quantity"), total("net_amount")]
     timed_counts = layers.silver("inventory").where("last_updated IS NOT NULL")
     counts = _with_shelf_keys(layers, first_per_key(timed_counts, [*_SHELF_IDS, "last_updated"], _LATEST_COUNT))
-    sales = layers.timed_fact(IN_STORE).selectExpr(
-        *_SHELF_KEYS, "sale_time AS time", "1 AS lines", "quantity", "net_sales_amount AS net_amount"
-    )
+    sales = _sales_per_moment(layers, counts.select(*_SHELF_KEYS).distinct())
     events = stack([sales, counts.selectExpr(*_SHELF_KEYS, "last_updated AS time", "reorder_flag")])
     same_day = f"last(reorder_flag, true) OVER (PARTITION BY {shelf}, day ORDER BY time) AS flag"
     flagged = events.selectExpr("*", "date(time) AS day").selectExpr("*", same_day)
@@ -142,6 +141,18 @@ def sales_at_low_stock(spark: SparkSession, source: str) -> DataFrame:
     return layers.describe(totals, STORE, "store_id").selectExpr("store_id", "* EXCEPT (store_id, store_key)")
 
 
+def _sales_per_moment(layers: Layers, counted_shelves: DataFrame) -> DataFrame:
+    """Store sales per shelf and ``time``. Most shelves are never counted; they make one total per store and month."""
+    shelves = counted_shelves.selectExpr("*", "true AS is_counted")
+    sales = lookup(layers.timed_fact(IN_STORE), shelves, *_SHELF_KEYS, how="left").withColumns(
+        {
+            "product_key": F.expr("if(is_counted, product_key, NULL)"),
+            "time": F.expr("if(is_counted, sale_time, cast(month AS timestamp_ntz))"),
+        }
+    )
+    return sum_sales(sales, *_SHELF_KEYS, "time")
+
+
 def _with_shelf_keys(layers: Layers, counts: DataFrame) -> DataFrame:
     """Counts of an unknown store or product are left out, as nothing was sold there."""
     return layers.resolve(layers.resolve(counts, STORE), PRODUCT)

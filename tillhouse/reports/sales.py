@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import as_total, ratio, sums, total
 from tillhouse.functions.times import DAY_NAMES, month_index
 from tillhouse.layers import open_layers
-from tillhouse.layers.base import RECEIPT_AMOUNTS
-from tillhouse.model import CUSTOMER, EMPLOYEE, IN_STORE, ONLINE, PRODUCT, PROMOTION, STORE, WAREHOUSE
+from tillhouse.model import CUSTOMER, EMPLOYEE, IN_STORE, ONLINE, PRODUCT, PROMOTION, RECEIPT_AMOUNTS, STORE, WAREHOUSE
 from tillhouse.storage.scratch import target_or_scratch
 from tillhouse.storage.tables import replace_table
 

@@ -26,10 +26,10 @@ class Journal:
 
     def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is already there, and read it back."""
-        if batch_no not in self._batches.complete():
+        if batch_no not in self._batches.complete:
             with self._batches.publishing(batch_no) as folder:
                 rows.write.parquet(folder.uri)
-        return self._read(rows.schema, [self._batches.complete()[batch_no]])
+        return self._read(rows.schema, [self._batches.complete[batch_no]])
 
     def earlier_rows(self, batch_no: int, batch: DataFrame) -> DataFrame:
         """What the batches before this one brought for its keys.
@@ -37,7 +37,7 @@ class Journal:
         The range of the first key is pushed down to the files. If that key ascends with time, as receipt and
         order numbers do, the older part of the journal is skipped.
         """
-        folders = [folder for number, folder in self._batches.complete().items() if number < batch_no]
+        folders = [folder for number, folder in self._batches.complete.items() if number < batch_no]
         if not folders:
             return batch.limit(0)
         low, high = batch.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
@@ -65,29 +65,29 @@ class MergedTable:
         self._changes = Versions(folder / "changes")
 
     def has_batch(self, batch_no: int) -> bool:
-        return any(number >= batch_no for number in (*self._copies.complete(), *self._changes.complete()))
+        return any(number >= batch_no for number in (*self._copies.complete, *self._changes.complete))
 
     def merge(self, batch_no: int, changes: DataFrame) -> None:
         """Apply a batch's new rows. A row marked ``is_deleted`` only names a key whose earlier rows are to go."""
         if self.has_batch(batch_no):
             return
-        last_copy = max(self._copies.complete(), default=None)
+        last_copy = max(self._copies.complete, default=None)
         if last_copy is None:
             self._write_copy(batch_no, changes.where(f"NOT {DELETED}").to(self._schema))
             return
         with self._changes.publishing(batch_no) as folder:
             changes.selectExpr("*", f"{batch_no} AS _batch").to(self._changes_schema).write.parquet(folder.uri)
-        if sum(number > last_copy for number in self._changes.complete()) >= self._batches_per_copy:
+        if sum(number > last_copy for number in self._changes.complete) >= self._batches_per_copy:
             self._write_copy(batch_no, self.read())
 
     def read(self, through: float = float("inf")) -> DataFrame:
         """The table as it is, or as it was after the batch ``through``."""
         spark = self.folder.spark
-        copies = {number: folder for number, folder in self._copies.complete().items() if number <= through}
+        copies = {number: folder for number, folder in self._copies.complete.items() if number <= through}
         if not copies:
             return spark.createDataFrame([], self._schema).limit(0)
         rows = spark.read.schema(self._schema).parquet(copies[max(copies)].uri)
-        later = [folder.uri for number, folder in self._changes.complete().items() if max(copies) < number <= through]
+        later = [folder.uri for number, folder in self._changes.complete.items() if max(copies) < number <= through]
         if not later:
             return rows
         changes = spark.read.schema(self._changes_schema).parquet(*later)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.screening import ACCEPTED, FATE, QUARANTINED, REASON, is_evidence, with_fate
+from tillhouse.operators.screening import ACCEPTED, FATE, QUARANTINED, REASON, is_evidence, quarantined, with_fate
 from tillhouse.storage.files import Location
 from tillhouse.storage.versions import Versions
 
@@ -52,7 +52,7 @@ def read_table(folder: Location) -> DataFrame:
 
 def read_quarantine(folder: Location) -> DataFrame:
     """The quarantined rows written to ``folder``, each with its reason."""
-    return _read(folder / f"{FATE}={QUARANTINED}", _stored_schema(folder))
+    return quarantined(_read(folder / f"{FATE}={QUARANTINED}", _stored_schema(folder)))
 
 
 def replace_table(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from tillhouse.storage.files import Location
 
@@ -16,24 +17,28 @@ class Versions:
 
     Creating the marker is the single step that publishes a version, so readers see all of it or none of it,
     also on object stores. What a failed writer leaves behind is ignored and does not hinder the next one.
+
+    An object lists its folder once, and after that learns only of the versions that it publishes itself.
     """
 
     def __init__(self, folder: Location):
         self.folder = folder
 
+    @cached_property
     def complete(self) -> dict[int, Location]:
         """The published versions by ascending number."""
         names = [name.removesuffix(_MARKER) for name in self.folder.names() if name.endswith(_MARKER)]
         return {int(name.partition("-")[0]): self.folder / name for name in names}
 
     def latest(self) -> Location | None:
-        return next(reversed(self.complete().values()), None)
+        return next(reversed(self.complete.values()), None)
 
     @contextmanager
     def publishing(self, number: int | None = None) -> Iterator[Location]:
         """Give a new folder to write to, and publish it if the block ends without an error."""
         if number is None:
-            number = max(self.complete(), default=0) + 1
+            number = max(self.complete, default=0) + 1
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
         yield self.folder / name
         (self.folder / f"{name}{_MARKER}").create_file()
+        self.complete[number] = self.folder / name

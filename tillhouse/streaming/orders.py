@@ -79,7 +79,8 @@ def unpaid_orders(events: DataFrame) -> DataFrame:
     Those hours end on the next day. So an order is paid if the last payment of its own day is not before it, or the
     first payment of the next day is not after the deadline: one lookup instead of a comparison with every payment.
     """
-    orders = events.where("NOT is_payment").selectExpr(
+    placed = events.where("NOT is_payment").distinct()
+    orders = placed.selectExpr(
         "order_id", "time AS order_time", "time + INTERVAL 24 HOURS AS deadline", "date(time) AS day"
     )
     payments = events.where("is_payment").selectExpr(
@@ -91,4 +92,4 @@ def unpaid_orders(events: DataFrame) -> DataFrame:
     )
     is_paid = "(last_that_day >= order_time OR first_next_day <= deadline)"
     unpaid = lookup(orders, days, "order_id", "day", how="left").where(f"{is_paid} IS NOT TRUE")
-    return unpaid.select("order_id", "order_time", "deadline").distinct()
+    return unpaid.select("order_id", "order_time", "deadline")

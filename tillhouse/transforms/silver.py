@@ -207,7 +207,7 @@ def _price_lines(bronze: DataFrame, promotions: DataFrame, line_id: str, receipt
     )
     rates = promotions.selectExpr("promotion_id", "discount_percent AS rate")
     percent = "coalesce(rate, 0.00)"
-    priced = sold.join(rates, "promotion_id", "left").selectExpr(
+    priced = lookup(sold, rates, "promotion_id", how="left").selectExpr(
         line_id,
         receipt_id,
         "product_id",
