@@ -18,7 +18,7 @@ from tillhouse.plans.gold import load_gold
 from tillhouse.sources.layouts import extract_columns
 from tillhouse.storage.batches import DELETED, DerivedTable, MergedTable
 from tillhouse.storage.files import Location
-from tillhouse.storage.scratch import stage, target_or_scratch
+from tillhouse.storage.scratch import target_or_scratch
 from tillhouse.storage.tables import replace_table
 from tillhouse.transforms import gold
 from tillhouse.transforms.history import customer_versions
@@ -54,11 +54,16 @@ class CustomerDimension(MergedTable):
             return
         members = self.read().select("customer_id", "customer_key", "first_batch")
         next_key = members.selectExpr("coalesce(max(customer_key), 0) + 1").first()[0]
-        matched = stage(customers.join(members, "customer_id", "left"))
-        newcomers = matched.where("customer_key IS NULL").drop("customer_key")
-        keyed = [matched.where("customer_key IS NOT NULL"), number_rows(newcomers, "customer_key", self.keys, next_key)]
-        changes = stack(keyed).fillna({"first_batch": batch_no})
-        self.merge(batch_no, changes.selectExpr("*", f"{batch_no} AS last_batch", f"false AS {DELETED}"))
+        newcomers_first = ["customer_key IS NOT NULL", "customer_id"]
+        matched = number_rows(customers.join(members, "customer_id", "left"), "new_key", newcomers_first, next_key)
+        changes = matched.selectExpr(
+            "coalesce(customer_key, new_key) AS customer_key",
+            *customers.columns,
+            f"coalesce(first_batch, {batch_no}) AS first_batch",
+            f"{batch_no} AS last_batch",
+            f"false AS {DELETED}",
+        )
+        self.merge(batch_no, changes)
 
 
 class StoreSalesFact(DerivedTable):
@@ -90,7 +95,7 @@ def customer_dim_upsert(
 ) -> DataFrame:
     """Merge the customer extracts into a dimension with stable keys, one batch of extract days at a time.
 
-    Batches that ``target`` already holds are skipped.
+    Batches that ``target`` already holds are skipped; to take in later extracts, add their first day to the starts.
     """
     dimension = CustomerDimension(target_or_scratch(spark, target))
     for batch_no, batch in _batches(Extracts.at(spark, source), batch_starts):

@@ -16,6 +16,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Hash instead of sort when every partition of a join's smaller side is measured to be below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A megabyte of an extract holds some 80,000 rows, which is work enough for a task when cores would stand idle.
+    "spark.sql.files.openCostInBytes": "1m",
     # Do not work out the right side of an AND or OR ahead of time for the rows that its left side settles.
     "spark.sql.subexpressionElimination.skipForShortcutExpr": "true",
     # A table and its quarantine are written side by side, without sorting the rows first.
