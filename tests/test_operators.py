@@ -43,9 +43,9 @@ def test_a_hot_key_is_noticed(spark):
     assert not has_hot_key(ids, ["id"])
 
 
-@pytest.mark.parametrize("max_broadcast_files", [numbering.MAX_BROADCAST_FILES, 0])
-def test_rows_are_numbered_in_order_across_partitions(spark, many_partitions, monkeypatch, max_broadcast_files):
-    monkeypatch.setattr(numbering, "MAX_BROADCAST_FILES", max_broadcast_files)
+@pytest.mark.parametrize("max_broadcast_pieces", [numbering.MAX_BROADCAST_PIECES, 0])
+def test_rows_are_numbered_in_order_across_partitions(spark, many_partitions, monkeypatch, max_broadcast_pieces):
+    monkeypatch.setattr(numbering, "MAX_BROADCAST_PIECES", max_broadcast_pieces)
     ids = random.Random(0).sample(range(-(10**12), 10**12), 500)
     numbered = numbering.number_rows(literal_rows(spark, "id bigint", zip(ids)), "number", ["id"], first=7)
     assert rows_of(numbered) == list(enumerate(sorted(ids), start=7))

@@ -26,6 +26,11 @@ _OPTION_TYPES = {
     "date": {"type": date.fromisoformat},
     "Sequence[date]": {"type": date.fromisoformat, "nargs": "*"},
 }
+_OPTION_HELP = {
+    "source": "a folder of extracts, or a stored warehouse",
+    "target": "the warehouse to write to; without one the job is a trial run",
+    "every": "keep running, and look for new files at this interval, such as '5 minutes'",
+}
 
 _logger = logging.getLogger("tillhouse")
 
@@ -54,7 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if output:
         result.write.parquet(output)
     else:
-        result.show(rows_shown, truncate=False)
+        # Jobs leave their rows unsorted, while a statement may have an order of its own.
+        (result if job is sql else result.orderBy(*result.columns)).show(rows_shown, truncate=False)
     return EXIT_CHECK_FAILED if is_check and not result.where("NOT passed").isEmpty() else 0
 
 
@@ -71,11 +77,13 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     """Each parameter of the job, apart from the session, becomes an argument; those with a default are optional."""
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         kind = _OPTION_TYPES.get(parameter.annotation, {})
-        if parameter.default is parameter.empty:
-            command.add_argument(name, **kind)
+        default = parameter.default
+        if default is parameter.empty:
+            command.add_argument(name, help=_OPTION_HELP.get(name), **kind)
         else:
-            flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
+            shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
+            explanation = _OPTION_HELP.get(name, f"default: {shown}")
+            command.add_argument(f"--{name.replace('_', '-')}", default=default, help=explanation, **kind)
     command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     command.add_argument("--rows", type=int, default=60, help="the number of rows to show")
     command.set_defaults(job=job)

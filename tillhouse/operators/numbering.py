@@ -1,36 +1,40 @@
 """Row numbers and running totals over a whole table, without passing it through one task.
 
 The table is cut into pieces and stored, so that the pieces stay the same when a task is run again. Only a summary
-with one row per piece is accumulated in one place; it tells each piece where its numbers start.
+with one row per piece is collected; it tells each piece where its numbers start.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.stacking import literal_rows
 from tillhouse.storage.scratch import stage
 
-# A summary row takes about 200 bytes. Beyond this many files the summary is joined by a shuffle.
-MAX_BROADCAST_FILES = 1_000_000
+# A summary row takes at most 200 bytes. Beyond this many pieces the summary is left to Spark to join.
+MAX_BROADCAST_PIECES = 1_000_000
 
 
 def number_stored_rows(stored: DataFrame, name: str, order: Sequence[str] = (), first: int = 1) -> DataFrame:
     """Number rows just read from Parquet without gaps, by their file and their place in it, and so without a sort.
 
-    If the files were written sorted by the ``order`` expressions, the numbers ascend with them.
+    If the files were written sorted by the ``order`` expressions, which must not be null, the numbers ascend with them.
     """
     placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _place")
-    files = placed.groupBy("_file").agg(
-        F.expr("count(*) AS _rows"), *([F.expr(f"min(struct({', '.join(order)})) AS _least")] if order else [])
-    )
-    sequence = "_least, _file" if order else "_file"
-    starts = files.selectExpr("_file", f"sum(_rows) OVER (ORDER BY {sequence}) - _rows + {first} AS _start")
-    if len(stored.inputFiles()) <= MAX_BROADCAST_FILES:
-        starts = F.broadcast(starts)
-    return placed.join(starts, "_file").selectExpr(f"_start + _place AS {name}", *stored.columns)
+    if len(stored.inputFiles()) <= 1:
+        return placed.selectExpr(f"{first} + _place AS {name}", *stored.columns)
+    least = F.expr(f"min(struct({', '.join(order)}))") if order else F.lit(0)
+    summary = placed.groupBy("_file").agg(F.count("*").alias("rows"), least.alias("least")).collect()
+    files = sorted(summary, key=lambda file: file.least)
+    starts = list(accumulate((file.rows for file in files), initial=first))[:-1]
+    table = pa.table({"_file": [file["_file"] for file in files], "_start": starts})
+    offsets = stored.sparkSession.createDataFrame(table, "_file string, _start bigint")
+    return _join_summary(placed, offsets, len(files)).selectExpr(f"_start + _place AS {name}", *stored.columns)
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str], first: int = 1) -> DataFrame:
@@ -41,22 +45,22 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str], first: int = 1
 def running_totals(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, str]) -> DataFrame:
     """Add, for each named expression, ``running_<name>`` up to and including the row and the ``overall_<name>``.
 
-    ``order`` must tell all rows apart. The broadcast summary has one row per shuffle partition.
+    ``order`` must tell all rows apart, and the amounts must be exact numbers and not null.
     """
     pieces = stage(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _piece"))
-    sums = pieces.groupBy("_piece").agg(*(F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()))
-    starts = sums.selectExpr(
-        "_piece",
-        *(f"sum({name}) OVER (ORDER BY _piece) - {name} AS _before_{name}" for name in amounts),
-        *(f"sum({name}) OVER () AS overall_{name}" for name in amounts),
-    )
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {
-        f"running_{name}": F.col(f"_before_{name}") + F.sum(F.expr(amount)).over(so_far)
-        for name, amount in amounts.items()
-    }
-    helpers = ("_piece", *(f"_before_{name}" for name in amounts))
-    return pieces.join(F.broadcast(starts), "_piece").withColumns(running).drop(*helpers)
+    sums = pieces.groupBy("_piece").agg(*(F.expr(f"sum({amount}) AS _{name}") for name, amount in amounts.items()))
+    so_far, starts = [0] * len(amounts), []
+    for piece, *totals in sorted(sums.collect()):
+        starts.append((piece, *so_far))
+        so_far = [before + added for before, added in zip(so_far, totals, strict=True)]
+
+    in_piece = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    columns = {}
+    for (name, amount), overall in zip(amounts.items(), so_far, strict=True):
+        columns[f"running_{name}"] = F.col(f"_{name}") + F.sum(F.expr(amount)).over(in_piece)
+        columns[f"overall_{name}"] = F.lit(overall)
+    offsets = literal_rows(rows.sparkSession, sums.schema.toDDL(), starts)
+    return _join_summary(pieces, offsets, len(starts)).withColumns(columns).drop(*sums.columns)
 
 
 def quantile_scores(rows: DataFrame, measures: Mapping[str, str], levels: int) -> DataFrame:
@@ -78,3 +82,7 @@ def quantile_scores(rows: DataFrame, measures: Mapping[str, str], levels: int) -
         return f"array_max(array({', '.join(['1', *reached])})) AS {name}"
 
     return rows.selectExpr("*", *map(score, measures))
+
+
+def _join_summary(rows: DataFrame, summary: DataFrame, pieces: int) -> DataFrame:
+    return rows.join(F.broadcast(summary) if pieces <= MAX_BROADCAST_PIECES else summary, summary.columns[0])
