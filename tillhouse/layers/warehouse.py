@@ -44,6 +44,7 @@ class Warehouse(Layers):
         super().__init__(root.spark)
         self.root = root
         self._release: Location | None = None
+        self._versions_read: dict[str, DataFrame] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | None) -> Warehouse:
@@ -81,7 +82,11 @@ class Warehouse(Layers):
         return folder
 
     def table(self, layer: str, table: str) -> DataFrame:
-        return read_table(self.table_folder(layer, table))
+        folder = self.table_folder(layer, table)
+        # A version never changes once it is written, so its files need to be listed only once.
+        if folder.uri not in self._versions_read:
+            self._versions_read[folder.uri] = read_table(folder)
+        return self._versions_read[folder.uri]
 
     def quarantine(self, layer: str, table: str) -> DataFrame:
         return read_quarantine(self.table_folder(layer, table))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sums
 from tillhouse.layers import Extracts, Layers, Warehouse, open_layers
-from tillhouse.model import BRONZE, CHANNELS, DIMENSIONS, GOLD, GOLD_TABLES, KEY_COLUMNS, SILVER, SILVER_ORIGINS
+from tillhouse.model import BRONZE, CHANNELS, DATE, DIMENSIONS, GOLD, GOLD_TABLES, KEY_COLUMNS, SILVER, SILVER_ORIGINS
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.stacking import count_rows, literal_rows, stack
 from tillhouse.plans.gold import build_gold
@@ -88,7 +88,9 @@ def validate_gold(layers: Layers) -> DataFrame:
     )
     relations = [("orphans", f"{each.fact} -> {linked.table}", 0) for each in CHANNELS for linked in each.dimensions]
     no_orphans = literal_rows(layers.spark, "check_name string, subject string, observed bigint", relations)
-    checks = stack([*counts, no_orphans, orphans(layers), repeated_grains(layers)]).groupBy("check_name", "subject")
+    members = key_statistics(layers, [(table, dimension.key) for table, dimension in DIMENSIONS.items()])
+    faults = [check for each in CHANNELS for check in (orphans(layers, each, members), repeated_grains(layers, each))]
+    checks = stack([*counts, no_orphans, *faults]).groupBy("check_name", "subject")
     passed = f"if(check_name IN {tuple(counted)}, NULL, observed = 0) AS passed"
     return checks.agg(*sums("observed")).selectExpr("*", passed)
 
@@ -114,33 +116,28 @@ def gold_audit(spark: SparkSession, source: str, target: str | None = None) -> D
 
 def describe_gold(warehouse: Warehouse) -> DataFrame:
     """One row per gold table. A key is dense if it runs from 1 to the number of rows; date keys are not meant to."""
+    described = []
+    for (table, key), keys in key_statistics(warehouse, list(KEY_COLUMNS.items())).items():
+        is_dense = None if table == DATE.table else keys.is_dense
+        described.append((table, keys.rows, SILVER_ORIGINS[table], key, keys.distinct_keys, is_dense))
     tables = literal_rows(
         warehouse.spark,
-        "subject string, table_type string, silver_table string, key_column string",
-        [
-            (table, "Dimension" if table in DIMENSIONS else "Fact", SILVER_ORIGINS[table], KEY_COLUMNS[table])
-            for table in GOLD_TABLES
-        ],
+        "table_name string, gold_rows bigint, silver_table string, key_column string, distinct_keys bigint,"
+        " key_is_dense boolean",
+        described,
     )
-    keys = key_statistics(warehouse, {table: (table, key) for table, key in KEY_COLUMNS.items()})
     origins = {table: warehouse.silver(table) for table in SILVER_ORIGINS.values() if table}
-    is_dense = "distinct_keys = row_count AND (row_count = 0 OR min_key = 1 AND max_key = row_count)"
-    return (
-        tables.join(keys, "subject", "left")
-        .join(count_rows(origins, "silver_rows", label="silver_table"), "silver_table", "left")
-        .fillna(0, ["row_count", "distinct_keys"])
-        .selectExpr(
-            "subject AS table_name",
-            "table_type",
-            "row_count AS gold_rows",
-            "row_count = 0 AS is_empty",
-            "silver_table",
-            "silver_rows",
-            _assessment("silver_rows", "row_count"),
-            "key_column",
-            "distinct_keys",
-            f"if(silver_table IS NULL, NULL, {is_dense}) AS key_is_dense",
-        )
+    return tables.join(count_rows(origins, "silver_rows", label="silver_table"), "silver_table", "left").selectExpr(
+        "table_name",
+        "if(startswith(table_name, 'dim_'), 'Dimension', 'Fact') AS table_type",
+        "gold_rows",
+        "gold_rows = 0 AS is_empty",
+        "silver_table",
+        "silver_rows",
+        _assessment("silver_rows", "gold_rows"),
+        "key_column",
+        "distinct_keys",
+        "key_is_dense",
     )
 
 

@@ -2,34 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sums
 from tillhouse.layers import Layers
 from tillhouse.model import DATE, DIMENSIONS, FACTS, GOLD_TABLES, KEY_COLUMNS, Channel, Dimension
-from tillhouse.operators.stacking import count_values, stack
+from tillhouse.operators.stacking import stack
+
+# A gold table and one of its whole-number columns.
+KeyColumn = tuple[str, str]
 
 
 class IntegrityError(ValueError):
     """Gold tables have repeated keys, repeated grains or orphans."""
 
 
-def key_usage(layers: Layers, channels: Iterable[Channel]) -> DataFrame:
-    """How many rows of each fact refer to each key of each dimension.
-
-    One scan of a fact serves all its relations, and counting before any join shrinks hot keys to one row.
-    """
+@dataclass(frozen=True)
+class KeyStatistics:
+    """What a key column holds; the defaults are those of an empty table."""
 
-    def usage(channel: Channel) -> DataFrame:
-        counts = count_values(layers.fact(channel), {each.table: f"bigint({each.key})" for each in channel.dimensions})
-        return counts.selectExpr(
-            f"'{channel.fact}' AS fact_table", "name AS dimension_table", "value AS key", "count AS fact_rows"
-        )
+    rows: int = 0
+    distinct_keys: int = 0
+    low: int | None = None
+    high: int | None = None
 
-    return stack(map(usage, channels))
+    @property
+    def is_dense(self) -> bool:
+        """Whether the keys are exactly 1 to the number of rows."""
+        return not self.rows or (self.distinct_keys, self.low, self.high) == (self.rows, 1, self.rows)
 
 
 def dimension_keys(layers: Layers, dimensions: Iterable[Dimension]) -> DataFrame:
@@ -40,61 +44,70 @@ def dimension_keys(layers: Layers, dimensions: Iterable[Dimension]) -> DataFrame
     )
 
 
-def key_statistics(layers: Layers, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Per ``subject``, which names a gold table with rows and a key column: its rows, distinct keys and their range.
+def key_statistics(layers: Layers, columns: Sequence[KeyColumn]) -> dict[KeyColumn, KeyStatistics]:
+    """Measure some key columns in one job.
 
     Keys are counted as bits, 64 neighbours to a word, so the dense keys of a fact make a very small shuffle.
     """
     keys = stack(
-        layers.gold(table).selectExpr(f"'{subject}' AS subject", f"bigint({column}) AS key")
-        for subject, (table, column) in columns.items()
+        layers.gold(table).selectExpr(f"{place} AS place", f"bigint({column}) AS key")
+        for place, (table, column) in enumerate(columns)
     )
-    words = keys.groupBy("subject", F.expr("shiftright(key, 6)")).agg(
-        F.expr("count(*) AS row_count"),
+    words = keys.groupBy("place", F.expr("shiftright(key, 6)")).agg(
+        F.expr("count(*) AS rows"),
         F.expr("coalesce(bit_count(bit_or(shiftleft(1L, int(key & 63)))), 0) AS distinct_keys"),
-        F.expr("min(key) AS min_key"),
-        F.expr("max(key) AS max_key"),
-    )
-    return words.groupBy("subject").agg(
-        *sums("row_count", "distinct_keys"), F.min("min_key").alias("min_key"), F.max("max_key").alias("max_key")
+        F.expr("min(key) AS low"),
+        F.expr("max(key) AS high"),
     )
+    measured = words.groupBy("place").agg(*sums("rows", "distinct_keys"), F.min("low"), F.max("high")).collect()
+    found = {place: KeyStatistics(*figures) for place, *figures in measured}
+    return {column: found.get(place, KeyStatistics()) for place, column in enumerate(columns)}
+
 
+def orphans(layers: Layers, channel: Channel, statistics: Mapping[KeyColumn, KeyStatistics]) -> DataFrame:
+    """Count a fact's rows whose key is not in the dimension, for each dimension in ``statistics`` that lacks any.
 
-def orphans(layers: Layers, tables: Collection[str] = GOLD_TABLES) -> DataFrame:
-    """Per relation among ``tables`` that has any, the number of fact rows whose key is not in the dimension."""
-    dimensions = [dimension for table, dimension in DIMENSIONS.items() if table in tables]
-    used = key_usage(layers, [channel for table, channel in FACTS.items() if table in tables])
-    related = used.where(F.col("dimension_table").isin(*tables))
+    Where a dimension's keys are dense, all keys within their range are known to exist, and key 1 can stand for
+    them. That shrinks a sound fact to about a row per day, in one scan, before anything is joined.
+    """
+    linked = [dimension for dimension in channel.dimensions if (dimension.table, dimension.key) in statistics]
+
+    def representative(dimension: Dimension) -> Column:
+        key, members = dimension.key, statistics[dimension.table, dimension.key]
+        return F.expr(f"if({key} BETWEEN 1 AND {members.rows}, 1, {key}) AS {key}" if members.is_dense else key)
+
+    pairs = ", ".join(f"'{dimension.table}', bigint({dimension.key})" for dimension in linked)
     return (
-        related.join(dimension_keys(layers, dimensions), ["dimension_table", "key"], "left_anti")
-        .groupBy(F.expr("concat(fact_table, ' -> ', dimension_table) AS subject"))
-        .agg(F.sum("fact_rows").alias("observed"))
+        layers.fact(channel)
+        .groupBy(*map(representative, linked))
+        .count()
+        .selectExpr(f"stack({len(linked)}, {pairs}) AS (dimension_table, key)", "count")
+        .join(dimension_keys(layers, linked), ["dimension_table", "key"], "left_anti")
+        .groupBy(F.expr(f"concat('{channel.fact} -> ', dimension_table) AS subject"))
+        .agg(F.sum("count").alias("observed"))
         .selectExpr("'orphans' AS check_name", "subject", "observed")
     )
 
 
-def repeated_grains(layers: Layers, tables: Collection[str] = GOLD_TABLES) -> DataFrame:
-    """Per fact, the number of receipt lines that occur more than once."""
-
-    def repeats(table: str) -> DataFrame:
-        grains = layers.gold(table).groupBy(*FACTS[table].grain).count().where("count > 1")
-        return grains.selectExpr("'grain_duplicates' AS check_name", f"'{table}' AS subject", "count(*) AS observed")
-
-    return stack(repeats(table) for table in FACTS if table in tables)
+def repeated_grains(layers: Layers, channel: Channel) -> DataFrame:
+    """The number of a fact's receipt lines that occur more than once."""
+    grains = layers.fact(channel).groupBy(*channel.grain).count().where("count > 1")
+    return grains.selectExpr("'grain_duplicates' AS check_name", f"'{channel.fact}' AS subject", "count(*) AS observed")
 
 
 def require_integrity(layers: Layers, tables: Collection[str] = GOLD_TABLES) -> None:
     """Raise ``IntegrityError`` if the stored gold ``tables`` have a repeated key, a repeated grain or an orphan."""
-    keys = [(table, KEY_COLUMNS[table]) for table in tables]
-    keys += [(table, each.business_key) for table, each in DIMENSIONS.items() if table in tables and each != DATE]
-    line_numbers = {table: (table, each.line_number) for table, each in FACTS.items() if table in tables}
-    statistics = key_statistics(layers, {".".join(key): key for key in keys} | line_numbers)
-    repeats = statistics.selectExpr("'repeated_keys' AS check_name", "subject", "row_count - distinct_keys AS observed")
-    findings = stack([repeats, orphans(layers, tables)] if line_numbers else [repeats]).where("observed > 0").collect()
-
-    violations = [row for row in findings if row.subject not in line_numbers]
-    # Line numbers may repeat between receipts. Only if they do is it worth shuffling a whole fact by its grain.
-    if unsettled := [row.subject for row in findings if row.subject in line_numbers]:
-        violations += repeated_grains(layers, unsettled).where("observed > 0").collect()
+    facts = [channel for table, channel in FACTS.items() if table in tables]
+    unique = [(table, KEY_COLUMNS[table]) for table in tables]
+    unique += [(table, each.business_key) for table, each in DIMENSIONS.items() if table in tables and each != DATE]
+    statistics = key_statistics(layers, unique + [(each.fact, each.line_number) for each in facts])
+    repeats = {column: measured.rows - measured.distinct_keys for column, measured in statistics.items()}
+
+    violations = [("repeated_keys", ".".join(column), repeats[column]) for column in unique if repeats[column]]
+    if facts:
+        checks = [orphans(layers, each, statistics) for each in facts]
+        # Line numbers may repeat between receipts. Only if they do is it worth shuffling a whole fact by its grain.
+        checks += [repeated_grains(layers, each) for each in facts if repeats[each.fact, each.line_number]]
+        violations += stack(checks).where("observed > 0").collect()
     if violations:
-        raise IntegrityError("; ".join(f"{row.check_name} in {row.subject}: {row.observed}" for row in violations))
+        raise IntegrityError("; ".join(f"{check} in {subject}: {count}" for check, subject, count in violations))

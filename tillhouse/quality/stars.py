@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.layers import open_layers
-from tillhouse.model import CHANNELS, DIMENSIONS, IN_STORE, ONLINE
-from tillhouse.operators.stacking import literal_rows, stack
-from tillhouse.quality.integrity import dimension_keys, key_usage
+from tillhouse.layers import Layers, open_layers
+from tillhouse.model import CHANNELS, DIMENSIONS, IN_STORE, ONLINE, Channel
+from tillhouse.operators.stacking import count_values, literal_rows, stack
+from tillhouse.quality.integrity import dimension_keys
 
 
 def audit_conformed_dimensions(spark: SparkSession, source: str) -> DataFrame:
     """Show which dimensions both facts share, and how many of their members each fact refers to."""
     layers = open_layers(spark, source)
-    mentions = stack([key_usage(layers, CHANNELS), dimension_keys(layers, DIMENSIONS.values())])
+    mentions = stack([_key_usage(layers), dimension_keys(layers, DIMENSIONS.values())])
     keys = mentions.groupBy("dimension_table", "key").agg(
         F.expr("count_if(fact_table IS NULL) AS copies"),
         F.expr(f"bool_or(fact_table <=> '{IN_STORE.fact}') AS in_store"),
@@ -43,7 +43,7 @@ def audit_star_schemas(spark: SparkSession, source: str) -> DataFrame:
     layers = open_layers(spark, source)
     members = dimension_keys(layers, DIMENSIONS.values()).distinct().selectExpr("*", "true AS is_member")
     measured = (
-        key_usage(layers, CHANNELS)
+        _key_usage(layers)
         .join(members, ["dimension_table", "key"], "left")
         .groupBy("fact_table", "dimension_table")
         .agg(
@@ -65,3 +65,18 @@ def audit_star_schemas(spark: SparkSession, source: str) -> DataFrame:
     )
     columns = (*declared.columns, "null_keys", "matched_rows", "busiest_key_rows")
     return declared.join(measured, ["fact_table", "dimension_table"], "left").fillna(0).selectExpr(*columns)
+
+
+def _key_usage(layers: Layers) -> DataFrame:
+    """How many rows of each fact refer to each key of each dimension.
+
+    One scan of a fact serves all its relations, and counting before any join shrinks hot keys to one row.
+    """
+
+    def usage(channel: Channel) -> DataFrame:
+        counts = count_values(layers.fact(channel), {each.table: f"bigint({each.key})" for each in channel.dimensions})
+        return counts.selectExpr(
+            f"'{channel.fact}' AS fact_table", "name AS dimension_table", "value AS key", "count AS fact_rows"
+        )
+
+    return stack(map(usage, CHANNELS))
