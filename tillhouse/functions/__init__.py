@@ -2,4 +2,5 @@
 
 Each helper takes and returns Spark SQL expression text, for ``selectExpr``, ``where`` or ``spark.sql``. They use
 built-in functions only, and give the same result in every time zone and locale, with ANSI mode on or off.
+A rule given as text reaches the JVM in one call, which keeps plans that span a dozen tables quick to build.
 """

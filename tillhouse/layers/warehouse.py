@@ -104,10 +104,14 @@ class Warehouse(Layers):
         return self.table(GOLD, channel.fact).selectExpr("*", f"{date_of_key('date_key')} AS sale_date")
 
     def timed_fact(self, channel: Channel) -> DataFrame:
+        """Times come from silver. A receipt that silver has since lost or moved to another day gets midnight."""
         times = self.silver(channel.headers).selectExpr(
-            f"{channel.receipt_id} AS {channel.receipt_number}", f"{channel.receipt_time} AS sale_time"
+            f"{channel.receipt_id} AS {channel.receipt_number}",
+            f"{channel.receipt_date} AS sale_date",
+            f"{channel.receipt_time} AS time",
         )
-        return lookup(self.fact(channel), times, channel.receipt_number, how="left")
+        sales = lookup(self.fact(channel), times, channel.receipt_number, "sale_date", how="left")
+        return sales.selectExpr("* EXCEPT (time)", "coalesce(time, cast(sale_date AS timestamp_ntz)) AS sale_time")
 
     def write(
         self,

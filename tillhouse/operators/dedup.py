@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 
-_HARMLESS_ROWS = 100_000
+_HARMLESS_ROWS = 10_000
 _PROBE_FRACTION = 0.001
 _HEATS = 100_000
 

@@ -35,6 +35,7 @@ def clean_named_list(bronze: DataFrame) -> DataFrame:
 
 
 def clean_customers(bronze: DataFrame) -> DataFrame:
+    """The current row of each customer; one without both names is quarantined."""
     return standardise_customers(current_rows(bronze, "customer_id")).drop("extract_date")
 
 
@@ -67,10 +68,12 @@ def clean_employees(bronze: DataFrame, as_of: date) -> DataFrame:
 
 
 def clean_stores(bronze: DataFrame) -> DataFrame:
+    """The current row of each store. An opening date that cannot be read becomes null."""
     return clean_named_list(bronze).withColumn("opening_date", F.expr(read_date("opening_date")))
 
 
 def clean_registers(bronze: DataFrame) -> DataFrame:
+    """The current row of each till. It must name a store, but that store need not be known."""
     return screen(current_rows(bronze, "register_id").drop("extract_date"), required=["store_id"])
 
 
@@ -80,6 +83,7 @@ def screen_products(bronze: DataFrame) -> DataFrame:
 
 
 def clean_products(bronze: DataFrame, brands: DataFrame, departments: DataFrame) -> DataFrame:
+    """The current row of each product, with the names of its brand and department, or 'Unknown'."""
     branded = lookup(screen_products(bronze), brands, "brand_id", how="left")
     return lookup(branded, departments, "department_id", how="left").selectExpr(
         "product_id",
@@ -110,21 +114,24 @@ def clean_promotions(bronze: DataFrame) -> DataFrame:
 
 
 def clean_product_suppliers(bronze: DataFrame) -> DataFrame:
+    """The offers that have both ids and a positive price. Repeated offers stay."""
     return bronze.where("product_id IS NOT NULL AND supplier_id IS NOT NULL AND supply_price > 0").drop("extract_date")
 
 
 def with_canonical_transaction_id(rows: DataFrame) -> DataFrame:
+    """Put the transaction id into the form in which headers and lines are matched."""
     return rows.withColumn("transaction_id", F.expr(canonical_id("transaction_id")))
 
 
 def clean_pos_transactions(bronze: DataFrame) -> DataFrame:
-    """A null customer is an anonymous sale and stays."""
+    """The current header of each receipt, unless its time cannot be read. A null customer is an anonymous sale."""
     current = current_rows(with_canonical_transaction_id(bronze), "transaction_id")
     timed = with_time(current, "transaction_time").where("transaction_time IS NOT NULL").drop("extract_date")
     return screen(timed.selectExpr("*", "date(transaction_time) AS transaction_date"), required=["store_id"])
 
 
 def clean_online_orders(bronze: DataFrame) -> DataFrame:
+    """The current row of each web order, unless its time cannot be read."""
     return type_online_orders(current_rows(bronze, "order_id")).where("order_time IS NOT NULL")
 
 
@@ -143,14 +150,17 @@ def type_online_orders(current: DataFrame) -> DataFrame:
 
 
 def clean_transaction_items(bronze: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Price the lines of till receipts. Repeated lines stay; the facts choose among them."""
     return _price_lines(with_canonical_transaction_id(bronze), promotions, "line_id", "transaction_id")
 
 
 def clean_online_order_items(bronze: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Price the lines of web orders. Repeated lines stay; the facts choose among them."""
     return _price_lines(bronze, promotions, "order_item_id", "order_id")
 
 
 def clean_inventory(bronze: DataFrame) -> DataFrame:
+    """The stock counts that have all three ids. A count without a level means an empty shelf."""
     counts = bronze.dropna(subset=["inventory_id", "store_id", "product_id"]).selectExpr(
         "inventory_id",
         "store_id",
@@ -182,6 +192,7 @@ def clean_deliveries(bronze: DataFrame, online_orders: DataFrame) -> DataFrame:
 
 
 def clean_payments(bronze: DataFrame) -> DataFrame:
+    """The payments with a positive amount. One whose time cannot be read still counts."""
     payments = bronze.where("payment_id IS NOT NULL AND payment_amount > 0").selectExpr(
         "payment_id",
         "order_id",
