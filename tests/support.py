@@ -31,7 +31,9 @@ def write_extracts(folder: Path, **tables: list[tuple]) -> str:
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(table, [])]
         path = folder / f"{table}.parquet" / f"{uuid.uuid4().hex}.parquet"
         path.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(rows, schema), path)
+        # Spark skips hidden files, so a running stream never sees this one half written.
+        pq.write_table(pa.Table.from_pylist(rows, schema), path.with_name(".landing"))
+        path.with_name(".landing").rename(path)
     return str(folder)
 
 

@@ -1,6 +1,8 @@
 """Loads that build on earlier ones, including the streams, end up where a single load would."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 
@@ -13,6 +15,7 @@ from tillhouse.layers import Extracts
 from tillhouse.plans.incremental import StoreSalesFact, customer_dim_upsert
 from tillhouse.storage.files import Location
 from tillhouse.streaming.orders import stream_csv_ingest
+from tillhouse.streaming.stock import stream_reorder_alerts
 from tillhouse.streaming.stores import stream_daily_store_revenue
 
 STREAMS = find_jobs("streaming")
@@ -38,6 +41,25 @@ def test_a_stream_depends_on_neither_order_nor_cuts_nor_restarts(spark, tmp_path
         assert_same(STREAMS[job](spark, source, str(tmp_path / "out")), specified(source, job))
 
 
+def test_a_running_stream_takes_up_files_as_they_land(spark, tmp_path):
+    lines = odd_tables()["csv_lines"]
+    source = write_extracts(tmp_path / "in", csv_lines=lines[::2])
+    with ThreadPoolExecutor(1) as threads:
+        running = threads.submit(stream_reorder_alerts, spark, source, str(tmp_path / "out"), every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_extracts(tmp_path / "in", csv_lines=lines[1::2])
+            while query.lastProgress.batchId < 1:
+                query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same(running.result(), specified(source, "stream_reorder_alerts"))
+
+
 def test_a_stream_sets_malformed_lines_aside(spark, odd_extracts, tmp_path):
     stream_csv_ingest(spark, odd_extracts, str(tmp_path))
     quarantine = spark.read.parquet(str(tmp_path / "live" / "payments" / "rows")).where("fate = 'quarantined'")

@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillhouse.layers import Extracts
 from tillhouse.model import IN_STORE
+from tillhouse.operators.dedup import mark_first
 from tillhouse.operators.joins import lookup
 from tillhouse.reports.operations import inventory_reorder_list, sales_at_low_stock
 from tillhouse.reports.products import promotion_uplift, top_products_by_department
 from tillhouse.reports.sales import store_monthly_growth
+from tillhouse.transforms.gold import screen_sales
 
 
 @pytest.fixture
@@ -65,3 +68,15 @@ def test_a_lookup_in_a_freshly_grouped_table_splits_a_hot_key(spark, many_partit
     joined = lookup(rows, table, "key").selectExpr("sum(count)", "max(payload)")
     assert joined.collect()[0][0] == 5 * 90_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_one_shuffle_serves_the_header_join_and_the_choice_among_repeats(warehouse, plan_of):
+    sales = screen_sales(IN_STORE, warehouse.silver, warehouse.resolve, spread=False)
+    assert "hashpartitioning(transaction_line_no" not in plan_of(sales)
+
+
+def test_a_hot_grain_is_spread_even_if_its_rows_arrive_together(spark, many_partitions):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS rank").repartition("key")
+    marked = mark_first(rows, ["key"], ["rank"], "is_first", spread=True)
+    tasks = marked.groupBy(F.spark_partition_id()).agg(F.count("is_first").alias("rows"))
+    assert max(task.rows for task in tasks.collect()) < 1500

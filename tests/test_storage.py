@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -38,6 +39,14 @@ def test_intermediate_results_go_to_the_checkpoint_folder_of_the_session(spark):
     assert all(checkpoint_root(spark).removeprefix("file:") in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(cluster)
+
+
 def test_a_scratch_folder_removes_only_itself(spark):
     with ScratchFolder(spark) as scratch:
         assert scratch.stage(spark.range(3)).count() == 3

@@ -11,7 +11,7 @@ from tillhouse.operators.joins import lookup
 
 _HARMLESS_ROWS = 10_000
 _PROBE_FRACTION = 0.001
-_HEATS = 100_000
+_HEATS_PER_PARTITION = 16
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, place: str) -> DataFrame:
@@ -52,8 +52,7 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Estimate from a sample whether one key would more than fill a shuffle partition. Only used to choose a plan."""
     counts = rows.select(*keys).sample(_PROBE_FRACTION, seed=0).groupBy(*keys).count()
     busiest, sampled = counts.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return busiest > max(sampled / partitions, _HARMLESS_ROWS * _PROBE_FRACTION)
+    return busiest > max(sampled / _shuffle_partitions(rows), _HARMLESS_ROWS * _PROBE_FRACTION)
 
 
 def merge_copies(rows: DataFrame, copies: str) -> DataFrame:
@@ -66,7 +65,7 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag:
     """Keep all rows, and set ``flag`` on exactly one per key: the first by the ``order`` expressions.
 
     With ``spread``, the differing rows of a key first compete in heats, and only the winners of these meet in one
-    task. That costs a second shuffle; ``has_hot_key`` tells when it is needed.
+    task. That costs two shuffles; ``has_hot_key`` tells when it is needed.
     """
 
     def leads(*groups: str) -> str:
@@ -74,10 +73,16 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag:
 
     if not spread:
         return rows.selectExpr("*", f"{leads(*keys)} AS {flag}")
-    heats = rows.selectExpr("*", f"pmod(hash({', '.join(order)}), {_HEATS}) AS _heat")
-    final = heats.selectExpr("*", f"if({leads(*keys, '_heat')}, NULL, _heat) AS _lost_in")
-    return final.selectExpr("*", f"_lost_in IS NULL AND {leads(*keys, '_lost_in')} AS {flag}").drop("_heat", "_lost_in")
+    heat = f"pmod(hash({', '.join(order)}), {_HEATS_PER_PARTITION * _shuffle_partitions(rows)})"
+    heats = rows.selectExpr("*", f"{heat} AS _heat").repartition(*keys, "_heat")
+    placed = heats.selectExpr("*", f"if({leads(*keys, '_heat')}, NULL, _heat) AS _lost_in")
+    final = placed.repartition(*keys, "_lost_in")
+    return final.selectExpr(*rows.columns, f"_lost_in IS NULL AND {leads(*keys, '_lost_in')} AS {flag}")
 
 
 def _row_number(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

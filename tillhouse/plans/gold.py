@@ -24,7 +24,6 @@ from tillhouse.model import (
 )
 from tillhouse.operators.dedup import has_hot_key
 from tillhouse.operators.numbering import number_rows, number_stored_rows
-from tillhouse.operators.screening import REASON
 from tillhouse.operators.stacking import literal_rows, stack
 from tillhouse.plans.runner import JobThreads, load_tables, logging_failure
 from tillhouse.plans.silver import stored_silver
@@ -51,11 +50,11 @@ def load_gold(source: Layers, target: Warehouse, tables: Iterable[str] = GOLD_TA
     attempt = target.log(GOLD).start_load("load_gold")
     needs = _build_order({*tables, *target.table_names(GOLD)})
     with target.new_release() as draft, JobThreads(target.spark) as threads:
-        hot_grains = {fact: threads.submit(_has_hot_grain, FACTS[fact], source) for fact in FACTS if fact in needs}
+        is_hot = {fact: threads.submit(_has_hot_receipt, FACTS[fact], source) for fact in FACTS if fact in needs}
 
         def load(table: str) -> dict[str, int]:
             if table in FACTS:
-                return _write_fact(FACTS[table], source, draft, spread=hot_grains[table].result())
+                return _write_fact(FACTS[table], source, draft, spread=is_hot[table].result())
             return draft.write(GOLD, table, _keyed_members(DIMENSIONS[table], source))
 
         load_tables(target.spark, attempt, needs, load)
@@ -80,15 +79,13 @@ def _keyed_members(dimension: Dimension, source: Layers) -> DataFrame:
     return number_rows(gold.dimension_members(dimension, source.silver), dimension.key, gold.member_order(dimension))
 
 
-def _has_hot_grain(channel: Channel, source: Layers) -> bool:
-    return has_hot_key(source.silver(channel.lines), [channel.receipt_id, channel.line_id])
+def _has_hot_receipt(channel: Channel, source: Layers) -> bool:
+    return has_hot_key(source.silver(channel.lines), [channel.receipt_id])
 
 
 def _write_fact(channel: Channel, source: Layers, draft: Warehouse, spread: bool) -> dict[str, int]:
     """Sales are stored once without a surrogate key, since only then is it known how many each task holds."""
-    screened = gold.screen_lines(channel, source.silver(channel.lines), draft.resolve, spread)
-    headers = gold.resolve_headers(channel, source.silver(channel.headers), draft.resolve)
-    sales = gold.join_headers(channel, screened, headers).select(*channel.fact_columns, "month", REASON, gold.COPIES)
+    sales = gold.screen_sales(channel, source.silver, draft.resolve, spread)
     with ScratchFolder(draft.spark) as scratch:
         unnumbered = scratch / channel.fact
         write_table(sales.hint("rebalance", _MONTH_PARTITIONS, "month"), unnumbered)

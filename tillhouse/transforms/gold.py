@@ -13,7 +13,7 @@ from tillhouse.functions.times import date_key, day_name, month_name, month_of,
 from tillhouse.model import CHANNELS, EMPLOYEE, LINE_DIMENSIONS, NO_PROMOTION_ID, PROMOTION, Channel, Dimension
 from tillhouse.operators.dedup import first_per_key, mark_first, merge_copies
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.screening import screen
+from tillhouse.operators.screening import REASON, screen
 from tillhouse.operators.stacking import literal_rows, stack
 
 # Gives a silver table by name.
@@ -103,16 +103,21 @@ def current_lines(lines: DataFrame, receipt: str, line: str) -> DataFrame:
     return first_per_key(lines, [line, receipt], _LINE_PRECEDENCE)
 
 
-def screen_lines(channel: Channel, lines: DataFrame, resolve: KeyResolver, spread: bool) -> DataFrame:
-    """Resolve silver lines, and mark for quarantine those that ``current_lines`` would discard.
+def screen_sales(channel: Channel, silver: SilverTables, resolve: KeyResolver, spread: bool) -> DataFrame:
+    """All candidates for a channel's fact, with those that ``current_lines`` would discard marked for quarantine.
 
-    ``spread`` is for a line that comes very often. Its identical copies are then merged before anything is
-    shuffled, and a quarantined row stands for as many as its ``reject_copies`` says.
+    Usually the one shuffle that brings lines to their header also brings the repeats of a line together. ``spread``
+    is for a receipt that is too large for that. Identical lines are then merged before anything is shuffled, and a
+    quarantined row stands for as many as its ``reject_copies`` says.
     """
+    lines = silver(channel.lines)
     counted = merge_copies(lines, COPIES) if spread else lines.selectExpr("*", f"1L AS {COPIES}")
-    resolved = resolve_lines(channel, counted, resolve, COPIES)
-    marked = mark_first(resolved, channel.grain[::-1], [*_LINE_PRECEDENCE, COPIES], "is_current", spread)
-    return screen(marked, required=[], faults={"repeated_grain": "NOT is_current"})
+    headers = resolve_headers(channel, silver(channel.headers), resolve)
+    sales = join_headers(channel, resolve_lines(channel, counted, resolve, COPIES), headers)
+    grain = [channel.line_number, channel.receipt_number]
+    marked = mark_first(sales, grain, [*_LINE_PRECEDENCE, COPIES], "is_current", spread)
+    screened = screen(marked, required=[], faults={"repeated_grain": "NOT is_current"})
+    return screened.selectExpr(*channel.fact_columns, "month", REASON, COPIES)
 
 
 def of_current_line(column: str) -> str:
