@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.evaluation import once
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.screening import REASON
 from tillhouse.sources.layouts import LINE_SOURCES, SOURCES
@@ -69,8 +70,7 @@ def parse_lines(lines: DataFrame, source: str) -> DataFrame:
         for place, (column, data_type) in enumerate(SOURCES[source].items())
     )
     reason = f"if({_is_well_formed(source)}, NULL, {_fault(source)}) AS {REASON}"
-    # Behind a generator a line is split once; as a plain column, the split would be copied into every later filter.
-    return lines.selectExpr("*", f"explode(array({_FIELDS})) AS _fields").selectExpr(*lines.columns, *fields, reason)
+    return lines.selectExpr("*", f"{once(_FIELDS)} AS _fields").selectExpr(*lines.columns, *fields, reason)
 
 
 class RefusedFiles:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import DELIVERY_STATUSES, ORDER_STATUSES, gender, loyalty_level, standardise
+from tillhouse.functions.evaluation import once
 from tillhouse.functions.money import discount_amount, gross_amount, net_amount
 from tillhouse.functions.text import canonical_id, trimmed
 from tillhouse.functions.times import read_date, read_time
@@ -120,7 +121,7 @@ def clean_product_suppliers(bronze: DataFrame) -> DataFrame:
 
 def with_canonical_transaction_id(rows: DataFrame) -> DataFrame:
     """Put the transaction id into the form in which headers and lines are matched."""
-    return rows.withColumn("transaction_id", F.expr(canonical_id("transaction_id")))
+    return rows.withColumn("transaction_id", F.expr(once(canonical_id("transaction_id"))))
 
 
 def clean_pos_transactions(bronze: DataFrame) -> DataFrame:
@@ -205,7 +206,7 @@ def clean_payments(bronze: DataFrame) -> DataFrame:
 
 def with_time(rows: DataFrame, column: str) -> DataFrame:
     """Replace a text column by the time that it states, or by null."""
-    return rows.withColumn(column, F.expr(read_time(column)))
+    return rows.withColumn(column, F.expr(once(read_time(column))))
 
 
 def _price_lines(bronze: DataFrame, promotions: DataFrame, line_id: str, receipt_id: str) -> DataFrame:
