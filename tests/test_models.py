@@ -77,6 +77,22 @@ def test_segments_are_tighter_than_spend_bands(spark, warehouse, extracts):
     assert spread(customers.segment) < spread(customers.monetary_score)
 
 
+@pytest.mark.parametrize("quantities", [(1, 1, 1), (1, 1, 9)])
+def test_there_are_no_more_segments_than_kinds_of_customer(spark, tmp_path, quantities):
+    day = date(2024, 1, 2)
+    source = write_extracts(
+        tmp_path,
+        transaction_items=[(1, f"T{buyer}", 1, 0, units, Decimal(1), day) for buyer, units in enumerate(quantities)],
+        pos_transactions=[(f"T{buyer}", 1, 1, 1, buyer, "2024-01-01", day) for buyer in range(3)],
+        customers=[(buyer, "Ash", "Birch", None, None, None, None, day) for buyer in range(3)],
+        products=[(1, "S1", "Jar", None, None, None, day)],
+        stores=[(1, "Yard", None, None, None, None, day)],
+        registers=[(1, 1, 1, day)],
+        employees=[(1, "Elm", None, None, 1, None, day)],
+    )
+    assert set(rows_of(customer_segments(spark, source), "segment")) == set(zip(range(len(set(quantities)))))
+
+
 def test_the_forecast_beats_the_recent_mean(spark):
     source, cut_off = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), date(2024, 11, 3)
     departments = {row["product_id"]: row["department_id"] for row in specified(source, "silver_products").to_pylist()}

@@ -6,6 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.layers import open_layers
 from tillhouse.reports.customers import buying_customers
@@ -20,12 +21,14 @@ def customer_segments(spark: SparkSession, source: str, segments: int = 5) -> Da
     segment and no measure outweighs the others.
     """
     customers = buying_customers(open_layers(spark, source)).select("customer_id", *_MEASURES)
-    if customers.isEmpty():
+    axes = {f"log_{measure}": F.expr(f"log1p(greatest({measure}, 0))") for measure in _MEASURES}
+    points = customers.withColumns(axes)
+    possible_segments = points.select(*axes).distinct().limit(segments).count()
+    if possible_segments < 2:
         return customers.selectExpr("*", "0 AS segment")
-    points = customers.selectExpr("*", *(f"log1p(greatest({measure}, 0)) AS log_{measure}" for measure in _MEASURES))
     steps = [
-        VectorAssembler(inputCols=[f"log_{measure}" for measure in _MEASURES], outputCol="point"),
+        VectorAssembler(inputCols=list(axes), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", seed=0, tol=0.01, maxIter=50),
+        KMeans(k=possible_segments, predictionCol="segment", seed=0, tol=0.01, maxIter=50),
     ]
     return Pipeline(stages=steps).fit(points).transform(points).select(*customers.columns, "segment")
