@@ -37,6 +37,8 @@ PUBLISH_STEP = "integrity_checks"
 
 # Enough for most months to get a partition of their own, which Spark then splits or merges into even files.
 _MONTH_PARTITIONS = 256
+# A hot receipt makes its month hot too, so the months are then cut up from the start.
+_HOT_MONTH_SHARDS = 8
 
 
 def load_gold(source: Layers, target: Warehouse, tables: Iterable[str] = GOLD_TABLES) -> None:
@@ -86,9 +88,10 @@ def _has_hot_receipt(channel: Channel, source: Layers) -> bool:
 def _write_fact(channel: Channel, source: Layers, draft: Warehouse, spread: bool) -> dict[str, int]:
     """Sales are stored once without a surrogate key, since only then is it known how many each task holds."""
     sales = gold.screen_sales(channel, source.silver, draft.resolve, spread)
+    shards = sales.selectExpr("*", f"pmod(hash({channel.line_number}), {_HOT_MONTH_SHARDS if spread else 1}) AS shard")
     with ScratchFolder(draft.spark) as scratch:
         unnumbered = scratch / channel.fact
-        write_table(sales.hint("rebalance", _MONTH_PARTITIONS, "month"), unnumbered)
+        write_table(shards.hint("rebalance", _MONTH_PARTITIONS, "month", "shard").drop("shard"), unnumbered)
         rows = stack([number_stored_rows(read_table(unnumbered), channel.surrogate_key), read_quarantine(unnumbered)])
         return draft.write(GOLD, channel.fact, rows, partition_by=["month"])
 
