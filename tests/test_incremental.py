@@ -99,3 +99,4 @@ def test_customers_keep_their_keys_over_later_runs(spark, tmp_path):
     expected = [(1, 5, "Elm", 1), (2, 9, "Oak", 2), (3, 1, "Yew", 2)]
     assert run(date(2024, 2, 1), [date(2024, 2, 1)], (9, "Oak"), (1, "Yew"), (5, None)) == expected
     assert run(date(2024, 2, 1), [date(2024, 2, 1)]) == expected
+    assert run(date(2024, 2, 9), [date(2024, 2, 1)], (0, "Fir")) == [*expected, (4, 0, "Fir", 2)]

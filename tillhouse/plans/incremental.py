@@ -49,11 +49,16 @@ class CustomerDimension(MergedTable):
         super().__init__(root / INCREMENTAL / CUSTOMER.table, ["customer_id"], _CUSTOMER_SCHEMA)
 
     def upsert(self, customers: DataFrame, batch_no: int) -> None:
-        """Merge a batch of silver customers. New ones get the next keys, by ascending id."""
-        if self.has_batch(batch_no):
+        """Merge a batch of silver customers. New ones get the next keys, by ascending id.
+
+        The latest batch may be merged again, for instance after it has grown. An older one is ignored, since it
+        would bring back old attributes.
+        """
+        stored = self.read()
+        next_key, latest = stored.selectExpr("coalesce(max(customer_key), 0) + 1", "max(last_batch)").first()
+        if latest is not None and batch_no < latest:
             return
-        members = self.read().select("customer_id", "customer_key", "first_batch")
-        next_key = members.selectExpr("coalesce(max(customer_key), 0) + 1").first()[0]
+        members = stored.select("customer_id", "customer_key", "first_batch")
         newcomers_first = ["customer_key IS NOT NULL", "customer_id"]
         matched = number_rows(customers.join(members, "customer_id", "left"), "new_key", newcomers_first, next_key)
         changes = matched.selectExpr(
@@ -63,7 +68,7 @@ class CustomerDimension(MergedTable):
             f"{batch_no} AS last_batch",
             f"false AS {DELETED}",
         )
-        self.merge(batch_no, changes)
+        self.merge(self.last_batch_no() + 1, changes)
 
 
 class StoreSalesFact(DerivedTable):
@@ -95,7 +100,7 @@ def customer_dim_upsert(
 ) -> DataFrame:
     """Merge the customer extracts into a dimension with stable keys, one batch of extract days at a time.
 
-    Batches that ``target`` already holds are skipped; to take in later extracts, add their first day to the starts.
+    The last batch has no end, so a later run on the same ``target`` merges it again with whatever has arrived since.
     """
     dimension = CustomerDimension(target_or_scratch(spark, target))
     for batch_no, batch in _batches(Extracts.at(spark, source), batch_starts):
@@ -114,7 +119,8 @@ def fact_store_sales_incremental(
 ) -> DataFrame:
     """Load the store sales fact one batch of extract days at a time, and report its daily totals after each batch.
 
-    The dimensions are built once, from all extracts. Batches that ``target`` already holds are skipped.
+    The dimensions are built once, from all extracts. Batches that ``target`` already holds are skipped; to take in
+    later extracts, add their first day to the starts.
     """
     extracts, root = Extracts.at(spark, source), target_or_scratch(spark, target)
     dimensions = Warehouse(root / INCREMENTAL / "dimensions")

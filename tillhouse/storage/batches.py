@@ -64,8 +64,12 @@ class MergedTable:
         self._copies = Versions(folder / "copies")
         self._changes = Versions(folder / "changes")
 
+    def last_batch_no(self) -> int:
+        """The number of the last batch that was merged; -1 before the first."""
+        return max((*self._copies.complete, *self._changes.complete), default=-1)
+
     def has_batch(self, batch_no: int) -> bool:
-        return any(number >= batch_no for number in (*self._copies.complete, *self._changes.complete))
+        return batch_no <= self.last_batch_no()
 
     def merge(self, batch_no: int, changes: DataFrame) -> None:
         """Apply a batch's new rows. A row marked ``is_deleted`` only names a key whose earlier rows are to go."""
