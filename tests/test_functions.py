@@ -1,5 +1,6 @@
+import random
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -69,3 +70,16 @@ def test_discount_and_net_are_rounded_separately(evaluate):
 def test_an_amount_that_does_not_fit_is_null(evaluate):
     expected = {999_999_999: Decimal("9999999990.00"), 1_000_000_000: None}
     assert evaluate(money.gross_amount("x", "10.00"), expected, "int") == expected
+
+
+def test_amounts_of_all_sizes_equal_exact_decimal_arithmetic(spark):
+    def cents(amount: Decimal) -> Decimal | None:
+        rounded = amount.quantize(Decimal("0.01"), ROUND_HALF_UP)
+        return rounded if abs(rounded) < 10**10 else None
+
+    generator = random.Random(0)
+    grosses = [Decimal(generator.randrange(1, 10 ** generator.randint(1, 12))) / 100 for _ in range(5_000)]
+    pairs = [(gross, Decimal(generator.choice([5000, generator.randint(-99_999, 99_999)])) / 100) for gross in grosses]
+    rows = literal_rows(spark, "gross decimal(12,2), rate decimal(5,2)", pairs)
+    found = rows.selectExpr(money.discount_amount("gross", "rate"), money.net_amount("gross", "rate")).collect()
+    assert found == [(cents(gross * rate / 100), cents(gross - gross * rate / 100)) for gross, rate in pairs]

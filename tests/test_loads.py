@@ -151,5 +151,6 @@ def test_audits_store_their_detail_reports(spark, warehouse, tmp_path):
     for name in ("staging_columns", "staging_nulls", "staging_samples"):
         assert report(name).select("layer", "table_name").distinct().count() == 39
     assert report("gold_columns").where("table_name = 'dim_date'").count() == 12
+    assert dict(rows_of(report("gold_columns").where("is_key"), "table_name", "column_name")) == model.KEY_COLUMNS
     assert report("gold_samples").count() == sum(min(10, row.gold_rows) for row in findings)
     assert rows_of(report("gold_totals")) == [(8, 2, sum(row.gold_rows for row in findings))]

@@ -99,10 +99,11 @@ def gold_audit(spark: SparkSession, source: str, target: str | None = None) -> D
     """Check each gold table's keys and trace it to silver; also store columns, sample rows and the layer's totals."""
     warehouse, root = _with_gold(spark, source), target_or_scratch(spark, target)
     tables = {(GOLD, table): warehouse.table(GOLD, table) for table in GOLD_TABLES}
+    is_key = F.concat_ws(".", "table_name", "column_name").isin([".".join(key) for key in KEY_COLUMNS.items()])
     reports = {
         "gold_tables": describe_gold(warehouse),
         "gold_samples": sample_rows(tables),
-        "gold_columns": column_definitions(tables).drop("table_no"),
+        "gold_columns": column_definitions(tables).drop("table_no").withColumn("is_key", is_key),
     }
     findings = _store(root, reports)["gold_tables"]
     totals = findings.selectExpr(
