@@ -42,10 +42,9 @@ def current_rows(rows: DataFrame, *keys: str) -> DataFrame:
     return least.selectExpr(*(column if column in keys else f"_least.{column}" for column in rows.columns))
 
 
-def repeated_rows(rows: DataFrame, key: str, counted_in: DataFrame | None = None) -> DataFrame:
-    """The rows whose key occurs more than once, among them or in another table. Only the keys are counted."""
-    counts = (rows if counted_in is None else counted_in).groupBy(key).count()
-    return lookup(rows, counts.where("count > 1").drop("count"), key, how="left_semi")
+def repeated_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs more than once. Only the keys are counted, however wide the rows are."""
+    return lookup(rows, rows.groupBy(key).count().where("count > 1").drop("count"), key, how="left_semi")
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:

@@ -14,8 +14,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sums
 from tillhouse.layers import Extracts, Layers, Warehouse, open_layers
-from tillhouse.model import BRONZE, CHANNELS, DATE, DIMENSIONS, GOLD, GOLD_TABLES, KEY_COLUMNS, SILVER, SILVER_ORIGINS
-from tillhouse.operators.joins import lookup
+from tillhouse.model import (
+    BRONZE,
+    CHANNELS,
+    DATE,
+    DIMENSIONS,
+    GOLD,
+    GOLD_TABLES,
+    KEY_COLUMNS,
+    SILVER,
+    SILVER_ORIGINS,
+    Channel,
+)
 from tillhouse.operators.stacking import count_rows, literal_rows, stack
 from tillhouse.plans.gold import build_gold
 from tillhouse.plans.runner import JobThreads
@@ -75,24 +85,15 @@ def gold_validation(spark: SparkSession, source: str, target: str | None = None)
 
 def validate_gold(layers: Layers) -> DataFrame:
     """One row per check and subject. Counts are for the reader to weigh; repeats and orphans pass only at 0."""
-    counted = {
-        "row_count": {table: layers.gold(table) for table in GOLD_TABLES},
-        "silver_source_rows": {
-            each.fact: lookup(layers.silver(each.lines), layers.silver(each.headers), each.receipt_id, how="left_semi")
-            for each in CHANNELS
-        },
-    }
-    counts = (
-        count_rows(tables, "observed", label="subject").selectExpr(f"'{name}' AS check_name", "*")
-        for name, tables in counted.items()
-    )
+    table_rows = count_rows({table: layers.gold(table) for table in GOLD_TABLES}, "observed", label="subject")
+    counts = [table_rows.selectExpr("'row_count' AS check_name", "*")]
+    counts += [_lines_with_header(layers, each) for each in CHANNELS]
     relations = [("orphans", f"{each.fact} -> {linked.table}", 0) for each in CHANNELS for linked in each.dimensions]
     no_orphans = literal_rows(layers.spark, "check_name string, subject string, observed bigint", relations)
     members = key_statistics(layers, [(table, dimension.key) for table, dimension in DIMENSIONS.items()])
     faults = [check for each in CHANNELS for check in (orphans(layers, each, members), repeated_grains(layers, each))]
-    checks = stack([*counts, no_orphans, *faults]).groupBy("check_name", "subject")
-    passed = f"if(check_name IN {tuple(counted)}, NULL, observed = 0) AS passed"
-    return checks.agg(*sums("observed")).selectExpr("*", passed)
+    checks = stack([no_orphans, *faults]).groupBy("check_name", "subject").agg(*sums("observed"))
+    return stack([*counts, checks.selectExpr("*", "observed = 0 AS passed")])
 
 
 def gold_audit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -142,6 +143,13 @@ def describe_gold(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _lines_with_header(layers: Layers, channel: Channel) -> DataFrame:
+    receipts = layers.silver(channel.lines).groupBy(channel.receipt_id).count()
+    return receipts.join(layers.silver(channel.headers), channel.receipt_id, "left_semi").selectExpr(
+        "'silver_source_rows' AS check_name", f"'{channel.fact}' AS subject", "coalesce(sum(count), 0) AS observed"
+    )
+
+
 def _assessment(before: str, after: str) -> str:
     """Losing rows from one layer to the next is worth a note; gaining rows needs an explanation."""
     return (

@@ -161,10 +161,8 @@ def check_grain_duplicates(spark: SparkSession, source: str) -> DataFrame:
     grain = ("channel", "receipt_number", "line_number")
     content = ("product_id", "promotion_id", "quantity", "unit_price")
 
-    def suspects(channel: Channel) -> DataFrame:
-        """A repeated line has a repeated id in bronze, and those are found by reading a single column."""
-        lines = repeated_rows(layers.silver(channel.lines), channel.line_id, counted_in=layers.bronze(channel.lines))
-        return lines.selectExpr(
+    def channel_lines(channel: Channel) -> DataFrame:
+        return layers.silver(channel.lines).selectExpr(
             f"'{channel.name}' AS channel",
             f"string({channel.receipt_id}) AS receipt_number",
             f"{channel.line_id} AS line_number",
@@ -174,7 +172,7 @@ def check_grain_duplicates(spark: SparkSession, source: str) -> DataFrame:
         )
 
     days = (F.min("first_extract").alias("first_extract"), F.max("last_extract").alias("last_extract"))
-    variants = stack(map(suspects, CHANNELS)).groupBy(*grain, *content).agg(F.count("*").alias("copies"), *days)
+    variants = stack(map(channel_lines, CHANNELS)).groupBy(*grain, *content).agg(F.count("*").alias("copies"), *days)
     lines = variants.groupBy(*grain).agg(F.sum("copies").alias("copies"), F.count("*").alias("variants"), *days)
     return lines.where("copies > 1")
 
