@@ -41,9 +41,9 @@ STARTUP_SETTINGS = {
 }
 
 
-def apply_job_settings(spark: SparkSession) -> None:
-    """Apply ``JOB_SETTINGS``, leaving alone every setting that the session's owner has chosen."""
-    for name, value in JOB_SETTINGS.items():
+def apply_job_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> None:
+    """Apply ``JOB_SETTINGS`` and ``more``, leaving alone every setting that the session's owner has chosen."""
+    for name, value in {**JOB_SETTINGS, **(more or {})}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
