@@ -20,6 +20,8 @@ Configuration = tuple[int, ...]
 
 # The step of the weights, and how far below the dearest configuration another may be and still be used.
 _STEP = 0.02
+# Long pieces are the harder to place, so they start out a little dearer per token.
+_START_POWER = 1.05
 
 
 def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
@@ -58,8 +60,8 @@ def solve_relaxation(demand: np.ndarray, gap: float = 1e-4, max_sweeps: int = 8)
     more than the share ``gap`` above it, prices are scaled up for the lengths that ended in cheap configurations,
     and the demand is covered afresh.
     """
-    prices = np.where(demand > 0, np.arange(len(demand)), 0.0)
-    covers, bound = [], 0.0
+    prices = np.where(demand > 0, np.arange(len(demand)) ** _START_POWER, 0.0)
+    covers, bound = [], demand @ np.linspace(0, 1, len(demand))
     while demand.any() and len(covers) < max_sweeps:
         bound = max(bound, prices @ demand / knapsack(prices)[0][-1])
         covers.append(_cover(demand, prices))
