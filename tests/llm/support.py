@@ -82,3 +82,13 @@ def id_bytes(ids):
 
 def ids_crc32(ids):
     return zlib.crc32(id_bytes(ids))
+
+
+def smallest_reachable(nodes, links):
+    """The smallest node that each node is connected to."""
+    smallest = {node: node for node in nodes}
+    links = list(links)
+    while any(smallest[a] != smallest[b] for a, b in links):
+        for a, b in links:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    return smallest

@@ -20,6 +20,12 @@ def places(bounds: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """What ``np.unique`` gives, by sorting, which for integers is several times faster than its hash table."""
+    ordered = np.sort(values)
+    return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
+
+
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """An Arrow array with the bytes of each row. The values are not copied."""
     offsets = bounds.astype(np.int64) * values.itemsize

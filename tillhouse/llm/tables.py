@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.dedup import first_per_key
 from tillhouse.session import apply_job_settings
 from tillhouse.storage.scratch import stage
 
@@ -47,6 +48,15 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "coalesce(cast(text AS string), '') AS text")
 
 
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """The row with the least text of each non-null ``doc_id``. Texts are shuffled only if an id does repeat."""
+    identified = docs.where("doc_id IS NOT NULL")
+    if identified.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return identified
+    wrapped = identified.selectExpr("doc_id", "struct(*) AS row")
+    return first_per_key(wrapped, ["doc_id"], ["row.text", "to_json(row)"]).select("row.*")
+
+
 def id_list(ids: DataFrame) -> DataFrame:
     """Store rows of one or two ids for a join with whole texts, which need no shuffle if the list is short enough."""
     stored = stage(ids)
@@ -87,7 +97,8 @@ def keep_texts(docs: DataFrame, accepts: Callable[[pa.Array], np.ndarray]) -> Da
             blocks = text_blocks([pa.record_batch({"text": batch["text"].fill_null("")})], SMALL_BLOCK)
             yield batch.filter(np.concatenate([accepts(block["text"]) for block in blocks]))
 
-    return docs.mapInArrow(apply, docs.schema)
+    plainly_named = docs.toDF(*(name if name == "text" else f"column{n}" for n, name in enumerate(docs.columns)))
+    return plainly_named.mapInArrow(apply, plainly_named.schema).toDF(*docs.columns)
 
 
 def sum_over_batches(

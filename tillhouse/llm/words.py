@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,15 +17,6 @@ LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]"
 NOT_WHITE_SPACE = r"[^\t-\r\x{85}\p{Z}]"
 
 
-class Words(NamedTuple):
-    """The words of all texts. ``starts`` and ``ends`` count code points from the beginning of a word's text."""
-
-    hashes: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    bounds: np.ndarray
-
-
 def folded_code_points(texts: pa.Array, alphabet: str) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased code points of each text followed by a 0, and their bounds. Those outside ``alphabet`` are 0."""
     ended = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
@@ -40,35 +29,52 @@ def folded_code_points(texts: pa.Array, alphabet: str) -> tuple[np.ndarray, np.n
     return folding.take(points), bounds_of(pc.utf8_length(ended).to_numpy())
 
 
-def find_words(texts: pa.Array, alphabet: str) -> Words:
-    """The longest runs of characters from ``alphabet``, a regular expression for one character, ignoring case."""
-    points, text_bounds = folded_code_points(texts, alphabet)
-    edges = np.flatnonzero(np.diff(points > 0, prepend=False))
-    starts, ends = edges[::2], edges[1::2]
-    # With weights that fall by the base at each step, a word's hash is its share of the running sum, scaled back.
-    powers = np.cumprod(np.full(len(points), _BASE, np.uint64))
-    sums = np.zeros(len(points) + 1, np.uint64)
-    np.cumsum(points * powers[::-1], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * powers[ends] * np.uint64(pow(_BASE, -len(points), 1 << 64))
-    bounds = np.searchsorted(starts, text_bounds)
-    origins = np.repeat(text_bounds[:-1], np.diff(bounds))
-    return Words(mix(hashes), starts - origins, ends - origins, bounds)
+class Words:
+    """The longest runs of characters from ``alphabet``, a regular expression for one character, ignoring case.
 
-
-def find_shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every run of ``length`` words, with repeats, and the bounds of each text's runs.
-
-    A text with fewer words has one shingle, made of all of them, and a text without words has none.
+    ``hashes`` and ``lengths`` have an entry per word, and ``bounds`` tells which words belong to which text.
     """
-    counts = np.diff(words.bounds)
-    padded_starts = words.bounds[:-1] + length * np.arange(len(counts))
-    padded = np.insert(words.hashes, np.repeat(words.bounds[1:], length), 0)
-    hashes = padded.copy()
-    for later in range(1, length):
-        hashes *= np.uint64(_BASE)
-        hashes[:-later] += padded[later:]
-    bounds = bounds_of(np.maximum(counts - length + 1, counts > 0))
-    return mix(hashes[padded_starts[owners(bounds)] + places(bounds)]), bounds
+
+    def __init__(self, texts: pa.Array, alphabet: str):
+        points, self._text_bounds = folded_code_points(texts, alphabet)
+        edges = np.flatnonzero(np.diff(points > 0, prepend=False))
+        self._starts, self.lengths = edges[::2], edges[1::2] - edges[::2]
+        self.bounds = np.searchsorted(self._starts, self._text_bounds)
+        # With weights that fall by the base at each step, a span's hash is its share of the running sum, scaled back.
+        self._powers = np.cumprod(np.full(len(points), _BASE, np.uint64))
+        self._sums = np.zeros(len(points) + 1, np.uint64)
+        np.cumsum(points * self._powers[::-1], out=self._sums[1:])
+        self.hashes = self._hash(self._starts, edges[1::2])
+
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of the first ``length`` characters of each longer word, and the numbers of those words."""
+        longer = np.flatnonzero(self.lengths > length)
+        return ~self._hash(self._starts[longer], self._starts[longer] + length), longer
+
+    def shingles(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every run of ``length`` words, with repeats, and the bounds of each text's runs.
+
+        A text with fewer words has one shingle, made of all of them, and a text without words has none.
+        """
+        counts = np.diff(self.bounds)
+        padded_starts = self.bounds[:-1] + length * np.arange(len(counts))
+        padded = np.insert(self.hashes, np.repeat(self.bounds[1:], length), 0)
+        hashes = padded.copy()
+        for later in range(1, length):
+            hashes *= np.uint64(_BASE)
+            hashes[:-later] += padded[later:]
+        bounds = bounds_of(np.maximum(counts - length + 1, counts > 0))
+        return mix(hashes[padded_starts[owners(bounds)] + places(bounds)]), bounds
+
+    def spans(self, text: int) -> np.ndarray:
+        """The code points at which each word of one text starts and ends."""
+        own = slice(self.bounds[text], self.bounds[text + 1])
+        starts = self._starts[own] - self._text_bounds[text]
+        return np.column_stack([starts, starts + self.lengths[own]])
+
+    def _hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        scale = self._powers[ends] * np.uint64(pow(_BASE, -len(self._powers), 1 << 64))
+        return mix((self._sums[ends] - self._sums[starts]) * scale)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
