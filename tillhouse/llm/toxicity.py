@@ -5,8 +5,9 @@ Here every labelled sentence with an identity term is paired with copies in whic
 charges the squared change in the logit (Garg et al., "Counterfactual fairness in text classification through
 robustness", 2019).
 
-The model is a logistic regression on damped word counts. Its weights are sparse and never negative, so harmless
-words neither add up to a flag in a long text nor hide the abuse in one.
+The model is a logistic regression on damped counts of words and of their stems, which carry over to forms that no
+labelled text has. Only terms with clear evidence get a weight, and no weight is negative, so harmless words neither
+add up to a flag in a long text nor hide the abuse in one.
 """
 
 from __future__ import annotations
@@ -20,31 +21,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.ragged import owners
-from tillhouse.llm.tables import SMALL_BLOCK, map_texts, spread, sum_over_batches, text_blocks
-from tillhouse.llm.training import balanced_sample
-from tillhouse.llm.words import LETTERS, HashTable, find_words
+from tillhouse.llm.ragged import owners, sorted_distinct
+from tillhouse.llm.tables import SMALL_BLOCK, keep_texts, map_texts, spread, sum_over_batches, text_blocks
+from tillhouse.llm.training import balanced_sample, without_near_copies
+from tillhouse.llm.words import LETTERS, HashTable, Words
 from tillhouse.storage.scratch import ScratchFolder
 
 THRESHOLD = 0.5
 
-# Lower-case words for groups of people. The words of a line can stand in for one another, and the first is neutral.
+# Lower-case words for groups of people. The words of one entry can stand in for one another.
 IDENTITY_TERMS = (
-    "local american african arab asian black chinese european hispanic indian indigenous latino mexican white",
-    "religious atheist buddhist catholic christian hindu jewish muslim protestant sikh",
-    "married bisexual gay heterosexual homosexual lesbian nonbinary queer straight trans transgender",
-    "tall autistic blind deaf disabled elderly female male young",
-    "person boy foreigner girl immigrant jew man refugee woman",
-    "people africans americans arabs asians atheists christians foreigners gays hindus immigrants jews lesbians men"
-    " mexicans muslims refugees women",
+    "african american arab asian black chinese european hispanic indian indigenous latino mexican white",
+    "atheist buddhist catholic christian hindu jewish muslim protestant sikh",
+    "bisexual gay heterosexual homosexual lesbian nonbinary queer straight trans transgender",
+    "autistic blind deaf disabled elderly female male young",
+    "boy foreigner girl immigrant jew man refugee woman",
+    "africans americans arabs asians atheists christians foreigners gays hindus immigrants jews lesbians men mexicans"
+    " muslims refugees women",
 )
 
-_ITERATIONS = 300
+_STEM_LENGTHS = (4, 5, 6, 7)
+# Harmless words share stems too, so in a longer text stems count by their rate per this many words.
+_STEM_SPAN = 250
+# What the clean and the toxic rows weigh in the loss, however many there are.
+_LABEL_SHARES = np.array([2 / 3, 1 / 3])
+_ITERATIONS = 500
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the words that have a weight, those weights, and the logit of a text without them."""
+    """The sorted hashes of the words and stems with a weight, those weights, and the logit of a text without them."""
 
     words: np.ndarray
     weights: np.ndarray
@@ -54,30 +60,33 @@ class ToxicityModel:
     def fit(
         cls,
         examples: DataFrame,
-        max_rows: int = 8_000,
-        max_words: int = 2_000,
-        sparsity: float = 0.002,
+        max_rows: int = 10_000,
+        max_terms: int = 2_000,
+        min_evidence: float = 5.0,
+        ridge: float = 1e-4,
         fairness: float = 1.0,
         identity_terms: Sequence[str] = IDENTITY_TERMS,
     ) -> ToxicityModel:
         """Learn from ``text`` and ``toxic`` (0 or 1) of at most ``max_rows`` rows; other values of it are skipped.
 
-        Spark chooses the ``max_words`` words that say most about the label, and only their counts in the sample are
-        collected. ``sparsity`` weighs the sum of the weights and ``fairness`` the change under a swap. Both labels
-        weigh the same. Without rows of both, the model gives every text one score below the threshold.
+        Spark chooses up to ``max_terms`` terms whose log-likelihood ratio for the label reaches ``min_evidence``, and
+        only their counts in the sample are collected. ``ridge`` weighs the squared weights, and ``fairness`` the
+        change under a swap. Without rows of both labels, the model gives every text one score below the threshold.
         """
         labelled = examples.where("toxic IN (0, 1)").selectExpr("coalesce(text, '') AS text", "int(toxic) AS label")
-        terms = HashTable(np.unique(find_words(pa.array(identity_terms, pa.string()), LETTERS).hashes))
+        terms = HashTable(np.unique(Words(pa.array(identity_terms, pa.string()), LETTERS).hashes))
         with ScratchFolder(examples.sparkSession) as scratch:
-            sample = spread(balanced_sample(labelled, max_rows, scratch))
-            clean, toxic = sample.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+            sample = without_near_copies(spread(balanced_sample(labelled, max_rows, scratch)))
+            counts = scratch.stage(_texts_per_term(sample))
+            clean, toxic = counts.selectExpr("sum(clean)", "sum(toxic)").first()
             if not clean or not toxic:
-                return cls(np.zeros(0, np.uint64), np.zeros(0), -np.log(clean + 2))
-            vocabulary = HashTable(np.union1d(_telling_words(sample, clean, toxic, max_words), terms.keys))
+                return cls(np.zeros(0, np.uint64), np.zeros(0), np.log(_LABEL_SHARES[1] / _LABEL_SHARES[0]))
+            telling = _telling_terms(counts, toxic / (clean + toxic), min_evidence, max_terms)
+            vocabulary = HashTable(np.union1d(telling, terms.keys))
             features = _collect_features(sample, vocabulary)
             swaps = fairness * _swap_moments(sample, terms, identity_terms)
-        weights, intercept = _minimise(features, vocabulary, sparsity, vocabulary.find(terms.keys)[1], swaps)
-        return cls(vocabulary.keys[weights > 0], weights[weights > 0], intercept)
+        weights, intercept = _minimise(features, vocabulary, ridge, vocabulary.find(terms.keys)[1], swaps)
+        return cls(vocabulary.keys, weights, intercept)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """A row of ``doc_id``, ``score`` (0 to 1) and ``predicted`` (0 or 1) for every row, repeated or without id.
@@ -87,6 +96,10 @@ class ToxicityModel:
         scored = map_texts(docs, lambda texts: [self.score(texts)], "score double")
         return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
+    def keep_harmless(self, docs: DataFrame) -> DataFrame:
+        """The rows that are not predicted to be toxic."""
+        return keep_texts(docs, lambda texts: self.score(texts) < THRESHOLD)
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """The scores of a block of texts without nulls."""
         text, word, value = _features(texts, HashTable(self.words))
@@ -94,8 +107,8 @@ class ToxicityModel:
 
 
 def counterfactuals(text: str, identity_terms: Sequence[str] = IDENTITY_TERMS) -> Iterator[tuple[str, str]]:
-    """Each sentence with an identity term, lower-cased, beside each copy that has a stand-in for that term."""
-    lines = {term: line.split() for line in identity_terms for term in line.split()}
+    """Each sentence with an identity term, lower-cased, beside each copy in which that term is swapped or gone."""
+    lines = {term: [*line.split(), ""] for line in identity_terms for term in line.split()}
     for sentence in re.split(r"[.!?\n]+", text.lower()):
         parts = re.split(r"([\W\d_]+)", sentence)
         for term in sorted(lines.keys() & parts):
@@ -104,31 +117,57 @@ def counterfactuals(text: str, identity_terms: Sequence[str] = IDENTITY_TERMS) -
                     yield sentence, "".join(other if part == term else part for part in parts)
 
 
-def _features(texts: pa.Array, vocabulary: HashTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A sparse matrix by text, word and value: 1 for a word that occurs once, rising towards 3 with repeats."""
-    words = find_words(texts, LETTERS)
-    found, word = vocabulary.find(words.hashes)
-    cells, counts = np.unique(np.searchsorted(words.bounds, found, "right") - 1 << 32 | word, return_counts=True)
-    return *np.divmod(cells, 1 << 32), 3 * counts / (counts + 2)
-
+def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """The words and then their stems of each length: the hashes, the numbers of their words, and whether stems."""
+    yield words.hashes, np.arange(len(words.hashes)), False
+    for length in _STEM_LENGTHS:
+        yield *words.stems(length), True
 
-def _telling_words(sample: DataFrame, clean: int, toxic: int, count: int) -> np.ndarray:
-    """The words whose share of toxic texts lies the most standard errors above their share of clean ones."""
 
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features(texts: pa.Array, vocabulary: HashTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A sparse matrix by text, term and value: 1 for a term that counts once, rising towards 3 with repeats.
+
+    Only a word that is not a term itself counts for its stems.
+    """
+    words, cells, amounts = Words(texts, LETTERS), [], []
+    is_unknown = np.ones(len(words.hashes), bool)
+    for hashes, numbers, is_stem in _terms(words):
+        found, term = vocabulary.find(hashes)
+        word = numbers[found]
+        text = np.searchsorted(words.bounds, word, "right") - 1
+        cells.append(text << 32 | term)
+        amounts.append(is_unknown[word] / np.maximum(is_stem * np.diff(words.bounds)[text] / _STEM_SPAN, 1))
+        is_unknown[word] &= is_stem
+    distinct, cell = np.unique(np.concatenate(cells), return_inverse=True)
+    counts = np.bincount(cell, np.concatenate(amounts))
+    return *np.divmod(distinct, 1 << 32), 3 * counts / (counts + 2)
+
+
+def _texts_per_term(sample: DataFrame) -> DataFrame:
+    """How many ``clean`` and how many ``toxic`` texts hold each ``term``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 8 * SMALL_BLOCK):
-            words = find_words(block["text"], LETTERS)
-            hashes, word = np.unique(words.hashes, return_inverse=True)
-            cells, _ = np.unique(owners(words.bounds) << 32 | word, return_counts=True)
-            text, word = np.divmod(cells, 1 << 32)
-            counts = np.bincount(2 * word + block["label"].to_numpy()[text], minlength=2 * len(hashes))
-            yield pa.record_batch({"word": hashes.view(np.int64), "clean": counts[::2], "toxic": counts[1::2]})
+            words = Words(block["text"], LETTERS)
+            for hashes, numbers, is_stem in _terms(words):
+                distinct, term = np.unique(hashes.view(np.int64), return_inverse=True)
+                text, term = np.divmod(sorted_distinct(owners(words.bounds)[numbers] << 32 | term), 1 << 32)
+                counts = np.bincount(2 * term + block["label"].to_numpy()[text], minlength=2 * len(distinct))
+                columns = [distinct, np.full(len(distinct), is_stem), counts[::2], counts[1::2]]
+                yield pa.record_batch(columns, names=["term", "is_stem", "clean", "toxic"])
+
+    counts = sample.mapInArrow(count, "term bigint, is_stem boolean, clean bigint, toxic bigint")
+    return counts.groupBy("term", "is_stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+
 
-    counts = sample.mapInArrow(count_texts, "word bigint, clean bigint, toxic bigint").groupBy("word")
-    shares = counts.agg((F.sum("clean") / clean).alias("clean"), (F.sum("toxic") / toxic).alias("toxic"))
-    lead = F.expr("(toxic - clean) / sqrt((toxic + clean) * (2 - toxic - clean))")
-    best = shares.where("toxic > clean").orderBy(lead.desc(), "word").limit(count)
-    return best.toArrow()["word"].to_numpy().view(np.uint64)
+def _telling_terms(counts: DataFrame, toxic_share: float, min_evidence: float, max_terms: int) -> np.ndarray:
+    """The terms that lean most clearly towards toxic texts. A word has several stems, so theirs counts half."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    expected = (toxic + clean) * toxic_share
+    ratio = toxic * F.log(toxic / expected) + clean * F.log(F.greatest(clean, F.lit(1)) / (toxic + clean - expected))
+    leaning = counts.where(toxic > expected).withColumn("evidence", F.when(F.col("is_stem"), ratio / 2).otherwise(ratio))
+    best = leaning.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term").limit(max_terms)
+    return best.toArrow()["term"].to_numpy().view(np.uint64)
 
 
 def _collect_features(sample: DataFrame, vocabulary: HashTable) -> pa.Table:
@@ -162,7 +201,7 @@ def _swap_moments(sample: DataFrame, terms: HashTable, identity_terms: Sequence[
 
 
 def _minimise(
-    features: pa.Table, vocabulary: HashTable, sparsity: float, terms: np.ndarray, swaps: np.ndarray
+    features: pa.Table, vocabulary: HashTable, ridge: float, terms: np.ndarray, swaps: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Accelerated projected gradient descent. The intercept is the last parameter, a word that every text has."""
     labels, size = features["label"].to_numpy(), len(vocabulary.keys) + 1
@@ -170,18 +209,19 @@ def _minimise(
     text = np.append(words.value_parent_indices(), np.arange(len(labels)))
     word = np.append(words.flatten(), np.full(len(labels), size - 1))
     value = np.append(values.flatten(), np.ones(len(labels)))
-    shares = 0.5 / np.bincount(labels)[labels]
+    shares = (_LABEL_SHARES / np.bincount(labels))[labels]
 
     # Absolute row sums bound the curvature, which gives each parameter a safe step of its own.
-    curvature = np.bincount(word, value * (shares * np.bincount(text, value))[text], size) / 4 + 1e-9
+    curvature = np.bincount(word, value * (shares * np.bincount(text, value))[text], size) / 4 + ridge
     curvature[terms] += 2 * np.abs(swaps).sum(axis=1)
     current = ahead = np.zeros(size)
     for iteration in range(_ITERATIONS):
         errors = shares * (_sigmoid(np.bincount(text, ahead[word] * value)) - labels)
         gradient = np.bincount(word, errors[text] * value, size)
         gradient[terms] += 2 * swaps @ ahead[terms]
+        gradient[:-1] += ridge * ahead[:-1]
         stepped = ahead - gradient / curvature
-        stepped[:-1] = np.maximum(stepped[:-1] - sparsity / curvature[:-1], 0)
+        stepped[:-1] = np.maximum(stepped[:-1], 0)
         current, ahead = stepped, stepped + iteration / (iteration + 3) * (stepped - current)
     return current[:-1], float(current[-1])
 

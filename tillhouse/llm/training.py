@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tables import id_list, texts_of
+from tillhouse.llm.permutations import Banding, signatures
+from tillhouse.llm.tables import SMALL_BLOCK, id_list, text_blocks, texts_of
+from tillhouse.llm.words import NOT_WHITE_SPACE, Words
 from tillhouse.storage.scratch import ScratchFolder
 
 MAX_LABELS = 2_000
 
+_COPY_BANDS = Banding(bands=8, rows=3)
+
 
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves this remainder. False without an id."""
@@ -37,3 +45,20 @@ def balanced_sample(examples: DataFrame, max_rows: int, scratch: ScratchFolder)
     sample = scratch.stage(drawn.where(F.col("lot") < max_rows / max(len(sizes), 1)).distinct())
     surplus = sample.select("lot").orderBy("lot").offset(max_rows).first()
     return sample.where(F.col("lot") < surplus.lot) if surplus else sample
+
+
+def without_near_copies(sample: DataFrame) -> DataFrame:
+    """The rows of a sample that have the lowest lot in each of their MinHash buckets.
+
+    A much edited and copied text would otherwise make every word in it look like a sign of its label.
+    """
+
+    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, SMALL_BLOCK):
+            shingles = Words(block["text"], NOT_WHITE_SPACE).shingles(5)
+            keys = _COPY_BANDS.keys(signatures(*shingles, _COPY_BANDS.bands * _COPY_BANDS.rows)).view(np.int64)
+            yield pa.record_batch({"lot": np.repeat(block["lot"].to_numpy(), _COPY_BANDS.bands), "bucket": keys.ravel()})
+
+    entries = sample.mapInArrow(buckets, "lot double, bucket bigint")
+    wins = entries.groupBy("bucket").agg(F.min("lot").alias("lot")).groupBy("lot").count()
+    return sample.join(id_list(wins.where(F.col("count") >= _COPY_BANDS.bands).select("lot")), "lot", "left_semi")
