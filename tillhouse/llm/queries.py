@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.language import LanguageModel
+from tillhouse.llm.licences import scan_licences
 from tillhouse.llm.merge_replay import BytePairCodec, read_ranks
 from tillhouse.llm.packing import cut_documents, pack_pieces
 from tillhouse.llm.prefix_counts import prefix_token_counts, tokens_in_prefix
@@ -26,6 +27,22 @@ from tillhouse.storage.scratch import target_or_scratch
 SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 512
 
+# The result of ``nearest_embeddings`` by brute force, for DuckDB.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON c.vec_id <> q.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
+
 
 def stored_token_ids(
     spark: SparkSession, source: str, target: str | None = None, tokenizers: str | None = None
@@ -93,5 +110,10 @@ def token_counts(spark: SparkSession, source: str, tokenizers: str | None = None
     return totals.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def document_licences(spark: SparkSession, source: str) -> DataFrame:
+    """List the licences whose wording each document holds, with the places where it does."""
+    return scan_licences(_documents(spark, source))
+
+
 def _documents(spark: SparkSession, source: str) -> DataFrame:
     return spread(read_table(spark, source, "documents"))
