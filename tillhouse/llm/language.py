@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.ragged import bounds_of, from_binary, owners, places, to_binary
-from tillhouse.llm.tables import SMALL_BLOCK, map_texts, sum_over_batches, text_blocks
+from tillhouse.llm.tables import SMALL_BLOCK, keep_texts, map_texts, sum_over_batches, text_blocks
 from tillhouse.llm.training import balanced_sample
 from tillhouse.llm.words import LETTERS, folded_code_points
 from tillhouse.storage.scratch import ScratchFolder
@@ -111,6 +111,11 @@ class LanguageModel:
         """
         return map_texts(docs, self.classify, "lang_pred string, score double")
 
+    def keep_recognised(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+        """The rows whose text has a letter and, if any language was learned, scores at least ``min_score``."""
+        least = 0 if self.languages == (UNDETERMINED,) else min_score
+        return keep_texts(docs, lambda texts: _has_letter(texts) & (self.classify(texts)[1] >= least))
+
     def classify(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """What ``predict`` gives for a block of texts without nulls."""
         outputs, passages = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1))
@@ -121,7 +126,7 @@ class LanguageModel:
             np.add.at(passages, rows, 1)
         odds = np.exp(_SHARPNESS * (outputs - outputs.max(axis=1, keepdims=True)) / passages)
         best = pa.array(self.languages).take(outputs.argmax(axis=1))
-        language = pc.if_else(pc.match_substring_regex(texts, r"\p{L}"), best, UNDETERMINED)
+        language = pc.if_else(_has_letter(texts), best, UNDETERMINED)
         return language, pc.not_equal(language, UNDETERMINED).to_numpy(zero_copy_only=False) / odds.sum(axis=1)
 
 
@@ -156,6 +161,10 @@ def _kernel_moments(examples: DataFrame, marks: np.ndarray, languages: tuple, sp
     return sum_over_batches(dealt, moments, (len(marks), len(marks) + len(languages)))
 
 
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+
+
 def _unit_rows(present: np.ndarray) -> np.ndarray:
     rows = present.astype(np.float32)
     rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
