@@ -16,22 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import stage
+from tillhouse.storage.scratch import ScratchFolder, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` with an edge between bigint ids ``a`` and ``b`` a ``component``: the id of one member."""
-    steps = []
-    edges = stage(edges.where("a <> b"))
-    while not edges.isEmpty():
-        leaders = stage(_choose_leaders(edges, seed=len(steps)))
-        steps.append(leaders)
-        edges = stage(_edges_between_leaders(edges, leaders))
-    components = edges.selectExpr("a AS node", "b AS component").limit(0)
-    for leaders in reversed(steps):
-        followed = lookup(leaders, components.withColumnRenamed("node", "leader"), "leader", how="left")
-        components = followed.selectExpr("node", "coalesce(component, leader) AS component")
-    return components
+    with ScratchFolder(edges.sparkSession) as scratch:
+        steps = []
+        edges = scratch.stage(edges.where("a <> b"))
+        while not edges.isEmpty():
+            steps.append(scratch.stage(_choose_leaders(edges, seed=len(steps))))
+            edges = scratch.stage(_edges_between_leaders(edges, steps[-1]))
+        components = edges.selectExpr("a AS node", "b AS component").limit(0)
+        for leaders in reversed(steps):
+            followed = lookup(leaders, components.withColumnRenamed("node", "leader"), "leader", how="left")
+            components = followed.selectExpr("node", "coalesce(component, leader) AS component")
+        return stage(components)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
