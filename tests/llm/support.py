@@ -43,13 +43,14 @@ def documents(spark, rows, partitions=3):
     """A table of ``(doc_id, text)`` or ``(doc_id, text, lang)`` rows, with more columns under clashing names."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()})
     table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=False)) for row in rows], schema)
-    return spark.createDataFrame(table).selectExpr("*", *(f"'extra' AS {name}" for name in _CLASHING)).coalesce(partitions)
+    extras = (f"'extra' AS {name}" for name in _CLASHING)
+    return spark.createDataFrame(table).selectExpr("*", *extras).coalesce(partitions)
 
 
 def odd_rows():
     """The odd texts under ids in no order, with a repeated row, an id with two texts and a row without id."""
     rows = [(7 * number % 17 - 3, text) for number, text in enumerate(ODD_TEXTS)]
-    return [*rows, (100, "A repeated row."), (100, "A repeated row."), (101, "One text"), (101, "Other"), (None, "No id")]
+    return [*rows, *[(100, "A repeated row.")] * 2, (101, "One text"), (101, "Other"), (None, "No id")]
 
 
 def stored_documents(folder):

@@ -27,7 +27,8 @@ def model(spark):
 def test_products_of_presence_rows_count_the_shared_n_grams():
     def grams(text):
         padded = re.sub(r"[\W\d]", " ", text.lower()) + " "
-        return {padded[max(end - length, 0) : end].lstrip() for end in range(1, len(padded) + 1) for length in (1, 2, 3)}
+        ends = range(1, len(padded) + 1)
+        return {padded[max(end - length, 0) : end].lstrip() for end in ends for length in (1, 2, 3)}
 
     texts = ["Banana, bandana!", "A bad ÉCLAIR", "éclair 42 banana", ""]
     ((present, _),) = Spectrum(longest=3, hash_bits=20).presence(pa.array(texts))
@@ -62,7 +63,8 @@ def test_nothing_to_learn_from_leaves_every_text_undetermined(spark):
 
 
 def test_the_sample_is_bounded_takes_a_rare_label_whole_and_copies_once(spark):
-    examples = spark.range(9_000).selectExpr("string(least(id, 6000)) AS text", "if(id < 10, 'rare', 'common') AS label")
+    label = "if(id < 10, 'rare', 'common') AS label"
+    examples = spark.range(9_000).selectExpr("string(least(id, 6000)) AS text", label)
     with ScratchFolder(spark) as scratch:
         sample = balanced_sample(examples, 200, scratch).collect()
     labels = Counter(row.label for row in sample)

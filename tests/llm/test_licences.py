@@ -20,11 +20,13 @@ def index():
 def test_every_wording_is_found_as_itself_at_any_offset(index, words_before):
     texts = [f"{prose(n, words_before)} {wording} {prose(-n, n % 7)}" for n, (_, wording) in enumerate(TEMPLATES)]
     for (licence, wording), text, matches in zip(TEMPLATES, texts, index.matches(pa.array(texts)), strict=True):
-        assert [(each.licence, text[each.start : each.end], each.containment) for each in matches] == [(licence, wording, 1)]
+        found = [(match.licence, text[match.start : match.end], match.containment) for match in matches]
+        assert found == [(licence, wording, 1)]
 
 
 def test_case_comment_marks_and_length_hide_nothing(index):
-    text = f"😀 {prose(0, 60_000)}\n * LICENSED UNDER THE APACHE\n * LICENSE (VERSION 2.0)\n" + "all rights reserved. " * 500
+    text = f"😀 {prose(0, 60_000)}\n * LICENSED UNDER THE APACHE\n * LICENSE (VERSION 2.0)\n"
+    text += "all rights reserved. " * 500
     (matches,) = index.matches(pa.array([text]))
     assert Counter(match.licence for match in matches) == {"Apache-2.0": 1, "Proprietary": 500}
 

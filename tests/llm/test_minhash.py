@@ -44,7 +44,7 @@ def test_the_banding_is_the_most_selective_that_is_sure_enough():
 
 def test_likeness_estimates_the_jaccard_similarity(spark):
     original = prose(0, 500)
-    texts = [original.upper(), prose(1, 500), None, *(edited(original, changes, changes) for changes in (2, 10, 40, 90))]
+    texts = [original.upper(), prose(1, 500), None, *(edited(original, count, count) for count in (2, 10, 40, 90))]
     prints = MinHash().fingerprints("text", F.lit(original))
     pairs = documents(spark, list(enumerate(texts))).select("doc_id", prints.alias("prints"))
     found = rows_of(pairs.select("doc_id", likeness(F.col("prints")[0], F.col("prints")[1]).alias("likeness")))
@@ -66,7 +66,8 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
     for step in range(15):
         chain.append(edited(chain[-1], step, 2))
     endings = [prose(100 + number // 2, 14) + f" end{number}" * 4 for number in range(60)]
-    texts = [*[crowd] * 30, *(edited(crowd, n, 1 + n % 6) for n in range(60)), *chain, *(f"{passage} {e}" for e in endings)]
+    texts = [*[crowd] * 30, *(edited(crowd, n, 1 + n % 6) for n in range(60)), *chain]
+    texts += [f"{passage} {ending}" for ending in endings]
     random.Random(0).shuffle(texts)
     rows = odd_rows() + list(enumerate(texts, 1_000))
 

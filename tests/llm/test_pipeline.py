@@ -21,7 +21,8 @@ def corpus(tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     pq.write_table(pa.table(list(zip(*rows, strict=True)), ["doc_id", "text", "lang"]), folder / "documents.parquet")
     labelled = range(50, 130)
-    pq.write_table(pa.table({"doc_id": labelled, "toxic": [int(n >= 100) for n in labelled]}), folder / "labels.parquet")
+    labels = pa.table({"doc_id": labelled, "toxic": [int(n >= 100) for n in labelled]})
+    pq.write_table(labels, folder / "labels.parquet")
     return str(folder)
 
 

@@ -34,7 +34,7 @@ def test_ties_and_a_crowd_of_copies_across_blocks_of_queries(spark, many_partiti
 
 
 def test_odd_vectors_are_ranked_or_left_out(spark):
-    usable = [(1, [0.3, -0.7]), (2, [-0.0001]), (3, []), (4, [0.0, 0.0]), (5, [1.0, 2.0, 3.0]), (6, [-1.0]), (6, [-1.0])]
+    usable = [(1, [0.3, -0.7]), (2, [-0.0001]), (3, []), (4, [0.0, 0.0]), (5, [1.0, 2.0, 3.0]), *[(6, [-1.0])] * 2]
     unusable = [(7, None), (8, [1.0, None]), (9, [math.nan]), (10, [-math.inf]), (11, [1e300]), (None, [1.0])]
     table = vectors(spark, usable + unusable)
     assert rows_of(top_k_neighbours(table, table, 10)) == brute_force(usable, 10)

@@ -14,7 +14,8 @@ from tillhouse.llm.toxicity import ToxicityModel, counterfactuals
 
 def labelled(spark, rows):
     texts, labels = zip(*rows, strict=True) if rows else ((), ())
-    return spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string()), "toxic": pa.array(labels, pa.int32())}))
+    table = pa.table({"text": pa.array(texts, pa.string()), "toxic": pa.array(labels, pa.int32())})
+    return spark.createDataFrame(table)
 
 
 @pytest.fixture(scope="module")

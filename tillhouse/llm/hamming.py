@@ -63,7 +63,7 @@ def hamming_links(prints: DataFrame, max_distance: int, scratch: ScratchFolder,
 
     probes = prints.mapInArrow(probe, "part int, cell bigint, fingerprint bigint")
     # Every fingerprint finds all that are close to it, so it is enough to keep the smaller ones.
-    close = F.expr(f"filter(members, other -> other < fingerprint AND bit_count(other ^ fingerprint) <= {max_distance})")
+    close = F.expr(f"filter(members, each -> each < fingerprint AND bit_count(each ^ fingerprint) <= {max_distance})")
     matches = lookup(probes, tiles, "part", "cell").select("fingerprint", close.alias("close"))
     return matches.where("size(close) > 0").mapInArrow(span, LINK_COLUMNS)
 

@@ -138,7 +138,8 @@ class TemplateIndex:
                         if not counts[dropped]:
                             del counts[dropped]
                     if len(counts) / len(wanted) >= self._threshold:
-                        yield Match(int(spans[held[0][0], 0]), int(spans[place + 1, 1]), licence, len(counts) / len(wanted))
+                        start, end = spans[held[0][0], 0], spans[place + 1, 1]
+                        yield Match(int(start), int(end), licence, len(counts) / len(wanted))
 
 
 def _band_keys(least: Iterator[np.ndarray], banding: Banding) -> Iterator[np.ndarray]:

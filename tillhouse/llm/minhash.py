@@ -53,7 +53,8 @@ class MinHash:
         def fingerprint(lists: pa.Array) -> pa.Array:
             coded = lists.flatten().fill_null("").dictionary_encode()
             blocks = text_blocks([pa.record_batch({"text": coded.dictionary})], SMALL_BLOCK)
-            distinct = np.concatenate([signatures(*self._shingles(block["text"]), self.permutations) for block in blocks])
+            shingled = (self._shingles(block["text"]) for block in blocks)
+            distinct = np.concatenate([signatures(*shingles, self.permutations) for shingles in shingled])
             values = distinct[coded.indices.to_numpy()].view(np.int32).ravel()
             found = pa.ListArray.from_arrays(np.arange(len(coded) + 1) * self.permutations, values)
             return pa.ListArray.from_arrays(bounds_of(lists.value_lengths().to_numpy()), found)
@@ -83,7 +84,8 @@ class MinHash:
             others = members.where("doc_id <> hub")
             near_hubs = self._verified(self._hub_tiles(others.select("hub", "doc_id").distinct()), candidates)
             classes = scratch.stage(_classes(scratch.stage(near_hubs.union(copies))))
-            classed = lookup(others, classes, "doc_id", how="left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+            classed = lookup(others, classes, "doc_id", how="left")
+            classed = classed.withColumn("class_id", F.coalesce("class_id", "doc_id"))
             further = scratch.stage(self._verified(self._bucket_tiles(scratch.stage(classed)), candidates))
             return stage(_classes(further.union(classes)).where("doc_id <> class_id"))
 
@@ -134,7 +136,8 @@ class MinHash:
                 for block in text_blocks(batches, SMALL_BLOCK):
                     shingles, bounds = self._shingles(block["text"])
                     sets = (sorted_distinct(shingles[first:end]) for first, end in pairwise(bounds))
-                    yield from zip(*(block[name].to_pylist() for name in ("tile", "is_left", "class_id")), sets, strict=True)
+                    labels = (block[name].to_pylist() for name in ("tile", "is_left", "class_id"))
+                    yield from zip(*labels, sets, strict=True)
 
             links = (link for _, tile in groupby(members(), itemgetter(0)) for link in self._tile_links(list(tile)))
             while some := list(islice(links, _LINKS_PER_BATCH)):
@@ -144,7 +147,7 @@ class MinHash:
         return filled.mapInArrow(verify, LINK_COLUMNS)
 
     def _tile_links(self, members: list[tuple]) -> Iterator[tuple[int, int]]:
-        """At most one link per class. Classes are merged as links are found, and a class is not compared with itself."""
+        """At most one link per class: classes are merged as links are found, and the work ends when one is left."""
         _, is_left, classes, sets = zip(*members, strict=True)
         is_left, classes, sizes = np.array(is_left), np.array(classes), np.array(list(map(len, sets)))
         distinct, shingle = np.unique(np.concatenate(sets), return_inverse=True)

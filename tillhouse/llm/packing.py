@@ -57,7 +57,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     with ScratchFolder(pieces.sparkSession) as scratch:
-        stored = scratch.stage(pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")))
+        row = F.monotonically_increasing_id().alias("row")
+        stored = scratch.stage(pieces.select(F.struct("*").alias("piece"), row))
         demand = np.zeros(capacity + 1, np.int64)
         fitting = F.expr(f"if(piece.length BETWEEN 1 AND {capacity}, piece.length, 0)")
         for length, count in stored.groupBy(fitting).count().collect():
@@ -88,7 +89,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _runs_of_places(plan: Counter[Configuration]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A run is one offset in all sequences of a configuration. By length: its first place, first sequence and offset."""
+    """The first place, first sequence and offset of each run: one offset in all sequences of a configuration."""
     runs, first_sequence = [], 0
     for lengths, sequences in plan.items():
         for length, offset in zip(lengths, accumulate(lengths, initial=0), strict=False):

@@ -20,7 +20,7 @@ class Banding(NamedTuple):
 
     @classmethod
     def catching(cls, similarity: float, permutations: int, miss: float) -> Banding:
-        """The most selective banding under which sets of this similarity fail to collide with chance ``miss`` or less."""
+        """The most selective banding under which sets this similar fail to collide with chance ``miss`` or less."""
         for rows in range(permutations, 0, -1):
             for bands in range(1, permutations // rows + 1):
                 if (1 - similarity**rows) ** bands <= miss:

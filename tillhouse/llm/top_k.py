@@ -34,7 +34,8 @@ def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     A row is left out if its id or embedding is null, if a component is null or not finite, or if the vector is so
     long (2 ** 30 after scaling) that its scores might not fit 64 bits.
     """
-    scaled = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> {scale} * double(x)) AS vector")
+    vector = f"transform(embedding, x -> {scale} * double(x)) AS vector"
+    scaled = embeddings.selectExpr("bigint(vec_id) AS vec_id", vector)
     usable = scaled.where(F.col("vec_id").isNotNull() & (F.expr(_squared_length("vector")) < _MAX_SQUARED_LENGTH))
     return usable.selectExpr("vec_id", "transform(vector, x -> floor(x)) AS vector")
 
@@ -57,7 +58,8 @@ def top_k_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_si
             ids, matrix = asked["vec_id"].to_numpy(), _matrix(asked["vector"].combine_chunks())
             # No score lies beyond the product of the two lengths.
             reach = (np.linalg.norm(matrix, axis=1) * longest * (1 + 1e-9) + 1).astype(np.int64)
-            block = spark.sparkContext.broadcast((ids, matrix.astype(float) if reach.max() < _EXACT_IN_DOUBLES else matrix))
+            exact_type = np.float64 if reach.max() < _EXACT_IN_DOUBLES else np.int64
+            block = spark.sparkContext.broadcast((ids, matrix.astype(exact_type)))
             blocks.append((results / str(first)).uri)
             _best(candidates, block, _kth_scores(candidates, block, reach, k), k).write.parquet(blocks[-1])
             block.destroy()
@@ -106,7 +108,8 @@ def _best(candidates: DataFrame, block: Broadcast, kth: np.ndarray, k: int) -> D
             yield pa.record_batch(columns, names=["query", "query_id", "vec_id", "score"])
 
     found = candidates.mapInArrow(reaching, "query bigint, query_id bigint, vec_id bigint, score bigint")
-    return top_per_key(found, ["query"], ["score DESC", "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
+    ranked = top_per_key(found, ["query"], ["score DESC", "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _scores_from(

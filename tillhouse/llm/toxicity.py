@@ -165,7 +165,8 @@ def _telling_terms(counts: DataFrame, toxic_share: float, min_evidence: float, m
     toxic, clean = F.col("toxic"), F.col("clean")
     expected = (toxic + clean) * toxic_share
     ratio = toxic * F.log(toxic / expected) + clean * F.log(F.greatest(clean, F.lit(1)) / (toxic + clean - expected))
-    leaning = counts.where(toxic > expected).withColumn("evidence", F.when(F.col("is_stem"), ratio / 2).otherwise(ratio))
+    evidence = F.when(F.col("is_stem"), ratio / 2).otherwise(ratio)
+    leaning = counts.withColumn("evidence", F.when(toxic > expected, evidence))
     best = leaning.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term").limit(max_terms)
     return best.toArrow()["term"].to_numpy().view(np.uint64)
 

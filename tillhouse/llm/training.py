@@ -57,7 +57,8 @@ def without_near_copies(sample: DataFrame) -> DataFrame:
         for block in text_blocks(batches, SMALL_BLOCK):
             shingles = Words(block["text"], NOT_WHITE_SPACE).shingles(5)
             keys = _COPY_BANDS.keys(signatures(*shingles, _COPY_BANDS.bands * _COPY_BANDS.rows)).view(np.int64)
-            yield pa.record_batch({"lot": np.repeat(block["lot"].to_numpy(), _COPY_BANDS.bands), "bucket": keys.ravel()})
+            lots = np.repeat(block["lot"].to_numpy(), _COPY_BANDS.bands)
+            yield pa.record_batch({"lot": lots, "bucket": keys.ravel()})
 
     entries = sample.mapInArrow(buckets, "lot double, bucket bigint")
     wins = entries.groupBy("bucket").agg(F.min("lot").alias("lot")).groupBy("lot").count()
