@@ -1,14 +1,17 @@
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import rows_of
 from tillhouse.operators.screening import screen
 from tillhouse.operators.stacking import literal_rows
-from tillhouse.storage.batches import Journal, MergedTable
+from tillhouse.storage.batches import DerivedTable, MergedTable
 from tillhouse.storage.files import Location
+from tillhouse.storage.journal import Journal
 from tillhouse.storage.scratch import ScratchFolder, checkpoint_root, stage
 from tillhouse.storage.tables import read_quarantine, read_table, replace_table, write_table
 from tillhouse.storage.versions import Versions
@@ -78,3 +81,34 @@ def test_a_journal_gives_the_earlier_rows_of_the_touched_keys_only(spark, folder
     batch = journal.append(1, spark.range(4, 20, 4))
     journal.append(2, spark.range(20))
     assert rows_of(journal.earlier_rows(1, batch)) == [(4,), (8,)]
+
+
+def test_what_a_batch_reads_does_not_grow_with_the_journal(spark, folder):
+    """Every batch has 40 new keys, 10 of the batch before, the very first key and one beyond all others."""
+    journal, files, rows = Journal(folder, ["id"], batches_per_filing=4, rows_per_file=50), [], []
+    for batch_no in range(24):
+        ids = [f"K{number:05d}" for number in {0, *range(40 * batch_no, 40 * batch_no + 50)}] + [f"odd{batch_no}"]
+        batch = journal.append(batch_no, literal_rows(spark, "id string", zip(ids)))
+        earlier = journal.earlier_rows(batch_no, batch)
+        files.append(len(earlier.inputFiles()))
+        rows.append(sum(pq.read_metadata(urlparse(path).path).num_rows for path in earlier.inputFiles()))
+        if batch_no % 4 == 0:
+            assert earlier.count() == batch_no + 10 * bool(batch_no)
+    assert max(files[12:]) <= max(files[:12])
+    assert max(rows[12:]) <= 1.1 * max(rows[:12])
+    assert journal.all_rows(batch.schema).count() == 24 * 52 - 1
+
+
+def test_a_key_that_fills_several_files_is_found_in_all_of_them(spark, folder):
+    journal = Journal(folder, ["id"], batches_per_filing=1, rows_per_file=20)
+    for batch_no in range(2):
+        journal.append(batch_no, spark.range(100).selectExpr("if(id % 2 = 0, 50, id) AS id", "id AS value"))
+    batch = journal.append(2, spark.range(50, 52).selectExpr("id", "id AS value"))
+    assert rows_of(journal.earlier_rows(2, batch).groupBy("id").count()) == [(50, 100), (51, 2)]
+
+
+def test_a_batch_that_was_journalled_but_not_merged_does_not_swallow_the_next(spark, folder):
+    Journal(folder / "journal", ["id"]).append(0, spark.range(1))
+    table = DerivedTable(folder, ["id"], "id bigint", lambda events: events)
+    assert table.apply_next(spark.range(1, 2)) == 1
+    assert rows_of(table.read()) == [(0,), (1,)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,43 +11,13 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.stacking import stack
 from tillhouse.storage.files import Location
+from tillhouse.storage.journal import Journal
 from tillhouse.storage.versions import Versions
 
 DELETED = "is_deleted"
 BATCHES_PER_COPY = 50
 
 
-class Journal:
-    """Every row that has arrived, kept so that the keys which a later batch touches can be worked out anew."""
-
-    def __init__(self, folder: Location, keys: Sequence[str]):
-        self.keys = keys
-        self._batches = Versions(folder)
-
-    def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
-        """Store a batch unless it is already there, and read it back."""
-        if batch_no not in self._batches.complete:
-            with self._batches.publishing(batch_no) as folder:
-                rows.write.parquet(folder.uri)
-        return self._read(rows.schema, [self._batches.complete[batch_no]])
-
-    def earlier_rows(self, batch_no: int, batch: DataFrame) -> DataFrame:
-        """What the batches before this one brought for its keys.
-
-        The range of the first key is pushed down to the files. If that key ascends with time, as receipt and
-        order numbers do, the older part of the journal is skipped.
-        """
-        folders = [folder for number, folder in self._batches.complete.items() if number < batch_no]
-        if not folders:
-            return batch.limit(0)
-        low, high = batch.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
-        in_range = self._read(batch.schema, folders).where(F.col(self.keys[0]).between(low, high))
-        return lookup(in_range, batch.select(*self.keys).distinct(), *self.keys, how="left_semi")
-
-    def _read(self, schema: StructType, folders: Iterable[Location]) -> DataFrame:
-        return self._batches.folder.spark.read.schema(schema).parquet(*(folder.uri for folder in folders))
-
-
 class MergedTable:
     """A table in which each batch replaces all rows of the keys that it names. Batch numbers must ascend.
 
@@ -119,7 +89,15 @@ class DerivedTable(MergedTable):
         self._journal = Journal(folder / "journal", keys)
         self._derive = derive
 
+    def apply_next(self, events: DataFrame) -> int:
+        """Apply events under a new batch number and return it, after finishing a batch that was left half done."""
+        if self._journal.has_batch(self.last_batch_no() + 1):
+            self.apply(events, self.last_batch_no() + 1)
+        self.apply(events, self.last_batch_no() + 1)
+        return self.last_batch_no()
+
     def apply(self, events: DataFrame, batch_no: int) -> None:
+        """Apply a batch; if the journal already holds one of this number, that is taken instead of ``events``."""
         if self.has_batch(batch_no):
             return
         batch = self._journal.append(batch_no, events)

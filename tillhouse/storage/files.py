@@ -18,6 +18,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.uri.rstrip("/").rpartition("/")[2]
+
     def full_uri(self) -> str:
         """The location with its scheme and an absolute path, which mean the same on every machine."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()
@@ -34,6 +38,10 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
+    def move_to(self, other: Location) -> None:
+        if not self._file_system.rename(self._path, other._path):
+            raise OSError(f"Could not move {self.uri} to {other.uri}")
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

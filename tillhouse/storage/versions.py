@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -42,3 +43,15 @@ class Versions:
         yield self.folder / name
         (self.folder / f"{name}{_MARKER}").create_file()
         self.complete[number] = self.folder / name
+
+
+def read_note(folder: Location) -> dict:
+    """The latest note written to ``folder``; empty if there is none."""
+    latest = Versions(folder).latest()
+    return json.loads(latest.read_text()) if latest else {}
+
+
+def write_note(folder: Location, note: dict) -> None:
+    """Replace a small JSON note atomically."""
+    with Versions(folder).publishing() as file:
+        file.create_file(json.dumps(note))

@@ -11,7 +11,8 @@ from tillhouse.layers import open_layers
 from tillhouse.operators.screening import accepted
 from tillhouse.operators.stacking import stack
 from tillhouse.sources.layouts import extract_columns
-from tillhouse.storage.batches import DELETED, Journal, MergedTable
+from tillhouse.storage.batches import DELETED, MergedTable
+from tillhouse.storage.journal import Journal
 from tillhouse.streaming.feeds import Feeds, live_folder, merge_updates, run_stream
 from tillhouse.transforms import silver
 from tillhouse.transforms.gold import current_lines
