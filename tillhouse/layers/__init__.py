@@ -11,7 +11,15 @@ from tillhouse.layers.warehouse import Warehouse
 __all__ = ["Extracts", "Layers", "Warehouse", "open_layers"]
 
 
-def open_layers(spark: SparkSession, location: str) -> Layers:
-    """Open the warehouse at ``location`` or, if there is none, the extracts in that folder."""
+def open_layers(spark: SparkSession, location: str, all_sources: bool = False) -> Layers:
+    """Open the warehouse at ``location`` or, if there is none, the extracts in that folder.
+
+    ``all_sources`` tells that the caller reads most of them, so that extracts get their delivered lines sorted once.
+    """
     warehouse = Warehouse.at(spark, location)
-    return warehouse if warehouse.exists() else Extracts.at(spark, location)
+    if warehouse.exists():
+        return warehouse
+    extracts = Extracts.at(spark, location)
+    if all_sources:
+        extracts.folder.sort_lines()
+    return extracts

@@ -36,7 +36,7 @@ class Extracts(Layers):
 
     def between(self, since: date | None, before: date | None) -> Extracts:
         """Only the extracts from ``since`` up to, but not including, ``before``; None leaves that end open."""
-        return Extracts(ExtractFolder(self.folder.location, since, before), self.as_of)
+        return Extracts(ExtractFolder(self.folder.location, since, before, self.folder.undated), self.as_of)
 
     def bronze(self, table: str) -> DataFrame:
         return accepted(self.folder.screened(table))

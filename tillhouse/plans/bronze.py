@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,16 +10,16 @@ from tillhouse.layers.warehouse import Warehouse
 from tillhouse.model import BRONZE
 from tillhouse.operators.screening import ACCEPTED, FATE, REASON
 from tillhouse.plans.runner import load_tables
-from tillhouse.sources.delimited import FILE_REFUSED, flag_refused_files, malformed_lines
+from tillhouse.sources.delimited import FILE_REFUSED, flag_refused_files
 from tillhouse.sources.folder import ExtractFolder
-from tillhouse.sources.layouts import LINES_TABLE, SOURCES
+from tillhouse.sources.layouts import LINE_SOURCES, SOURCES
 from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import stage
 
 REJECTED_LINES = "rejected_lines"
 
 
-def load_bronze(extracts: ExtractFolder, target: Warehouse, tables: Iterable[str] = SOURCES) -> None:
+def load_bronze(extracts: ExtractFolder, target: Warehouse, tables: Collection[str] = SOURCES) -> None:
     """Replace bronze tables with the rows of their sources, untrimmed and with all repeats.
 
     Malformed lines and the lines of refused files go to the table's quarantine.
@@ -30,6 +30,8 @@ def load_bronze(extracts: ExtractFolder, target: Warehouse, tables: Iterable[str
         measures = {"null_cells": f"sum(if({FATE} = '{ACCEPTED}', {nulls}, 0))"}
         if not extracts.comes_as_text(table):
             return target.write(BRONZE, table, extracts.table(table), measures=measures)
+        if table in LINE_SOURCES:
+            extracts.sort_lines(tables)
         measures["malformed_lines"] = f"count_if({REASON} <> '{FILE_REFUSED}')"
         counts = target.write(BRONZE, table, extracts.screened(table), measures=measures)
         return counts | {"files_refused": extracts.refused_files(table).count(table)}
@@ -53,6 +55,6 @@ def bronze_load(spark: SparkSession, source: str, target: str | None = None) ->
 def bronze_rejected_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List every malformed delivered line with what is wrong with it, for handing back to its sender."""
     warehouse = Warehouse.at(spark, target)
-    malformed = stage(malformed_lines(ExtractFolder(Location(spark, source)).table(LINES_TABLE)))
+    malformed = stage(ExtractFolder(Location(spark, source)).malformed_lines())
     warehouse.write(BRONZE, REJECTED_LINES, flag_refused_files(malformed))
     return warehouse.bronze(REJECTED_LINES)

@@ -8,7 +8,8 @@ malformed lines than the error budget is refused whole, since it was probably cu
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tillhouse.storage.scratch import stage
 
 ERROR_BUDGET = 10
 FILE_REFUSED = "file_refused"
+MALFORMED = "is_malformed"
 MAX_LISTED_FILES = 1_000
 
 # The text that each numeric type accepts; every match fits the type. Possessive quantifiers spare the backtracking.
@@ -32,35 +34,35 @@ _NUMBER_FORMS = {
 }
 _FILE = ("file_id", "source_name")
 _FIELDS = "split(line_text, ',')"
+_PLACE = "monotonically_increasing_id() AS place"
 
 
-def read_csv_files(spark: SparkSession, path: str, source: str) -> DataFrame:
-    """Read the data lines of headered CSV files, in the shape of the delivered-lines table.
+def read_csv_files(spark: SparkSession, path: str, source: str, undated: date) -> DataFrame:
+    """Read the lines of CSV files, blank ones included, in the shape of the delivered-lines table.
 
-    Spark's reader splits large files, drops each header with its byte order mark, skips blank lines and handles
-    the line ends. A control character as its separator leaves the lines whole; a line that does hold one comes
-    through as a corrupt record. A file's day is that of its last change, and its lines have no numbers.
+    Large files are read in splits. The lines are stored once with their place in the split, and numbered from the
+    sizes of the splits before it. A file's day is the last yyyy-MM-dd in its path below ``path``, or else ``undated``.
     """
-    lines = spark.read.csv(
-        path,
-        schema="line string, unsplit string",
-        columnNameOfCorruptRecord="unsplit",
-        header=True,
-        sep="\u001f",
-        quote="",
-    )
-    return lines.selectExpr(
-        "_metadata.file_path AS file_id",
-        f"'{source}' AS source_name",
-        "int(NULL) AS line_no",
-        "coalesce(unsplit, line, '') AS line_text",
-        "date(_metadata.file_modification_time) AS extract_date",
+    split = ("file_id", "split_start")
+    origin = ("_metadata.file_path AS file_id", "_metadata.file_block_start AS split_start")
+    lines = stage(spark.read.text(path, recursiveFileLookup=True).selectExpr(*origin, _PLACE, "value AS line_text"))
+    sizes = lines.groupBy(*split).agg(F.min("place").alias("first_place"), F.count("*").alias("size"))
+    day = rf"regexp_extract(file_id, r'(?i).*/{source}\.csv(?:/.*(\d{{4}}-\d\d-\d\d))?')"
+    splits = sizes.selectExpr(
+        *split,
+        "sum(size) OVER (PARTITION BY file_id ORDER BY split_start) - size - first_place + 1 AS shift",
+        f"coalesce(try_cast({day} AS date), DATE '{undated}') AS extract_date",
     )
+    numbered = ("file_id", f"'{source}' AS source_name", "place + shift AS line_no", "line_text", "extract_date")
+    return lookup(lines, splits, *split).selectExpr(*numbered)
 
 
 def data_lines(lines: DataFrame, *sources: str) -> DataFrame:
-    """The delivered lines of some sources, without the header of each file."""
-    return lines.where(f"source_name IN ({', '.join(map(repr, sources))}) AND line_no > 1")
+    """The delivered lines of some sources, without the header of each file, and whether each ``is_malformed``."""
+    chosen = lines.where(f"source_name IN ({', '.join(map(repr, sources))}) AND line_no > 1")
+    if MALFORMED in lines.columns:
+        return chosen
+    return chosen.selectExpr("*", f"NOT {_by_source(_is_well_formed, sources)} AS {MALFORMED}")
 
 
 def parse_lines(lines: DataFrame, source: str) -> DataFrame:
@@ -69,7 +71,7 @@ def parse_lines(lines: DataFrame, source: str) -> DataFrame:
         f"try_cast(nullif(get(_fields, {place}), '') AS {data_type}) AS {column}"
         for place, (column, data_type) in enumerate(SOURCES[source].items())
     )
-    reason = f"if({_is_well_formed(source)}, NULL, {_fault(source)}) AS {REASON}"
+    reason = f"if({MALFORMED}, {_fault(source)}, NULL) AS {REASON}"
     return lines.selectExpr("*", f"{once(_FIELDS)} AS _fields").selectExpr(*lines.columns, *fields, reason)
 
 
@@ -79,8 +81,8 @@ class RefusedFiles:
     A short list is collected and tested in a filter, so that the lines need no join. A long one is stored and joined.
     """
 
-    def __init__(self, lines: DataFrame, sources: Sequence[str]):
-        self._files = _over_budget(lines.where(f"NOT {_by_source(_is_well_formed, sources)}"))
+    def __init__(self, lines: DataFrame):
+        self._files = _over_budget(lines.where(MALFORMED))
         self._listed: list[Row] | None = None
         self._lock = threading.Lock()
 
@@ -118,16 +120,15 @@ def screen_files(lines: DataFrame, source: str, refused: RefusedFiles) -> DataFr
     )
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """Find and explain the malformed lines of all delivered sources in one scan."""
-    malformed = data_lines(lines, *LINE_SOURCES).where(f"NOT {_by_source(_is_well_formed, LINE_SOURCES)}")
-    return malformed.selectExpr(
+def malformed_lines(lines: DataFrame, *sources: str) -> DataFrame:
+    """Find and explain the malformed lines of some sources in one scan."""
+    return data_lines(lines, *sources).where(MALFORMED).selectExpr(
         "file_id",
         "line_no",
         "source_name",
         "line_text",
-        f"{_by_source(_fault, LINE_SOURCES)} AS reason",
-        f"{_by_source(_first_bad_number, LINE_SOURCES)} AS column_name",
+        f"{_by_source(_fault, sources)} AS reason",
+        f"{_by_source(_first_bad_number, sources)} AS column_name",
     )
 
 

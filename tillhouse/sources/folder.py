@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.delimited import RefusedFiles, data_lines, read_csv_files, screen_files
-from tillhouse.sources.layouts import GROWING_LINE_SOURCES, LINE_SOURCES, LINES_TABLE, extract_schema
+from tillhouse.operators.stacking import stack
+from tillhouse.sources.delimited import (
+    MALFORMED,
+    RefusedFiles,
+    data_lines,
+    malformed_lines,
+    read_csv_files,
+    screen_files,
+)
+from tillhouse.sources.layouts import GROWING_LINE_SOURCES, LINE_SOURCES, LINES_TABLE, SOURCES, extract_schema
 from tillhouse.storage.files import Location
+from tillhouse.storage.scratch import stage
 
 
 class ExtractFolder:
@@ -17,19 +27,43 @@ class ExtractFolder:
 
     A source is read from ``<source>.csv`` (a file or a folder of files, named in any case) if that exists.
     Otherwise the typed sources come from ``<source>.parquet`` and the delivered ones from ``csv_lines.parquet``.
+    A CSV file whose name or subfolder states no day counts as extracted on ``undated``, by default today.
     ``since`` and ``before`` restrict all reads to the extracts of those days, the latter excluded.
 
     Files are listed once, so all that an object gives for a table agrees even while further files land.
     """
 
-    def __init__(self, location: Location, since: date | None = None, before: date | None = None):
+    def __init__(
+        self, location: Location, since: date | None = None, before: date | None = None, undated: date | None = None
+    ):
         self.location = location
+        self.undated = undated or date.today()
         bounds = {">=": since, "<": before}
         self._period = " AND ".join(f"extract_date {relation} DATE '{day}'" for relation, day in bounds.items() if day)
         self._csv_names = {name[:-4].lower(): name for name in location.names() if name.lower().endswith(".csv")}
+        self._delivered = [source for source in LINE_SOURCES if source not in self._csv_names]
         self._tables: dict[str, DataFrame] = {}
         self._refused: dict[tuple[str, ...], RefusedFiles] = {}
-        self._lock = threading.RLock()
+        self._locks = {name: threading.RLock() for name in (*SOURCES, LINES_TABLE)}
+
+    def sort_lines(self, sources: Iterable[str] = SOURCES) -> None:
+        """If several of the ``sources`` lie in ``csv_lines``, check its lines in one scan and store them by source.
+
+        Each source then reads only its own lines, and refused files are found from the malformed lines alone.
+        """
+        if len(set(sources).intersection(self._delivered)) > 1:
+            with self._locks[LINES_TABLE]:
+                if MALFORMED not in self.table(LINES_TABLE).columns:
+                    lines = data_lines(self.table(LINES_TABLE), *self._delivered)
+                    self._tables[LINES_TABLE] = stage(lines, "source_name", MALFORMED)
+
+    def malformed_lines(self) -> DataFrame:
+        """The malformed lines of all sources that come as text. Beside CSV files, ``file_id`` is text throughout."""
+        found = [malformed_lines(self.table(source), source) for source in SOURCES if source in self._csv_names]
+        if self._delivered and (not found or (self.location / f"{LINES_TABLE}.parquet").exists()):
+            delivered = malformed_lines(self.table(LINES_TABLE), *self._delivered)
+            found.append(delivered.withColumn("file_id", delivered.file_id.cast("string")) if found else delivered)
+        return stack(found)
 
     def screened(self, source: str) -> DataFrame:
         """The source's rows, with malformed lines and refused files marked for quarantine."""
@@ -42,24 +76,23 @@ class ExtractFolder:
 
     def lines(self, source: str) -> DataFrame:
         """The data lines of a source that comes as text."""
-        return self.table(source) if source in self._csv_names else data_lines(self.table(LINES_TABLE), source)
+        return data_lines(self.table(source if source in self._csv_names else LINES_TABLE), source)
 
     def refused_files(self, source: str) -> RefusedFiles:
         """One scan of the delivered lines checks all the large sources, and another all the small ones."""
-        if source in self._csv_names:
-            group, lines = (source,), self.table(source)
-        else:
+        table, group = source, (source,)
+        if source in self._delivered:
             is_large = source in GROWING_LINE_SOURCES
-            group = tuple(other for other in LINE_SOURCES if (other in GROWING_LINE_SOURCES) == is_large)
-            lines = data_lines(self.table(LINES_TABLE), *group)
-        with self._lock:
+            table = LINES_TABLE
+            group = tuple(other for other in self._delivered if (other in GROWING_LINE_SOURCES) == is_large)
+        with self._locks[table]:
             if group not in self._refused:
-                self._refused[group] = RefusedFiles(lines, group)
+                self._refused[group] = RefusedFiles(data_lines(self.table(table), *group))
             return self._refused[group]
 
     def table(self, name: str) -> DataFrame:
         """The rows of one of the folder's Parquet tables, or the lines of a source's CSV files."""
-        with self._lock:
+        with self._locks[name]:
             if name not in self._tables:
                 rows = self._read(name)
                 self._tables[name] = rows.where(self._period) if self._period else rows
@@ -68,5 +101,5 @@ class ExtractFolder:
     def _read(self, name: str) -> DataFrame:
         spark = self.location.spark
         if name in self._csv_names:
-            return read_csv_files(spark, (self.location / self._csv_names[name]).uri, name)
+            return read_csv_files(spark, (self.location / self._csv_names[name]).uri, name, self.undated)
         return spark.read.schema(extract_schema(name)).parquet((self.location / f"{name}.parquet").uri)

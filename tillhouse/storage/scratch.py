@@ -37,19 +37,19 @@ class ScratchFolder(Location):
         self._file_system.delete(self._path, True)
         self._file_system.cancelDeleteOnExit(self._path)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write ``rows`` here and read them back."""
         folder = (self / uuid.uuid4().hex).uri
-        rows.write.parquet(folder)
+        rows.write.partitionBy(*partition_by).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     Unlike ``checkpoint()``, a written table has a known size for join planning and can be read column by column.
     """
-    return ScratchFolder(rows.sparkSession).stage(rows)
+    return ScratchFolder(rows.sparkSession).stage(rows, *partition_by)
 
 
 def target_or_scratch(spark: SparkSession, target: str | None) -> Location:
