@@ -1,8 +1,10 @@
 import os
+from datetime import date
 
 import pytest
 
 from tests.odd_rows import odd_tables
+from tests.small_chain import small_tables
 from tests.support import write_extracts
 from tillhouse.layers import Warehouse
 from tillhouse.model import DEFAULT_AS_OF
@@ -66,3 +68,10 @@ def empty_extracts(tmp_path_factory) -> str:
 def warehouse(spark, extracts, tmp_path_factory) -> Warehouse:
     """A full refresh of ``extracts``. Tests only read it."""
     return refresh(spark, extracts, str(tmp_path_factory.mktemp("warehouse")), DEFAULT_AS_OF)
+
+
+@pytest.fixture(scope="session")
+def small_warehouse(spark, tmp_path_factory) -> str:
+    """A full refresh of the small chain as of 2030. Tests only read or copy it."""
+    source = write_extracts(tmp_path_factory.mktemp("small"), **small_tables())
+    return refresh(spark, source, str(tmp_path_factory.mktemp("small_warehouse")), date(2030, 1, 1)).root.uri

@@ -4,11 +4,13 @@ from datetime import date
 
 import pytest
 
+from tests.odd_rows import odd_tables
 from tests.support import assert_same, rows_of, specified, write_extracts
 from tillhouse import model
 from tillhouse.layers import Extracts, Warehouse
 from tillhouse.layers.warehouse import TableNotLoaded
 from tillhouse.model import BRONZE, GOLD, SILVER
+from tillhouse.operators import dedup
 from tillhouse.plans import gold
 from tillhouse.plans.refresh import load_log_report, warehouse_full_refresh
 from tillhouse.plans.runner import LoadFailed
@@ -51,19 +53,26 @@ def test_the_logs_list_every_table_after_those_it_needs(spark, warehouse, extrac
     assert warehouse.log(GOLD).entries().where("(started_at < ended_at AND duration_seconds > 0) IS NOT TRUE").isEmpty()
 
 
-@pytest.mark.parametrize("is_hot", [False, True])
-def test_each_plan_for_repeated_grains_loads_one_row_and_quarantines_the_rest(
-    spark, odd_extracts, tmp_path, monkeypatch, is_hot
-):
-    monkeypatch.setattr(gold, "has_hot_key", lambda rows, keys: is_hot)
-    fact = gold.gold_fact_online_sales(spark, odd_extracts, str(tmp_path))
-    assert_same(fact.drop("online_sales_sk"), specified(odd_extracts, "unnumbered_online_fact"))
-
-    outcomes = specified(odd_extracts, "check_lost_fact_lines").to_pylist()
+def test_all_plans_for_a_fact_store_and_log_the_same_rows(spark, tmp_path, monkeypatch, many_partitions):
+    def load(is_hot, lines_per_shard):
+        monkeypatch.setattr(gold, "has_hot_key", lambda rows, keys: is_hot)
+        monkeypatch.setattr(gold, "LINES_PER_SHARD", lines_per_shard)
+        fact = gold.gold_fact_online_sales(spark, source, str(tmp_path / str(is_hot)))
+        assert_same(fact.drop("online_sales_sk"), specified(source, "unnumbered_online_fact"))
+        assert rows_of(fact, "online_sales_sk") == list(zip(range(1, fact.count() + 1)))
+        warehouse = Warehouse.at(spark, str(tmp_path / str(is_hot)))
+        logged = warehouse.log(GOLD).entries().where(f"table_name = '{model.ONLINE.fact}'").first().counts
+        return rows_of(warehouse.quarantine(GOLD, model.ONLINE.fact)), logged
+
+    monkeypatch.setattr(dedup, "_BUNDLE_ROWS", 2)
+    tables = odd_tables()
+    source = write_extracts(tmp_path / "in", **tables | {"online_order_items": tables["online_order_items"] * 6})
+    quarantine, logged = load(False, 10**9)
+    assert load(True, 300) == (quarantine, logged)
+    outcomes = specified(source, "check_lost_fact_lines").to_pylist()
     lines = {(row["channel"], row["outcome"]): row["lines"] for row in outcomes}
-    quarantine = Warehouse.at(spark, str(tmp_path)).quarantine(GOLD, model.ONLINE.fact)
-    reasons = quarantine.groupBy("reject_reason").sum("reject_copies").collect()
-    assert reasons == [("repeated_grain", lines["online", "repeated_grain"])]
+    assert len(quarantine) == logged["rows_quarantined"] == lines["online", "repeated_grain"]
+    assert all("repeated_grain" in row for row in quarantine)
 
 
 def test_a_second_load_replaces_the_table_and_adds_to_the_log(spark, tmp_path):

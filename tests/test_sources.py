@@ -1,14 +1,21 @@
 """Loading CSV files. Their lines are made up for the tests, and some are broken on purpose."""
 
+from datetime import date
 from decimal import Decimal
+from itertools import groupby
 
 import pytest
 
-from tests.support import rows_of
+from tests.odd_rows import odd_tables
+from tests.support import assert_same, rows_of, specified, write_extracts
 from tillhouse.layers import Extracts, Warehouse
 from tillhouse.model import BRONZE
-from tillhouse.plans.bronze import load_bronze
+from tillhouse.plans.bronze import bronze_rejected_lines, load_bronze
+from tillhouse.plans.refresh import warehouse_full_refresh
 from tillhouse.sources import delimited
+from tillhouse.sources.folder import ExtractFolder
+from tillhouse.sources.layouts import SOURCES
+from tillhouse.storage.files import Location
 
 
 def write_csv(path, *lines):
@@ -63,3 +70,44 @@ def test_a_large_file_is_read_in_splits_and_loses_only_its_header(spark, tmp_pat
     extracts = Extracts.at(spark, str(tmp_path))
     assert extracts.folder.lines("brands").selectExpr("spark_partition_id()").distinct().count() > 1
     assert rows_of(extracts.bronze("brands"), "brand_id") == list(zip(range(1, 2001)))
+    assert extracts.folder.lines("brands").where("line_text <> concat(line_no - 1, ',Brand')").isEmpty()
+
+
+def test_blank_lines_count_against_the_budget_and_are_listed_by_number(spark, tmp_path):
+    write_csv(tmp_path / "brands.csv", "id,name", "1,Oak", *[""] * 11, "2,Elm")
+    assert load(spark, tmp_path, "brands").bronze("brands").isEmpty()
+    rejected = rows_of(bronze_rejected_lines(spark, str(tmp_path)), "line_no", "reason", "file_refused")
+    assert rejected == [(line_no, "field_count", True) for line_no in range(3, 14)]
+
+
+def test_a_file_has_the_day_that_its_path_states(spark, tmp_path):
+    folder = tmp_path / "2001-01-01"
+    for number, name in enumerate(["2024-05-06/a.csv", "day=2024-05-06/sent-2024-05-07.csv", "undated.csv"]):
+        write_csv(folder / "Brands.csv" / name, "id,name", f"{number},Oak")
+    extracts = Extracts(ExtractFolder(Location(spark, str(folder)), undated=date(2020, 1, 1)))
+    days = [day for _, day in rows_of(extracts.bronze("brands"), "brand_id", "extract_date")]
+    assert days == [date(2024, 5, 6), date(2024, 5, 7), date(2020, 1, 1)]
+
+
+def test_twenty_csv_sources_give_the_warehouse_that_their_tables_give(spark, tmp_path):
+    tables = odd_tables()
+    for (file_id, source, day), lines in groupby(tables["csv_lines"], lambda line: (*line[:2], line[-1])):
+        if source in SOURCES:
+            write_csv(tmp_path / "csv" / f"{source}.csv" / f"{day}-{file_id}.csv", *(line[3] for line in lines))
+    for source in tables.keys() & SOURCES:
+        # A file cannot tell empty text from null, or hold a comma.
+        tables[source] = [row for row in tables[source] if "" not in row and "a,b" not in row]
+        for day in {row[-1] for row in tables[source]}:
+            rows = (row[:-1] for row in tables[source] if row[-1] == day)
+            cells = (["" if cell is None else str(cell) for cell in row] for row in rows)
+            write_csv(tmp_path / "csv" / f"{source}.csv" / f"{day}.csv", "header", *map(",".join, cells))
+
+    extracts, target = write_extracts(tmp_path / "tables", **tables), str(tmp_path / "out")
+    started = date.today()
+    totals = warehouse_full_refresh(spark, str(tmp_path / "csv"), target)
+    assert_same(totals, specified(extracts, "warehouse_full_refresh"))
+    assert started <= Warehouse.at(spark, target).release().as_of <= date.today()
+    logged = {entry.table_name: entry.counts for entry in spark.table("bronze.load_log").collect()}
+    for expected in specified(extracts, "bronze_load").to_pylist():
+        counts = logged[expected.pop("table_name")]
+        assert {name: counts.get(name, 0) for name in expected} == expected

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import Job, find_jobs
 from tillhouse.layers import Warehouse
-from tillhouse.layers.catalog import register_views
 from tillhouse.plans.runner import LoadFailed
 from tillhouse.session import build_session
 from tillhouse.storage.scratch import stage
@@ -29,6 +28,7 @@ _OPTION_TYPES = {
 _OPTION_HELP = {
     "source": "a folder of extracts, or a stored warehouse",
     "target": "the warehouse to write to; without one the job is a trial run",
+    "as_of": "the reporting day; a full refresh takes today, and other loads keep the day that is stored",
     "every": "keep running, and look for new files at this interval, such as '5 minutes'",
 }
 
@@ -37,7 +37,7 @@ _logger = logging.getLogger("tillhouse")
 
 def sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
     """Run a Spark SQL statement over the bronze, silver and gold tables of a stored warehouse."""
-    register_views(Warehouse.at(spark, source))
+    Warehouse.at(spark, source).enter_in_catalog()
     return spark.sql(statement)
 
 
@@ -76,13 +76,13 @@ def _parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     """Each parameter of the job, apart from the session, becomes an argument; those with a default are optional."""
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        kind = _OPTION_TYPES.get(parameter.annotation, {})
+        kind = _OPTION_TYPES.get(parameter.annotation.removesuffix(" | None"), {})
         default = parameter.default
         if default is parameter.empty:
             command.add_argument(name, help=_OPTION_HELP.get(name), **kind)
         else:
             shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
-            explanation = _OPTION_HELP.get(name, f"default: {shown}")
+            explanation = _OPTION_HELP.get(name) if default is None else f"default: {shown}"
             command.add_argument(f"--{name.replace('_', '-')}", default=default, help=explanation, **kind)
     command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     command.add_argument("--rows", type=int, default=60, help="the number of rows to show")

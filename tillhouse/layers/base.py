@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import CHANNELS, DIMENSIONS, FACTS, MEASURES, RECEIPT_AMOUNTS, Channel, Dimension
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, lookup_nullable
 from tillhouse.operators.stacking import stack
 from tillhouse.session import apply_job_settings
 from tillhouse.transforms.gold import sum_sales
@@ -20,6 +21,8 @@ class Layers(ABC):
     afterwards, so that only their totals, and not the facts, are joined to the dimensions.
     """
 
+    as_of: date
+
     def __init__(self, spark: SparkSession):
         apply_job_settings(spark)
         self.spark = spark
@@ -87,4 +90,6 @@ class Layers(ABC):
 
     def resolve(self, rows: DataFrame, dimension: Dimension, how: str = "inner") -> DataFrame:
         """Add a dimension's key to rows that hold its business key; by default, rows without a match are left out."""
+        if how == "left":
+            return lookup_nullable(rows, self.member_keys(dimension), dimension.business_key)
         return lookup(rows, self.member_keys(dimension), dimension.business_key, how=how)

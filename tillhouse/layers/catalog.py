@@ -1,30 +1,39 @@
-"""Making a stored warehouse available to Spark SQL as ``bronze.<table>``, ``silver.<table>`` and ``gold.<table>``."""
+"""Stable names such as ``gold.fact_store_sales``, for readers that share the catalog but know nothing of the loads.
+
+A name is a view of the published version's folder. Views are resolved at every query, so no session keeps reading
+files that it listed earlier.
+"""
 
 from __future__ import annotations
 
-from tillhouse.layers.warehouse import LOAD_LOG, Warehouse
-from tillhouse.model import LAYERS
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+from tillhouse.storage.files import Location
 from tillhouse.storage.load_log import LOG_SCHEMA
-from tillhouse.storage.tables import accepted_folder
+from tillhouse.storage.tables import accepted_folder, table_schema
+
+
+def name_log(layer: str, folder: Location) -> None:
+    entries = f"SELECT inline(array(from_json(value, '{LOG_SCHEMA}'))) FROM text.{_quoted(folder)}"
+    _define(folder.spark, layer, folder.name, entries)
+
 
+def name_table(layer: str, table: str, folder: Location) -> None:
+    rows, columns = accepted_folder(folder), [field for field in table_schema(folder) if field.name != "sale_time"]
+    if rows.exists():
+        query = f"SELECT {', '.join(field.name for field in columns)} FROM parquet.{_quoted(rows)}"
+    else:
+        nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in columns)
+        query = f"SELECT {', '.join(nulls)} LIMIT 0"
+    _define(folder.spark, layer, table, query)
 
-def register_views(warehouse: Warehouse) -> None:
-    """Create a database per layer, with a view of each published table and of the load log.
 
-    A view keeps showing the version that it was made for, so call this again after a load.
-    """
-    for layer in LAYERS:
-        log_entries = f"inline(array(from_json(value, '{LOG_SCHEMA}')))"
-        views = {LOAD_LOG: f"SELECT {log_entries} FROM text.`{warehouse.log(layer).folder.uri}`"}
-        views |= {table: _select_table(warehouse, layer, table) for table in warehouse.table_names(layer)}
-        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-        for name, query in views.items():
-            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {query}")
+def _define(spark: SparkSession, layer: str, name: str, query: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {query}")
 
 
-def _select_table(warehouse: Warehouse, layer: str, table: str) -> str:
-    folder = accepted_folder(warehouse.table_folder(layer, table))
-    if folder.exists():
-        return f"SELECT * FROM parquet.`{folder.uri}`"
-    nulls = (f"cast(NULL AS {data_type}) AS {column}" for column, data_type in warehouse.table(layer, table).dtypes)
-    return f"SELECT {', '.join(nulls)} LIMIT 0"
+def _quoted(folder: Location) -> str:
+    return f"`{unquote(folder.full_uri()).replace('`', '``')}`"

@@ -4,37 +4,63 @@
 
     <root>/bronze/<table>/<version>/     every table is replaced on its own
     <root>/silver/<table>/<version>/
-    <root>/gold/<version>/<table>/       all tables are replaced together, as one release
+    <root>/gold/<version>/<table>/       tables are replaced together, as one release
+    <root>/gold/<version>/_release.json  its as-of date, and the version in which each of its tables lies
     <root>/<layer>/load_log/
 """
 
 from __future__ import annotations
 
 import copy
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import date_of_key
+from tillhouse.layers import catalog
 from tillhouse.layers.base import Layers
-from tillhouse.model import BRONZE, GOLD, LAYERS, SILVER, Channel, Dimension
-from tillhouse.operators.joins import lookup
+from tillhouse.model import BRONZE, DEFAULT_AS_OF, GOLD, LAYERS, SILVER, Channel, Dimension
 from tillhouse.storage.files import Location
 from tillhouse.storage.load_log import LoadLog
-from tillhouse.storage.scratch import target_or_scratch
+from tillhouse.storage.scratch import ScratchFolder, target_or_scratch
 from tillhouse.storage.tables import read_quarantine, read_table, write_table
-from tillhouse.storage.versions import Versions
+from tillhouse.storage.versions import Versions, read_note, write_note
 
 LOAD_LOG = "load_log"
 
+_RELEASE_FILE = "_release.json"
+
 
 class TableNotLoaded(LookupError):
     """A table was asked for before any load had published it."""
 
 
+@dataclass
+class Release:
+    """A state of the gold layer. ``homes`` names, per table, the release that wrote it: this or an earlier one."""
+
+    folder: Location
+    as_of: date
+    homes: dict[str, str]
+
+    @classmethod
+    def read(cls, folder: Location) -> Release:
+        if not (folder / _RELEASE_FILE).exists():
+            # Version 0.1 wrote every table anew, and no such file.
+            return cls(folder, DEFAULT_AS_OF, dict.fromkeys(folder.names(), folder.name))
+        stored = json.loads((folder / _RELEASE_FILE).read_text())
+        return cls(folder, date.fromisoformat(stored["as_of"]), stored["homes"])
+
+    def save(self) -> None:
+        (self.folder / _RELEASE_FILE).create_file(json.dumps({"as_of": str(self.as_of), "homes": self.homes}))
+
+
 class Warehouse(Layers):
-    """Reads and replaces the tables under one root folder.
+    """Reads and replaces the tables under one root folder, and keeps their names in the catalog up to date.
 
     An object keeps reading the gold release that it saw first, or that it published itself, so that a report never
     mixes the tables of two releases. Open the warehouse again to see what others have published since.
@@ -43,14 +69,26 @@ class Warehouse(Layers):
     def __init__(self, root: Location):
         super().__init__(root.spark)
         self.root = root
-        self._release: Location | None = None
+        # A trial run must not take the catalog's names away from a real warehouse.
+        self._is_trial = isinstance(root, ScratchFolder)
+        self._release: Release | None = None
         self._versions_read: dict[str, DataFrame] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | None) -> Warehouse:
-        """The warehouse at ``location``; without one, a new warehouse that lasts as long as the application."""
+        """The warehouse at ``location``; without one, a trial warehouse that lasts as long as the application."""
         return cls(target_or_scratch(spark, location))
 
+    @property
+    def as_of(self) -> date:
+        """The day at which tenure was last measured. Before any load it is today, or in a trial run a fixed day."""
+        if stored := read_note(self.root / "as_of"):
+            return date.fromisoformat(stored["day"])
+        return DEFAULT_AS_OF if self._is_trial else date.today()
+
+    def keep_as_of(self, day: date) -> None:
+        write_note(self.root / "as_of", {"day": str(day)})
+
     def exists(self) -> bool:
         return (self.root / GOLD / LOAD_LOG).exists()
 
@@ -58,6 +96,30 @@ class Warehouse(Layers):
         """Create the three layers and their logs where they are absent."""
         for layer in LAYERS:
             (self.root / layer / LOAD_LOG).make_folder()
+            if not self._is_trial:
+                catalog.name_log(layer, self.root / layer / LOAD_LOG)
+
+    def enter_in_catalog(self) -> None:
+        """Name all logs and published tables in a catalog that has not seen the loads."""
+        for layer in LAYERS:
+            catalog.name_log(layer, self.root / layer / LOAD_LOG)
+            for table in self.table_names(layer):
+                catalog.name_table(layer, table, self.table_folder(layer, table))
+
+    def release(self) -> Release | None:
+        """The gold release that this object reads."""
+        if self._release is None and (latest := Versions(self.root / GOLD).latest()):
+            self._release = Release.read(latest)
+        return self._release
+
+    def release_numbers(self) -> list[int]:
+        return list(Versions(self.root / GOLD).complete)
+
+    def at_release(self, number: int) -> Warehouse:
+        """This warehouse with the gold layer of any release that was published."""
+        reader = copy.copy(self)
+        reader._release = Release.read(Versions(self.root / GOLD).complete[number])
+        return reader
 
     def log(self, layer: str) -> LoadLog:
         return LoadLog(self.root / layer / LOAD_LOG)
@@ -65,16 +127,15 @@ class Warehouse(Layers):
     def table_names(self, layer: str) -> list[str]:
         """The tables that a layer has published."""
         if layer == GOLD:
-            release = self._gold_release()
-            return release.names() if release else []
+            return sorted(self.release().homes) if self.release() else []
         names = (name for name in (self.root / layer).names() if name != LOAD_LOG)
         return [name for name in names if Versions(self.root / layer / name).latest()]
 
     def table_folder(self, layer: str, table: str) -> Location:
         """Where the published version of a table lies."""
         if layer == GOLD:
-            release = self._gold_release()
-            folder = release / table if release else None
+            home = self.release() and self.release().homes.get(table)
+            folder = self.root / GOLD / home / table if home else None
         else:
             folder = Versions(self.root / layer / table).latest()
         if folder is None or not folder.exists():
@@ -82,11 +143,8 @@ class Warehouse(Layers):
         return folder
 
     def table(self, layer: str, table: str) -> DataFrame:
-        folder = self.table_folder(layer, table)
-        # A version never changes once it is written, so its files need to be listed only once.
-        if folder.uri not in self._versions_read:
-            self._versions_read[folder.uri] = read_table(folder)
-        return self._versions_read[folder.uri]
+        """A table's published columns; the time that is stored with each sale is left to ``timed_fact``."""
+        return self._stored(layer, table).drop("sale_time")
 
     def quarantine(self, layer: str, table: str) -> DataFrame:
         return read_quarantine(self.table_folder(layer, table))
@@ -101,17 +159,10 @@ class Warehouse(Layers):
         return self.table(GOLD, dimension.table)
 
     def fact(self, channel: Channel) -> DataFrame:
-        return self.table(GOLD, channel.fact).selectExpr("*", f"{date_of_key('date_key')} AS sale_date")
+        return self.timed_fact(channel).drop("sale_time")
 
     def timed_fact(self, channel: Channel) -> DataFrame:
-        """Times come from silver. A receipt that silver has since lost or moved to another day gets midnight."""
-        times = self.silver(channel.headers).selectExpr(
-            f"{channel.receipt_id} AS {channel.receipt_number}",
-            f"{channel.receipt_date} AS sale_date",
-            f"{channel.receipt_time} AS time",
-        )
-        sales = lookup(self.fact(channel), times, channel.receipt_number, "sale_date", how="left")
-        return sales.selectExpr("* EXCEPT (time)", "coalesce(time, cast(sale_date AS timestamp_ntz)) AS sale_time")
+        return self._stored(GOLD, channel.fact).selectExpr("*", f"{date_of_key('date_key')} AS sale_date")
 
     def write(
         self,
@@ -126,20 +177,37 @@ class Warehouse(Layers):
         If the write fails, readers keep seeing the previous contents.
         """
         if layer == GOLD:
-            return write_table(rows, self._release / table, partition_by, measures)
+            counts = write_table(rows, self._release.folder / table, partition_by, measures)
+            self._release.homes[table] = self._release.folder.name
+            return counts
         with Versions(self.root / layer / table).publishing() as version:
-            return write_table(rows, version, partition_by, measures)
+            counts = write_table(rows, version, partition_by, measures)
+        if not self._is_trial:
+            catalog.name_table(layer, table, version)
+        return counts
 
     @contextmanager
-    def new_release(self) -> Iterator[Warehouse]:
-        """Give this warehouse with an empty gold layer to fill, and publish that if the block ends normally."""
-        draft = copy.copy(self)
-        with Versions(self.root / GOLD).publishing() as release:
-            draft._release = release
+    def new_release(self, as_of: date | None = None) -> Iterator[Warehouse]:
+        """Give this warehouse with a draft of the next release, and publish that if the block ends normally.
+
+        The draft starts with the tables of the latest release, which are not copied, and by default with its date.
+        """
+        releases, draft = Versions(self.root / GOLD), copy.copy(self)
+        latest = Release.read(releases.latest()) if releases.latest() else Release(releases.folder, self.as_of, {})
+        with releases.publishing() as folder:
+            release = draft._release = Release(folder, as_of or latest.as_of, dict(latest.homes))
             yield draft
+            release.save()
         self._release = release
+        if as_of:
+            self.keep_as_of(as_of)
+        if not self._is_trial:
+            for table in release.homes:
+                catalog.name_table(GOLD, table, self.table_folder(GOLD, table))
 
-    def _gold_release(self) -> Location | None:
-        if self._release is None:
-            self._release = Versions(self.root / GOLD).latest()
-        return self._release
+    def _stored(self, layer: str, table: str) -> DataFrame:
+        folder = self.table_folder(layer, table)
+        # A version never changes once it is written, so its files need to be listed only once.
+        if folder.uri not in self._versions_read:
+            self._versions_read[folder.uri] = read_table(folder)
+        return self._versions_read[folder.uri]

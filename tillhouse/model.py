@@ -7,7 +7,7 @@ from datetime import date
 
 LAYERS = BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
-# The reporting date used when a caller gives none. It is fixed so that a rerun gives the same tenures.
+# The reporting date of reports and trial runs that are given none. It is fixed so that reruns agree.
 DEFAULT_AS_OF = date(2025, 3, 1)
 
 NO_PROMOTION_ID = 0
@@ -119,5 +119,10 @@ SILVER_ORIGINS = {table: dimension.silver_table for table, dimension in DIMENSIO
     table: channel.lines for table, channel in FACTS.items()
 }
 
-# Every silver table that the gold layer is built from.
-GOLD_INPUTS = (*filter(None, SILVER_ORIGINS.values()), *(channel.headers for channel in CHANNELS))
+# The silver tables that each gold table is built from, and all of them.
+SILVER_INPUTS = {
+    **{table: (dimension.silver_table,) for table, dimension in DIMENSIONS.items()},
+    DATE.table: tuple(channel.headers for channel in CHANNELS),
+    **{table: (channel.lines, channel.headers) for table, channel in FACTS.items()},
+}
+GOLD_INPUTS = tuple(dict.fromkeys(table for inputs in SILVER_INPUTS.values() for table in inputs))

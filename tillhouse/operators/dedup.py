@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 
+BUNDLE_COLUMNS = ("_bundle", "_copies")
+
+_BUNDLE_ROWS = 100_000
 _HARMLESS_ROWS = 10_000
 _PROBE_FRACTION = 0.001
 _HEATS_PER_PARTITION = 16
@@ -54,10 +57,17 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return busiest > max(sampled / _shuffle_partitions(rows), _HARMLESS_ROWS * _PROBE_FRACTION)
 
 
-def merge_copies(rows: DataFrame, copies: str) -> DataFrame:
-    """Reduce identical rows to at most two: one for itself, and one for the number of further ``copies``."""
+def merge_copies(rows: DataFrame) -> DataFrame:
+    """Reduce identical rows to bundles: bundle 0 is the row itself, and each further one stands for many copies."""
     counted = rows.groupBy(*rows.columns).count()
-    return counted.selectExpr(*rows.columns, f"explode(array_remove(array(1L, count - 1), 0)) AS {copies}")
+    bundles = counted.selectExpr("*", f"explode(sequence(0, ceil((count - 1) / {_BUNDLE_ROWS}))) AS _bundle")
+    copies = f"if(_bundle = 0, 1, least({_BUNDLE_ROWS}, count - 1 - (_bundle - 1) * {_BUNDLE_ROWS})) AS _copies"
+    return bundles.selectExpr(*rows.columns, "_bundle", copies)
+
+
+def restore_copies(bundles: DataFrame) -> DataFrame:
+    """Undo ``merge_copies``."""
+    return bundles.withColumn("_copies", F.expr("explode(array_repeat(true, int(_copies)))")).drop(*BUNDLE_COLUMNS)
 
 
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str, spread: bool) -> DataFrame:

@@ -14,3 +14,11 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     """
     columns = (f"greatest({column}, {column}) AS {column}" if column in keys else column for column in table.columns)
     return rows.join(table.selectExpr(*columns), list(keys), how)
+
+
+def lookup_nullable(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` for a key that is often null. Such rows match nothing, so they go by their first column."""
+    scattered = rows.selectExpr("*", f"if({key} IS NULL, hash({rows.columns[0]}), 0) AS _scatter")
+    # A constant would be folded into a filter, and the shuffle would go by the key alone again.
+    fixed = table.selectExpr("*", f"int({key} ^ {key}) AS _scatter")
+    return lookup(scattered, fixed, key, "_scatter", how="left").drop("_scatter")

@@ -1,7 +1,7 @@
 """Row numbers and running totals over a whole table, without passing it through one task.
 
-The table is cut into pieces and stored, so that the pieces stay the same when a task is run again. Only a summary
-with one row per piece is collected; it tells each piece where its numbers start.
+The table is cut into pieces that stay the same when a task is run again. Their number follows the shuffle partitions.
+Only a summary with one row per piece is gathered; it tells each piece where its numbers start.
 """
 
 from __future__ import annotations
@@ -19,27 +19,43 @@ from tillhouse.storage.scratch import stage
 # A summary row takes at most 200 bytes. Beyond this many pieces the summary is left to Spark to join.
 MAX_BROADCAST_PIECES = 1_000_000
 
+# Several buckets to a partition even out the partitions.
+_BUCKETS_PER_PARTITION = 16
 
-def number_stored_rows(stored: DataFrame, name: str, order: Sequence[str] = (), first: int = 1) -> DataFrame:
-    """Number rows just read from Parquet without gaps, by their file and their place in it, and so without a sort.
 
-    If the files were written sorted by the ``order`` expressions, which must not be null, the numbers ascend with them.
+def number_rows(rows: DataFrame, name: str, order: Sequence[str], first: int = 1) -> DataFrame:
+    """Number rows from ``first`` without gaps, ascending by the ``order`` expressions, which must not be null.
+
+    The sorted rows are stored, a file per shuffle partition, and numbered by their file and their place in it.
     """
-    placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _place")
+    stored = stage(rows.orderBy(*map(F.expr, order)))
+    placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _place")
     if len(stored.inputFiles()) <= 1:
         return placed.selectExpr(f"{first} + _place AS {name}", *stored.columns)
-    least = F.expr(f"min(struct({', '.join(order)}))") if order else F.lit(0)
-    summary = placed.groupBy("_file").agg(F.count("*").alias("rows"), least.alias("least")).collect()
-    files = sorted(summary, key=lambda file: file.least)
+    least = F.expr(f"min(struct({', '.join(order)})) AS least")
+    files = sorted(placed.groupBy("_file").agg(F.count("*").alias("rows"), least).collect(), key=lambda row: row.least)
     starts = list(accumulate((file.rows for file in files), initial=first))[:-1]
     table = pa.table({"_file": [file["_file"] for file in files], "_start": starts})
     offsets = stored.sparkSession.createDataFrame(table, "_file string, _start bigint")
     return _join_summary(placed, offsets, len(files)).selectExpr(f"_start + _place AS {name}", *stored.columns)
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[str], first: int = 1) -> DataFrame:
-    """Number rows from ``first`` without gaps, ascending by the ``order`` expressions."""
-    return number_stored_rows(stage(rows.orderBy(*map(F.expr, order))), name, order, first)
+def number_in_buckets(rows: DataFrame, name: str, counted: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number the rows for which ``counted`` holds from 1 without gaps, in one query and without storing them.
+
+    Rows with equal ``keys`` share a bucket, of which there are a few per shuffle partition, and come out of it in
+    ``order``. That must tell the counted rows apart, so that a repeated task gives the same numbers. The one shuffle
+    is read twice: to count each bucket, and to number its rows after those of the buckets before it.
+    """
+    buckets = _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.selectExpr("*", f"pmod(hash({', '.join(keys)}), {buckets}) AS _bucket").repartition("_bucket")
+    # Spark reuses a shuffle only if both readers need the same columns, so the buckets are ordered by all of them.
+    lot = F.min(F.xxhash64(*rows.columns)).alias("lot")
+    sizes = dealt.groupBy("_bucket").agg(F.expr(f"count_if({counted}) AS size"), lot)
+    starts = sizes.selectExpr("_bucket", "sum(size) OVER (ORDER BY lot, _bucket) - size AS _start")
+    so_far = f"count_if({counted}) OVER (PARTITION BY _bucket ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
+    placed = _join_summary(dealt.selectExpr("*", f"{so_far} AS _place"), starts, buckets)
+    return placed.selectExpr(f"if({counted}, _start + _place, NULL) AS {name}", *rows.columns)
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, str]) -> DataFrame:

@@ -8,92 +8,102 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse import model
 from tillhouse.functions.money import TOTAL_AMOUNT
-from tillhouse.layers import Layers, Warehouse, open_layers
+from tillhouse.layers import Extracts, Layers, Warehouse, open_layers
 from tillhouse.model import (
-    DEFAULT_AS_OF,
+    DATE,
     DIMENSIONS,
+    EMPLOYEE,
     FACTS,
     GOLD,
     GOLD_INPUTS,
     GOLD_TABLES,
     KEY_COLUMNS,
+    SILVER,
+    SILVER_INPUTS,
     Channel,
     Dimension,
 )
 from tillhouse.operators.dedup import has_hot_key
-from tillhouse.operators.numbering import number_rows, number_stored_rows
+from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.stacking import literal_rows, stack
 from tillhouse.plans.runner import JobThreads, load_tables, logging_failure
-from tillhouse.plans.silver import stored_silver
+from tillhouse.plans.silver import load_silver
 from tillhouse.quality.integrity import require_integrity
-from tillhouse.storage.scratch import ScratchFolder
-from tillhouse.storage.tables import read_quarantine, read_table, write_table
 from tillhouse.transforms import gold
+from tillhouse.transforms.silver import with_tenure
 
 # The name under which a refusal to publish appears in the log.
 PUBLISH_STEP = "integrity_checks"
 
-# Enough for most months to get a partition of their own, which Spark then splits or merges into even files.
-_MONTH_PARTITIONS = 256
-# A hot receipt makes its month hot too, so the months are then cut up from the start.
-_HOT_MONTH_SHARDS = 8
+# Every month of a fact gets one more file per this many lines of all months. A month with a third of the lines then
+# has files of eight million rows, and one of twenty-four even months has files of a million.
+LINES_PER_SHARD = 24_000_000
 
 
-def load_gold(source: Layers, target: Warehouse, tables: Iterable[str] = GOLD_TABLES) -> None:
-    """Publish a new gold release in ``target`` from the silver tables of ``source``.
+def load_gold(
+    source: Layers, target: Warehouse, tables: Iterable[str] = GOLD_TABLES, as_of: date | None = None
+) -> None:
+    """Publish a new gold release in ``target``, with ``tables`` built from the silver tables of ``source``.
 
-    The release holds ``tables``, the dimensions whose keys they need, and every table of the release before it:
-    keys are given out afresh, so no old fact could be kept beside a new dimension. If a table fails, or the release
-    has repeated keys, repeated grains or orphans, the previous release stays published.
+    All other tables are carried over without being copied, unless the release would then not hold together: a fact
+    is built again if one of its dimensions has other keys now, and a dimension if a new fact needs it and it is
+    missing or, for dates, lacks a day. Tenure is measured at ``as_of``, by default the source's. If a table fails, or
+    the release has repeated keys, repeated grains or orphans, the previous release stays published.
     """
+    wanted = set(tables)
+    if unknown := wanted - set(GOLD_TABLES):
+        raise ValueError(f"No such gold tables: {', '.join(sorted(unknown))}")
     target.create()
-    attempt = target.log(GOLD).start_load("load_gold")
-    needs = _build_order({*tables, *target.table_names(GOLD)})
-    with target.new_release() as draft, JobThreads(target.spark) as threads:
-        is_hot = {fact: threads.submit(_has_hot_receipt, FACTS[fact], source) for fact in FACTS if fact in needs}
+    attempt, previous = target.log(GOLD).start_load("load_gold"), Warehouse(target.root)
+    carried = set(previous.table_names(GOLD)) - wanted
+    # A date key is computed, so no fact needs dim_date.
+    wanted |= {each.table for fact in wanted & set(FACTS) for each in FACTS[fact].dimensions if each != DATE} - carried
+    as_of = (as_of or source.as_of) if EMPLOYEE.table in wanted else None
 
-        def load(table: str) -> dict[str, int]:
-            if table in FACTS:
-                return _write_fact(FACTS[table], source, draft, spread=is_hot[table].result())
-            return draft.write(GOLD, table, _keyed_members(DIMENSIONS[table], source))
+    with target.new_release(as_of) as draft, JobThreads(target.spark) as threads:
+        plans = {fact: threads.submit(_choose_plan, FACTS[fact], source) for fact in FACTS if fact in wanted}
 
-        load_tables(target.spark, attempt, needs, load)
+        def load(table: str) -> dict[str, int]:
+            if table in DIMENSIONS:
+                return draft.write(GOLD, table, _keyed_members(DIMENSIONS[table], source, as_of))
+            rows = gold.fact_rows(FACTS[table], source.silver, draft.resolve, *plans[table].result())
+            return draft.write(GOLD, table, rows, partition_by=["month"])
+
+        def load_all(names: Iterable[str]) -> None:
+            load_tables(target.spark, attempt, dict.fromkeys(names, ()), load)
+
+        load_all(table for table in DIMENSIONS if table in wanted)
+        for fact in carried & set(FACTS):
+            if any(_has_other_keys(each, previous, draft) for each in FACTS[fact].dimensions if each.table in wanted):
+                plans[fact] = threads.submit(_choose_plan, FACTS[fact], source)
+        if plans and DATE.table in carried and _lacks_days(previous, source):
+            load_all([DATE.table])
+        load_all(plans)
         with logging_failure(attempt, PUBLISH_STEP):
-            require_integrity(draft, needs)
+            require_integrity(draft, [*(table for table in draft.table_names(GOLD) if table in DIMENSIONS), *plans])
 
 
-def _build_order(tables: set[str]) -> dict[str, list[str]]:
-    """The tables to build with what each waits for. A date key is computed, so no fact needs ``dim_date``."""
-    unknown = tables - set(GOLD_TABLES)
-    if unknown:
-        raise ValueError(f"No such gold tables: {', '.join(sorted(unknown))}")
-    facts = [table for table in FACTS if table in tables]
-    looked_up = {dimension.table for fact in facts for dimension in FACTS[fact].dimensions if dimension != model.DATE}
-    dimensions = [table for table in DIMENSIONS if table in tables | looked_up]
-    return dict.fromkeys(dimensions, []) | dict.fromkeys(facts, dimensions)
+def _keyed_members(dimension: Dimension, source: Layers, as_of: date | None) -> DataFrame:
+    if dimension == DATE:
+        return gold.date_dimension(source.silver)
+    members = number_rows(gold.dimension_members(dimension, source.silver), dimension.key, gold.member_order(dimension))
+    return with_tenure(members, as_of) if dimension == EMPLOYEE else members
 
 
-def _keyed_members(dimension: Dimension, source: Layers) -> DataFrame:
-    if dimension == model.DATE:
-        return gold.date_dimension(source.silver)
-    return number_rows(gold.dimension_members(dimension, source.silver), dimension.key, gold.member_order(dimension))
+def _choose_plan(channel: Channel, source: Layers) -> tuple[bool, int]:
+    """Whether a receipt is too large for one task, and the number of files per month."""
+    lines = source.silver(channel.lines)
+    return has_hot_key(lines, [channel.receipt_id]), lines.count() // LINES_PER_SHARD + 1
 
 
-def _has_hot_receipt(channel: Channel, source: Layers) -> bool:
-    return has_hot_key(source.silver(channel.lines), [channel.receipt_id])
+def _has_other_keys(dimension: Dimension, previous: Warehouse, draft: Warehouse) -> bool:
+    both = stack([previous.member_keys(dimension), draft.member_keys(dimension)])
+    return not both.groupBy(*both.columns).count().where("count <> 2").isEmpty()
 
 
-def _write_fact(channel: Channel, source: Layers, draft: Warehouse, spread: bool) -> dict[str, int]:
-    """Sales are stored once without a surrogate key, since only then is it known how many each task holds."""
-    sales = gold.screen_sales(channel, source.silver, draft.resolve, spread)
-    shards = sales.selectExpr("*", f"pmod(hash({channel.line_number}), {_HOT_MONTH_SHARDS if spread else 1}) AS shard")
-    with ScratchFolder(draft.spark) as scratch:
-        unnumbered = scratch / channel.fact
-        write_table(shards.hint("rebalance", _MONTH_PARTITIONS, "month", "shard").drop("shard"), unnumbered)
-        rows = stack([number_stored_rows(read_table(unnumbered), channel.surrogate_key), read_quarantine(unnumbered)])
-        return draft.write(GOLD, channel.fact, rows, partition_by=["month"])
+def _lacks_days(previous: Warehouse, source: Layers) -> bool:
+    return not gold.date_dimension(source.silver).join(previous.dimension(DATE), DATE.key, "left_anti").isEmpty()
 
 
 def gold_summary(warehouse: Warehouse) -> DataFrame:
@@ -120,15 +130,18 @@ def gold_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def build_gold(source: Layers, warehouse: Warehouse) -> Warehouse:
+def build_gold(source: Layers, warehouse: Warehouse, as_of: date | None = None) -> Warehouse:
     """Publish all ten gold tables in ``warehouse``. Raw extracts are cleaned into silver tables first."""
-    load_gold(stored_silver(source, warehouse, GOLD_INPUTS), warehouse)
+    if isinstance(source, Extracts):
+        load_silver(source, warehouse, as_of, GOLD_INPUTS)
+        source = warehouse
+    load_gold(source, warehouse, as_of=as_of)
     return warehouse
 
 
-def gold_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def gold_load(spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None) -> DataFrame:
     """Rebuild and publish all eight dimensions and both facts, and summarise what was published."""
-    return gold_summary(build_gold(open_layers(spark, source), Warehouse.at(spark, target)))
+    return gold_summary(build_gold(open_layers(spark, source), Warehouse.at(spark, target), as_of))
 
 
 def gold_dim_date(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -162,7 +175,7 @@ def gold_dim_register(spark: SparkSession, source: str, target: str | None = Non
 
 
 def gold_dim_employee(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Clean the employees, derive their tenure at ``as_of`` and publish them as a dimension."""
     return _rebuilt_table(spark, source, target, "dim_employee", as_of)
@@ -184,12 +197,19 @@ def gold_fact_online_sales(spark: SparkSession, source: str, target: str | None
 
 
 def _rebuilt_table(
-    spark: SparkSession, source: str, target: str | None, table: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None, table: str, as_of: date | None = None
 ) -> DataFrame:
-    """From raw extracts, a dimension's own silver table is loaded too; beside other gold tables, all that they need."""
-    warehouse = Warehouse.at(spark, target)
-    own_input = [DIMENSIONS[table].silver_table] if table in DIMENSIONS and table != model.DATE.table else []
-    inputs = GOLD_INPUTS if warehouse.table_names(GOLD) else own_input
-    layers = open_layers(spark, source)
-    load_gold(stored_silver(layers, warehouse, inputs, as_of) if inputs else layers, warehouse, [table])
+    """A fact is built with its dimensions. From raw extracts, a dimension's silver table is replaced as well.
+
+    A target that holds all the silver inputs stays the one basis of its gold: the inputs concerned are replaced first.
+    """
+    layers, warehouse = open_layers(spark, source), Warehouse.at(spark, target)
+    tables = [table, *(each.table for each in FACTS[table].dimensions if each != DATE)] if table in FACTS else [table]
+    if isinstance(layers, Extracts):
+        as_of, is_staged = as_of or warehouse.as_of, set(GOLD_INPUTS) <= set(warehouse.table_names(SILVER))
+        if is_staged or len(SILVER_INPUTS[table]) == 1:
+            load_silver(layers, warehouse, as_of, {name for each in tables for name in SILVER_INPUTS[each]})
+            if is_staged or not set(FACTS) & set(warehouse.table_names(GOLD)):
+                layers = warehouse
+    load_gold(layers, warehouse, tables, as_of)
     return warehouse.table(GOLD, table).drop("month")

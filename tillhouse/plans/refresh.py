@@ -9,29 +9,70 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sums, total
 from tillhouse.layers import Extracts, Layers, Warehouse, open_layers
-from tillhouse.model import DEFAULT_AS_OF, LAYERS, RECEIPT_AMOUNTS
+from tillhouse.layers.warehouse import TableNotLoaded
+from tillhouse.model import DEFAULT_AS_OF, LAYERS, RECEIPT_AMOUNTS, SILVER_INPUTS
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.bronze import load_bronze
-from tillhouse.plans.gold import load_gold
+from tillhouse.plans.gold import gold_summary, load_gold
 from tillhouse.plans.silver import load_silver
+from tillhouse.sources.folder import ExtractFolder
+from tillhouse.sources.layouts import SOURCES
+from tillhouse.transforms.silver import SILVER_TABLES
 
 
-def refresh(spark: SparkSession, source: str, target: str | None, as_of: date) -> Warehouse:
+def refresh(spark: SparkSession, source: str, target: str | None, as_of: date | None = None) -> Warehouse:
+    """``load_layers`` from one folder to another."""
+    return load_layers(Extracts.at(spark, source).folder, Warehouse.at(spark, target), as_of)
+
+
+def load_layers(extracts: ExtractFolder, warehouse: Warehouse, as_of: date | None = None) -> Warehouse:
     """Load bronze, silver and gold in turn, each from what the one before wrote. Stops at the first failure."""
-    warehouse = Warehouse.at(spark, target)
-    load_bronze(Extracts.at(spark, source).folder, warehouse)
-    load_silver(warehouse, warehouse, as_of)
+    load_bronze(extracts, warehouse)
+    load_silver(warehouse, warehouse, as_of or date.today())
     load_gold(warehouse, warehouse)
     return warehouse
 
 
+def reload_source(extracts: ExtractFolder, warehouse: Warehouse, name: str, as_of: date | None = None) -> Warehouse:
+    """Stage one source again, and rebuild just the tables that depend on it or on a new ``as_of``."""
+    if name not in SOURCES:
+        raise ValueError(f"No such source: {name}")
+    if not warehouse.release():
+        raise TableNotLoaded(f"{warehouse.root.uri} needs a full refresh first")
+    is_new_day = as_of is not None and {warehouse.as_of, warehouse.release().as_of} != {as_of}
+    stale: set[str] = set()
+    for table, rule in SILVER_TABLES.items():
+        if table == name or stale.intersection(rule.needs) or (rule.takes_as_of and is_new_day):
+            stale.add(table)
+    load_bronze(extracts, warehouse, [name])
+    if stale:
+        load_silver(warehouse, warehouse, as_of, stale)
+    if gold_tables := [table for table, inputs in SILVER_INPUTS.items() if stale.intersection(inputs)]:
+        load_gold(warehouse, warehouse, gold_tables)
+    return warehouse
+
+
 def warehouse_full_refresh(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Refresh the whole warehouse, and report the published sales per channel and month."""
+    """Refresh the whole warehouse, and report the published sales per channel and month.
+
+    Tenure is measured at ``as_of``, by default the day of the load.
+    """
     return monthly_totals(refresh(spark, source, target, as_of))
 
 
+def warehouse_source_reload(
+    spark: SparkSession, source: str, target: str, source_name: str, as_of: date | None = None
+) -> DataFrame:
+    """Reload one of the twenty sources into a refreshed warehouse, and summarise the gold tables.
+
+    Tables that do not depend on the source are not touched, and without ``as_of`` the stored date is kept.
+    """
+    extracts, warehouse = Extracts.at(spark, source).folder, Warehouse.at(spark, target)
+    return gold_summary(reload_source(extracts, warehouse, source_name, as_of))
+
+
 def monthly_totals(layers: Layers) -> DataFrame:
     """Sales per channel and month. A receipt has one customer, so both distinct counts come from rolling up."""
     measures = [*sums("lines", "quantity"), *map(total, RECEIPT_AMOUNTS)]

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers import Extracts, Layers, Warehouse, open_layers
-from tillhouse.model import DEFAULT_AS_OF, SILVER
+from tillhouse.model import SILVER
 from tillhouse.operators.stacking import count_rows, stack
 from tillhouse.plans.bronze import load_bronze
 from tillhouse.plans.runner import load_tables
@@ -21,14 +21,14 @@ LOOKUP_TABLES = ("suppliers", "delivery_providers", "brands", "departments")
 def load_silver(
     source: Layers,
     target: Warehouse,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
     tables: Collection[str] = SILVER_TABLES,
     resume: bool = False,
 ) -> None:
     """Replace silver tables of ``target`` from the bronze tables of ``source``.
 
-    A table that is needed but not among ``tables`` is taken from ``source``. With ``resume``, the tables that the
-    log shows as finished in the most recent load are skipped.
+    A table that is needed but not among ``tables`` is taken from ``source``. Without ``as_of`` the target keeps its
+    own. With ``resume``, the tables that the log shows as finished in the most recent load are skipped.
     """
     unknown = set(tables) - set(SILVER_TABLES)
     if unknown:
@@ -41,6 +41,9 @@ def load_silver(
         return target.write(SILVER, table, clean_table(table, source.bronze(table), silver, as_of))
 
     target.create()
+    as_of = as_of or target.as_of
+    if any(SILVER_TABLES[table].takes_as_of for table in tables):
+        target.keep_as_of(as_of)
     log = target.log(SILVER)
     attempt = log.resume_load("load_silver") if resume else log.start_load("load_silver")
     needs = {table: rule.needs for table, rule in SILVER_TABLES.items() if table in tables}
@@ -55,15 +58,7 @@ def stored_bronze(source: Layers, warehouse: Warehouse) -> Layers:
     return warehouse
 
 
-def stored_silver(source: Layers, warehouse: Warehouse, tables: Collection[str], as_of: date = DEFAULT_AS_OF) -> Layers:
-    """Where stored silver tables can be read: in ``source`` or, once its raw extracts are cleaned, in ``warehouse``."""
-    if not isinstance(source, Extracts):
-        return source
-    load_silver(source, warehouse, as_of, tables)
-    return warehouse
-
-
-def silver_load(spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def silver_load(spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None) -> DataFrame:
     """Rebuild all nineteen silver tables, and account for every bronze row as inserted, quarantined or dropped.
 
     Raw extracts are staged as bronze tables first.
@@ -74,7 +69,7 @@ def silver_load(spark: SparkSession, source: str, target: str | None = None, as_
     return _row_accounts(staged, warehouse)
 
 
-def silver_resume(spark: SparkSession, source: str, target: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def silver_resume(spark: SparkSession, source: str, target: str, as_of: date | None = None) -> DataFrame:
     """Finish a silver load that failed, loading only the tables that its log does not show as done."""
     staged, warehouse = open_layers(spark, source), Warehouse.at(spark, target)
     load_silver(staged, warehouse, as_of, resume=True)
@@ -119,7 +114,7 @@ def silver_registers(spark: SparkSession, source: str, target: str | None = None
 
 
 def silver_employees(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Rebuild the employees: the current row of each, with a standard gender and their tenure at ``as_of``."""
     return _rebuild(spark, source, target, "employees", as_of=as_of).silver("employees")
@@ -183,7 +178,7 @@ def _row_accounts(staged: Layers, warehouse: Warehouse) -> DataFrame:
 
 
 def _rebuild(
-    spark: SparkSession, source: str, target: str | None, *tables: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None, *tables: str, as_of: date | None = None
 ) -> Warehouse:
     warehouse = Warehouse.at(spark, target)
     load_silver(open_layers(spark, source), warehouse, as_of, tables)

@@ -14,11 +14,10 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.stacking import stack
 from tillhouse.reports.products import cheapest_offers
 from tillhouse.transforms.gold import sum_sales
+from tillhouse.transforms.silver import LATEST_COUNT
 
 DEMAND_DAYS = 28
 
-# Of a shelf's counts, the first in this order is the one in force.
-_LATEST_COUNT = ("last_updated DESC NULLS LAST", "inventory_id DESC", "stock_level")
 _SHELF_IDS = ("product_id", "store_id")
 _SHELF_KEYS = ("product_key", "store_key")
 
@@ -95,7 +94,7 @@ def delivery_sla_scorecard(spark: SparkSession, source: str) -> DataFrame:
 def inventory_reorder_list(spark: SparkSession, source: str) -> DataFrame:
     """List the shelves whose latest count is below the reorder level, with recent demand and the cheapest supplier."""
     layers = open_layers(spark, source)
-    low = first_per_key(layers.silver("inventory"), _SHELF_IDS, _LATEST_COUNT).where("reorder_flag = 1")
+    low = first_per_key(layers.silver("inventory"), _SHELF_IDS, LATEST_COUNT).where("reorder_flag = 1")
     counted = _with_shelf_keys(layers, low).selectExpr(*_SHELF_IDS, *_SHELF_KEYS, "date(last_updated) AS count_date")
     demand = (
         lookup(layers.fact(IN_STORE), counted, *_SHELF_KEYS)
@@ -125,7 +124,7 @@ def sales_at_low_stock(spark: SparkSession, source: str) -> DataFrame:
     shelf = ", ".join(_SHELF_KEYS)
     measures = [*sums("lines", "quantity"), total("net_amount")]
     timed_counts = layers.silver("inventory").where("last_updated IS NOT NULL")
-    counts = _with_shelf_keys(layers, first_per_key(timed_counts, [*_SHELF_IDS, "last_updated"], _LATEST_COUNT))
+    counts = _with_shelf_keys(layers, first_per_key(timed_counts, [*_SHELF_IDS, "last_updated"], LATEST_COUNT))
     sales = _sales_per_moment(layers, counts.select(*_SHELF_KEYS).distinct())
     events = stack([sales, counts.selectExpr(*_SHELF_KEYS, "last_updated AS time", "reorder_flag")])
     same_day = f"last(reorder_flag, true) OVER (PARTITION BY {shelf}, day ORDER BY time) AS flag"

@@ -10,13 +10,13 @@ from tillhouse.functions.times import DAY_NAMES, month_index
 from tillhouse.layers import open_layers
 from tillhouse.model import CUSTOMER, EMPLOYEE, IN_STORE, ONLINE, PRODUCT, PROMOTION, RECEIPT_AMOUNTS, STORE, WAREHOUSE
 from tillhouse.storage.scratch import target_or_scratch
-from tillhouse.storage.tables import replace_table
+from tillhouse.storage.tables import export_table
 
 REPORTED_STATUSES = ("Delivered", "Shipped", "Pending", "Cancelled")
 
 
 def dashboard_sales_extract(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Export both stars as one flat table of sale lines, under ``<target>/exports``, for a dashboard tool."""
+    """Export both stars as one flat table of sale lines to ``<target>/exports/dashboard_sales``, for a dashboard."""
     layers = open_layers(spark, source)
     attributes = {
         CUSTOMER: ("customer_id", "loyalty_level"),
@@ -44,7 +44,7 @@ def dashboard_sales_extract(spark: SparkSession, source: str, target: str | None
         "discount_amount",
         "net_sales_amount",
     )
-    return replace_table(extract, target_or_scratch(spark, target) / "exports" / "dashboard_sales")
+    return export_table(extract, target_or_scratch(spark, target) / "exports", "dashboard_sales")
 
 
 def store_sales_rollup(spark: SparkSession, source: str) -> DataFrame:

@@ -46,8 +46,11 @@ def accepted_folder(folder: Location) -> Location:
 
 def read_table(folder: Location) -> DataFrame:
     """The accepted rows written to ``folder``."""
-    columns = [field for field in _stored_schema(folder) if not is_evidence(field.name)]
-    return _read(accepted_folder(folder), StructType(columns))
+    return _read(accepted_folder(folder), table_schema(folder))
+
+
+def table_schema(folder: Location) -> StructType:
+    return StructType([field for field in _stored_schema(folder) if not is_evidence(field.name)])
 
 
 def read_quarantine(folder: Location) -> DataFrame:
@@ -62,6 +65,21 @@ def replace_table(rows: DataFrame, folder: Location, partition_by: Sequence[str]
     return read_table(version)
 
 
+def export_table(rows: DataFrame, folder: Location, name: str) -> DataFrame:
+    """Make ``folder/name`` a plain Parquet folder with just these rows, for tools that know only a path.
+
+    The rows are written aside first, so a failed export leaves the previous one in place. That one is then kept under
+    ``_history``, which Parquet readers pass over.
+    """
+    current, history = folder / name, folder / "_history" / name
+    with Versions(history).publishing() as version:
+        rows.write.parquet((version / "new").uri)
+        if current.exists():
+            current.move_to(version / "replaced")
+        (version / "new").move_to(current)
+    return _read(current, rows.schema)
+
+
 def _stored_schema(folder: Location) -> StructType:
     return StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import sums, total
 from tillhouse.functions.times import date_key, day_name, month_name, month_of, week_of_year
 from tillhouse.model import CHANNELS, EMPLOYEE, LINE_DIMENSIONS, NO_PROMOTION_ID, PROMOTION, Channel, Dimension
-from tillhouse.operators.dedup import first_per_key, mark_first, merge_copies
+from tillhouse.operators.dedup import BUNDLE_COLUMNS, first_per_key, mark_first, merge_copies, restore_copies
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.numbering import number_in_buckets
 from tillhouse.operators.screening import REASON, screen
 from tillhouse.operators.stacking import literal_rows, stack
 
@@ -25,8 +26,6 @@ KeyResolver = Callable[[DataFrame, Dimension], DataFrame]
 # Of the lines that share a grain, the first in this order is the sale: the least one of the latest extract.
 _LINE_PRECEDENCE = ("-unix_date(extract_date)", "product_id", "promotion_id", "quantity", "unit_price")
 
-COPIES = "reject_copies"
-
 
 def date_dimension(silver: SilverTables) -> DataFrame:
     """The calendar attributes of every day on which either channel has a receipt."""
@@ -107,17 +106,27 @@ def screen_sales(channel: Channel, silver: SilverTables, resolve: KeyResolver, s
     """All candidates for a channel's fact, with those that ``current_lines`` would discard marked for quarantine.
 
     Usually the one shuffle that brings lines to their header also brings the repeats of a line together. ``spread``
-    is for a receipt that is too large for that. Identical lines are then merged before anything is shuffled, and a
-    quarantined row stands for as many as its ``reject_copies`` says.
+    is for a receipt that is too large for that; identical lines then travel, and are returned, in bundles.
     """
-    lines = silver(channel.lines)
-    counted = merge_copies(lines, COPIES) if spread else lines.selectExpr("*", f"1L AS {COPIES}")
+    lines, bundle = (merge_copies(silver(channel.lines)), BUNDLE_COLUMNS) if spread else (silver(channel.lines), ())
     headers = resolve_headers(channel, silver(channel.headers), resolve)
-    sales = join_headers(channel, resolve_lines(channel, counted, resolve, COPIES), headers)
+    sales = join_headers(channel, resolve_lines(channel, lines, resolve, *bundle), headers)
     grain = [channel.line_number, channel.receipt_number]
-    marked = mark_first(sales, grain, [*_LINE_PRECEDENCE, COPIES], "is_current", spread)
+    marked = mark_first(sales, grain, [*_LINE_PRECEDENCE, *bundle], "is_current", spread)
     screened = screen(marked, required=[], faults={"repeated_grain": "NOT is_current"})
-    return screened.selectExpr(*channel.fact_columns, "month", REASON, COPIES)
+    return screened.selectExpr(*channel.fact_columns, "sale_time", "month", REASON, *bundle)
+
+
+def fact_rows(channel: Channel, silver: SilverTables, resolve: KeyResolver, spread: bool, shards: int) -> DataFrame:
+    """The numbered rows of a fact and its quarantined ones, with each month dealt into ``shards`` for writing.
+
+    ``spread`` and ``shards`` choose a plan. Apart from the order of the numbers, the rows are the same under any.
+    """
+    sales = screen_sales(channel, silver, resolve, spread)
+    shard = f"pmod(hash({', '.join(sales.columns)}), {shards})"
+    order = ["date_key", channel.line_number, channel.receipt_number]
+    numbered = number_in_buckets(sales, channel.surrogate_key, f"{REASON} IS NULL", ["month", shard], order)
+    return restore_copies(numbered) if spread else numbered
 
 
 def of_current_line(column: str) -> str:

@@ -28,6 +28,9 @@ from tillhouse.operators.screening import REASON, screen
 REORDER_LEVEL = 50
 SERVICE_LEVEL_DAYS = 7
 
+# Of a shelf's counts, the first in this order is the one in force.
+LATEST_COUNT = ("last_updated DESC NULLS LAST", "inventory_id DESC", "stock_level")
+
 
 def clean_named_list(bronze: DataFrame) -> DataFrame:
     """Clean a table that holds an id, a name and optional further text, such as brands or warehouses."""
@@ -56,7 +59,7 @@ def standardise_customers(rows: DataFrame) -> DataFrame:
 
 
 def clean_employees(bronze: DataFrame, as_of: date) -> DataFrame:
-    """Tenure is the difference of calendar years, not the number of completed ones."""
+    """The current row of each employee; one without a name is quarantined."""
     employees = current_rows(bronze, "employee_id").selectExpr(
         "employee_id",
         *trimmed("name"),
@@ -65,7 +68,12 @@ def clean_employees(bronze: DataFrame, as_of: date) -> DataFrame:
         "store_id",
         f"{read_date('hire_date')} AS hire_date",
     )
-    return screen(employees.selectExpr("*", f"{as_of.year} - year(hire_date) AS tenure_years"), required=["name"])
+    return screen(with_tenure(employees, as_of), required=["name"])
+
+
+def with_tenure(employees: DataFrame, as_of: date) -> DataFrame:
+    """Tenure is the difference of calendar years, not the number of completed ones."""
+    return employees.withColumn("tenure_years", F.expr(f"{as_of.year} - year(hire_date)"))
 
 
 def clean_stores(bronze: DataFrame) -> DataFrame:
