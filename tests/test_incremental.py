@@ -9,10 +9,11 @@ from decimal import Decimal
 import pytest
 
 from tests.odd_rows import odd_tables
+from tests.small_chain import FIRST_DAY, LATER_DAY, customer, header, line, product, small_tables
 from tests.support import assert_same, rows_of, specified, write_extracts
 from tillhouse.jobs import find_jobs
 from tillhouse.layers import Extracts
-from tillhouse.plans.incremental import StoreSalesFact, customer_dim_upsert
+from tillhouse.plans.incremental import StoreSalesFact, customer_dim_upsert, fact_store_sales_incremental
 from tillhouse.storage.files import Location
 from tillhouse.streaming.orders import stream_csv_ingest
 from tillhouse.streaming.stock import stream_reorder_alerts
@@ -88,6 +89,34 @@ def test_the_incremental_fact_ends_with_the_rows_and_keys_of_a_full_load(spark,
     assert_same(fact.read(), specified(extracts, "unnumbered_store_fact"))
 
 
+def test_later_runs_of_the_incremental_fact_lose_no_sale(spark, tmp_path):
+    def run(batch_starts, **tables):
+        source = write_extracts(tmp_path / "in", **tables)
+        fact_store_sales_incremental(spark, source, str(tmp_path / "out"), batch_starts)
+        fact = StoreSalesFact(Location(spark, str(tmp_path / "out")), dimensions=None).read()
+        renumbered = ["customer_key", "product_key"]
+        assert_same(fact.drop(*renumbered), specified(source, "unnumbered_store_fact").drop(renumbered))
+        return {line_no: keys for line_no, *keys in rows_of(fact, "transaction_line_no", *renumbered)}
+
+    first = run([], **small_tables())
+    # More rows for a day that is already loaded, a new customer, and a line whose product is not known yet.
+    second = run(
+        [],
+        customers=[customer(1)],
+        pos_transactions=[header("T5", 10, 1, "2024-02-20 10:00:00", FIRST_DAY)],
+        transaction_items=[line(6, "T5", 10, 1, "10.00"), line(7, "T5", 2, 1, "1.00", day=LATER_DAY)],
+    )
+    assert second == first | {6: [3, 1]}
+    # The product arrives, a discount is corrected, a customer loses their name and a batch start is added.
+    third = run(
+        [LATER_DAY],
+        products=[product(2, LATER_DAY)],
+        promotions=[(5, "A tenth off", Decimal(10), None, None, LATER_DAY)],
+        customers=[(10, None, None, None, None, None, None, LATER_DAY)],
+    )
+    assert third == {2: [2, 1], 3: [2, 2], 6: [3, 1], 7: [3, 3]}
+
+
 def test_customers_keep_their_keys_over_later_runs(spark, tmp_path):
     def run(day, batch_starts, *customers):
         rows = [(customer_id, name, "Birch", None, None, None, None, day) for customer_id, name in customers]

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
-from tillhouse.layers import Extracts, Layers, Warehouse, open_layers
-from tillhouse.model import CUSTOMER, DATE, GOLD, IN_STORE, PROMOTION
+from tillhouse.layers import Extracts, Layers, open_layers
+from tillhouse.model import CUSTOMER, DATE, IN_STORE, PROMOTION, Dimension
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.screening import accepted
 from tillhouse.operators.stacking import stack
-from tillhouse.plans.gold import load_gold
+from tillhouse.plans.runner import JobThreads
 from tillhouse.sources.layouts import extract_columns
 from tillhouse.storage.batches import DELETED, DerivedTable, MergedTable
 from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import target_or_scratch
 from tillhouse.storage.tables import replace_table
+from tillhouse.storage.versions import read_note, write_note
 from tillhouse.transforms import gold
 from tillhouse.transforms.history import customer_versions
 from tillhouse.transforms.silver import clean_pos_transactions, clean_transaction_items, with_canonical_transaction_id
@@ -71,28 +73,120 @@ class CustomerDimension(MergedTable):
         self.merge(self.last_batch_no() + 1, changes)
 
 
+class StableDimensions:
+    """The dimensions of the store fact, in which a member keeps its key for good, even while it is out of silver.
+
+    Making this object merges the current members of ``source`` into them. Each row tells in ``restated_in`` the last
+    merge that changed what it means for a sale: it came or went, or its discount changed.
+    """
+
+    def __init__(self, root: Location, source: Layers):
+        self._folder = root / INCREMENTAL / "members"
+        with JobThreads(root.spark) as threads:
+            merges = {each: threads.submit(self._merge, each, source) for each in IN_STORE.dimensions if each != DATE}
+        self._tables = {dimension: merge.result() for dimension, merge in merges.items()}
+
+    def merges(self) -> dict[str, int]:
+        """The number of each dimension's latest merge."""
+        return {dimension.table: table.last_batch_no() for dimension, table in self._tables.items()}
+
+    def restated_since(self, merges: Mapping[str, int]) -> Iterator[DataFrame]:
+        """Per dimension that has been merged since, the ids of the members whose sales must be worked out anew."""
+        for dimension, table in self._tables.items():
+            if table.last_batch_no() > (seen := merges.get(dimension.table, -1)):
+                yield table.read().where(f"restated_in > {seen}").select(dimension.business_key)
+
+    def dimension(self, dimension: Dimension) -> DataFrame:
+        return self._tables[dimension].read().where("is_member").drop("is_member", "restated_in")
+
+    def resolve(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
+        keys = self.dimension(dimension).select(dimension.business_key, dimension.key)
+        return lookup(rows, keys, dimension.business_key)
+
+    def _merge(self, dimension: Dimension, source: Layers) -> MergedTable:
+        members = gold.dimension_members(dimension, source.silver)
+        key, member_id = dimension.key, dimension.business_key
+        columns = ", ".join(map(" ".join, members.dtypes))
+        schema = f"{key} bigint, {columns}, is_member boolean, restated_in int"
+        table = MergedTable(self._folder / dimension.table, [member_id], schema)
+        merge_no, row = table.last_batch_no() + 1, f"struct({', '.join(members.columns)})"
+
+        held = table.read().selectExpr(member_id, key, "restated_in", f"if(is_member, {row}, NULL) AS held")
+        sent = members.selectExpr(member_id, f"{row} AS sent")
+        changed = sent.join(held, member_id, "full").where("NOT sent <=> held")
+        next_key = held.selectExpr(f"coalesce(max({key}), 0) + 1").first()[0] if merge_no else 1
+        numbered = number_rows(changed, "new_key", [f"{key} IS NOT NULL", *gold.member_order(dimension)], next_key)
+        effect = "discount_percent" if dimension == PROMOTION else member_id
+        changes = numbered.selectExpr(
+            f"coalesce({key}, new_key) AS {key}",
+            *(column if column == member_id else f"sent.{column}" for column in members.columns),
+            "sent IS NOT NULL AS is_member",
+            f"if(sent.{effect} <=> held.{effect}, restated_in, {merge_no}) AS restated_in",
+            f"false AS {DELETED}",
+        )
+        if not changes.isEmpty():
+            table.merge(merge_no, changes)
+        return table
+
+
 class StoreSalesFact(DerivedTable):
     """The store sales fact, without its surrogate key, kept up to date receipt by receipt.
 
-    Lines wait in the journal until their header comes. A corrected line replaces its row, and a corrected header
-    moves or removes the rows of its receipt. Keys are those of the gold dimensions in ``dimensions``.
+    The journal keeps every raw line and header, so a line waits there for its header, its product or anything else
+    that it lacks. A corrected line replaces its row, and a corrected header moves or removes the rows of its receipt.
     """
 
-    def __init__(self, root: Location, dimensions: Layers):
-        super().__init__(root / INCREMENTAL / IN_STORE.fact, ["transaction_number"], _STORE_SALES_SCHEMA, self._sales)
+    def __init__(self, root: Location, dimensions: Layers | StableDimensions):
+        super().__init__(root / INCREMENTAL / "store_sales", ["transaction_number"], _STORE_SALES_SCHEMA, self._sales)
         self._dimensions = dimensions
 
     def add(self, headers: DataFrame, lines: DataFrame, batch_no: int) -> None:
         """Apply a batch of bronze headers and lines."""
-        priced = accepted(clean_transaction_items(lines, self._dimensions.dimension(PROMOTION)))
-        header_events = with_canonical_transaction_id(headers).withColumnRenamed("transaction_id", "transaction_number")
-        self.apply(stack([gold.resolve_lines(IN_STORE, priced, self._dimensions.resolve), header_events]), batch_no)
+        self.apply(_events(headers, lines), batch_no)
+
+    def catch_up(self, headers: DataFrame, lines: DataFrame, batch_ends: Sequence[date]) -> Iterator[DataFrame]:
+        """Take in what is new in all bronze headers and lines, and give the fact after each batch of extract days.
+
+        Extracts only ever gain rows, so a day is applied whenever it has more than when it was last applied. Rows that
+        come twice that way change nothing. Restated members are taken in with the last batch, which has no end.
+        """
+        events, progress = _events(headers, lines), {"days": {}, "merges": {}} | read_note(self.folder / "progress")
+        if not self._journal.has_batch(0):
+            progress["merges"] = self._dimensions.merges()
+        sizes = {str(day): rows for day, rows in events.groupBy("extract_date").count().collect()}
+        for end in [*batch_ends, None]:
+            days = [day for day in sizes if end is None or day < str(end)]
+            grown = [day for day in days if sizes[day] != progress["days"].get(day, {}).get("rows")]
+            parts = [events.where(F.col("extract_date").isin(*map(date.fromisoformat, grown)))] if grown else []
+            if end is None:
+                parts += self._receipts_naming(self._dimensions.restated_since(progress["merges"]), events)
+                progress["merges"] = self._dimensions.merges()
+            if parts:
+                applied_in = self.apply_next(stack([events.limit(0), *parts]))
+                progress["days"] |= {day: {"rows": sizes[day], "applied_in": applied_in} for day in grown}
+            write_note(self.folder / "progress", progress)
+            through = max((progress["days"][day]["applied_in"] for day in days), default=-1)
+            yield self.read(through) if end else self.read()
+
+    def _receipts_naming(self, restated: Iterator[DataFrame], events: DataFrame) -> Iterator[DataFrame]:
+        """Events that only name a receipt. The range of the ids is pushed down, and new ids miss most files."""
+        for ids in restated:
+            (column,) = ids.columns
+            low, high = ids.agg(F.min(column), F.max(column)).first()
+            if low is not None:
+                named = self._journal.all_rows(events.schema).where(F.col(column).between(low, high))
+                yield lookup(named, ids, column, how="left_semi").select(*self.keys).distinct()
 
     def _sales(self, events: DataFrame) -> DataFrame:
-        raw = events.where("transaction_line_no IS NULL").withColumnRenamed("transaction_number", "transaction_id")
-        headers = accepted(clean_pos_transactions(raw.selectExpr(*extract_columns(IN_STORE.headers))))
-        lines = gold.current_lines(events.where("transaction_line_no IS NOT NULL"), *IN_STORE.grain)
-        return gold.join_headers(IN_STORE, lines, gold.resolve_headers(IN_STORE, headers, self._dimensions.resolve))
+        def raw(table: str) -> DataFrame:
+            rows = events.where(f"origin = '{table}'").withColumnRenamed("transaction_number", "transaction_id")
+            return rows.select(*extract_columns(table))
+
+        resolve = self._dimensions.resolve
+        priced = accepted(clean_transaction_items(raw(IN_STORE.lines), self._dimensions.dimension(PROMOTION)))
+        lines = gold.current_lines(gold.resolve_lines(IN_STORE, priced, resolve), *IN_STORE.grain)
+        headers = accepted(clean_pos_transactions(raw(IN_STORE.headers)))
+        return gold.join_headers(IN_STORE, lines, gold.resolve_headers(IN_STORE, headers, resolve))
 
 
 def customer_dim_upsert(
@@ -119,17 +213,13 @@ def fact_store_sales_incremental(
 ) -> DataFrame:
     """Load the store sales fact one batch of extract days at a time, and report its daily totals after each batch.
 
-    The dimensions are built once, from all extracts. Batches that ``target`` already holds are skipped; to take in
-    later extracts, add their first day to the starts.
+    A later run on the same ``target`` takes in whatever has arrived since, for any day, and new or changed members of
+    the dimensions. The fact then holds the same sales as a full load, under keys that never change.
     """
     extracts, root = Extracts.at(spark, source), target_or_scratch(spark, target)
-    dimensions = Warehouse(root / INCREMENTAL / "dimensions")
-    if not dimensions.table_names(GOLD):
-        load_gold(extracts, dimensions, [each.table for each in IN_STORE.dimensions if each != DATE])
-    fact, states = StoreSalesFact(root, dimensions), []
-    for batch_no, batch in _batches(extracts, batch_starts):
-        fact.add(batch.bronze(IN_STORE.headers), batch.bronze(IN_STORE.lines), batch_no)
-        states.append(fact.read(through=batch_no).selectExpr(f"{batch_no} AS batch_no", "*"))
+    fact = StoreSalesFact(root, StableDimensions(root, extracts))
+    facts = fact.catch_up(extracts.bronze(IN_STORE.headers), extracts.bronze(IN_STORE.lines), batch_starts)
+    states = [rows.selectExpr(f"{batch_no} AS batch_no", "*") for batch_no, rows in enumerate(facts, start=1)]
     days = stack(states).groupBy("batch_no", "date_key")
     return days.agg(
         F.count("*").alias("lines"),
@@ -139,6 +229,12 @@ def fact_store_sales_incremental(
     )
 
 
+def _events(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    tables = {IN_STORE.headers: headers, IN_STORE.lines: lines}
+    events = stack(rows.withColumn("origin", F.lit(table)) for table, rows in tables.items())
+    return with_canonical_transaction_id(events).withColumnRenamed("transaction_id", "transaction_number")
+
+
 def _batches(extracts: Extracts, starts: Sequence[date]) -> Iterator[tuple[int, Extracts]]:
     for batch_no, (since, before) in enumerate(zip([None, *starts], [*starts, None], strict=True), start=1):
         yield batch_no, extracts.between(since, before)
