@@ -18,6 +18,7 @@ from tillhouse.models.forecast import department_demand_forecast, forecast_weeks
 from tillhouse.models.recommendations import BASE_PURCHASES, product_recommendations, recommend
 from tillhouse.models.segments import customer_segments
 from tillhouse.operators.stacking import literal_rows
+from tillhouse.specification import specification
 
 MODELS = find_jobs("models")
 
@@ -109,16 +110,57 @@ def test_the_forecast_beats_the_recent_mean(spark):
 
 
 def test_the_forecast_repeats_last_year_at_the_new_level_and_ignores_freaks_and_the_future(spark):
-    special = {-50: 30, -49: 10**9}
-    seasoned = [(1, week, special.get(week, 20 if week >= -20 else 10)) for week in range(-80, 0)]
+    def units(department, week):
+        return 10**9 if (department, week) == (1, -49) else 30 if week == -50 else 20 if week >= -20 else 10
+
+    seasoned = [(department, week, units(department, week)) for department in (1, 4, 5) for week in range(-80, 0)]
     others = [(2, -2, 5), (2, -1, 7), (1, 3, 9999), (3, 0, 50)]
     forecast = forecast_weeks(literal_rows(spark, "department_id int, week int, quantity bigint", seasoned + others))
     assert rows_of(forecast, "department_id", "ahead", "forecast_quantity") == [
-        *((1, ahead, 60 if ahead == 2 else 20) for ahead in range(8)),
-        *((2, ahead, 6) for ahead in range(8)),
+        (department, ahead, 6 if department == 2 else 60 if ahead == 2 else 20)
+        for department in (1, 2, 4, 5)
+        for ahead in range(8)
     ]
 
 
+def test_a_higher_peak_last_year_never_lowers_the_forecast(spark):
+    peaks = dict(enumerate([999, 1_000, 1_001, 5_000, 10**9], start=-52))
+    weeks = [(1, week, peaks.get(week, 100)) for week in range(-80, 0)]
+    forecast = forecast_weeks(literal_rows(spark, "department_id int, week int, quantity bigint", weeks))
+    quantities = [quantity for _, quantity in rows_of(forecast, "ahead", "forecast_quantity")]
+    assert quantities[:3] == pytest.approx([999, 1_000, 1_001], abs=0.01)
+    assert quantities[2] < quantities[3] < quantities[4] < 20_000
+    assert quantities[5:] == [100] * 3
+
+
+def rewritten(extracts, folder, **queries):
+    """A copy of the extracts in which some tables are replaced by the results of queries."""
+    tables = {table: run_sql(extracts, queries.get(table, f"FROM {table}")).to_pydict() for table in EXTRACT_TABLES}
+    return write_extracts(folder, **{table: list(zip(*rows.values(), strict=True)) for table, rows in tables.items()})
+
+
+def test_later_deliveries_do_not_change_their_own_predictions(spark, warehouse, extracts, tmp_path):
+    found = late_delivery_model(spark, warehouse.root.uri).toPandas()
+    is_later = f"split_part(line_text, ',', 2) IN {tuple(map(str, found.order_id))} AND source_name = 'deliveries'"
+    delayed = r"regexp_replace(line_text, '^((?:[^,]*,){4}[^,]*?)202\d', '\12029')"
+    lines = f"SELECT * REPLACE (if({is_later}, {delayed}, line_text) AS line_text) FROM csv_lines"
+    both = late_delivery_model(spark, rewritten(extracts, tmp_path, csv_lines=lines)).toPandas()
+    both = both.merge(found, on=["order_id", "provider_id"], suffixes=("", "_before"))
+    assert len(both) == len(found) and both.is_late.mean() > 0.99
+    assert list(both.late_probability) == pytest.approx(list(both.late_probability_before), abs=1e-6)
+
+
+def test_later_purchases_do_not_change_the_recommendations(spark, warehouse, extracts, tmp_path):
+    later = f"(FROM ({specification('sales')}) WHERE sale_date >= '2024-07-01')"
+    blind = rewritten(
+        extracts,
+        tmp_path,
+        transaction_items=f"FROM transaction_items ANTI JOIN {later} ON line_id = transaction_line_no",
+        online_order_items=f"FROM online_order_items ANTI JOIN {later} ON order_item_id = order_item_number",
+    )
+    assert rows_of(product_recommendations(spark, blind)) == rows_of(product_recommendations(spark, warehouse.root.uri))
+
+
 def test_recommendations_equal_scoring_the_whole_catalogue(spark):
     generator = random.Random(0)
     departments = {product: generator.choice([1, 2, 3, 4, None]) for product in range(40)}
@@ -155,26 +197,45 @@ def test_recommendations_beat_the_best_sellers(spark, warehouse, extracts):
     assert hits >= 1.3 * sum(len(after[customer].intersection(plain[customer])) for customer in plain)
 
 
-def test_planted_till_days_rank_first_with_their_signal(spark, tmp_path):
-    generator, first_day = random.Random(0), date(2024, 1, 1)
-    planted = {(1, 20): "returns", (2, 40): "discounts", (3, 60): "receipts"}
+def test_planted_till_days_rank_first_and_a_campaign_of_the_whole_chain_does_not(spark, tmp_path):
+    generator, first_day, campaign_day = random.Random(0), date(2024, 1, 1), 70
+    planted = {
+        (1, 20): "returns",
+        (2, 40): "discounts",
+        (3, 60): "receipts",
+        (3, 30): "receipts",
+        (2, 50): "untimely_promotions",
+    }
     headers, lines = [], []
     for till in (1, 2, 3):
         for day in range(90):
             signal = planted.get((till, day))
-            for number in range(120 if signal == "receipts" else generator.randint(8, 12) * till):
+            for number in range({(3, 60): 120, (3, 30): 0}.get((till, day), generator.randint(8, 12) * till)):
                 receipt = f"{till}-{day}-{number}"
                 quantity = -1 if generator.random() < (0.9 if signal == "returns" else 0.02) else 1
-                promotion = 1 if signal == "discounts" or number < till else None
+                promotion = 1 if signal == "discounts" or number < till or day == campaign_day else None
+                promotion = 2 if signal == "untimely_promotions" else promotion
                 headers.append((receipt, 1, till, None, None, str(first_day + timedelta(days=day)), first_day))
                 lines.append((1, receipt, 1, promotion, quantity, Decimal("10.00"), first_day))
-    promotions = [(1, "Half price", Decimal("50.00"), None, None, first_day)]
+    promotions = [
+        (1, "Half price", Decimal("50.00"), None, None, first_day),
+        (2, "Last year", Decimal("50.00"), "2023-01-01", "2023-01-31", first_day),
+    ]
     source = write_extracts(tmp_path, pos_transactions=headers, transaction_items=lines * 2, promotions=promotions)
 
     ranked = till_anomaly_detection(spark, source).orderBy("anomaly_rank").collect()
     assert [row.anomaly_rank for row in ranked] == list(range(1, 271))
-    assert {(row.register_id, (row.business_date - first_day).days): row.main_signal for row in ranked[:3]} == planted
-    assert [row.is_unusual for row in ranked] == [True] * 3 + [False] * 267
+    assert {(row.register_id, (row.business_date - first_day).days): row.main_signal for row in ranked[:5]} == planted
+    assert [row.is_unusual for row in ranked] == [True] * 5 + [False] * 265
+
+
+def test_the_highest_ranked_till_days_are_rich_in_known_losses(spark):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    cases = spark.read.parquet(f"{source}/loss_cases.parquet").where("loss_amount > 0")
+    losses = cases.selectExpr("register_id", "business_date", "1 AS is_loss").distinct()
+    days = till_anomaly_detection(spark, source).join(losses, ["register_id", "business_date"], "left").fillna(0)
+    top, overall = days.selectExpr("avg(is_loss) FILTER (WHERE anomaly_rank <= 200)", "avg(is_loss)").first()
+    assert top >= 10 * overall
 
 
 @pytest.mark.parametrize("job", MODELS)

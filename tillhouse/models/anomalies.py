@@ -5,85 +5,117 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import discount_amount, gross_amount, ratio, sums, total
+from tillhouse.functions.money import discount_amount, gross_amount, sums, total
+from tillhouse.functions.times import month_index
 from tillhouse.layers import Layers, open_layers
 from tillhouse.operators.dedup import current_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import number_rows
+from tillhouse.storage.scratch import stage
 from tillhouse.transforms.silver import with_canonical_transaction_id
 
-# A day is flagged from this many of the till's usual deviations on.
+# A day is flagged from this many standard deviations on.
 UNUSUAL_SCORE = 4.0
 
-# The deviation that chance alone gives the square root of a count. No till is held to less.
-_LEAST_DEVIATION = 0.5
-_TILL = "PARTITION BY store_id, register_id"
+# Per signal: the count that is watched, and the count to which it is normally in proportion.
+SIGNALS = {
+    "returns": ("return_lines", "lines"),
+    "untimely_promotions": ("untimely_receipts", "lines"),
+    "discounts": ("discounted_lines", "lines"),
+    "receipts": ("receipts", "1"),
+}
+
+# Valid discounts and extra receipts mostly have innocent causes, so their scores count less in the ranking.
+_INNOCENT_WEIGHT = 0.65
+# A day's rate in the chain is drawn towards the usual one, as if this many usual events had been seen as well.
+_PRIOR_COUNT = 2
+_LINE_COUNTS = ("lines", "return_lines", "discounted_lines")
+_TILL = "OVER (PARTITION BY register_id)"
+_DAY = "OVER (PARTITION BY business_date)"
 
 
 def till_anomaly_detection(spark: SparkSession, source: str) -> DataFrame:
     """Learn each till's normal day, and rank all till days by how unusual their returns, discounts or receipts are."""
-    scored = score_till_days(till_days(open_layers(spark, source)))
-    return number_rows(scored, "anomaly_rank", ["-anomaly_score", "store_id", "register_id", "business_date"])
+    scored = score_till_days(with_idle_days(stage(till_days(open_layers(spark, source)))))
+    return number_rows(scored, "anomaly_rank", ["-anomaly_score", "register_id", "business_date"])
 
 
 def till_days(layers: Layers) -> DataFrame:
-    """What each till did on each day. Lines are taken from bronze, because silver drops the returns."""
+    """What each till did on each day. Lines are taken from bronze, because silver drops the returns.
+
+    A promotion outside its dates counts once per receipt, since one wrong clock puts all of a receipt's outside.
+    """
     raw_lines = with_canonical_transaction_id(layers.bronze("transaction_items"))
-    rates = layers.silver("promotions").select("promotion_id", "discount_percent")
-    lines = lookup(current_rows(raw_lines, "line_id", "transaction_id"), rates, "promotion_id", how="left")
+    promotions = layers.silver("promotions").select("promotion_id", "discount_percent", "start_date", "end_date")
+    lines = lookup(current_rows(raw_lines, "line_id", "transaction_id"), promotions, "promotion_id", how="left")
     sold = f"if(quantity > 0 AND unit_price > 0, {gross_amount('quantity', 'unit_price')}, NULL)"
     receipts = lines.groupBy("transaction_id").agg(
+        F.expr("max(start_date) AS valid_from"),
+        F.expr("min(end_date) AS valid_to"),
         F.expr("count(*) AS lines"),
-        F.expr("count_if(quantity < 0 OR unit_price < 0) AS return_lines"),
+        F.expr("count_if(quantity < 0) AS return_lines"),
+        F.expr("count_if(discount_percent > 0) AS discounted_lines"),
         total(sold, "gross_amount"),
         total(discount_amount(sold, "discount_percent"), "discount_amount"),
     )
+    headers = layers.silver("pos_transactions").where("register_id IS NOT NULL")
     return (
-        layers.silver("pos_transactions")
-        .where("register_id IS NOT NULL")
-        .join(receipts, "transaction_id", "left")
-        .groupBy("store_id", "register_id", F.col("transaction_date").alias("business_date"))
+        headers.join(receipts, "transaction_id", "left")
+        .groupBy("register_id", F.col("transaction_date").alias("business_date"))
         .agg(
-            F.count("*").alias("receipts"),
-            *sums("lines", "return_lines"),
+            F.mode("store_id", deterministic=True).alias("store_id"),
+            F.expr("count(*) AS receipts"),
+            F.expr("count_if(transaction_date < valid_from OR transaction_date > valid_to) AS untimely_receipts"),
+            *sums(*_LINE_COUNTS),
             total("gross_amount"),
             total("discount_amount"),
         )
-        .fillna(0, ["lines", "return_lines"])
     )
 
 
+def with_idle_days(days: DataFrame) -> DataFrame:
+    """Add the days between a till's first and last on which the chain traded and the till did not."""
+    month = month_index("business_date")
+    tills = days.groupBy("register_id").agg(
+        F.mode("store_id", deterministic=True).alias("store_id"),
+        F.expr("min(business_date) AS first_day"),
+        F.expr("max(business_date) AS last_day"),
+    )
+    months = tills.selectExpr("*", f"explode(sequence({month_index('first_day')}, {month_index('last_day')})) AS month")
+    trading = days.selectExpr("business_date", f"{month} AS month").distinct()
+    calendar = lookup(months, trading, "month").where("business_date BETWEEN first_day AND last_day")
+    keys = ["register_id", "business_date"]
+    return calendar.select("store_id", *keys).join(days.drop("store_id"), keys, "left").fillna(0)
+
+
 def score_till_days(days: DataFrame) -> DataFrame:
-    """Score each day against what its till normally does, in units of that till's deviations on its other days.
+    """Score each day's counts, in standard deviations, against what the till and the date lead one to expect.
 
-    Receipts are expected by weekday, returns in proportion to lines and discounts in proportion to sales. Both too
-    many and too few receipts are unusual, but only too many returns and too much discount. Square roots put quiet
-    and busy days on one scale. A till has one row a day, so its window is small.
+    The till's own rate is scaled by how the rest of the chain did that day, so neither a holiday nor a campaign is
+    unusual. The till that strays most is left out of that, lest it make all others look odd. A score is the signed
+    root of the Poisson deviance, which weighs a day by its number of lines, over the till's spread on its other days.
+    Both too many and too few receipts are unusual, but only too many of the rest. Windows hold a row per day or till.
     """
+    usual, expected, gaps, scores = {}, {}, {}, {}
+    for signal, (count, base) in SIGNALS.items():
+        own, mean, gap = f"{signal}_usual", f"{signal}_expected", f"{signal}_gap"
+        usual[own] = f"{base} * (sum({count}) {_TILL} + 1) / (sum({base}) {_TILL} + 1)"
+        stray = f"(max(struct(abs({count} - {own}), {count}, {own})) {_DAY})"
+        rest = [f"sum({each}) {_DAY} - {stray}.{each}" for each in (count, own)]
+        expected[mean] = f"{own} * ({rest[0]} + {_PRIOR_COUNT}) / ({rest[1]} + {_PRIOR_COUNT})"
+        deviance = f"2 * (if({count} > 0, {count} * ln({count} / {mean}), 0) - {count} + {mean})"
+        gaps[gap] = f"sign({count} - {mean}) * sqrt(greatest({deviance}, 0))"
+        spread = f"try_divide(sum({gap} * {gap}) {_TILL} - {gap} * {gap}, count(*) {_TILL} - 1)"
+        scores[f"{signal}_score"] = f"round({gap} / sqrt(greatest({spread}, 1)), 4)"
+    scored = days
+    for step in (usual, expected, gaps, scores):
+        scored = scored.withColumns({name: F.expr(value) for name, value in step.items()})
 
-    def in_proportion(measure: str, base: str) -> str:
-        return f"coalesce({base} * {ratio(f'sum({measure}) OVER ({_TILL})', f'sum({base}) OVER ({_TILL})')}, 0)"
-
-    def score(signal: str) -> str:
-        gap = f"{signal}_gap"
-        others = ratio(f"sum({gap} * {gap}) OVER ({_TILL}) - {gap} * {gap}", f"count(*) OVER ({_TILL}) - 1")
-        return f"round({gap} / sqrt(greatest({others}, {_LEAST_DEVIATION**2})), 4) AS {signal}_score"
-
-    signals = {
-        "receipts": ("receipts", f"avg(receipts) OVER ({_TILL}, dayofweek(business_date))"),
-        "returns": ("return_lines", in_proportion("return_lines", "lines")),
-        "discounts": ("discount_amount", in_proportion("discount_amount", "gross_amount")),
-    }
-    gaps = (
-        f"sqrt(greatest({observed}, 0)) - sqrt(greatest({expected}, 0)) AS {signal}_gap"
-        for signal, (observed, expected) in signals.items()
-    )
-    compared = days.repartition("store_id", "register_id").selectExpr("*", *gaps)
-    scored = compared.selectExpr(*days.columns, *map(score, signals))
-    worst = scored.selectExpr("*", "greatest(abs(receipts_score), returns_score, discounts_score) AS anomaly_score")
+    sizes = {signal: f"{signal}_score" for signal in SIGNALS}
+    sizes["discounts"] = f"round({_INNOCENT_WEIGHT} * discounts_score, 4)"
+    sizes["receipts"] = f"greatest(-receipts_score, round({_INNOCENT_WEIGHT} * receipts_score, 4))"
+    worst = scored.selectExpr(*days.columns, *scores, f"greatest({', '.join(sizes.values())}) AS anomaly_score")
+    cases = " ".join(f"WHEN {size} THEN '{signal}'" for signal, size in sizes.items())
     return worst.selectExpr(
-        "*",
-        """CASE anomaly_score WHEN returns_score THEN 'returns' WHEN discounts_score THEN 'discounts'
-                              ELSE 'receipts' END AS main_signal""",
-        f"anomaly_score >= {UNUSUAL_SCORE} AS is_unusual",
+        "*", f"CASE anomaly_score {cases} END AS main_signal", f"anomaly_score >= {UNUSUAL_SCORE} AS is_unusual"
     )

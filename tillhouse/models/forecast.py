@@ -14,11 +14,9 @@ from tillhouse.model import PRODUCT
 HORIZON_WEEKS = 8
 
 _YEAR = 52
-# The recent weeks that show the chain's growth, and the weeks either side over which a department's share is smoothed.
+# The recent weeks that show the chain's growth, and the weeks either side that make up a department's season.
 _GROWTH_WEEKS = 13
-_SHARE_WEEKS = 8
-# A week with more than this many times the usual units is a bulk order or a slip, and is learned as a usual one.
-_FREAK_FACTOR = 10
+_SEASON_WEEKS = 8
 
 
 def department_demand_forecast(spark: SparkSession, source: str, cut_off: date = date(2024, 11, 3)) -> DataFrame:
@@ -31,40 +29,51 @@ def department_demand_forecast(spark: SparkSession, source: str, cut_off: date =
     )
 
 
-def forecast_weeks(weekly: DataFrame) -> DataFrame:
+def forecast_weeks(weekly: DataFrame, trusted_lift: float = 10.0) -> DataFrame:
     """Forecast from the ``quantity`` per ``department_id`` and ``week``, where week 0 is the first to predict.
 
     Holidays move the whole chain sharply, while a department's own season is slow and its single weeks are noisy.
-    So the forecast is the chain's units in that week last year, times the chain's growth since then, times the
-    department's share of the weeks around it. A department that is too young for this gets its recent mean.
+    So the forecast is the department's level around that week last year, times the chain's lift in that week, times
+    the chain's growth since then. A department that is too young for this gets its recent level.
+
+    Levels are medians of weeks and the lift is the median of the departments' own, so every week takes part and one
+    bulk order or slip moves little. Beyond ``trusted_lift`` a lift still counts, but only by its logarithm.
     """
 
-    def units(first: str | int, last: str | int, name: str) -> str:
-        return f"sum(if(week BETWEEN {first} AND {last}, units, 0)) AS {name}"
+    def units(week: str) -> str:
+        return f"coalesce(history[{week}], 0)"
+
+    def level(first: str | int, last: str | int, name: str) -> str:
+        weeks = f"array_sort(transform(sequence({first}, {last}), week -> {units('week')}))"
+        return f"transform(array({weeks}), w -> (w[int((size(w) - 1) / 2)] + w[int(size(w) / 2)]) / 2)[0] AS {name}"
 
-    def chain(column: str) -> str:
-        return f"sum({column}) OVER (PARTITION BY ahead, is_seasoned)"
+    def chain(aggregate: str) -> str:
+        return f"{aggregate} OVER (PARTITION BY ahead, is_seasoned)"
 
-    periods = (
-        "sum(if(week = ahead, quantity, 0)) AS actual_quantity",
-        units(-_GROWTH_WEEKS, -1, "recent"),
-        units(-_YEAR - _GROWTH_WEEKS, -_YEAR - 1, "recent_last_year"),
-        units(f"ahead - {_YEAR}", f"ahead - {_YEAR}", "week_last_year"),
-        units(f"ahead - {_YEAR + _SHARE_WEEKS}", f"ahead - {_YEAR - _SHARE_WEEKS}", "season_last_year"),
+    histories = weekly.groupBy("department_id").agg(
+        F.expr("-min(week) AS weeks_known"), F.expr("map_from_entries(collect_list(struct(week, quantity))) AS history")
     )
     departments = (
-        weekly.selectExpr("*", "median(if(week < 0, quantity, NULL)) OVER (PARTITION BY department_id) AS usual")
-        .selectExpr("*", f"if(quantity > {_FREAK_FACTOR} * usual, usual, quantity) AS units")
+        histories.where("weeks_known > 0")
         .selectExpr("*", f"explode(sequence(0, {HORIZON_WEEKS - 1})) AS ahead")
-        .groupBy("department_id", "ahead")
-        .agg(F.expr("-min(week) AS weeks_known"), *map(F.expr, periods))
-        .where("weeks_known > 0")
-        .selectExpr("*", f"weeks_known >= {_YEAR + _GROWTH_WEEKS} AS is_seasoned")
+        .selectExpr(
+            "department_id",
+            "ahead",
+            f"weeks_known >= {_YEAR + _GROWTH_WEEKS} AS is_seasoned",
+            f"{units('ahead')} AS actual_quantity",
+            f"{units(f'ahead - {_YEAR}')} AS week_last_year",
+            level(f"-least(weeks_known, {_GROWTH_WEEKS})", -1, "recent"),
+            level(-_YEAR - _GROWTH_WEEKS, -_YEAR - 1, "recent_last_year"),
+            level(f"ahead - {_YEAR + _SEASON_WEEKS}", f"ahead - {_YEAR - _SEASON_WEEKS}", "season_last_year"),
+        )
+        .selectExpr(
+            "*",
+            chain(f"median({ratio('week_last_year', 'season_last_year')})") + " AS lift",
+            f"{ratio(chain('sum(recent)'), chain('sum(recent_last_year)'))} AS growth",
+        )
     )
-    growth = ratio(chain("recent"), chain("recent_last_year"))
-    share = ratio("season_last_year", chain("season_last_year"))
-    seasonal = f"if(is_seasoned, {chain('week_last_year')} * {growth} * {share}, NULL)"
-    recent_mean = f"recent / least(weeks_known, {_GROWTH_WEEKS})"
+    damped = f"if(lift > {trusted_lift}, {trusted_lift} * (1 + ln(lift / {trusted_lift})), lift)"
+    seasonal = f"if(is_seasoned, season_last_year * {damped} * growth, NULL)"
     return departments.selectExpr(
-        "department_id", "ahead", "actual_quantity", f"coalesce({seasonal}, {recent_mean}) AS forecast_quantity"
+        "department_id", "ahead", "actual_quantity", f"coalesce({seasonal}, recent) AS forecast_quantity"
     )
