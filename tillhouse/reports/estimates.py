@@ -22,6 +22,8 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # 0.15 percent on thus finds every product with 0.2 percent of the lines and none with less than 0.1 percent.
 TRACKED_PRODUCTS = 10_000
 BEST_SELLER_SHARE = 0.0015
+# The sketches of the input splits are merged in this many groups first, so the last task merges no more than that.
+_SKETCH_GROUPS = 1024
 
 
 def approx_active_customers(spark: SparkSession, source: str) -> DataFrame:
@@ -67,7 +69,11 @@ def approx_basket_percentiles(spark: SparkSession, source: str) -> DataFrame:
 def approx_best_sellers(spark: SparkSession, source: str) -> DataFrame:
     """Spot the products that dominate the raw till feed, with their approximate numbers of lines."""
     lines = open_layers(spark, source).bronze("transaction_items").where("product_id IS NOT NULL")
-    leaders = f"approx_top_k(product_id, {TRACKED_PRODUCTS}, {TRACKED_PRODUCTS}) AS leaders"
-    summary = lines.selectExpr(leaders, "count(*) AS total_lines")
+    groups = lines.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
+        F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS}) AS sketch"), F.count("*").alias("lines")
+    )
+    merged = f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS})"
+    summary = groups.selectExpr(f"{merged} AS sketch", "sum(lines) AS total_lines").where("total_lines > 0")
+    summary = summary.selectExpr(f"approx_top_k_estimate(sketch, {TRACKED_PRODUCTS}) AS leaders", "total_lines")
     products = summary.selectExpr("inline(leaders) AS (product_id, estimated_lines)", "total_lines")
     return products.where(f"estimated_lines >= {BEST_SELLER_SHARE} * total_lines")
