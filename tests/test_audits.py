@@ -3,11 +3,28 @@
 from collections import Counter
 
 from tests.support import rows_of, specified
+from tillhouse.layers import Extracts
+from tillhouse.model import GOLD, SILVER
+from tillhouse.operators.stacking import literal_rows
 from tillhouse.plans.silver import LOOKUP_TABLES
-from tillhouse.quality.rules import MAX_LENGTHS, audit_quarantined_rows, audit_text_lengths
+from tillhouse.quality.declarations import declared_length
+from tillhouse.quality.profiles import declared_against_stored
+from tillhouse.quality.rules import audit_quarantined_rows, audit_text_lengths
+from tillhouse.transforms.silver import SILVER_TABLES
 
 
-def test_overlong_values_are_counted_per_column(spark, odd_extracts):
+def test_nulls_and_code_points_are_held_against_the_declarations(spark):
+    rows = [(None, "😀" * 10, None), (1, "x" * 11, None), (2, None, "Elmton")]
+    customers = literal_rows(spark, "customer_key bigint, gender string, city string", rows)
+    assert rows_of(declared_against_stored({(GOLD, "dim_customer"): customers}).drop("layer", "table_name")) == [
+        ("city", "string", 100, True, False, 6, 0, 0),
+        ("customer_key", "bigint", None, False, True, None, 1, 0),
+        ("gender", "string", 10, False, False, 11, 1, 1),
+    ]
+
+
+def test_overlong_values_are_counted_in_every_silver_text_column(spark, odd_extracts):
+    layers = Extracts.at(spark, odd_extracts)
     lookups = specified(odd_extracts, "silver_lookups").to_pylist()
 
     def values(table, column):
@@ -16,11 +33,13 @@ def test_overlong_values_are_counted_per_column(spark, odd_extracts):
         return [row.get(column, row["name"]) for row in lookups if row["table_name"] == table]
 
     expected = []
-    for table, limits in MAX_LENGTHS.items():
-        for column, limit in limits.items():
+    for table in SILVER_TABLES:
+        for column in (column for column, data_type in layers.silver(table).dtypes if data_type == "string"):
+            limit = declared_length(SILVER, column)
             lengths = [len(value) for value in values(table, column) if value is not None]
             overlong = sum(length > limit for length in lengths)
             expected.append((table, column, limit, max(lengths, default=None), overlong, overlong == 0))
+    assert ("transaction_items", "transaction_id", 50) in {row[:3] for row in expected}
     assert {row[-1] for row in expected} == {True, False}
     assert rows_of(audit_text_lengths(spark, odd_extracts)) == sorted(expected)
 

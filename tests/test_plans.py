@@ -9,10 +9,12 @@ from tillhouse.layers import Extracts
 from tillhouse.model import IN_STORE
 from tillhouse.operators.dedup import mark_first
 from tillhouse.operators.joins import lookup
+from tillhouse.quality.profiles import audit_null_profile
+from tillhouse.reports.estimates import approx_best_sellers
 from tillhouse.reports.operations import inventory_reorder_list, sales_at_low_stock
 from tillhouse.reports.products import promotion_uplift, top_products_by_department
 from tillhouse.reports.sales import store_monthly_growth
-from tillhouse.transforms.gold import screen_sales
+from tillhouse.transforms.gold import fact_rows, screen_sales
 
 
 @pytest.fixture
@@ -80,3 +82,21 @@ def test_a_hot_grain_is_spread_even_if_its_rows_arrive_together(spark, many_part
     marked = mark_first(rows, ["key"], ["rank"], "is_first", spread=True)
     tasks = marked.groupBy(F.spark_partition_id()).agg(F.count("is_first").alias("rows"))
     assert max(task.rows for task in tasks.collect()) < 1500
+
+
+def test_a_fact_is_joined_once_although_it_is_both_counted_and_numbered(warehouse, plan_of):
+    rows = fact_rows(IN_STORE, warehouse.silver, warehouse.resolve, spread=False, shards=1)
+    rows.collect()
+    assert re.search(r"ReusedExchange .*hashpartitioning\(_bucket", plan_of(rows))
+
+
+def test_a_profile_of_all_sources_reads_each_one_s_own_checked_lines(spark, extracts, plan_of):
+    plan = plan_of(audit_null_profile(spark, extracts))
+    assert "csv_lines.parquet" not in plan
+    assert not re.search(r"RLIKE\(line_text", plan)
+    assert len(re.findall(r"PartitionFilters: \[[^]]*source_name", plan)) == plan.count("line_text:string") > 0
+
+
+def test_best_seller_sketches_are_merged_in_two_levels(spark, extracts, plan_of):
+    exchanges = re.findall(r"Exchange (\w+)", plan_of(approx_best_sellers(spark, extracts)))
+    assert exchanges == ["SinglePartition", "hashpartitioning"]

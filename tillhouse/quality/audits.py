@@ -28,10 +28,17 @@ from tillhouse.model import (
 )
 from tillhouse.operators.stacking import count_rows, literal_rows, stack
 from tillhouse.plans.gold import build_gold
+from tillhouse.plans.refresh import refresh
 from tillhouse.plans.runner import JobThreads
 from tillhouse.plans.silver import load_silver, stored_bronze
 from tillhouse.quality.integrity import key_statistics, orphans, repeated_grains
-from tillhouse.quality.profiles import column_definitions, null_counts, sample_rows
+from tillhouse.quality.profiles import (
+    MAIN_SILVER_TABLES,
+    column_definitions,
+    declared_against_stored,
+    null_counts,
+    sample_rows,
+)
 from tillhouse.sources.layouts import SOURCES
 from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import target_or_scratch
@@ -100,11 +107,10 @@ def gold_audit(spark: SparkSession, source: str, target: str | None = None) -> D
     """Check each gold table's keys and trace it to silver; also store columns, sample rows and the layer's totals."""
     warehouse, root = _with_gold(spark, source), target_or_scratch(spark, target)
     tables = {(GOLD, table): warehouse.table(GOLD, table) for table in GOLD_TABLES}
-    is_key = F.concat_ws(".", "table_name", "column_name").isin([".".join(key) for key in KEY_COLUMNS.items()])
     reports = {
         "gold_tables": describe_gold(warehouse),
         "gold_samples": sample_rows(tables),
-        "gold_columns": column_definitions(tables).drop("table_no").withColumn("is_key", is_key),
+        "gold_columns": column_definitions(tables).drop("table_no").withColumnRenamed("is_primary_key", "is_key"),
     }
     findings = _store(root, reports)["gold_tables"]
     totals = findings.selectExpr(
@@ -116,6 +122,25 @@ def gold_audit(spark: SparkSession, source: str, target: str | None = None) -> D
     return findings
 
 
+def audit_data_dictionary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish each column's declared type, size, nullability and key role, with the stored values that break them.
+
+    The stored dictionary covers all 49 tables; of silver, the result shows the main ones.
+    """
+    warehouse = open_layers(spark, source)
+    if not isinstance(warehouse, Warehouse):
+        warehouse = refresh(spark, source, None)
+    names = {BRONZE: SOURCES, SILVER: SILVER_TABLES, GOLD: GOLD_TABLES}
+    tables = {
+        (layer, table): warehouse.table(layer, table).drop("extract_date", "month")
+        for layer, layer_tables in names.items()
+        for table in layer_tables
+    }
+    folder = target_or_scratch(spark, target) / AUDIT / "data_dictionary"
+    dictionary = replace_table(declared_against_stored(tables).drop("longest"), folder)
+    return dictionary.where((F.col("layer") != SILVER) | F.col("table_name").isin(*MAIN_SILVER_TABLES))
+
+
 def describe_gold(warehouse: Warehouse) -> DataFrame:
     """One row per gold table. A key is dense if it runs from 1 to the number of rows; date keys are not meant to."""
     described = []

@@ -11,7 +11,8 @@ from tillhouse.functions.times import month_of, read_date
 from tillhouse.layers import open_layers
 from tillhouse.model import BRONZE, GOLD, GOLD_TABLES, SILVER
 from tillhouse.operators.stacking import count_rows, literal_rows, stack
-from tillhouse.sources.layouts import SOURCES, TABLE_SOURCES
+from tillhouse.quality.declarations import declared_length, is_nullable, is_primary_key
+from tillhouse.sources.layouts import SOURCES, TABLE_SOURCES, TEXT
 from tillhouse.transforms.silver import SILVER_TABLES
 
 # Tables by their layer and name.
@@ -46,16 +47,51 @@ LAG_CLASSES = {"future": -1, "on_time": 1, "week": 7, "month": 30}
 
 
 def column_definitions(tables: Tables) -> DataFrame:
-    """The position, name and type of every column; ``table_no`` is the place of its table among ``tables``."""
+    """Every column's position, name, type, size, nullability and key role; ``table_no`` is the place of its table."""
     columns = [
-        (table_no, layer, table, column_no, column, data_type)
+        (
+            *(table_no, layer, table, column_no, column, data_type),
+            declared_length(layer, column) if data_type == TEXT else None,
+            is_nullable(layer, table, column),
+            is_primary_key(layer, table, column),
+        )
         for table_no, ((layer, table), rows) in enumerate(tables.items())
         for column_no, (column, data_type) in enumerate(rows.dtypes, start=1)
     ]
-    schema = "table_no int, layer string, table_name string, column_no int, column_name string, data_type string"
+    schema = (
+        "table_no int, layer string, table_name string, column_no int, column_name string, data_type string,"
+        " declared_length int, is_nullable boolean, is_primary_key boolean"
+    )
     return literal_rows(next(iter(tables.values())).sparkSession, schema, columns)
 
 
+def declared_against_stored(tables: Tables) -> DataFrame:
+    """``column_definitions`` with each column's ``longest`` text, ``null_violations`` and ``length_violations``.
+
+    A cell is reduced to its length, or to -1 if it is null, so one small aggregate serves all tables.
+    """
+
+    def lengths(table_no: int, rows: DataFrame) -> DataFrame:
+        cells = ", ".join(
+            f"if({column} IS NULL, -1, {f'length({column})' if data_type == TEXT else 'NULL'})"
+            for column, data_type in rows.dtypes
+        )
+        return rows.selectExpr(f"{table_no} AS table_no", f"posexplode(array({cells})) AS (place, length)").dropna()
+
+    cells = stack(lengths(table_no, rows) for table_no, rows in enumerate(tables.values()))
+    counts = cells.groupBy("table_no", F.expr("place + 1 AS column_no"), "length").count()
+    definitions = column_definitions(tables)
+    return (
+        definitions.join(counts, ["table_no", "column_no"], "left")
+        .groupBy(*definitions.drop("table_no", "column_no").columns)
+        .agg(
+            F.expr("max(nullif(length, -1)) AS longest"),
+            F.expr("sum(if(length = -1 AND NOT is_nullable, count, 0)) AS null_violations"),
+            F.expr("sum(if(length > declared_length, count, 0)) AS length_violations"),
+        )
+    )
+
+
 def null_counts(tables: Tables) -> DataFrame:
     """Rows and nulls per column. A row is reduced to one bit per column, so one small aggregate serves all tables."""
 
@@ -121,7 +157,7 @@ def sample_rows(tables: Tables, count: int = SAMPLE_ROWS) -> DataFrame:
 
 def audit_layer_totals(spark: SparkSession, source: str) -> DataFrame:
     """Count each layer's tables, its empty tables and its rows."""
-    layers = open_layers(spark, source)
+    layers = open_layers(spark, source, all_sources=True)
     tables = {f"{BRONZE}.{table}": layers.bronze(table) for table in SOURCES}
     tables |= {f"{SILVER}.{table}": layers.silver(table) for table in SILVER_TABLES}
     tables |= {f"{GOLD}.{table}": layers.gold(table) for table in GOLD_TABLES}
@@ -135,7 +171,7 @@ def audit_layer_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def audit_null_profile(spark: SparkSession, source: str) -> DataFrame:
     """Count the nulls in every column of the bronze tables and of the main silver tables."""
-    layers = open_layers(spark, source)
+    layers = open_layers(spark, source, all_sources=True)
     tables = {(BRONZE, table): layers.bronze(table) for table in SOURCES}
     tables |= {(SILVER, table): layers.silver(table) for table in MAIN_SILVER_TABLES}
     return null_counts(tables).where("column_name <> 'extract_date'")

@@ -17,7 +17,7 @@ from tillhouse.transforms.gold import of_current_line
 
 def check_control_totals(spark: SparkSession, source: str) -> DataFrame:
     """Compare the row counts that senders announce with the rows that were staged."""
-    layers = open_layers(spark, source)
+    layers = open_layers(spark, source, all_sources=True)
     announced = layers.bronze(CONTROL_SOURCE).where("table_name IS NOT NULL AND row_count IS NOT NULL")
     expected = announced.selectExpr(f"{ascii_lower('trim(table_name)')} AS table_name", "row_count AS expected_rows")
     staged = count_rows({table: layers.bronze(table) for table in SOURCES if table != CONTROL_SOURCE}, "staged_rows")

@@ -10,6 +10,8 @@ from tillhouse.model import BRONZE, CHANNELS, NO_PROMOTION_ID, SILVER, Channel
 from tillhouse.operators.dedup import repeated_rows
 from tillhouse.operators.screening import REASON
 from tillhouse.operators.stacking import count_values, literal_rows, stack
+from tillhouse.quality.declarations import declared_length
+from tillhouse.quality.profiles import declared_against_stored
 from tillhouse.sources.layouts import SOURCES, TEXT
 from tillhouse.transforms.silver import SILVER_TABLES, with_canonical_transaction_id
 
@@ -29,22 +31,12 @@ UNIQUE_KEYS = {
     "online_orders": "order_id",
 }
 
-# The characters that systems downstream reserve for each text column. Silver itself never cuts a value.
-MAX_LENGTHS = {
-    "customers": {"first_name": 100, "last_name": 100, "full_name": 200, "city": 100, "email": 200},
-    "products": {"sku": 50, "product_name": 200, "package_size": 100},
-    "pos_transactions": {"transaction_id": 50},
-    "online_orders": {"order_status": 50},
-    "employees": {"name": 150, "position": 100},
-    "stores": {"store_name": 150, "city": 100, "state": 50, "region": 100},
-    "warehouses": {"warehouse_name": 150, "city": 100, "state": 50},
-    "promotions": {"promo_type": 100},
-    "payments": {"payment_method": 100},
-    "deliveries": {"delivery_status": 50},
-    "brands": {"brand_name": 100},
-    "departments": {"department_name": 100},
-    "suppliers": {"supplier_name": 150, "country": 100, "phone": 50},
-    "delivery_providers": {"provider_name": 100, "phone": 50},
+# Their text columns that reach silver as they were sent, and so are checked for length before a load.
+LIMITED_COLUMNS = {
+    "customers": ("first_name", "last_name", "city", "email"),
+    "products": ("sku", "product_name", "package_size"),
+    "pos_transactions": ("transaction_id",),
+    "online_orders": ("order_status",),
 }
 
 # The columns by which silver tables point to others, and the table that has one row per value of each column.
@@ -84,9 +76,8 @@ def audit_contract_violations(spark: SparkSession, source: str) -> DataFrame:
 
     def violations(table: str) -> DataFrame:
         counts = {(column, "not_null"): f"count_if({column} IS NULL)" for column in REQUIRED_COLUMNS[table]}
-        for column, limit in MAX_LENGTHS.get(table, {}).items():
-            if column in SOURCES[table]:
-                counts[column, "max_length"] = f"count_if(length(trim({column})) > {limit})"
+        for column in LIMITED_COLUMNS.get(table, ()):
+            counts[column, "max_length"] = f"count_if(length(trim({column})) > {declared_length(SILVER, column)})"
         if key := UNIQUE_KEYS.get(table):
             counts[key, "unique"] = f"count({key}) - count(DISTINCT {key})"
         results = ", ".join(
@@ -101,25 +92,24 @@ def audit_contract_violations(spark: SparkSession, source: str) -> DataFrame:
 
 def audit_text_lengths(spark: SparkSession, source: str) -> DataFrame:
     """Count the silver values that are longer than their column allows, and would not fit a system downstream."""
-    layers = open_layers(spark, source)
-
-    def lengths(table: str) -> DataFrame:
-        counts = count_values(layers.silver(table), {column: f"length({column})" for column in MAX_LENGTHS[table]})
-        return counts.selectExpr(f"'{table}' AS table_name", "name AS column_name", "value AS characters", "count")
-
-    limits = [(table, *limit) for table, columns in MAX_LENGTHS.items() for limit in columns.items()]
-    return (
-        literal_rows(spark, "table_name string, column_name string, max_length int", limits)
-        .join(stack(map(lengths, MAX_LENGTHS)), ["table_name", "column_name"], "left")
-        .groupBy("table_name", "column_name", "max_length")
-        .agg(F.expr("max(characters) AS longest"), F.expr("sum(if(characters > max_length, count, 0)) AS violations"))
-        .selectExpr("*", "violations = 0 AS passed")
+    layers = open_layers(spark, source, all_sources=True)
+    texts = {}
+    for table in SILVER_TABLES:
+        if columns := [column for column, data_type in layers.silver(table).dtypes if data_type == TEXT]:
+            texts[SILVER, table] = layers.silver(table).select(*columns)
+    return declared_against_stored(texts).selectExpr(
+        "table_name",
+        "column_name",
+        "declared_length AS max_length",
+        "longest",
+        "length_violations AS violations",
+        "length_violations = 0 AS passed",
     )
 
 
 def audit_quarantined_rows(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows that bronze and silver set aside, by table and reason, to show which senders need attention."""
-    layers = open_layers(spark, source)
+    layers = open_layers(spark, source, all_sources=True)
     reasons = stack(
         layers.quarantine(layer, name).selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", REASON)
         for layer, names in ((BRONZE, SOURCES), (SILVER, SILVER_TABLES))
@@ -179,7 +169,7 @@ def check_grain_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 def check_silver_orphans(spark: SparkSession, source: str) -> DataFrame:
     """Count the null and the dangling ids in every relation between silver tables."""
-    layers = open_layers(spark, source)
+    layers = open_layers(spark, source, all_sources=True)
     relations = [(table, column) for table, columns in FOREIGN_KEYS.items() for column in columns]
     by_text = [(table, column) for table, column in relations if SOURCES[table][column] == TEXT]
     by_number = [relation for relation in relations if relation not in by_text]
