@@ -41,10 +41,10 @@ IDENTITY_TERMS = (
 )
 
 _STEM_LENGTHS = (4, 5, 6, 7)
-# Harmless words share stems too, so in a longer text stems count by their rate per this many words.
-_STEM_SPAN = 250
+# In a text of fewer words a term counts up to twice. In a longer one a stem counts less, as harmless words share it.
+_USUAL_WORDS = 250
 # What the clean and the toxic rows weigh in the loss, however many there are.
-_LABEL_SHARES = np.array([2 / 3, 1 / 3])
+_LABEL_SHARES = np.array([0.55, 0.45])
 _ITERATIONS = 500
 
 
@@ -136,7 +136,8 @@ def _features(texts: pa.Array, vocabulary: HashTable) -> tuple[np.ndarray, np.nd
         word = numbers[found]
         text = np.searchsorted(words.bounds, word, "right") - 1
         cells.append(text << 32 | term)
-        amounts.append(is_unknown[word] / np.maximum(is_stem * np.diff(words.bounds)[text] / _STEM_SPAN, 1))
+        brevity = _USUAL_WORDS / np.diff(words.bounds)[text]
+        amounts.append(is_unknown[word] * np.clip(brevity, 0 if is_stem else 1, 2))
         is_unknown[word] &= is_stem
     distinct, cell = np.unique(np.concatenate(cells), return_inverse=True)
     counts = np.bincount(cell, np.concatenate(amounts))
