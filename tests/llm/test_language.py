@@ -49,6 +49,12 @@ def test_the_whole_text_decides_and_not_its_beginning(model):
     assert model.classify(pa.array([text]))[0].to_pylist() == ["bb"]
 
 
+def test_a_mixed_text_is_kept_and_one_in_an_unknown_script_is_not(spark, model):
+    mixed = " ".join(prose(7, 60, ALPHABETS[lang]) for lang in ("aa", "el"))
+    docs = documents(spark, [(1, mixed), (2, prose(7, 60, "бвгджзилмп")), (3, "12 34")])
+    assert rows_of(model.keep_recognised(docs), "doc_id") == [(1,)]
+
+
 def test_odd_rows_each_get_an_answer(spark, model):
     found = model.predict(documents(spark, odd_rows())).collect()
     expected = [(doc_id, not any(map(str.isalpha, text or ""))) for doc_id, text in odd_rows()]

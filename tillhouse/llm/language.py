@@ -27,8 +27,6 @@ UNDETERMINED = "und"
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _PASSAGES_PER_PRODUCT = 64
-# Turns regression outputs, which aim at 0 and 1, into shares that add up to 1.
-_SHARPNESS = 8.0
 
 
 @dataclass(frozen=True)
@@ -106,13 +104,17 @@ class LanguageModel:
     def predict(self, docs: DataFrame) -> DataFrame:
         """A row of ``doc_id``, ``lang_pred`` and ``score`` (0 to 1) for every row, repeated or without id.
 
-        All passages of a text count equally, and a tie goes to the first language by name. A null text, one without
-        a letter, and any text under a model that had nothing to learn from, get ``und`` with score 0.
+        The score is the winning regression's output, which estimates the chance of its language. All passages of a
+        text count equally, and a tie goes to the first language by name. A null text, one without a letter, and any
+        text under a model that had nothing to learn from, get ``und`` with score 0.
         """
         return map_texts(docs, self.classify, "lang_pred string, score double")
 
-    def keep_recognised(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """The rows whose text has a letter and, if any language was learned, scores at least ``min_score``."""
+    def keep_recognised(self, docs: DataFrame, min_score: float = 0.25) -> DataFrame:
+        """The rows whose text has a letter and, if any language was learned, scores at least ``min_score``.
+
+        The default keeps a text that mixes two or three known languages, and drops one that is like none of them.
+        """
         least = 0 if self.languages == (UNDETERMINED,) else min_score
         return keep_texts(docs, lambda texts: _has_letter(texts) & (self.classify(texts)[1] >= least))
 
@@ -124,10 +126,9 @@ class LanguageModel:
             sums = present.astype(np.float32) @ weights_and_ones
             np.add.at(outputs, rows, sums[:, :-1] / np.sqrt(sums[:, -1:]))
             np.add.at(passages, rows, 1)
-        odds = np.exp(_SHARPNESS * (outputs - outputs.max(axis=1, keepdims=True)) / passages)
         best = pa.array(self.languages).take(outputs.argmax(axis=1))
-        language = pc.if_else(_has_letter(texts), best, UNDETERMINED)
-        return language, pc.not_equal(language, UNDETERMINED).to_numpy(zero_copy_only=False) / odds.sum(axis=1)
+        has_letter = _has_letter(texts)
+        return pc.if_else(has_letter, best, UNDETERMINED), has_letter * (outputs / passages).max(axis=1).clip(0, 1)
 
 
 def _landmarks(examples: DataFrame, count: int, spectrum: Spectrum) -> np.ndarray:
