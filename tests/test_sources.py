@@ -90,13 +90,20 @@ def test_a_file_has_the_day_that_its_path_states(spark, tmp_path):
 
 
 def test_twenty_csv_sources_give_the_warehouse_that_their_tables_give(spark, tmp_path):
-    tables = odd_tables()
+    def in_file(cell, is_line):
+        """A line cannot hold a line feed, nor a field a comma, and an empty field is null."""
+        if not isinstance(cell, str):
+            return cell
+        return cell.replace("\n", "?") if is_line else cell.replace("\n", "?").replace(",", "?") or None
+
+    tables = {
+        table: [tuple(in_file(cell, table == "csv_lines") for cell in row) for row in rows]
+        for table, rows in odd_tables().items()
+    }
     for (file_id, source, day), lines in groupby(tables["csv_lines"], lambda line: (*line[:2], line[-1])):
         if source in SOURCES:
             write_csv(tmp_path / "csv" / f"{source}.csv" / f"{day}-{file_id}.csv", *(line[3] for line in lines))
     for source in tables.keys() & SOURCES:
-        # A file cannot tell empty text from null, or hold a comma.
-        tables[source] = [row for row in tables[source] if "" not in row and "a,b" not in row]
         for day in {row[-1] for row in tables[source]}:
             rows = (row[:-1] for row in tables[source] if row[-1] == day)
             cells = (["" if cell is None else str(cell) for cell in row] for row in rows)

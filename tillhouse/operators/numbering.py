@@ -48,8 +48,10 @@ def number_in_buckets(rows: DataFrame, name: str, counted: str, keys: Sequence[s
     is read twice: to count each bucket, and to number its rows after those of the buckets before it.
     """
     buckets = _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.selectExpr("*", f"pmod(hash({', '.join(keys)}), {buckets}) AS _bucket").repartition("_bucket")
-    # Spark reuses a shuffle only if both readers need the same columns, so the buckets are ordered by all of them.
+    # Spark reuses a shuffle only if both readers need the same rows and columns. So the bucket is declared not null,
+    # which keeps the join from adding a filter to one side, and the buckets are ordered by a hash of all columns.
+    bucket = f"coalesce(pmod(hash({', '.join(keys)}), {buckets}), 0) AS _bucket"
+    dealt = rows.selectExpr("*", bucket).repartition("_bucket")
     lot = F.min(F.xxhash64(*rows.columns)).alias("lot")
     sizes = dealt.groupBy("_bucket").agg(F.expr(f"count_if({counted}) AS size"), lot)
     starts = sizes.selectExpr("_bucket", "sum(size) OVER (ORDER BY lot, _bucket) - size AS _start")
