@@ -23,6 +23,8 @@ from tillhouse.storage.scratch import ScratchFolder
 _RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
 _BIN_BITS = 8
 _SCORES_PER_PRODUCT = 1 << 20
+# A broadcast block of queries stays within 64 MB.
+_COMPONENTS_PER_BLOCK = 1 << 23
 # Below this squared length, scores and their differences fit 64 bits; below the second, doubles hold them exactly.
 _MAX_SQUARED_LENGTH = 2.0**60
 _EXACT_IN_DOUBLES = 2**53
@@ -52,9 +54,11 @@ def top_k_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_si
     with ScratchFolder(spark) as scratch:
         candidates = scratch.stage(candidates.select("vec_id", "vector"))
         longest = np.sqrt(candidates.selectExpr(f"coalesce(max({_squared_length('vector')}), 0)").first()[0])
-        numbered = running_totals(queries.select("vec_id", "vector"), ["vec_id", "vector"], {"queries": "1"})
-        for first in range(1, numbered.count() + 1, block_size):
-            asked = numbered.where(F.col("running_queries").between(first, first + block_size - 1)).toArrow()
+        numbered = scratch.stage(running_totals(queries.select("vec_id", "vector"), ["vec_id"], {"queries": "1"}))
+        count, widest = numbered.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
+        step = max(min(block_size, _COMPONENTS_PER_BLOCK // widest), 1)
+        for first in range(1, count + 1, step):
+            asked = numbered.where(F.col("running_queries").between(first, first + step - 1)).toArrow()
             ids, matrix = asked["vec_id"].to_numpy(), _matrix(asked["vector"].combine_chunks())
             # No score lies beyond the product of the two lengths.
             reach = (np.linalg.norm(matrix, axis=1) * longest * (1 + 1e-9) + 1).astype(np.int64)
