@@ -39,7 +39,7 @@ def choose_widths(ids: np.ndarray, max_levels: int) -> list[int]:
     bits = max(int(ids.max(initial=0)).bit_length(), 1)
     reaching = [len(ids), *(np.count_nonzero(ids >= 1 << bit) for bit in range(1, bits))]
     mark = 1 + 1 / _RANK_WORDS
-    # The cheapest way to store everything from each bit on, allowing one more level in each round.
+    # The cheapest way to store everything from each bit on, allowing one more level in each pass.
     best = [(reaching[bit] * (bits - bit), [bits - bit]) for bit in range(bits)]
     for _ in range(max_levels - 1):
         for bit in range(bits):

@@ -16,7 +16,7 @@ from tillhouse.llm.ragged import bounds_of, owners, places, to_binary
 from tillhouse.llm.tables import LARGE_BLOCK, text_blocks, texts_of
 from tillhouse.llm.vocabulary import DocumentEncoder
 from tillhouse.operators.numbering import running_totals
-from tillhouse.storage.scratch import ScratchFolder
+from tillhouse.storage.scratch import stage
 
 
 def cut_documents(docs: DataFrame, encode: DocumentEncoder, capacity: int) -> DataFrame:
@@ -51,22 +51,18 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to each piece its ``sequence_id``, from 0, and its ``offset`` there; columns of these names are replaced.
 
     Only the histogram of ``length`` is collected and only the plan made from it is broadcast; both are bounded by the
-    capacity. Pieces and places are then numbered alike, by length, and the n-th piece takes the n-th place. Pieces of
-    equal length are ordered by a hash of the row, so a frequent length spreads over many tasks and a rerun gives the
-    same sequences. No pieces give no rows; a length that is null or outside 1 to ``capacity`` is a ValueError.
+    capacity. Pieces and places are then numbered alike, by length, and the n-th piece takes the n-th place; a frequent
+    length spreads over many tasks. All other columns, such as the ids, are stored once and only meet their place in a
+    last join. No pieces give no rows; a length that is null or outside 1 to ``capacity`` is a ValueError.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    with ScratchFolder(pieces.sparkSession) as scratch:
-        row = F.monotonically_increasing_id().alias("row")
-        stored = scratch.stage(pieces.select(F.struct("*").alias("piece"), row))
-        demand = np.zeros(capacity + 1, np.int64)
-        fitting = F.expr(f"if(piece.length BETWEEN 1 AND {capacity}, piece.length, 0)")
-        for length, count in stored.groupBy(fitting).count().collect():
-            demand[length] = count
-        if demand[0]:
-            raise ValueError(f"{demand[0]} pieces have no length between 1 and {capacity}.")
-        lined_up = stored.selectExpr("*", "piece.length", "xxhash64(piece) AS lot")
-        numbered = running_totals(lined_up, ["length", "lot", "row"], {"pieces": "1"})
+    row = F.monotonically_increasing_id().alias("row")
+    stored = stage(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), "length", row))
+    demand = np.zeros(capacity + 1, np.int64)
+    for length, count in stored.groupBy(F.expr(f"if(length BETWEEN 1 AND {capacity}, length, 0)")).count().collect():
+        demand[length] = count
+    if demand[0]:
+        raise ValueError(f"{demand[0]} pieces have no length between 1 and {capacity}.")
+    numbered = running_totals(stored.select("length", "row"), ["length", "row"], {"pieces": "1"})
     runs = pieces.sparkSession.sparkContext.broadcast(_runs_of_places(plan_sequences(demand)))
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
@@ -77,7 +73,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         sequence = first_sequence[run] + number - first_place[run]
         return pa.StructArray.from_arrays([sequence, offset[run]], ["sequence_id", "offset"])
 
-    return numbered.select("piece", place(F.col("running_pieces") - 1).alias("place")).select("piece.*", "place.*")
+    placed = numbered.select("row", place(F.col("running_pieces") - 1).alias("place"))
+    return stored.join(placed, "row").select("piece.*", "place.*")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

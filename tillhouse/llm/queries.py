@@ -86,14 +86,13 @@ def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and report where each piece lies."""
-    return packing_layout(_documents(spark, source), tokenizers)
+    return pack_pieces(training_pieces(_documents(spark, source), tokenizers).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_layout(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The result of ``packed_pieces`` for any documents."""
+def training_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The pieces of any documents under the training vocabulary, with their ``ids`` and the checksum of those."""
     encoder = DocumentEncoder(docs.sparkSession, tokenizer_file("byte_bpe_50k.json", tokenizers), end_id=0)
-    pieces = cut_documents(docs, encoder, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return cut_documents(docs, encoder, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:

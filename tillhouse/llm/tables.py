@@ -94,7 +94,7 @@ def keep_texts(docs: DataFrame, accepts: Callable[[pa.Array], np.ndarray]) -> Da
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = text_blocks([pa.record_batch({"text": batch["text"].fill_null("")})], SMALL_BLOCK)
+            blocks = text_blocks([pa.record_batch({"text": batch["text"].cast("string").fill_null("")})], SMALL_BLOCK)
             yield batch.filter(np.concatenate([accepts(block["text"]) for block in blocks]))
 
     plainly_named = docs.toDF(*(name if name == "text" else f"column{n}" for n, name in enumerate(docs.columns)))

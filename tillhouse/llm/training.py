@@ -36,7 +36,7 @@ def balanced_sample(examples: DataFrame, max_rows: int, scratch: ScratchFolder)
     A text's ``lot`` is its hash, scaled to the size of its label. The lowest lots are taken, so the sample is the same
     in any row order, a rare label is taken whole, and a text counts once however often it was copied.
     """
-    labelled = examples.select("text", "label").where("label IS NOT NULL")
+    labelled = examples.selectExpr("string(text) AS text", "label").where("label IS NOT NULL")
     sizes = labelled.groupBy("label").count().take(MAX_LABELS + 1)
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"A classifier can learn at most {MAX_LABELS} labels.")
