@@ -1,4 +1,4 @@
-"""From raw documents to the layout of training sequences, in four stages.
+"""From raw documents to packed training sequences, in four stages.
 
 Each stage takes the documents that the one before it kept. ``sf_dir`` is the corpus folder, with
 ``documents.parquet`` and ``labels.parquet``. The filters return their input's rows unchanged, with all columns, and
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.language import LanguageModel
-from tillhouse.llm.queries import packing_layout
+from tillhouse.llm.packing import pack_pieces
+from tillhouse.llm.queries import SEQUENCE_TOKENS, training_pieces
 from tillhouse.llm.simhash import simhash_groups
 from tillhouse.llm.tables import id_list, one_per_id, read_table, spread
 from tillhouse.llm.toxicity import ToxicityModel
@@ -27,9 +28,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labels that these documents have, and drop those that score as toxic. Null texts stay."""
-    model = ToxicityModel.fit(with_labels(docs, read_table(spark, sf_dir, "labels"), "toxic"))
-    return model.keep_harmless(spread(docs))
+    """Learn from the corpus's labelled documents, and drop the rows that score as toxic. Null texts stay."""
+    examples = with_labels(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), "toxic")
+    return ToxicityModel.fit(examples).keep_harmless(spread(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences of 2048 tokens. A null text is packed as an empty one."""
-    return packing_layout(spread(docs))
+    """Place the token ids of every row in sequences of 2048 tokens. A null text is packed as an empty one."""
+    return pack_pieces(training_pieces(spread(docs)), SEQUENCE_TOKENS).selectExpr("* EXCEPT (ids)", "ids")
 
 
 STAGES = [
