@@ -1,3 +1,3 @@
 """Tillhouse: a bronze, silver and gold warehouse for a retail chain's stores and web shop, built on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
