@@ -71,7 +71,8 @@ def parse_lines(lines: DataFrame, source: str) -> DataFrame:
         f"try_cast(nullif(get(_fields, {place}), '') AS {data_type}) AS {column}"
         for place, (column, data_type) in enumerate(SOURCES[source].items())
     )
-    reason = f"if({MALFORMED}, {_fault(source)}, NULL) AS {REASON}"
+    is_malformed = MALFORMED if MALFORMED in lines.columns else f"NOT {_is_well_formed(source)}"
+    reason = f"if({is_malformed}, {_fault(source)}, NULL) AS {REASON}"
     return lines.selectExpr("*", f"{once(_FIELDS)} AS _fields").selectExpr(*lines.columns, *fields, reason)
 
 
