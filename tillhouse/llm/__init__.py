@@ -3,9 +3,9 @@
 The operators read documents from the columns ``doc_id`` and ``text`` and ignore all others, whatever their names.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import tillhouse
+
+# Task code, with the general helpers that it refers to, travels with the job; executors need not have this package.
+cloudpickle.register_pickle_by_value(tillhouse)
