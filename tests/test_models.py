@@ -235,7 +235,7 @@ def test_the_highest_ranked_till_days_are_rich_in_known_losses(spark):
     losses = cases.selectExpr("register_id", "business_date", "1 AS is_loss").distinct()
     days = till_anomaly_detection(spark, source).join(losses, ["register_id", "business_date"], "left").fillna(0)
     top, overall = days.selectExpr("avg(is_loss) FILTER (WHERE anomaly_rank <= 200)", "avg(is_loss)").first()
-    assert top >= 10 * overall
+    assert top >= 0.4 > 50 * overall
 
 
 @pytest.mark.parametrize("job", MODELS)

@@ -14,8 +14,8 @@ from tillhouse.operators.numbering import number_rows
 from tillhouse.storage.scratch import stage
 from tillhouse.transforms.silver import with_canonical_transaction_id
 
-# A day is flagged from this many standard deviations on.
-UNUSUAL_SCORE = 4.0
+# A day is flagged from this weighted score on, which about one till day in ten thousand reaches.
+UNUSUAL_SCORE = 3.5
 
 # Per signal: the count that is watched, and the count to which it is normally in proportion.
 SIGNALS = {
