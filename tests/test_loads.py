@@ -54,9 +54,8 @@ def test_the_logs_list_every_table_after_those_it_needs(spark, warehouse, extrac
 
 
 def test_all_plans_for_a_fact_store_and_log_the_same_rows(spark, tmp_path, monkeypatch, many_partitions):
-    def load(is_hot, lines_per_shard):
-        monkeypatch.setattr(gold, "has_hot_key", lambda rows, keys: is_hot)
-        monkeypatch.setattr(gold, "LINES_PER_SHARD", lines_per_shard)
+    def load(is_hot, lines):
+        monkeypatch.setattr(gold, "probe_keys", lambda rows, keys: dedup.KeyProbe(lines, is_hot))
         fact = gold.gold_fact_online_sales(spark, source, str(tmp_path / str(is_hot)))
         assert_same(fact.drop("online_sales_sk"), specified(source, "unnumbered_online_fact"))
         assert rows_of(fact, "online_sales_sk") == list(zip(range(1, fact.count() + 1)))
@@ -67,8 +66,8 @@ def test_all_plans_for_a_fact_store_and_log_the_same_rows(spark, tmp_path, monke
     monkeypatch.setattr(dedup, "_BUNDLE_ROWS", 2)
     tables = odd_tables()
     source = write_extracts(tmp_path / "in", **tables | {"online_order_items": tables["online_order_items"] * 6})
-    quarantine, logged = load(False, 10**9)
-    assert load(True, 300) == (quarantine, logged)
+    quarantine, logged = load(False, 0)
+    assert load(True, 10**8) == (quarantine, logged)
     outcomes = specified(source, "check_lost_fact_lines").to_pylist()
     lines = {(row["channel"], row["outcome"]): row["lines"] for row in outcomes}
     assert len(quarantine) == logged["rows_quarantined"] == lines["online", "repeated_grain"]

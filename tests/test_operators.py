@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from tillhouse.operators import numbering
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.dedup import current_rows, has_hot_key, mark_first
+from tillhouse.operators.dedup import current_rows, mark_first, probe_keys
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.stacking import count_rows, literal_rows
 
@@ -39,8 +39,8 @@ def test_exactly_one_row_per_key_is_marked_first(spark, spread):
 
 def test_a_hot_key_is_noticed(spark):
     ids = spark.range(600_000)
-    assert has_hot_key(ids.selectExpr("if(id % 3 = 0, 0, id) AS key"), ["key"])
-    assert not has_hot_key(ids, ["id"])
+    assert probe_keys(ids.selectExpr("if(id % 3 = 0, 0, id) AS key"), ["key"]).has_hot_key
+    assert probe_keys(ids, ["id"]) == (pytest.approx(600_000, rel=0.2), False)
 
 
 @pytest.mark.parametrize("max_broadcast_pieces", [numbering.MAX_BROADCAST_PIECES, 0])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +51,19 @@ def repeated_rows(rows: DataFrame, key: str) -> DataFrame:
     return lookup(rows, rows.groupBy(key).count().where("count > 1").drop("count"), key, how="left_semi")
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Estimate from a sample whether one key would more than fill a shuffle partition. Only used to choose a plan."""
+class KeyProbe(NamedTuple):
+    """Roughly how many rows there are, and whether one key would more than fill a shuffle partition."""
+
+    rows: int
+    has_hot_key: bool
+
+
+def probe_keys(rows: DataFrame, keys: Sequence[str]) -> KeyProbe:
+    """Estimate from a sample of the keys. Only used to choose a plan."""
     counts = rows.select(*keys).sample(_PROBE_FRACTION, seed=0).groupBy(*keys).count()
     busiest, sampled = counts.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-    return busiest > max(sampled / _shuffle_partitions(rows), _HARMLESS_ROWS * _PROBE_FRACTION)
+    harmless = max(sampled / _shuffle_partitions(rows), _HARMLESS_ROWS * _PROBE_FRACTION)
+    return KeyProbe(round(sampled / _PROBE_FRACTION), busiest > harmless)
 
 
 def merge_copies(rows: DataFrame) -> DataFrame:

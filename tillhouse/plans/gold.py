@@ -24,7 +24,7 @@ from tillhouse.model import (
     Channel,
     Dimension,
 )
-from tillhouse.operators.dedup import has_hot_key
+from tillhouse.operators.dedup import probe_keys
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.stacking import literal_rows, stack
 from tillhouse.plans.runner import JobThreads, load_tables, logging_failure
@@ -93,8 +93,8 @@ def _keyed_members(dimension: Dimension, source: Layers, as_of: date | None) ->
 
 def _choose_plan(channel: Channel, source: Layers) -> tuple[bool, int]:
     """Whether a receipt is too large for one task, and the number of files per month."""
-    lines = source.silver(channel.lines)
-    return has_hot_key(lines, [channel.receipt_id]), lines.count() // LINES_PER_SHARD + 1
+    probe = probe_keys(source.silver(channel.lines), [channel.receipt_id])
+    return probe.has_hot_key, probe.rows // LINES_PER_SHARD + 1
 
 
 def _has_other_keys(dimension: Dimension, previous: Warehouse, draft: Warehouse) -> bool:
