@@ -79,6 +79,12 @@ def test_a_corrected_discount_reprices_old_sales_under_their_catalog_name(spark,
     ]
 
 
+def test_a_receipt_moved_to_a_new_day_leaves_the_other_channel_s_fact_alone(spark, target, tmp_path):
+    source = later_extracts(tmp_path, pos_transactions=[header("T3", 10, 10, "2022-01-01 10:00:00", LATER_DAY)])
+    written = rewritten_by(lambda: warehouse_source_reload(spark, source, target, "pos_transactions"), spark, target)
+    assert written == {"bronze.pos_transactions", "silver.pos_transactions", "gold.dim_date", "gold.fact_store_sales"}
+
+
 def test_a_new_as_of_date_reaches_tenure_whichever_source_is_reloaded(spark, target, tmp_path):
     def reload():
         warehouse_source_reload(spark, later_extracts(tmp_path), target, "payments", date(2033, 1, 1))

@@ -75,7 +75,8 @@ def load_gold(
 
         load_all(table for table in DIMENSIONS if table in wanted)
         for fact in carried & set(FACTS):
-            if any(_has_other_keys(each, previous, draft) for each in FACTS[fact].dimensions if each.table in wanted):
+            rebuilt = (each for each in FACTS[fact].dimensions if each.table in wanted)
+            if not all(_still_fits(FACTS[fact], each, previous, draft) for each in rebuilt):
                 plans[fact] = threads.submit(_choose_plan, FACTS[fact], source)
         if plans and DATE.table in carried and _lacks_days(previous, source):
             load_all([DATE.table])
@@ -97,9 +98,13 @@ def _choose_plan(channel: Channel, source: Layers) -> tuple[bool, int]:
     return probe.has_hot_key, probe.rows // LINES_PER_SHARD + 1
 
 
-def _has_other_keys(dimension: Dimension, previous: Warehouse, draft: Warehouse) -> bool:
+def _still_fits(channel: Channel, dimension: Dimension, previous: Warehouse, draft: Warehouse) -> bool:
+    """A day always has the same key, so it need only be there. Any other member that comes or goes may bring sales."""
+    if dimension == DATE:
+        days = previous.fact(channel).select(DATE.key).distinct()
+        return days.join(draft.dimension(DATE), DATE.key, "left_anti").isEmpty()
     both = stack([previous.member_keys(dimension), draft.member_keys(dimension)])
-    return not both.groupBy(*both.columns).count().where("count <> 2").isEmpty()
+    return both.groupBy(*both.columns).count().where("count <> 2").isEmpty()
 
 
 def _lacks_days(previous: Warehouse, source: Layers) -> bool:
