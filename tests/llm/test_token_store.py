@@ -8,6 +8,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.support import documents, id_bytes, ids_crc32, library_ids, odd_rows, stored_documents, tricky_texts
 from tests.support import rows_of
+from tillhouse.llm import vocabulary
 from tillhouse.llm.addressable_codes import Segment, choose_widths, write_segment
 from tillhouse.llm.queries import stored_token_ids
 from tillhouse.llm.token_store import TokenStore
@@ -35,6 +36,19 @@ def test_encoding_by_distinct_words_gives_the_ids_of_whole_texts(encoders, name,
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [[*each, 1] for each in library_ids(name, texts)]
 
 
+@pytest.mark.parametrize(("memory_bytes", "asked_again"), [(1_000, ["c"]), (0, ["c", "a"])])
+def test_words_are_remembered_until_the_memory_is_full(monkeypatch, memory_bytes, asked_again):
+    def shout(words):
+        asked.append(words.to_pylist())
+        return pa.array([word.upper() for word in asked[-1]], pa.large_binary())
+
+    monkeypatch.setattr(vocabulary, "_MEMORY_BYTES", memory_bytes)
+    asked, recall = [], vocabulary.remembering(shout, {})
+    found = [recall(pa.array(list(words), pa.large_string())).to_pylist() for words in ("ab", "ca")]
+    assert found == [[b"A", b"B"], [b"C", b"A"]]
+    assert asked == [["a", "b"], asked_again]
+
+
 def test_a_tokenizer_that_looks_across_words_sees_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTES))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

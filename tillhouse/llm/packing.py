@@ -27,7 +27,7 @@ def cut_documents(docs: DataFrame, encode: DocumentEncoder, capacity: int) -> Da
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, LARGE_BLOCK):
+        for block in text_blocks(batches, LARGE_BLOCK // 2):
             ids, bounds = encode(block["text"])
             tokens = np.diff(bounds)
             piece_bounds = bounds_of(-(-tokens // capacity))

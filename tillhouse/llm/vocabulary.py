@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -34,6 +35,7 @@ _WORDWISE_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False},
 )
 _STRINGS_PER_CALL = 128
+_MEMORY_BYTES = 32 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -77,10 +79,32 @@ def per_distinct(parts: pa.Array, bounds: np.ndarray, compute: Callable[[pa.Arra
     return concatenate_rows(results.take(coded.indices), bounds)
 
 
+def remembering(compute: Callable[[pa.Array], pa.Array], memory: dict) -> Callable[[pa.Array], pa.Array]:
+    """``compute`` for distinct words, sparing it those of earlier calls. A full ``memory`` starts afresh.
+
+    A Python worker keeps the value of a broadcast between tasks, so a memory within one serves all its tasks.
+    """
+
+    def recall(words: pa.Array) -> pa.Array:
+        known = memory.get("known")
+        if known is None or known.nbytes > _MEMORY_BYTES:
+            known = pa.record_batch({"word": words[:0], "result": pa.array([], pa.large_binary())})
+        asked = pc.index_in(known["word"], words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        if len(new := np.flatnonzero(places < 0)):
+            places[new], unknown = known.num_rows + np.arange(len(new)), words.take(new)
+            known = pa.concat_batches([known, pa.record_batch({"word": unknown, "result": compute(unknown)})])
+        memory["known"] = known
+        return known["result"].take(places)
+
+    return recall
+
+
 class DocumentEncoder:
     """Gives whole texts the ids of a ``tokenizers`` file, without added special tokens, followed by ``end_id``.
 
-    The file is read where the job starts and broadcast. The library sees each distinct word of a block once, unless
+    The file is read where the job starts and broadcast. The library sees only words that are new to a worker, unless
     the tokenizer has steps under which that could change an id; then it sees the whole texts.
     """
 
@@ -91,13 +115,17 @@ class DocumentEncoder:
         tokenizer.no_padding()
         self._is_wordwise = is_wordwise(json.loads(description))
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
+        self._memory = spark.sparkContext.broadcast({})
         self._end_id = end_id
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids."""
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoded = per_distinct(*split_words(texts), self._encode) if self._is_wordwise else self._encode(texts)
+        if self._is_wordwise:
+            encoded = per_distinct(*split_words(texts), remembering(self._encode, self._memory.value))
+        else:
+            encoded = self._encode(texts)
         ids, bounds = from_binary(encoded, ID_TYPE)
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
