@@ -6,7 +6,16 @@ import pytest
 from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tests.llm.support import documents, id_bytes, ids_crc32, library_ids, odd_rows, stored_documents, tricky_texts
+from tests.llm.support import (
+    documents,
+    id_bytes,
+    ids_crc32,
+    library_ids,
+    odd_rows,
+    prose,
+    stored_documents,
+    tricky_texts,
+)
 from tests.support import rows_of
 from tillhouse.llm import vocabulary
 from tillhouse.llm.addressable_codes import Segment, choose_widths, write_segment
@@ -49,6 +58,20 @@ def test_words_are_remembered_until_the_memory_is_full(monkeypatch, memory_bytes
     assert asked == [["a", "b"], asked_again]
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_words_of_any_latin_greek_and_cyrillic_letters_get_the_library_s_ids(encoders, name):
+    text = prose(0, 20_000, list(filter(str.isalpha, map(chr, range(0x600)))))
+    assert encoders[name](pa.array([text]))[0].tolist() == [*library_ids(name, [text])[0], 1]
+
+
+def test_an_added_token_of_letters_is_found_within_a_word(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTES))
+    tokenizer.add_special_tokens(["STOP"])
+    tokenizer.save(str(tmp_path / "added.json"))
+    ids, _ = DocumentEncoder(spark, str(tmp_path / "added.json"), end_id=0)(pa.array(["go nonSTOP on"]))
+    assert ids.tolist() == [*tokenizer.encode("go nonSTOP on").ids, 0]
+
+
 def test_a_tokenizer_that_looks_across_words_sees_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTES))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

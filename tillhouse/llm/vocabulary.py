@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Callable
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.ragged import bounds_of, concatenate_rows, from_binary, to_binary
+from tillhouse.llm.ragged import concatenate_rows, from_binary, to_binary
 
 # How byte-level vocabularies split a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,6 +35,7 @@ _WORDWISE_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False},
 )
 _STRINGS_PER_CALL = 128
+_PLAIN_LETTERS_END = 0x530
 _MEMORY_BYTES = 32 << 20
 
 
@@ -80,15 +81,18 @@ def per_distinct(parts: pa.Array, bounds: np.ndarray, compute: Callable[[pa.Arra
 
 
 def remembering(compute: Callable[[pa.Array], pa.Array], memory: dict) -> Callable[[pa.Array], pa.Array]:
-    """``compute`` for distinct words, sparing it those of earlier calls. A full ``memory`` starts afresh.
+    """``compute`` for distinct words, sparing it those of earlier calls.
 
-    A Python worker keeps the value of a broadcast between tasks, so a memory within one serves all its tasks.
+    A full ``memory`` forgets the words that came last, which tend to be the rarest. A Python worker keeps the
+    value of a broadcast between tasks, so a memory within one serves all its tasks.
     """
 
     def recall(words: pa.Array) -> pa.Array:
         known = memory.get("known")
-        if known is None or known.nbytes > _MEMORY_BYTES:
+        if known is None:
             known = pa.record_batch({"word": words[:0], "result": pa.array([], pa.large_binary())})
+        while known.num_rows and known.nbytes > _MEMORY_BYTES:
+            known = known.slice(0, known.num_rows * 3 // 4)
         asked = pc.index_in(known["word"], words)
         places = np.full(len(words), -1)
         places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
@@ -114,6 +118,8 @@ class DocumentEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._is_wordwise = is_wordwise(json.loads(description))
+        if self._is_wordwise:
+            self._plain_word, self._spelling = _plain_letters(tokenizer)
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         self._memory = spark.sparkContext.broadcast({})
         self._end_id = end_id
@@ -123,21 +129,49 @@ class DocumentEncoder:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if self._is_wordwise:
-            encoded = per_distinct(*split_words(texts), remembering(self._encode, self._memory.value))
+            encoded = per_distinct(*split_words(texts), remembering(self._encode_words, self._memory.value))
         else:
             encoded = self._encode(texts)
         ids, bounds = from_binary(encoded, ID_TYPE)
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A word of plain letters is one piece of known spelling, and goes straight to the library's model."""
+        is_plain = pc.match_substring_regex(words, self._plain_word).to_numpy(zero_copy_only=False)
+        tokenize, spelling = self._tokenizer.value.model.tokenize, self._spelling
+        ids, ends = array("I"), array("q", [0])
+        for word in words.filter(is_plain).to_numpy(zero_copy_only=False):
+            ids.fromlist([token.id for token in tokenize(word.translate(spelling))])
+            ends.append(len(ids))
+        both = [self._encode(words.filter(~is_plain)), to_binary(np.asarray(ids, ID_TYPE), np.asarray(ends))]
+        return pa.concat_arrays(both).take(is_plain.argsort(stable=True).argsort())
+
     def _encode(self, strings: pa.Array) -> pa.Array:
-        encode_batch = self._tokenizer.value.encode_batch_fast
-        ids, lengths = [], []
+        ids, ends = array("I"), array("q", [0])
         for first in range(0, len(strings), _STRINGS_PER_CALL):
             some = strings.slice(first, _STRINGS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            found = [encoding.ids for encoding in encode_batch(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(found), ID_TYPE))
-            lengths += map(len, found)
-        return to_binary(np.concatenate(ids), bounds_of(lengths))
+            for encoding in self._tokenizer.value.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                ends.append(len(ids))
+        return to_binary(np.asarray(ids, ID_TYPE), np.asarray(ends))
+
+
+def _plain_letters(tokenizer: Tokenizer) -> tuple[str, dict[int, str]]:
+    """Ask a wordwise tokenizer how it spells a leading space and each Latin, Greek and Cyrillic letter to its model.
+
+    Gives a pattern for the words of just those letters that it keeps in one piece, and their spellings.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    probes = {letter: pieces(f"a{letter}a") for letter in map(chr, range(_PLAIN_LETTERS_END)) if letter.isalpha()}
+    spelling = {letter: found[0][1:-1] for letter, found in probes.items() if len(found) == 1}
+    for added in tokenizer.get_added_tokens_decoder().values():
+        if set(added.content) <= spelling.keys():
+            del spelling[added.content[0]]
+    return f"^ ?[{''.join(spelling)}]+$", str.maketrans(spelling | {" ": pieces(" a")[0][:-1]})
 
 
 def is_wordwise(description: dict) -> bool:
