@@ -31,7 +31,7 @@ def codec(spark, ranks):
 def test_tricky_texts_get_the_ids_of_tiktoken(ranks, library):
     tables = merge_tables(ranks)
 
-    @settings(deadline=None, database=None)
+    @settings(deadline=None, derandomize=True)
     @given(strategies.lists(tricky_texts, min_size=1, max_size=8))
     def check(texts):
         assert encode_texts(pa.array(texts), tables).to_pylist() == [library.encode_ordinary(text) for text in texts]

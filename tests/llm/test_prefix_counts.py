@@ -23,7 +23,7 @@ def test_every_prefix_has_the_count_of_encoding_it_alone():
         assert counter.count(pa.array(texts)).to_pylist() == list(map(encoded_again, texts))
 
     check([(text or "")[:300] for text in ODD_TEXTS] + [prose(0, 80), prose(1, 40).replace(" ", ""), "-=" * 90])
-    settings(deadline=None, database=None)(given(strategies.lists(tricky_texts, min_size=1, max_size=8))(check))()
+    settings(deadline=None, derandomize=True)(given(strategies.lists(tricky_texts, min_size=1, max_size=8))(check))()
 
 
 def test_odd_rows_are_counted_whole(spark):

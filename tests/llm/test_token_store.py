@@ -38,7 +38,7 @@ def segment_bytes(ids, levels):
 
 
 @pytest.mark.parametrize("name", [WORDS, BYTES])
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(texts=strategies.lists(tricky_texts, min_size=1, max_size=8))
 def test_encoding_by_distinct_words_gives_the_ids_of_whole_texts(encoders, name, texts):
     ids, bounds = encoders[name](pa.array(texts))
