@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.ragged import bounds_of, from_binary, to_binary
 from tillhouse.llm.tables import LARGE_BLOCK, map_texts
-from tillhouse.llm.vocabulary import SPLIT_PATTERN, is_wordwise, per_distinct, split_words
+from tillhouse.llm.vocabulary import SPLIT_PATTERN, is_wordwise, per_distinct, remembering, split_words
 
 # The bytes that a byte-level vocabulary writes as themselves; the others are numbered from U+0100 on.
 _PRINTED_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -37,13 +37,13 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     on their own, for every ``n`` from 0 to the length of the text. The file must describe a byte-level BPE; as in
     the library, the string of a special token counts as one token. A null or empty text gives ``[0]``.
     """
-    tables = docs.sparkSession.sparkContext.broadcast(read_merges(tokenizer_path))
-    counters: list[PrefixCounter] = []
+    shared = docs.sparkSession.sparkContext.broadcast({"merges": read_merges(tokenizer_path)})
 
     def count(texts: pa.Array) -> list[pa.Array]:
-        if not counters:
-            counters.append(PrefixCounter(**tables.value))
-        return [pc.binary_length(texts), counters[0].count(texts)]
+        # A worker keeps the broadcast between tasks, and with it all that its counter has worked out.
+        if "counter" not in shared.value:
+            shared.value["counter"] = PrefixCounter(**shared.value["merges"])
+        return [pc.binary_length(texts), shared.value["counter"].count(texts)]
 
     return map_texts(docs, count, "n_bytes bigint, prefix_tokens array<int>", LARGE_BLOCK // 2)
 
@@ -105,11 +105,12 @@ class PrefixCounter:
         self._pieces_of = regex.compile(SPLIT_PATTERN).findall
         self._special = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)")
         self._endings, self._follows = _Remembered(self._find_endings), _Remembered(self._can_follow)
+        self._word_steps = remembering(self._steps, {})
         # The table for the latest piece, with an entry per prefix.
         self._piece, self._tails, self._last_tokens, self._counts = b"", [b""], [None], [0]
 
     def count(self, texts: pa.Array) -> pa.Array:
-        steps, bounds = from_binary(per_distinct(*split_words(texts), self._steps), "i4")
+        steps, bounds = from_binary(per_distinct(*split_words(texts), self._word_steps), "i4")
         totals = np.insert(steps, bounds[:-1], 0)
         bounds = bounds + np.arange(len(bounds))
         np.cumsum(totals, out=totals)
