@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.ragged import bounds_of, concatenate_rows, from_binary, to_binary
 from tillhouse.llm.tables import LARGE_BLOCK, text_blocks, texts_of
-from tillhouse.llm.vocabulary import ID_TYPE, per_distinct, split_pieces, split_words
+from tillhouse.llm.vocabulary import ID_TYPE, per_distinct, remembering, split_pieces, split_words
 
 _NONE = -1
 
@@ -80,6 +80,7 @@ def merge_tables(ranks: dict[bytes, int]) -> dict:
         "byte_pair_ranks": np.array(byte_pairs, np.int32).reshape(256, 256),
         "pairs": np.array(keys),
         "pair_ranks": np.array([pairs[key] for key in keys], np.int32),
+        "memory": {},
     }
 
 
@@ -87,7 +88,7 @@ def encode_texts(texts: pa.Array, tables: dict) -> pa.Array:
     def encode_words(words: pa.Array) -> pa.Array:
         return per_distinct(*split_pieces(words), partial(_encode_pieces, tables))
 
-    ids, bounds = from_binary(per_distinct(*split_words(texts), encode_words), ID_TYPE)
+    ids, bounds = from_binary(per_distinct(*split_words(texts), remembering(encode_words, tables["memory"])), ID_TYPE)
     return pa.ListArray.from_arrays(bounds, ids.view(np.int32))
 
 
