@@ -1,6 +1,8 @@
 """Preparing a text corpus for language-model training: filters, near-duplicate detection, tokens and packing.
 
 The operators read documents from the columns ``doc_id`` and ``text`` and ignore all others, whatever their names.
+They read bytes of a text that are not UTF-8 as U+FFFD, as Python's ``errors="replace"`` does; a filter hands such a
+text on unchanged.
 """
 
 from pyspark import cloudpickle

@@ -64,14 +64,17 @@ def id_list(ids: DataFrame) -> DataFrame:
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into even blocks, each with at most ``block_bytes`` of text before its last row."""
+    """Cut batches between rows into even blocks, each with at most ``block_bytes`` of text before its last row.
+
+    Bytes of a text that are not UTF-8 are read as U+FFFD.
+    """
     for batch in batches:
         if batch.num_rows:
             sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 64
             ends = np.cumsum(sizes)
             block = (ends - sizes) * -(-ends[-1] // block_bytes) // ends[-1]
             for first, end in pairwise([0, *(np.flatnonzero(np.diff(block)) + 1), batch.num_rows]):
-                yield batch.slice(first, end - first)
+                yield _with_valid_text(batch.slice(first, end - first))
 
 
 def map_texts(
@@ -120,3 +123,13 @@ def sum_over_batches(
     for start, cells in slices.agg(Summarizer.sum(array_to_vector("cells"))).collect():
         total.flat[start : start + len(cells)] = cells.toArray()
     return total
+
+
+def _with_valid_text(block: pa.RecordBatch) -> pa.RecordBatch:
+    texts = block["text"]
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        repaired = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+        return block.set_column(block.schema.get_field_index("text"), "text", pa.array(repaired, texts.type))
+    return block
