@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import documents, odd_rows, prose
 from tillhouse.llm.queries import toxicity_scores
-from tillhouse.llm.toxicity import ToxicityModel, counterfactuals
+from tillhouse.llm.toxicity import IDENTITY_TERMS, ToxicityModel, counterfactuals
 
 
 def labelled(spark, rows):
@@ -38,6 +38,14 @@ def test_terms_are_swapped_as_whole_words_within_their_sentence():
     assert copies == ("a dog at a dog-flap", "a  at a -flap")
 
 
+def test_a_long_text_without_a_full_stop_is_swapped_throughout_but_never_copied_whole():
+    terms = " ".join(IDENTITY_TERMS).split()
+    text = " ".join(f"{term} {prose(seed, 500, 'bcgjkpqvwxyz')}" for seed, term in enumerate(terms))
+    pairs = list(counterfactuals(text))
+    assert {term for sentence, copy in pairs for term in set(sentence.split()) - set(copy.split())} == set(terms)
+    assert max(len(copy) for _, copy in pairs) < len(text) / 100
+
+
 def test_the_penalty_clears_neutral_mentions_and_still_flags_abuse(biased, model):
     # Made up for the test.
     neutral = pa.array(["My gay neighbour is a baker.", "A Muslim family lives here."])

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,9 @@ _USUAL_WORDS = 250
 # What the clean and the toxic rows weigh in the loss, however many there are.
 _LABEL_SHARES = np.array([0.55, 0.45])
 _ITERATIONS = 500
+# A sentence is copied once per swap, so text that runs on without a full stop is taken as several sentences.
+_SENTENCE = r"[^.!?\n]{1,1000}\w{0,50}"
+_PAIRS_PER_PRODUCT = 512
 
 
 @dataclass(frozen=True)
@@ -109,7 +113,7 @@ class ToxicityModel:
 def counterfactuals(text: str, identity_terms: Sequence[str] = IDENTITY_TERMS) -> Iterator[tuple[str, str]]:
     """Each sentence with an identity term, lower-cased, beside each copy in which that term is swapped or gone."""
     lines = {term: [*line.split(), ""] for line in identity_terms for term in line.split()}
-    for sentence in re.split(r"[.!?\n]+", text.lower()):
+    for sentence in re.findall(_SENTENCE, text.lower()):
         parts = re.split(r"([\W\d_]+)", sentence)
         for term in sorted(lines.keys() & parts):
             for other in lines[term]:
@@ -189,11 +193,12 @@ def _swap_moments(sample: DataFrame, terms: HashTable, identity_terms: Sequence[
 
     def moments(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for block in text_blocks([batch], SMALL_BLOCK):
-            for text in block["text"].take(np.unique(_features(block["text"], terms)[0])).to_pylist():
-                pairs = pa.array([each for pair in counterfactuals(text, identity_terms) for each in pair], pa.string())
-                sentence, term, value = _features(pairs, terms)
+            naming = block["text"].take(np.unique(_features(block["text"], terms)[0])).to_pylist()
+            pairs = (pair for text in naming for pair in counterfactuals(text, identity_terms))
+            while some := list(islice(pairs, _PAIRS_PER_PRODUCT)):
+                sentence, term, value = _features(pa.array(chain.from_iterable(some), pa.string()), terms)
                 # A last column of ones counts the pairs.
-                changes = np.zeros((len(pairs) // 2, len(terms.keys) + 1))
+                changes = np.zeros((len(some), len(terms.keys) + 1))
                 changes[:, -1] = 1
                 np.add.at(changes, (sentence // 2, term), np.where(sentence % 2, value, -value))
                 yield changes.T @ changes
