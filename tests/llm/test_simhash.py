@@ -10,7 +10,7 @@ from tests.llm.support import documents, odd_rows, prose, smallest_reachable, st
 from tests.support import rows_of
 from tillhouse.llm.hamming import allocate_thresholds, group_bits, hamming_links
 from tillhouse.llm.queries import simhash_components
-from tillhouse.llm.simhash import simhash_groups
+from tillhouse.llm.simhash import simhash_fingerprints, simhash_groups
 from tillhouse.storage.scratch import ScratchFolder
 
 
@@ -32,6 +32,13 @@ def plain_groups(rows):
     return [(*row, rows[smallest[number]][0]) for number, row in enumerate(rows)]
 
 
+def test_shingles_span_the_stretches_of_a_long_text(spark):
+    gap = " " * 150_000
+    texts = [prose(0, 50_000), gap, f"one{gap}two", gap.join("abcd") + gap, f"a {'B' * 250_000} c d"]
+    found = rows_of(simhash_fingerprints(documents(spark, list(enumerate(texts)))))
+    assert [value % (1 << 64) for _, value in found] == list(map(plain_fingerprint, texts))
+
+
 def test_thresholds_are_the_cheapest_that_the_principle_allows():
     costs = np.insert(np.random.default_rng(0).exponential(size=(3, 50, 4)).cumsum(axis=2), 0, 0, axis=2)
     allowed = [each for each in product(range(-1, 4), repeat=3) if sum(each) == 3 - 3 + 1]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -18,6 +20,9 @@ from tillhouse.storage.scratch import ScratchFolder, stage
 
 SEED = 42
 
+# A long text is hashed in stretches that end with a word, and hold fewer shingles than 16 bits can count.
+_STRETCH = re.compile(rb"(?s).{1,100000}\S*")
+
 
 def simhash_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """A row of ``doc_id`` and ``fingerprint``, 64 bits in a bigint, for every row.
@@ -50,8 +55,21 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    runs = zip(*(words[first:] for first in range(min(shingle_words, len(words)))), strict=False)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(SEED)), "<u8")
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.min_scalar_type(len(hashes)))
-    return np.packbits(ones > len(hashes) // 2).tobytes()
+    ones, shingles = np.zeros(64, np.int64), 0
+    for runs in _word_runs(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(SEED)), "<u8")
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.min_scalar_type(len(hashes)))
+        shingles += len(hashes)
+    return np.packbits(ones > shingles // 2).tobytes()
+
+
+def _word_runs(text: bytes, length: int) -> Iterator[Iterable[Iterable[bytes]]]:
+    """Stretch by stretch, the runs of ``length`` words that end there; a text with fewer words is one run."""
+    words, is_short = [], True
+    for stretch in _STRETCH.finditer(text):
+        words = words[max(len(words) - length + 1, 0) :] + stretch[0].lower().split()
+        if len(words) >= length:
+            is_short = False
+            yield zip(*(words[first:] for first in range(length)), strict=False)
+    if is_short and words:
+        yield [words]
