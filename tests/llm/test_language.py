@@ -36,6 +36,15 @@ def test_products_of_presence_rows_count_the_shared_n_grams():
     assert shared.tolist() == [[len(grams(one) & grams(other)) for other in texts] for one in texts]
 
 
+def test_the_passages_of_a_text_together_hold_just_its_n_grams():
+    texts = pa.array([prose(seed, 40 * (seed % 4)) for seed in range(30)])
+    ((whole, _),) = Spectrum().presence(texts)
+    joined = np.zeros_like(whole)
+    for present, rows in Spectrum(passage_chars=5).presence(texts):
+        np.logical_or.at(joined, rows, present)
+    assert (joined == whole).all()
+
+
 def test_short_and_very_long_texts_are_recognised(spark, model):
     cases = [(lang, prose(99, words, letters)) for lang, letters in ALPHABETS.items() for words in (4, 100, 50_000)]
     found = rows_of(model.predict(documents(spark, list(enumerate(text for _, text in cases)))))

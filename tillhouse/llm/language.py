@@ -47,22 +47,25 @@ class Spectrum:
         text = owners(bounds_of(per_text))
         starts = bounds[text] + np.diff(bounds)[text] * places(bounds_of(per_text)) // per_text[text]
         cuts = np.append(starts, len(points))
-        row_starts = np.repeat(np.arange(len(text)) % _PASSAGES_PER_PRODUCT << self.hash_bits, np.diff(cuts))
+        for first in range(0, len(text), _PASSAGES_PER_PRODUCT):
+            rows, edges = text[first : first + _PASSAGES_PER_PRODUCT], cuts[first : first + _PASSAGES_PER_PRODUCT + 1]
+            row_starts = np.repeat(np.arange(len(rows)) << self.hash_bits, np.diff(edges))
+            # The first n-grams of a passage begin in the one before it.
+            begin = max(edges[0] - self.longest, 0)
+            present = np.zeros(len(rows) << self.hash_bits, bool)
+            for columns in self._columns(points[begin : edges[-1]], np.maximum(bounds[rows] - begin, 0)):
+                present[row_starts + columns[edges[0] - begin :]] = True
+            yield present.reshape(len(rows), -1), rows
 
-        columns, grams = [], np.zeros(len(points), np.uint32)
+    def _columns(self, points: np.ndarray, text_starts: np.ndarray) -> Iterator[np.ndarray]:
+        """For each length, the column of the n-gram that ends at each character."""
+        grams = np.zeros(len(points), np.uint32)
         for _ in range(self.longest):
-            # The n-gram that ends at each character extends the one before it; a text starts after non-letters.
+            # An n-gram extends the one that ends before it; a text starts after non-letters.
             grams = np.roll(grams, 1)
-            grams[bounds[:-1]] = 0
+            grams[text_starts] = 0
             grams = ((grams ^ grams >> 15) + points) * _MULTIPLIER
-            columns.append(grams >> 32 - self.hash_bits)
-        for first in range(0, len(text), _PASSAGES_PER_PRODUCT):
-            rows = text[first : first + _PASSAGES_PER_PRODUCT]
-            span = slice(cuts[first], cuts[first + len(rows)])
-            present = np.zeros(len(rows) << self.hash_bits, bool)
-            for column in columns:
-                present[row_starts[span] + column[span]] = True
-            yield present.reshape(len(rows), -1), rows
+            yield grams >> 32 - self.hash_bits
 
 
 @dataclass(frozen=True)
