@@ -78,5 +78,13 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
     assert found == sorted(pair for pair in smallest.items() if pair[0] != pair[1])
 
 
+def test_no_link_is_lost_when_long_texts_fill_their_blocks(spark):
+    """All texts share a passage, but only those with the same ending are alike."""
+    passage = prose(0, 30_000)
+    rows = [(number, f"{passage} {prose(1 + number // 2, 4_500)} end{number}") for number in range(10)]
+    found = rows_of(MinHash(block_size=6).duplicates(documents(spark, rows)))
+    assert found == [(number, number - 1) for number in range(1, 10, 2)]
+
+
 def test_no_documents_give_no_duplicates(spark):
     assert MinHash().duplicates(documents(spark, [])).collect() == []

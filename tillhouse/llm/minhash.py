@@ -26,6 +26,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import ScratchFolder, stage
 
 _LINKS_PER_BATCH = 10_000
+# A text takes one more place in a block for this many shingles, so a block of long texts has fewer of them.
+_SHINGLES_PER_PLACE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class MinHash:
 
     Every link is verified on the shingles. A pair exactly at the threshold shares no band, and is missed, with a
     chance of at most ``miss``; for closer pairs that falls steeply. No task compares more than two blocks of about
-    ``block_size`` documents at a time.
+    ``block_size`` documents at a time; a very long one counts as several.
     """
 
     shingle_words: int = 5
@@ -70,19 +72,19 @@ class MinHash:
         """
         with ScratchFolder(docs.sparkSession) as scratch:
             texts = one_per_id(texts_of(docs))
-            keyed = scratch.stage(map_texts(texts, self._keys, "content binary, buckets array<bigint>"))
+            keyed = scratch.stage(map_texts(texts, self._keys, "content binary, places int, buckets array<bigint>"))
             firsts = keyed.groupBy("content").agg(F.min("doc_id").alias("a"), F.count("*").alias("copies"))
             copied = lookup(keyed.selectExpr("content", "doc_id AS b"), firsts.where("copies > 1"), "content")
             copies = scratch.stage(copied.where("a <> b").select("a", "b"))
             originals = keyed.join(id_list(copies.selectExpr("b AS doc_id")), "doc_id", "left_anti")
 
-            entries = originals.selectExpr("doc_id", "explode(buckets) AS bucket")
+            entries = originals.selectExpr("doc_id", "places", "explode(buckets) AS bucket")
             buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("members"))
             members = scratch.stage(entries.join(id_list(buckets.where("members > 1").drop("members")), "bucket"))
             candidates = scratch.stage(texts.join(id_list(members.select("doc_id").distinct()), "doc_id", "left_semi"))
 
             others = members.where("doc_id <> hub")
-            near_hubs = self._verified(self._hub_tiles(others.select("hub", "doc_id").distinct()), candidates)
+            near_hubs = self._verified(self._hub_tiles(others.drop("bucket").distinct()), candidates)
             classes = scratch.stage(_classes(scratch.stage(near_hubs.union(copies))))
             classed = lookup(others, classes, "doc_id", how="left")
             classed = classed.withColumn("class_id", F.coalesce("class_id", "doc_id"))
@@ -92,26 +94,27 @@ class MinHash:
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return Words(texts, NOT_WHITE_SPACE).shingles(self.shingle_words)
 
-    def _keys(self, texts: pa.Array) -> tuple[list[bytes], pa.Array]:
-        """A digest of each text's shingle set, and its buckets."""
+    def _keys(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, pa.Array]:
+        """A digest of each text's shingle set, the places that it takes in a block, and its buckets."""
         shingles, bounds = self._shingles(texts)
         banding = Banding.catching(self.threshold, self.permutations, self.miss)
         keys = banding.keys(signatures(shingles, bounds, self.permutations)).view(np.int64)
         contents = [xxhash.xxh3_128_digest(sorted_distinct(shingles[first:end])) for first, end in pairwise(bounds)]
-        return contents, pa.ListArray.from_arrays(np.arange(len(keys) + 1) * banding.bands, keys.ravel())
+        places = np.minimum(np.diff(bounds) // _SHINGLES_PER_PLACE + 1, self.block_size).astype(np.int32)
+        return contents, places, pa.ListArray.from_arrays(np.arange(len(keys) + 1) * banding.bands, keys.ravel())
 
     def _hub_tiles(self, pairs: DataFrame) -> DataFrame:
         """Each hub on the left of each block of the documents that share a bucket with it."""
-        sized = lookup(pairs, pairs.groupBy("hub").count(), "hub")
-        right = sized.selectExpr("hub", f"xxhash64(hub, {self._block('count')}) AS tile", "doc_id")
+        sized = lookup(pairs, pairs.groupBy("hub").agg(F.sum("places").alias("size")), "hub")
+        right = sized.selectExpr("hub", f"xxhash64(hub, {self._block('size')}) AS tile", "doc_id")
         left = right.selectExpr("tile", "hub AS doc_id", "true AS is_left").distinct()
         return left.union(right.selectExpr("tile", "doc_id", "false")).selectExpr("*", "doc_id AS class_id")
 
     def _bucket_tiles(self, members: DataFrame) -> DataFrame:
         """Each block of the members outside a bucket's largest class, on the left of each block of all members."""
-        sizes = members.groupBy("bucket", "class_id").count().groupBy("bucket")
-        buckets = sizes.agg(F.expr("max(struct(count, class_id)) AS largest"), F.sum("count").alias("size"))
-        mixed = buckets.selectExpr("bucket", "size", "largest.class_id AS main", "size - largest.count AS strays")
+        sizes = members.groupBy("bucket", "class_id").agg(F.sum("places").alias("places")).groupBy("bucket")
+        buckets = sizes.agg(F.expr("max(struct(places, class_id)) AS largest"), F.sum("places").alias("size"))
+        mixed = buckets.selectExpr("bucket", "size", "largest.class_id AS main", "size - largest.places AS strays")
         placed = lookup(members, mixed.where("strays > 0"), "bucket")
 
         def side(rows: DataFrame, left_block: str, right_block: str, is_left: bool) -> DataFrame:
@@ -122,11 +125,11 @@ class MinHash:
         left = side(placed.where("class_id <> main"), self._block("strays"), self._all_blocks("size"), True)
         return left.union(side(placed, self._all_blocks("strays"), self._block("size"), False))
 
-    def _block(self, count: str) -> str:
-        return f"pmod(xxhash64(doc_id), {count} div {self.block_size} + 1)"
+    def _block(self, places: str) -> str:
+        return f"pmod(xxhash64(doc_id), {places} div {self.block_size} + 1)"
 
-    def _all_blocks(self, count: str) -> str:
-        return f"explode(sequence(0L, {count} div {self.block_size}))"
+    def _all_blocks(self, places: str) -> str:
+        return f"explode(sequence(0L, {places} div {self.block_size}))"
 
     def _verified(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """Links that join the classes of all similar documents on opposite sides of a tile."""
