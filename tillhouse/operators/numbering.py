@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.stacking import literal_rows
 from tillhouse.storage.scratch import stage
 
-# A summary row takes at most 200 bytes. Beyond this many pieces the summary is left to Spark to join.
-MAX_BROADCAST_PIECES = 1_000_000
+# A summary row takes at most 200 bytes, so a broadcast stays within 50 MB. A longer summary is left to Spark to join.
+MAX_BROADCAST_PIECES = 250_000
 
 # Several buckets to a partition even out the partitions.
 _BUCKETS_PER_PARTITION = 16
