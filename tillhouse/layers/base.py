@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from tillhouse.operators.stacking import stack
 from tillhouse.session import apply_job_settings
 from tillhouse.transforms.gold import sum_sales
 
+# The names of some columns of some dimensions.
+Attributes = Mapping[Dimension, Sequence[str]]
+
 
 class Layers(ABC):
     """The tables of the three layers, by name.
@@ -54,10 +58,21 @@ class Layers(ABC):
     def gold(self, table: str) -> DataFrame:
         return self.fact(FACTS[table]) if table in FACTS else self.dimension(DIMENSIONS[table])
 
-    def sales(self) -> DataFrame:
-        """The sales of both channels under common names; what only the other channel has is null."""
+    def described_fact(self, channel: Channel, attributes: Attributes) -> DataFrame:
+        """``fact`` with some attributes of each sale's customer, product or promotion."""
+        rows = self.fact(channel)
+        for dimension, columns in attributes.items():
+            rows = self.describe(rows, dimension, *columns)
+        return rows
+
+    def sales(self, attributes: Attributes | None = None) -> DataFrame:
+        """The sales of both channels under common names; what only the other channel has is null.
+
+        ``attributes`` are for a report that needs them on every sale, and not just on its totals.
+        """
+        attributes = attributes or {}
         return stack(
-            self.fact(channel).selectExpr(
+            self.described_fact(channel, attributes).selectExpr(
                 f"'{channel.name}' AS channel",
                 f"string({channel.receipt_number}) AS receipt_number",
                 f"{channel.line_number} AS line_number",
@@ -66,6 +81,7 @@ class Layers(ABC):
                 *(dimension.key for dimension in channel.dimensions),
                 *channel.header_attributes,
                 *MEASURES,
+                *(column for columns in attributes.values() for column in columns),
             )
             for channel in CHANNELS
         )

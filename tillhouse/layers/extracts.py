@@ -6,15 +6,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.layers.base import Layers
-from tillhouse.model import BRONZE, DATE, DEFAULT_AS_OF, PRODUCT, SILVER, Channel, Dimension
-from tillhouse.operators.joins import lookup
+from tillhouse.functions.text import canonical_id
+from tillhouse.layers.base import Attributes, Layers
+from tillhouse.model import BRONZE, DATE, DEFAULT_AS_OF, LINE_DIMENSIONS, PRODUCT, SILVER, Channel, Dimension
+from tillhouse.operators.dedup import probe_keys
+from tillhouse.operators.joins import lookup, lookup_in_shards, shard_count
 from tillhouse.operators.screening import accepted, quarantined
 from tillhouse.sources.folder import ExtractFolder
 from tillhouse.storage.files import Location
 from tillhouse.transforms import gold
 from tillhouse.transforms.silver import clean_table, screen_products
 
+# So many receipt lines meet their headers in one task.
+LINES_PER_TASK = 500_000
+
+# Fewer bytes of lines are sooner shuffled twice than searched for a hot receipt.
+MIN_PROBED_BYTES = 8 * 2**20
+
 
 class Extracts(Layers):
     """Applies the same rules as the loads but writes nothing, so Spark computes only what a query uses.
@@ -29,6 +37,7 @@ class Extracts(Layers):
         self.as_of = as_of
         self._silver_plans: dict[str, DataFrame] = {}
         self._id_plans: dict[Dimension, DataFrame] = {}
+        self._shard_counts: dict[Channel, int] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Extracts:
@@ -61,8 +70,13 @@ class Extracts(Layers):
         return self.timed_fact(channel).drop("sale_time")
 
     def timed_fact(self, channel: Channel) -> DataFrame:
-        sales = gold.join_headers(channel, self._current_lines(channel), self._headers(channel))
-        return sales.selectExpr(*channel.fact_columns, "month", "sale_date", "sale_time")
+        return self._sales(channel, {})
+
+    def described_fact(self, channel: Channel, attributes: Attributes) -> DataFrame:
+        """Attributes come from the joins that match lines and headers to members, so the sales need no further one."""
+        joined = {each: [name for name in names if name != each.business_key] for each, names in attributes.items()}
+        ids = (f"{each.key} AS {each.business_key}" for each, names in attributes.items() if each.business_key in names)
+        return self._sales(channel, joined).selectExpr("* EXCEPT (sale_time)", *ids)
 
     def channel_receipts(self, channel: Channel) -> DataFrame:
         """Lines are summed before they meet their header, which leaves both sides partitioned alike."""
@@ -97,6 +111,38 @@ class Extracts(Layers):
             self._id_plans[dimension] = members.selectExpr(dimension.business_key)
         return self._id_plans[dimension]
 
+    def _sales(self, channel: Channel, attributes: Attributes) -> DataFrame:
+        """Unless a receipt is hot, the shuffle that brings lines to their header also brings their repeats together."""
+
+        def resolve(rows: DataFrame, dimension: Dimension) -> DataFrame:
+            if not attributes.get(dimension):
+                return self.resolve(rows, dimension)
+            members = self.dimension(dimension).select(dimension.business_key, dimension.key, *attributes[dimension])
+            return lookup(rows, members, dimension.business_key)
+
+        of_lines, of_headers = (
+            [column for dimension in dimensions for column in attributes.get(dimension, ())]
+            for dimensions in (LINE_DIMENSIONS, channel.header_dimensions)
+        )
+        lines = gold.resolve_lines(channel, self.silver(channel.lines), resolve, *of_lines)
+        headers = gold.resolve_headers(channel, self.silver(channel.headers), resolve, *of_headers)
+        if (shards := self._shard_count(channel)) > 1:
+            sales = gold.current_lines(lookup_in_shards(lines, headers, channel.receipt_number, shards), *channel.grain)
+        else:
+            sales = gold.join_headers(channel, gold.current_lines(lines, *channel.grain), headers)
+        return sales.selectExpr(*channel.fact_columns, "month", "sale_date", "sale_time", *of_lines, *of_headers)
+
+    def _shard_count(self, channel: Channel) -> int:
+        """Into how many shards the lines are dealt by receipt; 1 if they are too few or a receipt is hot."""
+        if channel not in self._shard_counts:
+            shards = 1
+            if self.folder.size(channel.lines) >= MIN_PROBED_BYTES:
+                receipt = canonical_id(f"string({channel.receipt_id})")
+                probe = probe_keys(self.bronze(channel.lines).selectExpr(f"{receipt} AS receipt"), ["receipt"])
+                shards = 1 if probe.has_hot_key else shard_count(self.spark, probe.rows, LINES_PER_TASK)
+            self._shard_counts[channel] = shards
+        return self._shard_counts[channel]
+
     def _current_lines(self, channel: Channel) -> DataFrame:
         return gold.current_lines(gold.resolve_lines(channel, self.silver(channel.lines), self.resolve), *channel.grain)
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARD = "_shard"
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -16,6 +20,21 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     return rows.join(table.selectExpr(*columns), list(keys), how)
 
 
+def shard_count(spark: SparkSession, rows: int, rows_per_shard: int) -> int:
+    """How many shards hold ``rows``: one, or else as many as keep all cores busy to the end."""
+    cores = spark.sparkContext.defaultParallelism
+    return 1 if rows <= rows_per_shard else math.ceil(rows / (rows_per_shard * cores)) * cores
+
+
+def lookup_in_shards(rows: DataFrame, table: DataFrame, key: str, shards: int) -> DataFrame:
+    """An inner ``lookup`` in exactly ``shards`` tasks, for rows without a hot key. ``SHARD`` tells each row's task.
+
+    The rows of a key stay together, so a grouping or window that includes the key needs no further shuffle.
+    """
+    dealt = rows.repartition(shards, key).selectExpr("*", f"spark_partition_id() AS {SHARD}")
+    return dealt.join(table.repartition(shards, key), key)
+
+
 def lookup_nullable(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """A left ``lookup`` for a key that is often null. Such rows match nothing, so they go by their first column."""
     scattered = rows.selectExpr("*", f"if({key} IS NULL, hash({rows.columns[0]}), 0) AS _scatter")

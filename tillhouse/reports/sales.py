@@ -21,12 +21,14 @@ def dashboard_sales_extract(spark: SparkSession, source: str, target: str | None
     attributes = {
         CUSTOMER: ("customer_id", "loyalty_level"),
         PRODUCT: ("product_id", "brand_name", "department_name"),
+    }
+    labels = {
         PROMOTION: ("promo_type",),
         STORE: ("store_name", "state AS store_state"),
         WAREHOUSE: ("warehouse_name", "state AS warehouse_state"),
     }
-    sales = layers.sales()
-    for dimension, columns in attributes.items():
+    sales = layers.sales(attributes)
+    for dimension, columns in labels.items():
         sales = layers.describe(sales, dimension, *columns)
     extract = sales.selectExpr(
         "channel",
@@ -38,7 +40,7 @@ def dashboard_sales_extract(spark: SparkSession, source: str, target: str | None
         "order_status",
         *attributes[CUSTOMER],
         *attributes[PRODUCT],
-        *attributes[PROMOTION],
+        *labels[PROMOTION],
         "quantity",
         "gross_sales_amount",
         "discount_amount",

@@ -74,6 +74,10 @@ class ExtractFolder:
     def comes_as_text(self, source: str) -> bool:
         return source in self._csv_names or source in LINE_SOURCES
 
+    def size(self, source: str) -> int:
+        """The bytes of a source that has files of its own."""
+        return (self.location / self._csv_names.get(source, f"{source}.parquet")).size()
+
     def lines(self, source: str) -> DataFrame:
         """The data lines of a source that comes as text."""
         return data_lines(self.table(source if source in self._csv_names else LINES_TABLE), source)

@@ -35,6 +35,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        matches = self._file_system.globStatus(self._path) or ()
+        return sum(self._file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 

@@ -63,7 +63,7 @@ def member_order(dimension: Dimension) -> list[str]:
     return [*leading, dimension.business_key]
 
 
-def resolve_headers(channel: Channel, headers: DataFrame, resolve: KeyResolver) -> DataFrame:
+def resolve_headers(channel: Channel, headers: DataFrame, resolve: KeyResolver, *kept: str) -> DataFrame:
     """What a sale takes from its silver header. Anonymous receipts match no customer and are left out."""
     return reduce(resolve, channel.header_dimensions, headers).selectExpr(
         f"{channel.receipt_id} AS {channel.receipt_number}",
@@ -73,6 +73,7 @@ def resolve_headers(channel: Channel, headers: DataFrame, resolve: KeyResolver)
         f"{channel.receipt_time} AS sale_time",
         f"{channel.receipt_date} AS sale_date",
         f"{month_of(channel.receipt_date)} AS month",
+        *kept,
     )
 
 
