@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.screening import ACCEPTED, FATE, QUARANTINED, REASON, is_evidence, quarantined, with_fate
 from tillhouse.storage.files import Location
+from tillhouse.storage.parquet import parquet_writer
 from tillhouse.storage.versions import Versions
 
 _SCHEMA_FILE = "_schema.json"
@@ -32,9 +33,9 @@ def write_table(
     observation = Observation()
     observed = with_fate(rows).observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
     if REASON in rows.columns:
-        observed.write.partitionBy(FATE, *partition_by).parquet(folder.uri)
+        parquet_writer(observed).partitionBy(FATE, *partition_by).parquet(folder.uri)
     else:
-        observed.drop(FATE).write.partitionBy(*partition_by).parquet(accepted_folder(folder).uri)
+        parquet_writer(observed.drop(FATE)).partitionBy(*partition_by).parquet(accepted_folder(folder).uri)
     (folder / _SCHEMA_FILE).create_file(rows.schema.json())
     return {name: value or 0 for name, value in observation.get.items()}
 
