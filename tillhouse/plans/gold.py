@@ -6,7 +6,6 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL_AMOUNT
 from tillhouse.layers import Extracts, Layers, Warehouse, open_layers
@@ -26,7 +25,7 @@ from tillhouse.model import (
 )
 from tillhouse.operators.dedup import probe_keys
 from tillhouse.operators.numbering import number_rows
-from tillhouse.operators.stacking import literal_rows, stack
+from tillhouse.operators.stacking import stack
 from tillhouse.plans.runner import JobThreads, load_tables, logging_failure
 from tillhouse.plans.silver import load_silver
 from tillhouse.quality.integrity import require_integrity
@@ -71,7 +70,7 @@ def load_gold(
             return draft.write(GOLD, table, rows, partition_by=["month"])
 
         def load_all(names: Iterable[str]) -> None:
-            load_tables(target.spark, attempt, dict.fromkeys(names, ()), load)
+            load_tables(target.spark, attempt, dict.fromkeys(names, ()), load, all_or_none=True)
 
         load_all(table for table in DIMENSIONS if table in wanted)
         for fact in carried & set(FACTS):
@@ -113,26 +112,16 @@ def _lacks_days(previous: Warehouse, source: Layers) -> bool:
 
 def gold_summary(warehouse: Warehouse) -> DataFrame:
     """Measure the ten published tables: their rows, the range of their keys and the facts' net sales."""
-    names = literal_rows(warehouse.spark, "table_name string", [(table,) for table in GOLD_TABLES])
-    rows = (
+    return stack(
         warehouse.gold(table).selectExpr(
             f"'{table}' AS table_name",
-            "true AS is_row",
-            f"bigint({key}) AS key",
-            *(["net_sales_amount"] if table in FACTS else []),
+            "count(*) AS rows_inserted",
+            f"bigint(min({key})) AS min_key",
+            f"bigint(max({key})) AS max_key",
+            f"cast({'sum(net_sales_amount)' if table in FACTS else 'NULL'} AS {TOTAL_AMOUNT}) AS net_amount",
         )
         for table, key in KEY_COLUMNS.items()
     )
-    return (
-        stack([names, *rows])
-        .groupBy("table_name")
-        .agg(
-            F.count("is_row").alias("rows_inserted"),
-            F.min("key").alias("min_key"),
-            F.max("key").alias("max_key"),
-            F.sum("net_sales_amount").cast(TOTAL_AMOUNT).alias("net_amount"),
-        )
-    )
 
 
 def build_gold(source: Layers, warehouse: Warehouse, as_of: date | None = None) -> Warehouse:

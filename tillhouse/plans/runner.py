@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor, wait
+from concurrent.futures import FIRST_EXCEPTION, Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
@@ -16,6 +17,8 @@ from tillhouse.storage.load_log import LoadAttempt
 # Small tables fill the cores that the last tasks of a large one leave idle.
 TABLES_AT_ONCE = 8
 
+_CANCEL_EVERY_SECONDS = 0.2
+
 
 class LoadFailed(RuntimeError):
     """A load stopped at a table. The failure is in the layer's log, and the original error is the cause."""
@@ -52,24 +55,30 @@ def load_tables(
     attempt: LoadAttempt,
     needs: Mapping[str, Iterable[str]],
     load: Callable[[str], Mapping[str, int]],
+    all_or_none: bool = False,
 ) -> None:
     """Call ``load`` for each table of ``needs`` that the attempt has not finished, after the tables it needs.
 
     ``needs`` must list a table after those it needs. After a failure no further table is started; those that are
-    under way finish and are kept.
+    under way finish and are kept. With ``all_or_none`` they would be of no use, so they are cancelled and not logged.
     """
-    stopped = threading.Event()
+    stopped, context, tag = threading.Event(), spark.sparkContext, f"{attempt.job_name}-{uuid.uuid4().hex}"
+    cancelled = threading.Event()
 
     def run(table: str, earlier: list[Future]) -> None:
         wait(earlier)
         if stopped.is_set():
             return
         with logging_failure(attempt, table) as started_at:
+            context.addJobTag(tag)
             try:
                 attempt.succeeded(table, started_at, load(table))
             except Exception:
                 stopped.set()
-                raise
+                if not cancelled.is_set():
+                    raise
+            finally:
+                context.removeJobTag(tag)
 
     loads: dict[str, Future] = {}
     with JobThreads(spark) as threads:
@@ -77,5 +86,11 @@ def load_tables(
             if table not in attempt.finished:
                 earlier = [loads[other] for other in needed if other in loads]
                 loads[table] = threads.submit(run, table, earlier)
+        running = wait(loads.values(), return_when=FIRST_EXCEPTION).not_done
+        # A table is a series of Spark jobs, and may be between two of them at any one moment.
+        while all_or_none and running:
+            cancelled.set()
+            context.cancelJobsWithTag(tag)
+            running = wait(running, _CANCEL_EVERY_SECONDS).not_done
     for outcome in loads.values():
         outcome.result()
