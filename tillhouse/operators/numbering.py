@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import SHARD
 from tillhouse.operators.stacking import literal_rows
 from tillhouse.storage.scratch import stage
 
@@ -60,6 +61,18 @@ def number_in_buckets(rows: DataFrame, name: str, counted: str, keys: Sequence[s
     return placed.selectExpr(f"if({counted}, _start + _place, NULL) AS {name}", *rows.columns)
 
 
+def number_in_shards(rows: DataFrame, name: str, counted: str, sizes: DataFrame) -> DataFrame:
+    """Number the rows for which ``counted`` holds from 1 without gaps, where they lie and in the order they have.
+
+    Each ``SHARD`` must be one partition, sorted so that a repeated task gives the same numbers. ``sizes`` has a row
+    per shard, with its ``size`` in counted rows and a ``lot`` that puts the shards in order.
+    """
+    starts = sizes.selectExpr(SHARD, f"sum(size) OVER (ORDER BY lot, {SHARD}) - size AS _start")
+    # The lower 33 bits of the id count the rows of the partition that have been given one.
+    number = f"if({counted}, _start + 1 + monotonically_increasing_id() % {2**33}, NULL) AS {name}"
+    return rows.join(F.broadcast(starts), SHARD).selectExpr(number, *rows.drop(SHARD).columns)
+
+
 def running_totals(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, str]) -> DataFrame:
     """Add, for each named expression, ``running_<name>`` up to and including the row and the ``overall_<name>``.
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ from tillhouse.model import (
     Dimension,
 )
 from tillhouse.operators.dedup import probe_keys
+from tillhouse.operators.joins import shard_count
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.runner import JobThreads, load_tables, logging_failure
@@ -39,6 +41,9 @@ PUBLISH_STEP = "integrity_checks"
 # has files of eight million rows, and one of twenty-four even months has files of a million.
 LINES_PER_SHARD = 24_000_000
 
+# A fact with more lines than this is written straight from the tasks that join them, and these take so many each.
+LINES_PER_TASK = 2_000_000
+
 
 def load_gold(
     source: Layers, target: Warehouse, tables: Iterable[str] = GOLD_TABLES, as_of: date | None = None
@@ -66,7 +71,7 @@ def load_gold(
         def load(table: str) -> dict[str, int]:
             if table in DIMENSIONS:
                 return draft.write(GOLD, table, _keyed_members(DIMENSIONS[table], source, as_of))
-            rows = gold.fact_rows(FACTS[table], source.silver, draft.resolve, *plans[table].result())
+            rows = plans[table].result()(FACTS[table], source.silver, draft.resolve)
             return draft.write(GOLD, table, rows, partition_by=["month"])
 
         def load_all(names: Iterable[str]) -> None:
@@ -91,10 +96,14 @@ def _keyed_members(dimension: Dimension, source: Layers, as_of: date | None) ->
     return with_tenure(members, as_of) if dimension == EMPLOYEE else members
 
 
-def _choose_plan(channel: Channel, source: Layers) -> tuple[bool, int]:
-    """Whether a receipt is too large for one task, and the number of files per month."""
+def _choose_plan(channel: Channel, source: Layers) -> Callable[..., DataFrame]:
+    """How to build a fact. It is shuffled again, by month, only if it is small or a receipt too large for one task."""
     probe = probe_keys(source.silver(channel.lines), [channel.receipt_id])
-    return probe.has_hot_key, probe.rows // LINES_PER_SHARD + 1
+    if probe.has_hot_key or probe.rows <= LINES_PER_TASK:
+        return partial(gold.fact_rows, spread=probe.has_hot_key, shards=probe.rows // LINES_PER_SHARD + 1)
+    headers = source.bronze(channel.headers) if isinstance(source, Extracts) else source.silver(channel.headers)
+    rows = max(probe.rows, headers.count())
+    return partial(gold.sharded_fact_rows, shards=shard_count(source.spark, rows, LINES_PER_TASK))
 
 
 def _still_fits(channel: Channel, dimension: Dimension, previous: Warehouse, draft: Warehouse) -> bool:

@@ -20,8 +20,8 @@ JOB_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Do not work out the right side of an AND or OR ahead of time for the rows that its left side settles.
     "spark.sql.subexpressionElimination.skipForShortcutExpr": "true",
-    # A table and its quarantine are written side by side, without sorting the rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A table and its quarantine, and the months of a fact, are written side by side without sorting the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
     # Late rows are never discarded, so streaming state grows with the keys and must live outside the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -12,8 +12,8 @@ from tillhouse.functions.money import sums, total
 from tillhouse.functions.times import date_key, day_name, month_name, month_of, week_of_year
 from tillhouse.model import CHANNELS, EMPLOYEE, LINE_DIMENSIONS, NO_PROMOTION_ID, PROMOTION, Channel, Dimension
 from tillhouse.operators.dedup import BUNDLE_COLUMNS, first_per_key, mark_first, merge_copies, restore_copies
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.numbering import number_in_buckets
+from tillhouse.operators.joins import SHARD, lookup, lookup_in_shards
+from tillhouse.operators.numbering import number_in_buckets, number_in_shards
 from tillhouse.operators.screening import REASON, screen
 from tillhouse.operators.stacking import literal_rows, stack
 
@@ -114,8 +114,12 @@ def screen_sales(channel: Channel, silver: SilverTables, resolve: KeyResolver, s
     sales = join_headers(channel, resolve_lines(channel, lines, resolve, *bundle), headers)
     grain = [channel.line_number, channel.receipt_number]
     marked = mark_first(sales, grain, [*_LINE_PRECEDENCE, *bundle], "is_current", spread)
+    return _screen_repeats(channel, marked, *bundle)
+
+
+def _screen_repeats(channel: Channel, marked: DataFrame, *kept: str) -> DataFrame:
     screened = screen(marked, required=[], faults={"repeated_grain": "NOT is_current"})
-    return screened.selectExpr(*channel.fact_columns, "sale_time", "month", REASON, *bundle)
+    return screened.selectExpr(*channel.fact_columns, "sale_time", "month", REASON, *kept)
 
 
 def fact_rows(channel: Channel, silver: SilverTables, resolve: KeyResolver, spread: bool, shards: int) -> DataFrame:
@@ -130,6 +134,30 @@ def fact_rows(channel: Channel, silver: SilverTables, resolve: KeyResolver, spre
     return restore_copies(numbered) if spread else numbered
 
 
+def sharded_fact_rows(channel: Channel, silver: SilverTables, resolve: KeyResolver, shards: int) -> DataFrame:
+    """The rows of ``fact_rows`` from one shuffle and one sort of the lines, for a large fact without a hot receipt.
+
+    Receipts are dealt into ``shards``, each of which writes a file per month. That shuffle is read twice: to count
+    the grains of each shard, and to choose and number its sales.
+    """
+    receipt, line = channel.grain
+    lines = resolve_lines(channel, silver(channel.lines), resolve)
+    headers = resolve_headers(channel, silver(channel.headers), resolve).drop("date_key", "month")
+    sales = lookup_in_shards(lines, headers.hint("shuffle_hash"), receipt, shards)
+    # A receipt's line numbers are counted as bits, 64 neighbours to a word. Spark reuses a shuffle only if both
+    # readers need the same columns, so the lot is drawn from all columns of a few lines.
+    words = sales.groupBy(SHARD, receipt, F.shiftright(line, 6)).agg(
+        F.expr(f"bit_count(bit_or(shiftleft(1L, int({line} & 63)))) AS size"),
+        F.expr(f"min(if({line} % 1024 = 0, hash({', '.join(sales.columns)}), 0)) AS lot"),
+    )
+    sizes = words.groupBy(SHARD).agg(*sums("size"), F.min("lot").alias("lot"))
+    # A sort is far quicker if its first key tells nearly all rows apart.
+    placed = sales.selectExpr("*", f"shiftleft(bigint(unix_date(sale_date)), 40) + pmod({line}, {2**40}) AS _position")
+    marked = mark_first(placed, ["_position", line, receipt], _LINE_PRECEDENCE, "is_current", spread=False)
+    dated = marked.selectExpr("*", f"{date_key('sale_date')} AS date_key", f"{month_of('sale_date')} AS month")
+    return number_in_shards(_screen_repeats(channel, dated, SHARD), channel.surrogate_key, f"{REASON} IS NULL", sizes)
+
+
 def of_current_line(column: str) -> str:
     """The aggregate that takes ``column`` from the one line of a grain that ``current_lines`` would keep."""
     return f"min_by({column}, struct({', '.join(_LINE_PRECEDENCE)}))"
