@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.times import date_of_key
 from tillhouse.layers import catalog
 from tillhouse.layers.base import Layers
-from tillhouse.model import BRONZE, DEFAULT_AS_OF, GOLD, LAYERS, SILVER, Channel, Dimension
+from tillhouse.model import BRONZE, DEFAULT_AS_OF, GOLD, LAYERS, PRODUCT, SILVER, Channel, Dimension
+from tillhouse.operators.joins import broadcast_if_few, lookup
 from tillhouse.storage.files import Location
 from tillhouse.storage.load_log import LoadLog
 from tillhouse.storage.scratch import ScratchFolder, target_or_scratch
@@ -164,6 +165,12 @@ class Warehouse(Layers):
     def timed_fact(self, channel: Channel) -> DataFrame:
         return self._stored(GOLD, channel.fact).selectExpr("*", f"{date_of_key('date_key')} AS sale_date")
 
+    def resolve(self, rows: DataFrame, dimension: Dimension, how: str = "inner") -> DataFrame:
+        """Every line names a product, so even a large broadcast of their keys costs less than shuffling the lines."""
+        if dimension == PRODUCT and how == "inner":
+            return lookup(rows, broadcast_if_few(self.member_keys(PRODUCT)), PRODUCT.business_key)
+        return super().resolve(rows, dimension, how)
+
     def write(
         self,
         layer: str,

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARD = "_shard"
 
+# So many rows of one or two whole numbers make a hash table of about 200 MB.
+MAX_BROADCAST_KEYS = 3_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``table`` so that adaptive execution can split a hot key of ``rows``.
@@ -20,6 +23,12 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     return rows.join(table.selectExpr(*columns), list(keys), how)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a stored table of keys, and have it broadcast if that is safe and the session allows broadcasts."""
+    is_allowed = not keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return keys.hint("broadcast") if is_allowed and keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def shard_count(spark: SparkSession, rows: int, rows_per_shard: int) -> int:
     """How many shards hold ``rows``: one, or else as many as keep all cores busy to the end."""
     cores = spark.sparkContext.defaultParallelism

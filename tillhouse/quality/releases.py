@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL_AMOUNT
 from tillhouse.layers import Warehouse
-from tillhouse.model import DATE, DIMENSIONS, FACTS, GOLD, GOLD_TABLES, MEASURES
+from tillhouse.model import CUSTOMER, DATE, DIMENSIONS, FACTS, GOLD, GOLD_TABLES, MEASURES, PRODUCT, Channel, Dimension
+from tillhouse.operators.joins import broadcast_if_few, lookup
 from tillhouse.operators.stacking import stack
 from tillhouse.quality.audits import AUDIT
-from tillhouse.storage.scratch import target_or_scratch
+from tillhouse.storage.scratch import stage, target_or_scratch
 from tillhouse.storage.tables import replace_table
 
 _PAIRED_BY = ["business_key", "line_number"]
 
+# Facts with fewer sales than this in either release are paired whole.
+MIN_SCREENED_SALES = 1_000_000
+
+# Small enough that scattered corrections leave most blocks untouched.
+_SALES_PER_BLOCK = 32
+
 
 def gold_release_diff(
     spark: SparkSession, source: str, target: str | None = None, old: int | None = None, new: int | None = None
@@ -35,10 +43,13 @@ def gold_release_diff(
 
 
 def _differences(table: str, before: Warehouse, after: Warehouse) -> DataFrame:
-    sides = [_by_business_key(release, table) for release in (before, after)]
+    sides = [release.gold(table) for release in (before, after)]
     if before.table_folder(GOLD, table) == after.table_folder(GOLD, table):
         # A table is carried over only while its keys keep their meaning, so it need not be read.
         sides = [rows.limit(0) for rows in sides]
+    elif table in FACTS and (sales := min(rows.count() for rows in sides)) >= MIN_SCREENED_SALES:
+        sides = _sales_of_changed_blocks(FACTS[table], before, after, sales)
+    sides = [_by_business_key(release, table, rows) for release, rows in zip((before, after), sides, strict=True)]
     keys = [column for column in _PAIRED_BY if column in sides[0].columns]
     compared = sorted(set(sides[0].columns) - set(keys))
     old, new = (
@@ -58,17 +69,51 @@ def _differences(table: str, before: Warehouse, after: Warehouse) -> DataFrame:
     )
 
 
-def _by_business_key(release: Warehouse, table: str) -> DataFrame:
-    """A gold table without surrogate keys: a fact names its members by their ids."""
-    rows = release.gold(table)
+def _sales_of_changed_blocks(channel: Channel, before: Warehouse, after: Warehouse, sales: int) -> list[DataFrame]:
+    """Both releases of a fact, less the blocks that they agree on. A block is a few receipts of one day.
+
+    Most of history is the same in two releases, and is thus compared by checksums instead of being shuffled.
+    """
+    per_day = sales // (_SALES_PER_BLOCK * max(after.fact(channel).select(DATE.key).distinct().count(), 1)) + 1
+    block = f"shiftleft(bigint({DATE.key}), 32) + pmod(hash({channel.receipt_number}), {per_day}) AS block"
+    old, new = (release.fact(channel).selectExpr("*", block) for release in (before, after))
+    both = stack([_checksums(before, channel, old, -1), _checksums(after, channel, new, 1)])
+    differs = F.expr("sum(side) <> 0 OR bit_xor(low) <> 0 OR bit_xor(high) <> 0 AS differs")
+    changed = broadcast_if_few(stage(both.groupBy("block").agg(differs).where("differs").select("block")))
+    return [lookup(rows, changed, "block", how="left_semi") for rows in (old, new)]
+
+
+def _checksums(release: Warehouse, channel: Channel, sales: DataFrame, side: int) -> DataFrame:
+    """128 bits over all that is compared of a sale. Its customer comes last, since finding it may take a shuffle."""
+    named = [dimension for dimension in channel.dimensions if dimension not in (DATE, CUSTOMER)]
+    columns = [*channel.grain, *(each.business_key for each in named), *channel.header_attributes, *MEASURES]
+    # The hash passes over a null, so it must be told which columns hold one.
+    nulls = " + ".join(f"if({column} IS NULL, {2**place}, 0)" for place, column in enumerate(columns))
+    halves = ("low", "high")
+    hashes = (f"xxhash64({seed}, {nulls}, {', '.join(columns)}) AS {half}" for seed, half in enumerate(halves))
+    hashed = _with_ids(release, sales, *named).selectExpr("block", CUSTOMER.key, *hashes)
+    completed = (f"xxhash64({half}, {CUSTOMER.business_key}) AS {half}" for half in halves)
+    return _with_ids(release, hashed, CUSTOMER).selectExpr("block", f"{side} AS side", *completed)
+
+
+def _with_ids(release: Warehouse, sales: DataFrame, *dimensions: Dimension) -> DataFrame:
+    for dimension in dimensions:
+        if dimension == PRODUCT:
+            sales = lookup(sales, broadcast_if_few(release.member_keys(PRODUCT)), PRODUCT.key, how="left")
+        else:
+            sales = release.describe(sales, dimension, dimension.business_key)
+    return sales
+
+
+def _by_business_key(release: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Rows of a gold table without surrogate keys: a fact names its members by their ids."""
     if table == DATE.table:
         return rows.withColumnRenamed(DATE.key, "business_key")
     if table in DIMENSIONS:
         return rows.drop(DIMENSIONS[table].key).withColumnRenamed(DIMENSIONS[table].business_key, "business_key")
     channel = FACTS[table]
     named = [dimension for dimension in channel.dimensions if dimension != DATE]
-    for dimension in named:
-        rows = release.describe(rows, dimension, dimension.business_key)
+    rows = _with_ids(release, rows, *named)
     grain = (f"{column} AS {name}" for column, name in zip(channel.grain, _PAIRED_BY, strict=True))
     ids = (dimension.business_key for dimension in named)
     return rows.selectExpr(*grain, DATE.key, *ids, *channel.header_attributes, *MEASURES)
