@@ -18,21 +18,31 @@ ABC_LIMITS = {"A": 80, "B": 95}
 def brand_loyalty_cube(spark: SparkSession, source: str) -> DataFrame:
     """Total sales and distinct customers for every combination of channel, brand and loyalty tier.
 
-    A plain cube would copy every sale eight times to count customers. Here only their totals are copied, and only
-    four times: a customer has one tier, so customers add up across tiers.
+    A plain cube would copy every sale eight times to count customers. Here each customer's totals are sorted once,
+    and the first of every group stands for the customer. These marks add up, also across tiers, as a customer has
+    only one; so just the totals per channel, brand and tier are copied.
     """
     layers = open_layers(spark, source)
     measures = [*sums("lines", "quantity"), total("net_amount")]
-    sales = layers.sales().selectExpr("*", "1 AS lines", "net_sales_amount AS net_amount")
-    bought = layers.describe(sales, PRODUCT, "brand_name").groupBy("customer_key", "channel", "brand_name")
+    sales = layers.sales({PRODUCT: ["brand_name"]}).selectExpr("*", "1 AS lines", "net_sales_amount AS net_amount")
+    bought = sales.groupBy("customer_key", "channel", "brand_name")
     tiered = layers.describe(bought.agg(*measures), CUSTOMER, "loyalty_level")
 
-    person, cell = ["customer_key", "loyalty_level"], ["channel", "brand_name"]
-    subsets = [person, [*person, "channel"], [*person, "brand_name"], [*person, *cell]]
-    customers = tiered.groupingSets(subsets, *person, *cell).agg(*measures)
-    tiers = customers.groupBy(*cell, "loyalty_level").agg(F.count("*").alias("customers"), *measures)
-    cube = tiers.groupingSets([cell, [*cell, "loyalty_level"]], *cell, "loyalty_level")
-    return cube.agg(*sums("lines", "customers", "quantity"), total("net_amount"))
+    in_order = "PARTITION BY customer_key ORDER BY brand_name, channel"
+    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    in_channel = " ".join(f"WHEN '{each.name}' THEN count_if(channel = '{each.name}') {so_far}" for each in CHANNELS)
+    marks = {
+        "in_both": "true",
+        "in_channel": f"CASE channel {in_channel} END = 1",
+        "in_brand": f"NOT brand_name <=> lag(brand_name) OVER ({in_order})",
+        "in_all": f"row_number() {so_far} = 1",
+    }
+    cell = ["channel", "brand_name", "loyalty_level"]
+    marked = tiered.selectExpr("*", *(f"int({is_first}) AS {name}" for name, is_first in marks.items()))
+    cube = marked.groupBy(*cell).agg(*sums(*marks), *measures).cube(*cell)
+    counts = ", ".join(f"sum({name})" for name in marks)
+    customers = F.expr(f"array({counts})[2 * grouping(channel) + grouping(brand_name)] AS customers")
+    return cube.agg(*sums("lines"), customers, *sums("quantity"), total("net_amount"))
 
 
 def channel_drill_across(spark: SparkSession, source: str) -> DataFrame:
